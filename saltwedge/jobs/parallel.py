@@ -1,0 +1,30 @@
+"""Submit independent Spark actions side by side, so that a small one does not leave the cluster idle."""
+
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+from saltwedge.storage.store import Store
+
+
+def side_by_side(spark: SparkSession, *actions: Callable) -> list:
+    """The actions' results, in order. All have ended before the first failure is raised."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
+def write_tables(store: Store, tables: Mapping[str, DataFrame]) -> None:
+    """Replace these tables within the store's open transaction."""
+    side_by_side(store.spark, *(partial(store.replace, name, rows) for name, rows in tables.items()))
+
+
+def publish(location: str, **tables: DataFrame) -> Store:
+    """Replace these tables at a location, in one commit."""
+    spark = next(iter(tables.values())).sparkSession
+    with Store(spark, location).transaction() as store:
+        write_tables(store, tables)
+    return store
