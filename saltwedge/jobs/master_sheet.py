@@ -1,9 +1,11 @@
 """Reconcile the hand-kept master sheet of TN and DOC with new analyser results."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from saltwedge.jobs.parallel import side_by_side
 from saltwedge.operators import reconcile
+from saltwedge.operators.calibration import gather_analytes
+from saltwedge.sources.master_sheet import read_master_sheet
 from saltwedge.storage.scratch import materialise
 from saltwedge.storage.store import Store
 
@@ -25,3 +27,9 @@ def reconcile_master(results: DataFrame, master: DataFrame, location: str) -> St
     with Store(master.sparkSession, location).transaction() as store:
         side_by_side(store.spark, fill, count)
     return store
+
+
+def reconcile_workbook(spark: SparkSession, lab_location: str, workbook: str, location: str) -> Store:
+    """``reconcile_master`` for the TNDOC table that ``build_lab_master`` wrote and a master workbook."""
+    results = gather_analytes(Store(spark, lab_location).read("TNDOC"))
+    return reconcile_master(results, read_master_sheet(spark, workbook), location)

@@ -11,6 +11,7 @@ from saltwedge.jobs.parallel import publish
 from saltwedge.operators import runs
 from saltwedge.sources.analyser import read_analyser_exports
 from saltwedge.sources.folders import scan_folder
+from saltwedge.storage.csv_files import write_csv
 from saltwedge.storage.store import Store
 
 _RUN_ORDER = ["run_name", "raw_file", "first_row_no"]
@@ -55,7 +56,4 @@ def read_report(store: Store, run_name: str) -> DataFrame:
 
 def export_reports(reports: DataFrame, folder: str) -> None:
     """Write reports as CSV into a new folder, one subfolder per ``run_name``, for use in a spreadsheet."""
-    in_order = reports.orderBy(*_RUN_ORDER).select("run_name", *_REPORT_COLUMNS)
-    in_order.write.partitionBy("run_name").csv(
-        folder, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    write_csv(reports.orderBy(*_RUN_ORDER).select("run_name", *_REPORT_COLUMNS), folder, "run_name")

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saltwedge.operators.changes import INSERTED, UNCHANGED, UNTOUCHED, UPDATED, compare_rows
+from saltwedge.operators.changes import INSERTED, UNCHANGED, UNTOUCHED, compare_rows
 from saltwedge.operators.frames import decode_values
 from saltwedge.skew.joins import join_on
 from saltwedge.storage.scratch import materialise

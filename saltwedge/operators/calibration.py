@@ -87,8 +87,7 @@ def top_standard() -> Column:
 
 def is_high_check() -> Column:
     """Whether a kept injection that has its curve's ``top_standard`` beside it is a high check."""
-    top = _top_label()
-    numbered = top.eqNullSafe(F.col("sample_name")) | top.eqNullSafe(F.col("sample_id"))
+    numbered = _top_label().isin(F.col("sample_name"), F.col("sample_id")).eqNullSafe(True)
     return _is_filled_vial() & (_has_high_check_label() | numbered)
 
 
@@ -225,6 +224,13 @@ def spread_analytes(results: DataFrame, columns: Mapping[str, str] = ANALYTE_COL
     return results.select(*others[:place], *named(spread), *others[place + 1 :])
 
 
+def gather_analytes(spread: DataFrame, columns: Mapping[str, str] = ANALYTE_COLUMNS) -> DataFrame:
+    """The reverse of ``spread_analytes``, for the rows that have a concentration."""
+    others = [name for name in spread.columns if name not in columns.values()]
+    by_analyte = [F.col(name).alias(analyte) for analyte, name in columns.items()]
+    return spread.unpivot(others, by_analyte, "analyte", "conc").where("conc IS NOT NULL")
+
+
 def recalculate_concentrations(injections: DataFrame, min_r_squared: float = MIN_R_SQUARED) -> DataFrame:
     """Each sample's concentration from its peak areas and the refitted line, beside the reported one.
 

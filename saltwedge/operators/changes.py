@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saltwedge.functions.labels import layer_key, station_key
@@ -62,27 +62,32 @@ def compare_rows(
     """Each incoming row as it would be stored, with its ``outcome`` and its ``changed_columns``.
 
     The load sets ``columns``, by default all that it has, to its own values, even missing ones. The stored
-    table's other columns keep theirs. All forms of missing are equal.
+    table's other columns keep theirs, and so do the entries of a map that the incoming map does not name.
+    All forms of missing are equal.
     """
     shared = shared_columns(incoming.columns if columns is None else columns, stored, keys)
     retained = [name for name in stored.columns if name not in (*keys, *shared)]
-    types = dict(stored.dtypes)
-
-    def comparable(name: str) -> str:
-        return f"sort_array(map_entries({quoted(name)}))" if types[name].startswith("map") else quoted(name)
-
-    values = f"struct({', '.join(f'{comparable(name)} AS {quoted(name)}' for name in shared)})"
-    new = decode_values(incoming.drop(*retained), keys).selectExpr("*", f"{values} AS _new")
-    old = decode_values(stored, keys).selectExpr(*map(quoted, [*keys, *retained]), f"{values} AS _old")
-    differs = F.expr(f"array({', '.join(f'NOT _new.{name} <=> _old.{name}' for name in map(quoted, shared))})")
-    changed = F.zip_with(
-        F.lit(shared).cast("array<string>"),
-        differs.cast("array<boolean>"),
-        lambda name, differs: F.when(differs & F.isnotnull("_old"), name),
+    maps = [name for name, kind in stored.dtypes if name in shared and kind.startswith("map")]
+
+    def merged(name: str) -> Column:
+        unnamed = f"map_filter(_old.{name}, (key, value) -> NOT map_contains_key({name}, key))"
+        return F.expr(f"coalesce(map_concat({unnamed}, {name}), {name})")
+
+    def same(name: str) -> str:
+        value = "sort_array(map_entries(map_filter({}, (key, value) -> value IS NOT NULL)))" if name in maps else "{}"
+        return f"{value.format(quoted(name))} <=> {value.format('_old.' + quoted(name))}"
+
+    old = decode_values(stored, keys).select(*keys, *map(quoted, retained), F.struct(*map(quoted, shared)).alias("_old"))
+    matches = F.expr(f"array({', '.join(map(same, shared))})").cast("array<boolean>")
+    changed = F.filter(F.lit(shared), lambda _, place: F.isnotnull("_old") & ~F.get("_matches", place))
+    outcome = F.when(F.isnull("_old"), INSERTED).when(F.array_contains("_matches", False), UPDATED).otherwise(UNCHANGED)
+    return (
+        join_on(decode_values(incoming.drop(*retained), keys), old, keys, "left")
+        .withColumns({name: merged(quoted(name)) for name in maps})
+        .withColumn("_matches", matches)
+        .withColumns({"outcome": outcome, "changed_columns": changed})
+        .drop("_old", "_matches")
     )
-    outcome = F.when(F.isnull("_old"), INSERTED).when(F.expr("_new <=> _old"), UNCHANGED).otherwise(UPDATED)
-    compared = join_on(new, old, keys, "left").withColumns({"outcome": outcome, "changed_columns": changed})
-    return compared.drop("_new", "_old")
 
 
 def normalise_keys(loads: DataFrame) -> DataFrame:

@@ -142,12 +142,11 @@ def _typed_rows(sheets: DataFrame, headers: DataFrame, role: str, schema: Mappin
             f"{sources('array_distinct(further.column_name)', 'further')} AS extra_sources",
         )
     )
-    extras = F.map_from_arrays("extra_names", winners("extra_sources"))
     rows = below_header(sheets.where(has_role(role)), layouts, min_cells=1).withColumns(
         {
             "texts": winners("text_sources"),
             "numbers": F.transform(F.transform(winners("number_sources"), parse_decimal), present),
-            EXTRA_COLUMNS: F.map_filter(extras, lambda _, cell: cell.isNotNull()),
+            EXTRA_COLUMNS: F.map_from_arrays("extra_names", winners("extra_sources")),
             "source_file": base_name("file_path"),
         }
     )
