@@ -53,7 +53,8 @@ def _figures(spark: SparkSession, args: argparse.Namespace) -> Shown:
 
 def _reconcile(spark: SparkSession, args: argparse.Namespace) -> Shown:
     """Fill the gaps of a master WORKBOOK from the results that ingest wrote to LAB."""
-    return {"value counts": master_sheet.reconcile_workbook(spark, args.lab, args.workbook, args.out).read("value_counts")}
+    store = master_sheet.reconcile_workbook(spark, args.lab, args.workbook, args.out)
+    return {"value counts": store.read("value_counts")}
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> Shown:

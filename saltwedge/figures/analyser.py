@@ -105,6 +105,7 @@ def _beside_export(injections: DataFrame, root: str | None, kind: str, *identity
     folder = F.regexp_replace("raw_file", r"[^/]*\z", "")
     if root is not None:
         # A '..' in the data must not lead out of the root.
-        folder = F.concat(F.lit(qualified(injections.sparkSession, root) + "/"), F.regexp_replace(folder, r"\.\./", "_/"))
+        inside = F.replace(folder, F.lit("../"), F.lit("_/"))
+        folder = F.concat(F.lit(qualified(injections.sparkSession, root) + "/"), inside)
     readable = F.trim(F.concat_ws(" ", file_stem("raw_file"), "analyte", F.lit(kind)))
     return F.concat(folder, F.lit(FIGURE_FOLDER + "/"), file_name(readable, *identity, F.lit(kind)))

@@ -17,6 +17,7 @@ from saltwedge.figures.svg import PLOT_HEIGHT, PLOT_WIDTH, draw
 from saltwedge.functions.values import ColumnOrName
 from saltwedge.operators.frames import conform
 from saltwedge.skew.joins import join_on
+from saltwedge.skew.partitions import fan_out
 from saltwedge.storage.scratch import materialise
 
 # What can be said about a panel. Its axes cover its points and also the limits, where those are given.
@@ -70,7 +71,7 @@ def save_figures(panels: DataFrame, points: DataFrame, keys: Sequence[str]) -> D
     )
     content = F.struct(*(name for name in _PANEL if name != "figure_path"), "marks")
     figures = (
-        framed.join(marks, panel_key, "left")
+        fan_out(framed.join(marks, panel_key, "left"), *keys)
         .groupBy(*keys, "figure_path")
         .agg(
             F.expr("coalesce(sum(array_size(marks)), 0) AS marks"),

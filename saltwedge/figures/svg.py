@@ -75,5 +75,5 @@ def _mark(mark: dict) -> str:
 def _text(left: float, top: float, text: str | None, style: str = "", colour: str = _MUTED) -> str:
     if not text:
         return ""
-    printable = escape(re.sub("[\x00-\x1f￾￿]", " ", text))
+    printable = escape(re.sub(r"[\x00-\x1f\ufffe\uffff]", " ", text))
     return f'<text x="{left:g}" y="{top:g}" fill="{colour}" {style}>{printable}</text>'

@@ -32,7 +32,7 @@ def quoted(name: str) -> str:
 def present(number: ColumnOrName) -> Column:
     """The number, or null if it is NaN, infinite or the sentinel."""
     number = as_column(number)
-    return F.when((number != SENTINEL) & (number > -math.inf) & (number < math.inf), number)
+    return F.when(~number.isin(MISSING_NUMBERS), number)
 
 
 def strip(text: ColumnOrName) -> Column:
@@ -53,7 +53,9 @@ def contains(text: ColumnOrName, part: str) -> Column:
 
 def parse_decimal(text: ColumnOrName) -> Column:
     """Decimal text as a double, else null. A bare cast would also accept '12F', '1d' and 'NaN'."""
-    return F.when(as_column(text).rlike(_PADDED_DECIMAL), strip(text).try_cast("double"))
+    text = as_column(text)
+    unpadded = F.when(text.rlike(rf"\A{_DECIMAL}\z"), text).when(text.rlike(_PADDED_DECIMAL), strip(text))
+    return unpadded.cast("double")
 
 
 def parse_number(text: ColumnOrName) -> Column:
@@ -61,6 +63,11 @@ def parse_number(text: ColumnOrName) -> Column:
     return present(parse_decimal(text))
 
 
+def parse_numbers(texts: ColumnOrName) -> Column:
+    """``parse_number`` of every element of an array, which keeps the plan small for rows of many numbers."""
+    return F.transform(F.transform(texts, parse_decimal), present)
+
+
 def whole(number: ColumnOrName) -> Column:
     """The number as an int, or null if it has a fraction or does not fit."""
     number = as_column(number)

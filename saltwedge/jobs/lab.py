@@ -99,7 +99,7 @@ def ingest_files(
         return union_tables([written.groupBy("raw_file").agg(records.alias("records")), rejected])
 
     unrouted = F.when(~F.col("dataset").isin(*parsers), "no parser for this dataset")
-    findings = [files.select("raw_file", "dataset", F.lit(0).cast("bigint").alias("records"), unrouted.alias("problem"))]
+    findings = [files.select("raw_file", "dataset", F.expr("0L AS records"), unrouted.alias("problem"))]
     if absent_folders:
         absent = [(folder, dataset, "folder not found") for dataset, folder in absent_folders.items()]
         findings.append(small_table(spark, absent, "raw_file string, dataset string, problem string"))

@@ -1,7 +1,7 @@
 """Run reports: each run's timed sample concentrations per analyte.
 
-All reports share one table, sorted by ``run_name``. A single report is found through Parquet's statistics,
-and millions of runs do not turn into millions of tiny files.
+All reports share one table, whose files are sorted by ``run_name``. ``read_report`` finds a single report
+through Parquet's statistics, and millions of runs do not turn into millions of tiny files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,14 +22,14 @@ def write_run_reports(injections: DataFrame, location: str) -> Store:
     """Publish ``reports``, and in ``manual_adjustment`` the runs whose level calibration is too poor."""
     return publish(
         location,
-        reports=runs.run_reports(injections).orderBy(*_RUN_ORDER),
+        reports=runs.run_reports(injections).sortWithinPartitions(*_RUN_ORDER),
         manual_adjustment=runs.level_calibration(injections).where("needs_adjustment"),
     )
 
 
 def write_legacy_run_reports(injections: DataFrame, location: str) -> Store:
     """Publish ``reports`` by the older rules."""
-    return publish(location, reports=runs.legacy_run_reports(injections).orderBy(*_RUN_ORDER))
+    return publish(location, reports=runs.legacy_run_reports(injections).sortWithinPartitions(*_RUN_ORDER))
 
 
 def report_files(files: DataFrame, location: str) -> Store:
@@ -37,7 +37,7 @@ def report_files(files: DataFrame, location: str) -> Store:
     injections, rejected = read_analyser_exports(files.where(F.col("raw_file").endswith(".txt")))
     return publish(
         location,
-        reports=runs.run_reports(injections).orderBy(*_RUN_ORDER),
+        reports=runs.run_reports(injections).sortWithinPartitions(*_RUN_ORDER),
         run_overview=runs.run_overview(injections),
         rejected_files=rejected,
     )

@@ -12,9 +12,8 @@ from saltwedge.functions.values import quoted
 from saltwedge.operators.frames import decode_values
 from saltwedge.schemas import MEASUREMENT_KEY
 from saltwedge.skew.groups import first_per_key
-from saltwedge.skew.joins import join_on
+from saltwedge.skew.joins import join_on, narrow_to_batch
 from saltwedge.skew.windows import Windows, over_groups
-from saltwedge.storage.scratch import materialise
 
 INSERTED, UPDATED, UNCHANGED, UNTOUCHED = "inserted", "updated", "unchanged", "untouched"
 LOAD_ROW = ["load_id", "row_no"]
@@ -77,16 +76,17 @@ def compare_rows(
         value = "sort_array(map_entries(map_filter({}, (key, value) -> value IS NOT NULL)))" if name in maps else "{}"
         return f"{value.format(quoted(name))} <=> {value.format('_old.' + quoted(name))}"
 
-    old = decode_values(stored, keys).select(*keys, *map(quoted, retained), F.struct(*map(quoted, shared)).alias("_old"))
+    new, old = narrow_to_batch(decode_values(incoming.drop(*retained), keys), stored, keys)
+    values = F.struct(*map(quoted, shared)).alias("_old")
+    old = decode_values(old, keys).select(*keys, *map(quoted, retained), values)
     matches = F.expr(f"array({', '.join(map(same, shared))})").cast("array<boolean>")
-    changed = F.filter(F.lit(shared), lambda _, place: F.isnotnull("_old") & ~F.get("_matches", place))
-    outcome = F.when(F.isnull("_old"), INSERTED).when(F.array_contains("_matches", False), UPDATED).otherwise(UNCHANGED)
+    changed = F.zip_with(F.lit(shared), matches, lambda name, match: F.when(F.isnotnull("_old") & ~match, name))
+    outcome = F.when(F.isnull("_old"), INSERTED).when(F.array_contains(matches, False), UPDATED).otherwise(UNCHANGED)
     return (
-        join_on(decode_values(incoming.drop(*retained), keys), old, keys, "left")
+        join_on(new, old, keys, "left")
         .withColumns({name: merged(quoted(name)) for name in maps})
-        .withColumn("_matches", matches)
-        .withColumns({"outcome": outcome, "changed_columns": changed})
-        .drop("_old", "_matches")
+        .withColumns({"outcome": outcome, "changed_columns": F.array_compact(changed)})
+        .drop("_old")
     )
 
 
@@ -134,13 +134,14 @@ def load_counts(loads: DataFrame, stored: DataFrame) -> DataFrame:
     """
     values = F.struct(*shared_columns(loads.columns, stored, MEASUREMENT_KEY))
     sent = decode_values(first_rows_per_load(loads), _LOAD_KEY).select(*_LOAD_KEY, values.alias("sent"))
+    sent, stored = narrow_to_batch(sent, stored, MEASUREMENT_KEY)
 
     def against_earlier_load(rows: DataFrame, history: Windows) -> DataFrame:
         return history.before(rows, earlier=F.col("sent")).selectExpr(
             *_LOAD_KEY, "sent = earlier AS repeats_earlier", "IF(earlier IS NULL, sent, NULL) AS first_sent"
         )
 
-    judged = over_groups(materialise(sent), MEASUREMENT_KEY, against_earlier_load, order=["load_id"])
+    judged = over_groups(sent, MEASUREMENT_KEY, against_earlier_load, order=["load_id"])
     before = decode_values(stored, MEASUREMENT_KEY).select(*MEASUREMENT_KEY, values.alias("stored"))
     same = F.expr("coalesce(repeats_earlier, first_sent = stored)")
     outcomes = (

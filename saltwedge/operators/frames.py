@@ -7,9 +7,9 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StringType, StructField
 
-from saltwedge.functions.values import MISSING_NUMBERS, MISSING_TEXTS, SENTINEL, SENTINEL_TEXT, quoted
+from saltwedge.functions.values import SENTINEL, SENTINEL_TEXT, quoted
 
 # The widest table that ``widen`` will make.
 MAX_COLUMNS = 1000
@@ -24,8 +24,19 @@ class Cleaned(NamedTuple):
 
 def decode_missing(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Turn NaN, infinities, '' and the sentinel, as number or as text, into null in these columns."""
-    subset = [quoted(name) for name in columns]
-    return rows.replace(MISSING_NUMBERS, None, subset).replace(MISSING_TEXTS, None, subset)
+    chosen = set(columns)
+
+    def decoded(field: StructField) -> str:
+        name = quoted(field.name)
+        if field.name in chosen and isinstance(field.dataType, NumericType):
+            return f"CASE WHEN {name} = {SENTINEL} THEN NULL WHEN abs({name}) < double('inf') THEN {name} END AS {name}"
+        if field.name in chosen and isinstance(field.dataType, StringType):
+            # With a lambda in it, a wide projection is generated as many small methods. As a single one it
+            # is too long for the JVM to compile, and runs at half the speed.
+            return f"get(filter(array({name}), text -> text NOT IN ('', '{SENTINEL_TEXT}')), 0) AS {name}"
+        return name
+
+    return rows.selectExpr(*map(decoded, rows.schema))
 
 
 def decode_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -45,10 +56,9 @@ def union_tables(tables: Iterable[DataFrame]) -> DataFrame:
 
 def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Exactly these columns, given as name to type. Those that ``rows`` lacks are null."""
-    own = set(rows.columns)
-    return rows.selectExpr(
-        *(f"CAST({quoted(name) if name in own else 'NULL'} AS {kind}) AS {quoted(name)}" for name, kind in columns.items())
-    )
+    own = {name: quoted(name) for name in rows.columns}
+    casts = (f"CAST({own.get(name, 'NULL')} AS {kind}) AS {quoted(name)}" for name, kind in columns.items())
+    return rows.selectExpr(*casts)
 
 
 def widen(rows: DataFrame, map_column: str, prefix: str = "") -> DataFrame:

@@ -31,7 +31,9 @@ def sheet_headers(grid: DataFrame) -> DataFrame:
 
 def below_header(grid: DataFrame, layouts: DataFrame, min_cells: int = MIN_DATA_CELLS) -> DataFrame:
     """The data rows after each sheet's ``header_row``, with all columns of the sheet's row in ``layouts``."""
-    return join_on(drop_sparse_rows(grid, min_cells), layouts, sheet_keys(grid)).where("row_no > header_row")
+    # Spark underestimates decoded files and would broadcast them in an inner join. It cannot in a left join.
+    laid_out = join_on(drop_sparse_rows(grid, min_cells), layouts, sheet_keys(grid), "left")
+    return laid_out.where("row_no > coalesce(header_row, row_no)")
 
 
 def filled_columns(grid: DataFrame, min_cells: int) -> DataFrame:
@@ -72,6 +74,7 @@ def cells_to_columns(cells: DataFrame) -> DataFrame:
     Of equal headers the leftmost non-empty cell counts. Cells without a header are named by their column.
     """
     row = [name for name in cells.columns if name not in ("col_no", "header", "cell")]
-    titled = cells.where("cell != ''").groupBy(*row, F.expr("coalesce(nullif(header, ''), 'column ' || col_no) AS title"))
+    title = F.expr("coalesce(nullif(header, ''), 'column ' || col_no) AS title")
+    titled = cells.where("cell != ''").groupBy(*row, title)
     entries = titled.agg(F.min_by("cell", "col_no").alias("cell")).groupBy(*row)
     return widen(entries.agg(F.expr("map_from_entries(collect_list(struct(title, cell))) AS cells")), "cells")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from saltwedge import schemas
 from saltwedge.functions.labels import base_name, fold_header, layer_key, sanitise_header, station_key
 from saltwedge.functions.times import combine_date_time
-from saltwedge.functions.values import non_empty, parse_decimal, present, strip, whole
+from saltwedge.functions.values import non_empty, parse_decimal, parse_numbers, strip, whole
 from saltwedge.operators.frames import decode_missing, encode_missing
 from saltwedge.operators.grids import below_header, sheet_headers, sheet_keys
 from saltwedge.skew.joins import join_on
@@ -26,9 +26,9 @@ EXTRA_COLUMNS = "extra_columns"
 _DERIVED_COLUMNS = ("sampled_at", "source_file")
 
 
-def has_role(role: str | Column) -> Column:
+def has_role(role: str) -> Column:
     """Whether ``sheet_name`` marks a station or a master sheet. A name can mark both."""
-    return F.lower("sheet_name").contains(role)
+    return F.col("sheet_name").rlike(f"(?i){role}")
 
 
 def header_cells(sheets: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -37,9 +37,10 @@ def header_cells(sheets: DataFrame, aliases: DataFrame) -> DataFrame:
     Blank cells have a null ``header_text``. They stay, so that a sheet without any title is not lost.
     """
     keys = sheet_keys(sheets)
+    roles = F.array(*(F.when(has_role(role), role) for role in ROLES))
     cells = (
         sheet_headers(sheets.where(has_role(STATION) | has_role(MASTER)))
-        .withColumn("sheet_role", F.explode(F.filter(F.lit(list(ROLES)), has_role)))
+        .withColumn("sheet_role", F.explode(F.array_compact(roles)))
         .selectExpr(*keys, "sheet_role", "header_row", "posexplode_outer(header) AS (place, header)")
         .withColumn("header_text", non_empty(fold_header("header")))
     )
@@ -145,7 +146,7 @@ def _typed_rows(sheets: DataFrame, headers: DataFrame, role: str, schema: Mappin
     rows = below_header(sheets.where(has_role(role)), layouts, min_cells=1).withColumns(
         {
             "texts": winners("text_sources"),
-            "numbers": F.transform(F.transform(winners("number_sources"), parse_decimal), present),
+            "numbers": parse_numbers(winners("number_sources")),
             EXTRA_COLUMNS: F.map_from_arrays("extra_names", winners("extra_sources")),
             "source_file": base_name("file_path"),
         }

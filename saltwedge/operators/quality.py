@@ -114,7 +114,7 @@ def check_label_audit(injections: DataFrame) -> DataFrame:
         F.when(name == "QC", F.when(~known_id, "odd id"))
         .when(name.isNull() | (strip(name) == ""), "no name")
         .when(name.isin("Q", "L", "H"), "short name")
-        .when(F.lower(name).contains("qc"), "odd name")
+        .when(name.rlike("(?i)qc"), "odd name")
     )
     return (
         injections.where((F.col("sample_type") == "Unknown") & ~is_rinse(name, sample_id))

@@ -15,6 +15,7 @@ from saltwedge.operators.frames import union_tables
 from saltwedge.operators.lines import MIN_R_SQUARED, fit_lines, is_poor_fit, line_moments, line_value
 from saltwedge.skew.groups import max_group_rows, split_by_size
 from saltwedge.skew.joins import join_on, lookup_table
+from saltwedge.skew.partitions import fan_out
 from saltwedge.skew.windows import named
 from saltwedge.storage.scratch import materialise, materialise_counting
 
@@ -43,7 +44,8 @@ def refit_flagged_curves(injections: DataFrame, min_r_squared: float = MIN_R_SQU
 
 
 def _gather(points: DataFrame) -> DataFrame:
-    gathered = points.groupBy(*CURVE).agg(F.expr("collect_list(struct(row_no, conc, area)) AS points"))
+    curves = fan_out(points, *CURVE).groupBy(*CURVE)
+    gathered = curves.agg(F.expr("collect_list(struct(row_no, conc, area)) AS points"))
     return gathered.select(*CURVE, "points.row_no", "points.conc", "points.area")
 
 

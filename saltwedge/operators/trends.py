@@ -16,6 +16,7 @@ from saltwedge.operators.frames import decode_missing
 from saltwedge.operators.series import dated_values
 from saltwedge.skew.joins import join_on
 from saltwedge.skew.medians import aggregate_with_medians
+from saltwedge.skew.partitions import fan_out
 
 SIGNIFICANCE = 0.05
 INCREASING, DECREASING, NO_TREND = "increasing", "decreasing", "no trend"
@@ -45,7 +46,8 @@ def seasonal_trends(monthly: DataFrame, by: Sequence[str], alpha: float = SIGNIF
     # Rounding keeps the order of summation from making or breaking ties.
     mean = "struct(month, year, round(mean_value, 9) AS value)"
     series = (
-        monthly.groupBy(*by)
+        (fan_out(monthly, *by) if by else monthly)
+        .groupBy(*by)
         .agg(F.expr("count(*) AS months"), F.expr(f"sort_array(collect_list({mean})) AS means"))
         .selectExpr(*by, "months", f"{_SEASONS} AS seasons")
         .selectExpr(*by, "months", f"{_SORTED_SLOPES} AS slopes", f"{_VARIANCE} AS variance")
@@ -89,13 +91,17 @@ def approx_raw_seasonal_slope(measurements: DataFrame, variable: str) -> DataFra
     # A month with fewer values than points repeats them among its cuts; this picks each of them once.
     points = f"least(size, {_SUMMARY_POINTS})"
     summary = f"transform(sequence(1, {points}), n -> cuts[int((n - 0.5D) * {_SUMMARY_POINTS} / {points})])"
-    return (
+    months = (
         dated_values(measurements, [variable])
         .where(F.isnotnull(variable))
         .groupBy("station_id", "month", "year")
         .agg(F.expr("count(*) AS size"), F.expr(f"{cuts} AS cuts"))
+        .withColumn("summary", F.expr(summary))
+    )
+    return (
+        fan_out(months, "station_id")
         .groupBy("station_id")
-        .agg(F.expr(f"sort_array(collect_list(struct(month, year, size, {summary} AS summary))) AS months"))
+        .agg(F.expr("sort_array(collect_list(struct(month, year, size, summary))) AS months"))
         .select("station_id", "months.month", "months.year", "months.size", "months.summary")
         .mapInPandas(_slope_batches, "station_id string, pair_count bigint, slope double")
         .where("pair_count > 0")

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from saltwedge.jobs import lab, reports
 from saltwedge.operators.frames import union_tables
 from saltwedge.operators.grids import explode_cells
-from saltwedge.sources import analyser, exports, workbooks
-from saltwedge.sources.parsers import set_problems_aside
+from saltwedge.sources import analyser, exports, preambles, workbooks
 from saltwedge.sources.tables import read_table
 from saltwedge.storage.scratch import scratch_folder
 
@@ -29,7 +28,7 @@ def read_analyser_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_custom_parser(spark: SparkSession, data_dir: str) -> DataFrame:
     """Instrument settings from export preambles, read by a plug-in parser. Its failures are logged."""
-    return set_problems_aside(exports.preamble_settings(read_table(spark, data_dir, "export_files"))).rows
+    return preambles.preamble_settings(read_table(spark, data_dir, "export_files")).rows
 
 
 def build_lab_master(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 -- uses: station_summary, stored_stations
 WITH deviations AS (
-    SELECT *, median(mean_value) OVER (PARTITION BY variable) AS typical_value FROM station_summary WHERE value_count > 0
+    SELECT *, median(mean_value) OVER (PARTITION BY variable) AS typical_value
+    FROM station_summary
+    WHERE value_count > 0
 ), ranked AS (
     SELECT
         *,

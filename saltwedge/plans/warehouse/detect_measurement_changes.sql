@@ -1,6 +1,9 @@
 -- uses: value_history
 WITH compared AS (
-    SELECT *, first(load_id) OVER versions IS NULL AS is_stored, held IS DISTINCT FROM first(held) OVER versions AS differs
+    SELECT
+        *,
+        first(load_id) OVER versions IS NULL AS is_stored,
+        held IS DISTINCT FROM first(held) OVER versions AS differs
     FROM value_history
     WINDOW versions AS (PARTITION BY station_id, sampled_at, layer, name ORDER BY load_id NULLS FIRST)
 )

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saltwedge.functions.values import quoted
+from saltwedge.skew.partitions import fan_out
 from saltwedge.storage.scratch import materialise_counting
 
 # Narrow lookup tables up to this many rows are broadcast.
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_ROWS = 500_000
 # A many-to-many join gives a task about this many rows of a key from each side.
 TILE_ROWS = 500
 
@@ -32,6 +33,17 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if counts["rows"] <= MAX_BROADCAST_ROWS else rows
 
 
+def narrow_to_batch(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Materialise a batch and, if it proves small, cut a large table down to the rows with the batch's keys.
+
+    Spark cannot broadcast the left side of a left join, so looking a few rows up would shuffle the whole table.
+    """
+    batch, counts = materialise_counting(batch)
+    if counts["rows"] <= MAX_BROADCAST_ROWS:
+        table = join_on(table, F.broadcast(batch.select(*keys)), keys, "left_semi")
+    return batch, table
+
+
 def overlay(older: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All newer rows, and the older rows whose key they do not have."""
     return join_on(older, newer.select(*keys), keys, "left_anti").unionByName(newer)
@@ -72,6 +84,4 @@ def _tiles(rows: DataFrame, grids: DataFrame, key: str, own_axis: str, other_axi
         .withColumn(own_axis, F.pmod(F.xxhash64(*map(quoted, rows.columns)), F.col(own_axis)))
         .withColumn(other_axis, F.expr(f"explode(sequence(0L, {other_axis} - 1))"))
     )
-    # A stated number of partitions keeps Spark from merging tiles because their input is small.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return placed.repartition(partitions, key, "_height", "_width")
+    return fan_out(placed, key, "_height", "_width")

@@ -25,7 +25,8 @@ def aggregate_with_medians(
     Nulls are skipped and the middle two values averaged. Values must be finite. ``rows`` is read repeatedly.
     """
     ordinary, oversized = split_by_size(rows, keys)
-    gathered = ordinary.groupBy(*keys).agg(
+    # Partial lists would be no smaller than their rows, so ordinary groups are shuffled before they are gathered.
+    gathered = ordinary.repartition(*keys).groupBy(*keys).agg(
         *aggregates,
         *(F.expr(f"sort_array(collect_list(double({value}))) AS {name}") for name, value in medians.items()),
     )

@@ -15,6 +15,7 @@ from saltwedge.functions.geo import EARTH_RADIUS_M, earth_centred, great_circle_
 from saltwedge.operators.frames import union_tables
 from saltwedge.skew.groups import max_group_rows, split_by_size
 from saltwedge.skew.joins import join_on
+from saltwedge.skew.partitions import fan_out
 from saltwedge.storage.scratch import materialise
 
 CUBE = ["cube_x", "cube_y", "cube_z"]
@@ -37,7 +38,7 @@ def _with_cube(points: DataFrame, size: float) -> DataFrame:
 def cubes_in_reach(positions: DataFrame, size: float, radius: float) -> DataFrame:
     """A copy of each position for every cube on the Earth's surface that comes within ``radius`` of it."""
     reach = radius + _TIE_MARGIN_M
-    probes = positions.withColumns(earth_centred())
+    probes = fan_out(positions, "latitude", "longitude").withColumns(earth_centred())
     for axis in "xyz":
         span = f"sequence(floor(({axis} - {reach}D) / {size}D), floor(({axis} + {reach}D) / {size}D))"
         probes = probes.withColumn(f"cube_{axis}", F.expr(f"explode({span})"))

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from saltwedge.functions.cells import absent_headers, cell_at
 from saltwedge.functions.times import parse_instrument_time
-from saltwedge.functions.values import parse_decimal, present, whole
+from saltwedge.functions.values import parse_numbers, whole
 from saltwedge.operators.frames import Cleaned
 from saltwedge.schemas import INJECTIONS
-from saltwedge.sources.exports import open_exports
+from saltwedge.sources.exports import export_rows, open_exports
 from saltwedge.sources.parsers import set_problems_aside
 
 ANALYSER_DATASETS = ("TNDOC", "DIC")
@@ -48,41 +48,35 @@ def read_analyser_exports(files: DataFrame, *carry: str) -> Cleaned:
     Each file is decoded once, here, however often the results are read. ``carry`` names columns of
     ``files``, such as ``dataset``, to keep on the injections.
     """
-    columns = list(ANALYSER_HEADERS.values())
-    texts = [name for name in columns if INJECTIONS[name] == "string"]
-    numbers = [name for name in columns if name not in texts]
-
-    def col_nos(names: list[str]) -> Column:
-        titles = [title for title, name in ANALYSER_HEADERS.items() if name in names]
-        return F.transform(F.lit(titles), lambda title: F.array_position("header", title))
+    texts = [name for name in ANALYSER_HEADERS.values() if INJECTIONS[name] == "string"]
+    numbers = [name for name in ANALYSER_HEADERS.values() if name not in texts]
+    located = open_exports(files.select(*carry, "raw_file", "file_bytes")).withColumns(
+        {
+            "problem": F.coalesce("problem", absent_headers("header", REQUIRED_HEADERS)),
+            "texts": _column_numbers(texts),
+            "numbers": _column_numbers(numbers),
+        }
+    )
 
-    def cells(of: str) -> Column:
-        return F.transform(of, lambda col_no: cell_at("cells", col_no))
+    def picked(name: str) -> str:
+        return f"texts[{texts.index(name)}]" if name in texts else f"numbers[{numbers.index(name)}]"
 
-    problem = F.coalesce("problem", absent_headers("header", REQUIRED_HEADERS))
-    rows = (
-        open_exports(files.select("raw_file", *carry, "file_bytes"))
-        .withColumns({"problem": problem, "text_col_nos": col_nos(texts), "number_col_nos": col_nos(numbers)})
-        .selectExpr("*", "posexplode_outer(IF(problem IS NULL, rows, NULL)) AS (place, cells)")
-        .withColumns(
-            {
-                "texts": cells("text_col_nos"),
-                "numbers": F.transform(F.transform(cells("number_col_nos"), parse_decimal), present),
-            }
-        )
-        .selectExpr(
-            *carry,
-            "raw_file",
-            "place + 1L AS row_no",
-            *(
-                f"texts[{texts.index(name)}] AS {name}" if name in texts else f"numbers[{numbers.index(name)}] AS {name}"
-                for name in columns
-            ),
-            "problem",
-        )
+    columns = [f"{picked(name)} AS {name}" for name in ANALYSER_HEADERS.values()]
+    rows, rejected = set_problems_aside(
+        export_rows(located)
+        .withColumns({"texts": _cells_in("texts"), "numbers": parse_numbers(_cells_in("numbers"))})
+        .selectExpr(*carry, "raw_file", "row_no", *columns, "problem")
         .withColumns({name: whole(name) for name in numbers if INJECTIONS[name] == "int"})
         .withColumn("date_time", parse_instrument_time("date_time"))
         .withColumnRenamed("date_time", "measured_at")
     )
-    rows, rejected = set_problems_aside(rows)
-    return Cleaned(rows.where("row_no IS NOT NULL"), rejected)
+    return Cleaned(rows.where("row_no > 0"), rejected)
+
+
+def _column_numbers(names: list[str]) -> Column:
+    titles = [title for title, name in ANALYSER_HEADERS.items() if name in names]
+    return F.transform(F.lit(titles), lambda title: F.array_position("header", title))
+
+
+def _cells_in(column_numbers: str) -> Column:
+    return F.transform(column_numbers, lambda col_no: cell_at("cells", col_no))

@@ -4,14 +4,14 @@ Text files are recognised, decoded and split by Spark's own functions; only work
 The layout is told from a file's name and bytes, so a folder may hold any mixture.
 """
 
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saltwedge.functions.cells import filled_count, is_data_row
-from saltwedge.sources.folders import spread_files
+from saltwedge.functions.delimited import has_two_values, split_fields, split_records
+from saltwedge.skew.partitions import spread
 from saltwedge.sources.parsers import apply_parser
 from saltwedge.sources.xlsx import read_sheets
 
@@ -25,24 +25,52 @@ _VALID_UTF16 = (
     r"(?s)\A(?:\xFF\xFE(?:.[^\xD8-\xDF]|.[\xD8-\xDB].[\xDC-\xDF])*+"
     r"|\xFE\xFF(?:[^\xD8-\xDF].|[\xD8-\xDB].[\xDC-\xDF].)*+)\z"
 )
-_QUOTED = '"(?:[^"]++|"")*+"'
 
 
 def open_exports(files: DataFrame) -> DataFrame:
-    """Replace ``file_bytes`` by each file's ``layout``, ``header``, data ``rows`` and ``problem``.
+    """Replace ``file_bytes`` by each file's ``layout``, ``header``, ``problem`` and content for ``export_rows``.
 
-    Data rows are those after the header with at least two non-empty cells, in file order. An unreadable
-    file has a problem and neither header nor rows.
+    The content is the rows after the header that have at least two non-empty cells: ``records`` of a text
+    file, still unsplit, or the ``sheet_rows`` of a workbook. An unreadable file has only a problem.
     """
-    is_workbook = F.col("raw_file").endswith(".xlsx")
-    return _open_text(spread_files(files.where(~is_workbook))).unionByName(
-        _open_first_sheet(spread_files(files.where(is_workbook)))
+    files, is_workbook = spread(files), F.col("raw_file").endswith(".xlsx")
+    texts, workbooks = _open_text(files.where(~is_workbook)), _open_first_sheet(files.where(is_workbook))
+    return texts.unionByName(workbooks, allowMissingColumns=True)
+
+
+def export_rows(opened: DataFrame) -> DataFrame:
+    """The ``cells`` of each data row with its ``row_no`` from 1, after the header as row 0.
+
+    A file with a ``problem`` gives row 0 alone. Records are split only now, one by one, so that a long file
+    never sits in memory as separate cells.
+    """
+    rows = "arrays_zip(coalesce(records, array()), coalesce(sheet_rows, array()))"
+    numbered = f"posexplode(array_prepend(IF(problem IS NULL, {rows}, array()), NULL)) AS (row_no, row)"
+    data = F.coalesce("row.sheet_rows", _by_separator(split_fields, F.col("row.records")))
+    cells = F.when(F.col("row_no") == 0, F.col("header")).otherwise(data)
+    return (
+        opened.selectExpr("*", numbered)
+        .withColumn("row", F.col("row").cast("struct<records string, sheet_rows array<string>>"))
+        .withColumns({"row_no": F.col("row_no").cast("bigint"), "cells": cells})
+        .drop("records", "sheet_rows", "row")
     )
 
 
+def export_grid(opened: DataFrame) -> DataFrame:
+    """Opened exports as a grid whose row 1 is the header, with each file's ``problem``."""
+    return export_rows(opened).selectExpr("raw_file", "row_no + 1 AS row_no", "cells", "problem")
+
+
+def export_formats(opened: DataFrame) -> DataFrame:
+    """Replace the content of opened exports by how many ``header_cells`` and ``data_rows`` they have."""
+    data_rows = F.coalesce(F.array_size("records"), F.array_size("sheet_rows")).cast("bigint")
+    sizes = {"header_cells": filled_count("header"), "data_rows": data_rows}
+    return opened.withColumns(sizes).drop("header", "records", "sheet_rows")
+
+
 def decode_text(files: DataFrame) -> DataFrame:
     """Add the ``layout``, ``problem`` and ``text`` of files that are no workbooks. Lines end in LF."""
-    content = F.col("file_bytes")
+    content, text = F.col("file_bytes"), F.col("text")
     is_utf16 = F.expr("substring(file_bytes, 1, 2) IN (X'FFFE', X'FEFF')")
     # Spark's decode fails the whole job on malformed input, so validity is established first.
     decoded = (
@@ -51,7 +79,6 @@ def decode_text(files: DataFrame) -> DataFrame:
         .when(F.expr("substring(file_bytes, 1, 3) = X'EFBBBF'"), F.expr("string(substring(file_bytes, 4))"))
         .otherwise(content.cast("string"))
     )
-    text = F.col("text")
     problem = (
         F.when(F.length(content) == 0, "empty file")
         .when(F.col("raw_file").endswith(".xls"), "binary .xls workbook; save it as .xlsx")
@@ -72,83 +99,35 @@ def _preamble(layout: str) -> str:
     return rf"\A\n*+(?:[^\n]++\n++){{{PREAMBLE_LINES[layout]}}}"
 
 
-def _open_text(files: DataFrame) -> DataFrame:
-    layout, separator = F.col("layout"), F.col("separator")
-    tabbed = layout != CSV
-    preamble = F.when(layout == TSV, _preamble(TSV)).otherwise(_preamble(UTF16_TSV))
-    records = F.when(tabbed, _records(F.regexp_replace("text", preamble, F.lit("")), "\t"))
-    records = records.otherwise(_records(F.col("text"), ","))
+def _by_separator(function: Callable[[Column, str], Column], text: Column) -> Column:
+    return F.when(F.col("layout") == CSV, function(text, ",")).otherwise(function(text, "\t"))
 
-    def cells(record: Column) -> Column:
-        return F.when(separator == ",", _fields(record, ",")).otherwise(_fields(record, "\t"))
 
-    header = F.when(F.array_size("records") == 0, F.array()).otherwise(cells(F.get("records", 0)))
-    rows = F.filter(F.transform(F.slice("records", 2, F.array_size("records")), cells), _is_data)
+def _open_text(files: DataFrame) -> DataFrame:
+    layout = F.col("layout")
+    table = (
+        F.when(layout == TSV, F.regexp_replace("text", _preamble(TSV), ""))
+        .when(layout == UTF16_TSV, F.regexp_replace("text", _preamble(UTF16_TSV), ""))
+        .when(layout == CSV, F.col("text"))
+    )
+    count = F.array_size("records")
+    header = F.when(count == 0, F.array()).otherwise(_by_separator(split_fields, F.get("records", 0)))
+    data = F.filter(F.slice("records", 2, count), lambda record: _by_separator(has_two_values, record))
     return (
         decode_text(files)
-        .withColumns({"records": F.when(F.isnull("problem"), records), "separator": F.when(tabbed, "\t").otherwise(",")})
-        .withColumns({"header": header, "rows": rows})
-        .drop("file_bytes", "text", "records", "separator")
+        .withColumn("text", table)
+        .withColumn("records", _by_separator(split_records, F.col("text")))
+        .withColumns({"header": header, "records": data})
+        .drop("file_bytes", "text")
     )
 
 
-def _records(text: Column, separator: str) -> Column:
-    """The non-empty lines, except that a properly quoted field may run over several."""
-    edge = rf"[^{separator}\n]"
-    return F.regexp_extract_all(text, F.lit(rf'(?:[^"\n]++|(?<!{edge}){_QUOTED}(?!{edge})|")++'), 0)
-
-
-def _fields(record: Column, separator: str) -> Column:
-    """A record's fields. One that starts with a quote runs to the closing quote, inner quotes being doubled."""
-    pattern = F.lit(f'{separator}(?:"((?:[^"]++|"")*+)"?)?([^{separator}]*+)')
-    inside, after = (F.regexp_extract_all(F.concat(F.lit(separator), record), pattern, part) for part in (1, 2))
-    unquoted = F.zip_with(inside, after, lambda a, b: F.concat(F.replace(a, F.lit('""'), F.lit('"')), b))
-    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, separator))
-
-
-def _is_data(cells: Column) -> Column:
-    return is_data_row(cells)
-
-
 def _open_first_sheet(files: DataFrame) -> DataFrame:
-    opened = apply_parser(files, _first_sheet, "header array<string>, rows array<array<string>>")
+    opened = apply_parser(files, _first_sheet, "header array<string>, sheet_rows array<array<string>>")
     layout = F.when(F.isnull("problem"), WORKBOOK).otherwise(UNREADABLE)
-    return opened.withColumns({"layout": layout, "rows": F.filter("rows", _is_data)})
+    return opened.withColumns({"layout": layout, "sheet_rows": F.filter("sheet_rows", lambda row: is_data_row(row))})
 
 
 def _first_sheet(path: str, content: bytes) -> Iterator[tuple]:
     rows = [cells for _, _, sheet in read_sheets(content, lambda place, _: place == 1) for _, cells in sheet]
     yield rows[0] if rows else [], rows[1:]
-
-
-def export_formats(opened: DataFrame) -> DataFrame:
-    """Replace the content of opened exports by how many ``header_cells`` and ``data_rows`` they have."""
-    sizes = {"header_cells": filled_count("header"), "data_rows": F.array_size("rows").cast("bigint")}
-    return opened.withColumns(sizes).drop("header", "rows")
-
-
-def export_grid(opened: DataFrame) -> DataFrame:
-    """Opened exports as a grid whose first row is the header. An unreadable file has only its ``problem``."""
-    rows = opened.selectExpr("raw_file", "problem", "posexplode_outer(array_prepend(rows, header)) AS (at, cells)")
-    return rows.selectExpr("raw_file", "at + 1L AS row_no", "cells", "problem")
-
-
-def preamble_settings(files: DataFrame) -> DataFrame:
-    """The instrument settings in the preambles of tab-separated exports, read by ``parse_preamble``."""
-    texts = decode_text(files.where(~F.col("raw_file").endswith(".xlsx")))
-    tabbed = texts.where(F.col("layout").isin(*PREAMBLE_LINES)).select("raw_file", "file_bytes")
-    return apply_parser(tabbed, parse_preamble, "line_no int, section string, setting string, setting_value string")
-
-
-def parse_preamble(path: str, content: bytes) -> Iterator[tuple]:
-    """Yield the line number, ``[section]``, name and value of each ``name<tab>value`` line of a preamble."""
-    layout, encoding = (UTF16_TSV, "utf-16") if content[:2] in (b"\xff\xfe", b"\xfe\xff") else (TSV, "utf-8-sig")
-    lines = re.finditer(r"[^\n]+", content.decode(encoding).replace("\r\n", "\n"))
-    section = None
-    for line_no, match in zip(range(1, PREAMBLE_LINES[layout] + 1), lines):
-        line = match[0]
-        setting, tab, value = line.partition("\t")
-        if tab:
-            yield line_no, section, setting, value or None
-        if line.startswith("[") and line.endswith("]"):
-            section = line[1:-1]

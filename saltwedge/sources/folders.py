@@ -50,12 +50,6 @@ def scan_workbooks(spark: SparkSession, root: str) -> DataFrame:
     return scan_folder(spark, root, "*.xlsx", recursive=True).withColumnRenamed("raw_file", "file_path")
 
 
-def spread_files(files: DataFrame) -> DataFrame:
-    """Deal files out to all cores if they sit in fewer partitions. Decoding costs far more than reading."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores) if files.rdd.getNumPartitions() < cores else files
-
-
 def _load(reader: DataFrameReader | DataStreamReader, path: str, pattern: str) -> DataFrame:
     files = reader.format("binaryFile").option("pathGlobFilter", pattern).load(literal_path(path))
     return files.selectExpr(

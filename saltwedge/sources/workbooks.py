@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from saltwedge.functions.labels import base_name
 from saltwedge.operators.frames import Cleaned
 from saltwedge.operators.harmonise import MASTER, STATION, has_role
-from saltwedge.sources.folders import spread_files
+from saltwedge.skew.partitions import spread
 from saltwedge.sources.parsers import apply_parser, set_problems_aside
 from saltwedge.sources.xlsx import read_sheets
 
@@ -45,7 +45,7 @@ def _open(files: DataFrame, sheets: SheetChoice) -> DataFrame:
     """A sheet without any row gives one row with a null ``row_no``."""
     workbooks = files.where(F.col("file_path").endswith(".xlsx")).select("file_path", "file_bytes")
     schema = "sheet_no int, sheet_name string, row_no bigint, cells array<string>"
-    return apply_parser(spread_files(workbooks), partial(_parse, sheets=sheets), schema, "file_path")
+    return apply_parser(spread(workbooks), partial(_parse, sheets=sheets), schema, "file_path")
 
 
 def _parse(path: str, content: bytes, sheets: SheetChoice) -> Iterator[tuple]:

@@ -100,7 +100,7 @@ class Store:
             raise ValueError(f"table {name!r} has the key {table.keys}, not {list(keys)}")
         rows, folders = rows.to(StructType.fromJson(table.schema).toNullable()), table.folders
         if len(folders) > MAX_CHANGE_FOLDERS:
-            rows, folders = overlay(self._changes(table), rows, keys), folders[:1]
+            rows, folders = self._changes(table, rows), folders[:1]
         self._tables[name] = replace(table, folders=[*folders, self._write(name, rows)])
 
     def clone(self, name: str, path: str, keys: Sequence[str]) -> None:
@@ -125,9 +125,9 @@ class Store:
         self.replace(name, self.read(name), self._tables[name].keys)
         return self._absolute(self._tables[name].folders[0])
 
-    def _changes(self, table: _Table) -> DataFrame:
+    def _changes(self, table: _Table, *unwritten: DataFrame) -> DataFrame:
         """The newest changed row of each key."""
-        changes = [self._scan(table, folder) for folder in reversed(table.folders[1:])]
+        changes = [*unwritten, *(self._scan(table, folder) for folder in reversed(table.folders[1:]))]
         if len(changes) == 1:
             return changes[0]
         aged = union_tables([rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(changes)])

@@ -10,7 +10,7 @@ from saltwedge.operators.changes import LOAD_ROW, normalise_keys, winning_rows
 from saltwedge.operators.frames import conform, decode_values
 from saltwedge.operators.series import dated_values
 from saltwedge.schemas import MEASUREMENT_KEY
-from saltwedge.skew.joins import join_on
+from saltwedge.skew.joins import join_on, narrow_to_batch
 from saltwedge.storage.store import Store
 from saltwedge.streaming.sink import keep_table_current, start_stream
 
@@ -82,7 +82,7 @@ def _apply_loads(loads: DataFrame, store: Store) -> None:
         return
 
     store.add_columns(MEASUREMENTS, schemas.ddl(_PROVENANCE))
-    stored = store.read(MEASUREMENTS)
+    incoming, stored = narrow_to_batch(incoming, store.read(MEASUREMENTS), MEASUREMENT_KEY)
     retained = [name for name in stored.columns if name not in loads.columns]
     stored = stored.select(*MEASUREMENT_KEY, *retained, F.struct(*LOAD_ROW).alias("held"))
     wins = "held.load_id IS NULL OR load_id > held.load_id OR (load_id = held.load_id AND row_no < held.row_no)"

@@ -10,7 +10,7 @@ RELATIONSHIPS = "http://schemas.openxmlformats.org/officeDocument/2006/relations
 LAYOUTS = ("tsv", "utf16_le", "utf16_be", "csv", "csv_with_mark", "workbook")
 EXTENSIONS = {"csv": "csv", "csv_with_mark": "csv", "workbook": "xlsx"}
 
-PREAMBLE = ["Note\t", "[Export]", "System\tAnalyser 1", "", "Comment\ta\tb ", " ", "[]", "Tray\t68", "Tray\t68", "plain"]
+PREAMBLE = ["Note\t", "[Export]", "System\tUnit 1", "", "Comment\ta\tb ", " ", "[]", "Tray\t68", "Tray\t68", "bare"]
 
 
 def export_bytes(rows, layout, newline="\r\n"):
@@ -22,7 +22,7 @@ def export_bytes(rows, layout, newline="\r\n"):
         text.write(newline.join(["", *lines, "", ""]))
     csv.writer(text, delimiter="," if layout.startswith("csv") else "\t", lineterminator=newline).writerows(rows)
     if layout.startswith("utf16"):
-        return ("﻿" + text.getvalue()).encode(f"utf-16-{layout[-2:]}")
+        return ("\N{BYTE ORDER MARK}" + text.getvalue()).encode(f"utf-16-{layout[-2:]}")
     return text.getvalue().encode("utf-8-sig" if layout == "csv_with_mark" else "utf-8")
 
 

@@ -149,7 +149,9 @@ def _injections(dice):
     runs["doubled line.txt"] = [*copied, copied[-1]]
     runs["name only.txt"], runs["id only.txt"] = [{"sample_name": "a"}], [{"sample_id": "a"}]
     return [
-        row | {"raw_file": name, "row_no": row_no} for name, rows in runs.items() for row_no, row in _numbered(dice, rows)
+        row | {"raw_file": name, "row_no": row_no}
+        for name, rows in runs.items()
+        for row_no, row in _numbered(dice, rows)
     ]
 
 
@@ -232,7 +234,8 @@ def _survey_sheets(dice):
             [dice.choice(special[column]) if column in special else dice.cell() for column in [*columns, *"more"]]
             for _ in range(dice.choice([0, 4, 20]))
         ]
-        sheets[name] = [dice.mostly(titles, [[], [" "]], 0.05), *(dice.mostly(row, [[], [""], row[:2]]) for row in rows)]
+        header = dice.mostly(titles, [[], [" "]], 0.05)
+        sheets[name] = [header, *(dice.mostly(row, [[], [""], row[:2]]) for row in rows)]
     return sheets
 
 
@@ -241,7 +244,8 @@ def _workbooks(dice):
     whole = files["box0/deep/survey 0.xlsx"]
     files |= {"a.xlsx.bak": whole, "cut off.xlsx": whole[:-30], "empty.xlsx": b""}
     files["blank.xlsx"] = workbook_bytes({"Master": []})
-    return [{"file_path": name, "modified_at": datetime(2020, 1, 1), "file_bytes": data} for name, data in files.items()]
+    arrival = datetime(2020, 1, 1)
+    return [{"file_path": name, "modified_at": arrival, "file_bytes": data} for name, data in files.items()]
 
 
 def _measurements(dice):

@@ -151,7 +151,8 @@ def first_measurements(data_dir, grid):
 def backfilled_master(data_dir):
     files = stored_rows(data_dir, "export_files")
     arrival = {file["raw_file"]: file["modified_at"] for file in files}
-    results = sorted(sample_results(files), key=lambda row: (arrival[row["raw_file"]], row["raw_file"], row["curve_id"]))
+    results = sample_results(files)
+    results.sort(key=lambda row: (arrival[row["raw_file"]], row["raw_file"], row["curve_id"]))
     first = {(row["sample_name"], row["analyte"]): row for row in reversed(results) if row["conc"] is not None}
     sheet = []
     for entry in stored_rows(data_dir, "sample_master"):

@@ -105,7 +105,8 @@ def test_carbon_model_is_as_good_as_a_plane_on_held_out_rows(spark, data_dir):
 def test_carbon_model_ignores_held_out_values(spark, odd_dir):
     measurements = read_table(spark, odd_dir, "measurements")
     altered = measurements.withColumn("npoc_ppm", F.expr("IF(day(sampled_at) % 5 = 0, 1e6, npoc_ppm)"))
-    assert_same_rows(*(predict.predict_missing_values(rows).drop("npoc_ppm", "split") for rows in (measurements, altered)))
+    before, after = (predict.predict_missing_values(rows) for rows in (measurements, altered))
+    assert_same_rows(after.drop("npoc_ppm", "split"), before.drop("npoc_ppm", "split"))
 
 
 @pytest.mark.parametrize("measured, expected", [([None, None], None), ([2.0, None], 2.0), ([2.0, 4.0], 3.0)])

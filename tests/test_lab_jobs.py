@@ -17,7 +17,7 @@ from tests.support.worked_run import WORKED_RUN
 
 RUN = [list(ANALYSER_HEADERS), *([row.get(name) for name in ANALYSER_HEADERS.values()] for row in WORKED_RUN)]
 NUTRIENT_SHEET = [
-    ["Bottle", "", "NeedleNumber", "ResultID", "Position", "SampleType", "SampleIdentity", " PO4", "Unnamed: 8", "Urea"],
+    ["Cup", "", "NeedleNumber", "ResultID", "Position", "SampleType", "SampleIdentity", " PO4", "Unnamed: 8", "Urea"],
     ["101", "", "1", "5001", "A1", "U", "0", "2.5", "x", "0.4"],
 ]
 
@@ -42,8 +42,8 @@ def test_ingest_accounts_for_every_file_and_a_rerun_replaces(spark, root, tmp_pa
     for _ in range(2):
         main(["ingest", root, str(tmp_path / "out")])
     store = Store(spark, str(tmp_path / "out"))
-    report = {row.raw_file.split("/in/")[1]: (row.records, row.problem) for row in store.read(lab.FILE_REPORT).collect()}
-    assert report == {
+    report = store.read(lab.FILE_REPORT).collect()
+    assert {row.raw_file.split("/in/")[1]: (row.records, row.problem) for row in report} == {
         "TNDOC/TNDOC0412.txt": (1, None),
         "TNDOC/copy.csv": (1, None),
         "TNDOC/empty.txt": (0, "empty file"),

@@ -1,14 +1,17 @@
 """Instrument exports and workbooks, against plain single-machine readers."""
 
+import csv
 from collections import Counter
+from itertools import product
 
 import pytest
 
+from saltwedge.functions.delimited import has_two_values, split_fields
 from saltwedge.operators.grids import explode_cells
 from saltwedge.plans import files, streams
 from saltwedge.sources.aliases import default_aliases
 from saltwedge.sources.analyser import ANALYSER_HEADERS, read_analyser_exports
-from saltwedge.sources.exports import open_exports
+from saltwedge.sources.exports import export_grid, open_exports
 from saltwedge.sources.folders import scan_folder, scan_workbooks
 from saltwedge.sources.parsers import apply_parser, set_problems_aside
 from saltwedge.sources.workbooks import read_workbooks, sheet_roles
@@ -98,7 +101,8 @@ def test_every_file_is_accounted_for(spark, data_dir):
 
 def test_overview_of_a_folder_of_runs(spark, data_dir):
     texts = [file for file in stored_rows(data_dir, "export_files") if file["raw_file"].endswith(".txt")]
-    assert_same_rows(files.run_report_folder(spark, data_dir), sql_rows("run_overview", injections=plain.injections(texts)))
+    expected = sql_rows("run_overview", injections=plain.injections(texts))
+    assert_same_rows(files.run_report_folder(spark, data_dir), expected)
 
 
 def test_workbook_cells(spark, data_dir):
@@ -122,10 +126,20 @@ def test_sheet_roles(spark, data_dir):
 
 
 def test_every_layout_round_trips_awkward_cells(spark):
-    rows = [["a", "b,c", "d\te"], [" 007 ", '"', 'say "hi", twice'], ["濁り😀", "two\nlines", "x" * 100_000 + ',"' * 9_000]]
+    very_long = "x" * 100_000 + ',"' * 9_000
+    rows = [["a", "b,c", "d\te"], [" 007 ", '"', 'say "hi", twice'], ["濁り😀", "two\nlines", very_long]]
     contents = {f"{layout}.{EXTENSIONS.get(layout, 'txt')}": export_bytes(rows, layout) for layout in LAYOUTS}
-    opened = open_exports(export_table(spark, contents)).collect()
-    assert [[file.header, *file.rows] for file in opened] == [rows] * len(LAYOUTS)
+    grid = export_grid(open_exports(export_table(spark, contents)))
+    assert [row.cells for row in sorted(grid.collect())] == rows * len(LAYOUTS)
+
+
+def test_every_short_record_is_split_as_the_csv_module_does(spark):
+    records = ["".join(letters) for length in range(1, 8) for letters in product('a",', repeat=length)]
+    table = spark.createDataFrame(records, "string")
+    found = table.select("value", split_fields(table.value, ","), has_two_values(table.value, ","))
+    for record, fields, is_data in found.collect():
+        assert fields == next(csv.reader([record]))
+        assert is_data == (sum(map(bool, fields)) >= 2), record
 
 
 def test_rejected_exports_come_with_their_reason(spark):

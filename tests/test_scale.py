@@ -38,7 +38,7 @@ def test_groups_are_split_at_the_limit(spark, tiny_tasks):
 def test_sliced_windows_equal_plain_ones(spark, tiny_tasks):
     dice = Random(5)
     places = [*dice.sample(range(-150, 150), 200), -(2**63), 2**63 - 1]
-    cells = [(dice.choice(["hot", "hot", None, str(place)]), place, dice.choice([None] * 9 + [place])) for place in places]
+    cells = [(dice.choice(["hot", "hot", None, str(at)]), at, dice.choice([None] * 9 + [at])) for at in places]
     rows = spark.createDataFrame(cells, "key string, row_no bigint, value bigint")
 
     def step(part, windows):
@@ -77,15 +77,18 @@ def test_medians_of_large_groups_are_exact(spark, either_route):
 @pytest.mark.parametrize("how", ["inner", "left", "full"])
 def test_tiled_join_equals_a_plain_one_and_spreads_its_output(spark, monkeypatch, how):
     monkeypatch.setattr(joins, "TILE_ROWS", 4)
-    left = spark.createDataFrame(enumerate(["hot"] * 40 + ["left", None] * 9 + ["lopsided", "cold"]), "a int, key string")
-    right = spark.createDataFrame(enumerate(["hot"] * 30 + ["right", None, "lopsided"] * 9 + ["cold"]), "b int, key string")
+    left_keys = ["hot"] * 40 + ["left", None] * 9 + ["lopsided", "cold"]
+    right_keys = ["hot"] * 30 + ["right", None, "lopsided"] * 9 + ["cold"]
+    left = spark.createDataFrame(enumerate(left_keys), "a int, key string")
+    right = spark.createDataFrame(enumerate(right_keys), "b int, key string")
     joined = joins.join_many_to_many(left, right, "key", how)
     assert_same_rows(joined, left.join(right, "key", how))
     assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) < 40 * 30 / 3
 
 
 def test_components_of_long_chains_and_stars(spark, either_route):
-    edges = [(node, node + 1) for node in range(2000) if node % 1000 != 999] + [(5000, leaf) for leaf in range(5001, 5500)]
+    edges = [(node, node + 1) for node in range(2000) if node % 1000 != 999]
+    edges += [(5000, leaf) for leaf in range(5001, 5500)]
     labels = connected_components(spark.createDataFrame(edges, "node int, other int"))
     spans = labels.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*")).drop("component")
     assert sorted(spans.collect()) == [(0, 999, 1000), (1000, 1999, 1000), (5000, 5499, 500)]
@@ -133,4 +136,5 @@ def test_ordinary_runs_are_shuffled_once(spark, sample_dir, capsys, query):
 
 def test_one_variable_reads_three_columns(spark, sample_dir, capsys):
     plan = final_plan(stations.monthly_anomalies(spark, sample_dir), capsys)
-    assert set(re.findall("ReadSchema: (.*)", plan)) == {"struct<station_id:string,sampled_at:timestamp_ntz,npoc_ppm:double>"}
+    read = set(re.findall("ReadSchema: (.*)", plan))
+    assert read == {"struct<station_id:string,sampled_at:timestamp_ntz,npoc_ppm:double>"}

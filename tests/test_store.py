@@ -22,7 +22,7 @@ def test_newest_row_wins_through_merges_and_compaction(spark, tmp_path, monkeypa
         put(spark, location, dict.fromkeys(keys, step))
         expected |= dict.fromkeys(keys, step)
         table = Store(spark, str(location)).read("table")
-        assert sorted(table.collect(), key=lambda row: str(row.key)) == sorted(expected.items(), key=lambda row: str(row[0]))
+        assert (dict(table.collect()), table.count()) == (expected, len(expected))
         assert len({path.rsplit("/", 1)[0] for path in table.inputFiles()}) <= 3
 
     before = listing(location)

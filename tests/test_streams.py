@@ -36,7 +36,8 @@ def run_bumpily(spark, odd_dir, tmp_path, monkeypatch):
         inbox.mkdir()
 
         def catch_up():
-            start(stream_table(spark, str(tmp_path), table, files_per_batch=1), str(tmp_path / "out")).awaitTermination()
+            stream = stream_table(spark, str(tmp_path), table, files_per_batch=1)
+            start(stream, str(tmp_path / "out")).awaitTermination()
 
         for number, (part, commit) in enumerate(zip(parts, [die_before, die_after, die_after])):
             pq.write_table(arrow_table(table, part), inbox / f"part-{number}.parquet")

@@ -33,7 +33,8 @@ def test_refresh(spark, data_dir):
     grid = plain.survey_grid(stored_rows(data_dir, "workbooks"))
     headers = sql_rows("cruise_headers", data_dir, cruise_sheets=grid)
     shared = {"source_file", *(row["target_name"] for row in headers if row["sheet_role"] == "master")} - {None}
-    table = {plain.measurement_key(row): row | {"outcome": "untouched"} for row in sql_rows("stored_measurements", data_dir)}
+    stored = sql_rows("stored_measurements", data_dir)
+    table = {plain.measurement_key(row): row | {"outcome": "untouched"} for row in stored}
     for key, row in plain.first_measurements(data_dir, grid).items():
         if key in table:
             merged = table[key] | {name: row[name] for name in shared}
@@ -48,7 +49,8 @@ def test_refresh_updates_stations_too_and_a_second_one_writes_nothing(spark, odd
     originals = listing(odd_dir)
     first = warehouse.load_workbooks(*inputs, warehouse.clone_warehouse(spark, odd_dir, str(tmp_path)))
     grid = plain.survey_grid(stored_rows(odd_dir, "workbooks"))
-    assert_same_rows(first.upserts[STATIONS].table_with_outcomes(), sql_rows("upsert_stations", odd_dir, cruise_sheets=grid))
+    expected = sql_rows("upsert_stations", odd_dir, cruise_sheets=grid)
+    assert_same_rows(first.upserts[STATIONS].table_with_outcomes(), expected)
 
     written = listing(tmp_path)
     second = warehouse.load_workbooks(*inputs, Store(spark, str(tmp_path)))
@@ -57,7 +59,11 @@ def test_refresh_updates_stations_too_and_a_second_one_writes_nothing(spark, odd
 
 
 def test_loading_a_folder_tree_and_correcting_it(spark, tmp_path):
-    samples = [["A", "2020-01-02", "9:30", "1", "7"], ["A ", "1/2/2020", "09:30:15", "2"], ["B", "2020-01-03", "9:30", "3"]]
+    samples = [
+        ["A", "2020-01-02", "9:30", "1", "7"],
+        ["A ", "1/2/2020", "09:30:15", "2"],
+        ["B", "2020-01-03", "9:30", "3"],
+    ]
     root = write_files(tmp_path / "in", {"2020/deep/a.xlsx": survey(*samples), "broken.xlsx": b"PK"})
     location = str(tmp_path / "out")
     with pytest.raises(DuplicateKeyError, match="2 rows"):
@@ -142,8 +148,8 @@ def test_backfill_changes_only_gaps_and_only_once(spark, odd_dir, tmp_path):
 
 
 def test_upsert_overwrites_with_missing_values_and_never_deletes(spark, tmp_path):
-    stored = spark.createDataFrame([(1, 1.0, "a"), (2, 2.0, "b"), (3, 3.0, "c"), (5, 5.0, "e")], "k int, v double, own string")
-    incoming = spark.createDataFrame([(1, 1.0, 0), (2, 7.0, 0), (3, -999999.0, 0), (4, 4.0, 0)], "k int, v double, new int")
+    stored = spark.createDataFrame([(1, 1.0, "a"), (2, 2.0, "b"), (3, 3.0, "c"), (5, 5.0, "e")], ["k", "v", "own"])
+    incoming = spark.createDataFrame([(1, 1.0, 0), (2, 7.0, 0), (3, -999999.0, 0), (4, 4.0, 0)], ["k", "v", "new"])
     with Store(spark, str(tmp_path)).transaction() as store:
         store.replace("table", stored, ["k"])
         done = upsert(store, "table", incoming, ["k"])

@@ -44,7 +44,8 @@ def test_one_run_in_injection_order(spark, tmp_path):
     assert runs.inverse_calibration(spark, data_dir).first()[3:] == six_places(0.253151, -0.294809, 0.999893)
     checks = runs.qc_check_series(spark, data_dir).orderBy("check_no").select("series", "mean_conc").collect()
     assert checks == [("low", 2.0), ("high", 19.5), ("low", 2.1), ("high", 21.0), ("low", 1.5)]
-    legacy = runs.legacy_run_reports(spark, data_dir).orderBy("first_row_no").select("run_name", "label", "conc_mg_l").collect()
+    in_order = runs.legacy_run_reports(spark, data_dir).orderBy("first_row_no")
+    legacy = in_order.select("run_name", "label", "conc_mg_l").collect()
     with_the_excluded_replicate = approx((4.0 + 4.4 + 9.9) / 3)
     assert legacy == [("DOC0412", "101", with_the_excluded_replicate), ("DOC0412", "101", 4.8)]
 
@@ -56,7 +57,8 @@ def test_three_cuts_in_turn(spark, tmp_path):
         {"raw_file": "a", "row_no": number, "sample_type": kind, "analyte": analyte, "spl_no": level}
         for number, (kind, analyte, level) in enumerate(lines, 1)
     ]
-    reasons = [row.cut_reason for row in sorted(runs.trim_runs(spark, write_tables(tmp_path, injections=injections)).collect())]
+    trimmed = runs.trim_runs(spark, write_tables(tmp_path, injections=injections))
+    reasons = [row.cut_reason for row in sorted(trimmed.collect())]
     assert reasons == ["leading_unknown"] * 2 + ["orphan_standard"] * 2 + ["failed_standard"] * 2 + [None] * 4
 
 
@@ -94,7 +96,8 @@ def test_times(spark):
     combined = evaluate(spark, lambda time: combine_date_time(F.lit("2024-03-10"), time), ["9:30:45", None])
     assert combined == [datetime(2024, 3, 10, 9, 30), None]
     before_the_epoch = datetime(1969, 12, 31, 23, 59, 59)
-    assert evaluate(spark, whole_seconds, [before_the_epoch.replace(microsecond=999_999)], "timestamp_ntz") == [before_the_epoch]
+    with_fraction = before_the_epoch.replace(microsecond=999_999)
+    assert evaluate(spark, whole_seconds, [with_fraction], "timestamp_ntz") == [before_the_epoch]
 
 
 def test_web_mercator(spark):
@@ -115,7 +118,9 @@ def readings(spark):
     return frame(spark, "measurements", rows)
 
 
-@pytest.mark.parametrize("aggregate, value", {"mean": 3, "median": 2, "min": 1, "max": 6, "std": 7**0.5, "count": 3}.items())
+@pytest.mark.parametrize(
+    "aggregate, value", [("mean", 3), ("median", 2), ("min", 1), ("max", 6), ("std", 7**0.5), ("count", 3)]
+)
 def test_station_aggregates(readings, aggregate, value):
     found = station_aggregate(readings, "ph", aggregate)
     assert found.columns == ["station_id", f"ph_{aggregate}"]
