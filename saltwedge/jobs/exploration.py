@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from saltwedge.jobs.parallel import publish
-from saltwedge.operators import series, trends, water_types
+from saltwedge.operators import series, trends
 from saltwedge.operators.maps import station_map
 from saltwedge.storage.store import Store
 
@@ -32,9 +32,3 @@ def write_trend_overview(measurements: DataFrame, stations: DataFrame, location:
     with Store(measurements.sparkSession, location).transaction() as store:
         store.replace("trend_overview", trends.trend_overview(store.replace("trends", tested), stations))
     return store
-
-
-def write_water_types(measurements: DataFrame, location: str, k: int = 4) -> Store:
-    """Publish ``station_clusters``, and in ``cluster_centres`` each cluster's size and centre."""
-    clustered = water_types.cluster_stations(measurements, k=k)
-    return publish(location, station_clusters=clustered, cluster_centres=water_types.cluster_centres(clustered))

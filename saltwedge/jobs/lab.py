@@ -96,7 +96,8 @@ def ingest_files(
         rows, rejected = parsers[dataset](files.where(F.col("dataset") == dataset))
         written = store.replace(dataset, rows)
         records = F.count_distinct("row_no") if "row_no" in written.columns else F.count("*")
-        return union_tables([written.groupBy("raw_file").agg(records.alias("records")), rejected])
+        counts = written.groupBy("raw_file").agg(records.alias("records"))
+        return union_tables([counts, rejected]).withColumn("dataset", F.lit(dataset))
 
     unrouted = F.when(~F.col("dataset").isin(*parsers), "no parser for this dataset")
     findings = [files.select("raw_file", "dataset", F.expr("0L AS records"), unrouted.alias("problem"))]
@@ -111,8 +112,7 @@ def ingest_files(
 
 def _file_report(findings: DataFrame) -> DataFrame:
     records = "coalesce(sum(records), 0)"
-    return findings.groupBy("raw_file").agg(
-        F.expr("max(dataset) AS dataset"),
+    return findings.groupBy("raw_file", "dataset").agg(
         F.expr(f"{records} AS records"),
         F.expr(f"{records} > 0 AS loaded"),
         F.expr(f"IF({records} > 0, NULL, coalesce(max(problem), 'no usable rows')) AS problem"),

@@ -5,7 +5,7 @@ anchor a line of peak area on concentration. Its *unknowns* are samples and qual
 measures the top standard again, so its deviation from that standard shows how far the analyser has drifted.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -119,10 +119,6 @@ def curve_aggregates() -> dict[str, Column]:
     }
 
 
-def _curve_analyte() -> Column:
-    return F.expr("min_by(analysis, IF(analysis IS NULL, NULL, row_no)) AS analyte")
-
-
 def with_curve_status(aggregated: DataFrame, min_r_squared: float = MIN_R_SQUARED) -> DataFrame:
     """Turn ``curve_aggregates`` into the curve's line and its ``curve_status``."""
     poor = is_poor_fit("r_squared", min_r_squared)
@@ -132,9 +128,20 @@ def with_curve_status(aggregated: DataFrame, min_r_squared: float = MIN_R_SQUARE
 
 def fit_curves(injections: DataFrame, *aggregates: Column, min_r_squared: float = MIN_R_SQUARED) -> DataFrame:
     """One row per curve: its analyte, its line over the individual standard injections and its status."""
-    curves = kept_injections(injections).groupBy(*CURVE)
-    aggregated = curves.agg(_curve_analyte(), *named(curve_aggregates()), *aggregates)
-    return with_curve_status(aggregated, min_r_squared)
+    return _fit_kept(kept_injections(injections), aggregates, min_r_squared)
+
+
+def _fit_kept(kept: DataFrame, aggregates: Sequence[Column], min_r_squared: float) -> DataFrame:
+    # The analyte is found apart, because a single text aggregate would make Spark sort all rows.
+    analytes = (
+        kept.where("analysis IS NOT NULL")
+        .groupBy(*CURVE, "analysis")
+        .agg(F.expr("min(row_no) AS row_no"))
+        .groupBy(*CURVE)
+        .agg(F.expr("min_by(analysis, row_no) AS analyte"))
+    )
+    aggregated = kept.groupBy(*CURVE).agg(*named(curve_aggregates()), *aggregates)
+    return analytes.join(with_curve_status(aggregated, min_r_squared), CURVE, "right")
 
 
 def calibration_points(injections: DataFrame, min_r_squared: float = MIN_R_SQUARED) -> DataFrame:
@@ -150,12 +157,17 @@ def calibration_points(injections: DataFrame, min_r_squared: float = MIN_R_SQUAR
 
 
 def check_numbers() -> Column:
-    """The whole numbers in a kept injection's name and ID that would make it a high check, as an array.
+    """An array of a kept injection's name and ID, each null unless it is a number that could mark a high check.
 
     Which number does is known only once all standards have been seen. Tallying readings under each
     candidate lets checks be summarised without waiting for, or shuffling rows to, their standards.
     """
-    numbers = F.expr(r"filter(array_distinct(array(sample_name, sample_id)), label -> label RLIKE '^-?\\d+$')")
+    numbers = F.expr(
+        """array(
+            IF(sample_name RLIKE '^-?[0-9]+$', sample_name, NULL),
+            IF(sample_id RLIKE '^-?[0-9]+$' AND NOT sample_id <=> sample_name, sample_id, NULL)
+        )"""
+    )
     return F.when(_is_filled_vial() & ~_has_high_check_label(), numbers)
 
 
@@ -187,21 +199,21 @@ def with_high_checks(curves: DataFrame, numbered: DataFrame) -> DataFrame:
     ).drop("check_number", "labelled_checks", "numbered_checks", *ends)
 
 
-def curve_quality(injections: DataFrame, min_r_squared: float = MIN_R_SQUARED) -> DataFrame:
-    """``fit_curves`` with each curve's high checks."""
-    kept = kept_injections(injections)
-    curves = fit_curves(injections, *named(labelled_check_range()), min_r_squared=min_r_squared)
+def curve_quality(kept: DataFrame, min_r_squared: float = MIN_R_SQUARED) -> DataFrame:
+    """Like ``fit_curves``, from ``kept_injections`` and with each curve's high checks."""
+    curves = _fit_kept(kept, named(labelled_check_range()), min_r_squared)
     numbered = (
         kept.select(*CURVE, "conc", F.explode(check_numbers()).alias("check_number"))
+        .where("check_number IS NOT NULL")
         .groupBy(*CURVE, "check_number")
         .agg(*named(check_range("numbered", F.lit(True))))
     )
     return with_high_checks(curves, numbered)
 
 
-def sample_means(injections: DataFrame, *carry: str) -> DataFrame:
-    """Each sample's mean concentration per curve, pooling its injections whether adjacent or not."""
-    samples = kept_injections(injections).where(is_sample())
+def sample_means(kept: DataFrame, *carry: str) -> DataFrame:
+    """Each sample's mean concentration per curve, pooling its ``kept_injections`` whether adjacent or not."""
+    samples = kept.where(is_sample())
     return samples.groupBy(*carry, *CURVE, "sample_name").agg(F.avg("conc").alias("conc"))
 
 
@@ -211,8 +223,9 @@ def sample_results(injections: DataFrame, *carry: str, min_r_squared: float = MI
     ``carry`` names columns that are constant within a file, such as ``dataset``, to keep in the result.
     """
     figures = ["r_squared", "curve_status", "high_check_pct"]
-    curves = curve_quality(injections, min_r_squared).select(*CURVE, "analyte", *figures)
-    results = join_on(sample_means(injections, *carry), curves, CURVE)
+    kept = kept_injections(injections)
+    curves = curve_quality(kept, min_r_squared).select(*CURVE, "analyte", *figures)
+    results = join_on(sample_means(kept, *carry), curves, CURVE)
     return results.select(*carry, *CURVE, "sample_name", "analyte", "conc", *figures)
 
 

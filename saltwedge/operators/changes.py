@@ -108,8 +108,10 @@ def duplicate_load_keys(loads: DataFrame) -> DataFrame:
     return duplicates.select(*LOAD_ROW, *MEASUREMENT_KEY, "copies", "is_first", "source_file")
 
 
-def first_rows_per_load(loads: DataFrame) -> DataFrame:
-    """The first row of each normalised key in each load."""
+def first_rows_per_load(loads: DataFrame, on_duplicate: DuplicatePolicy = "first") -> DataFrame:
+    """One row per load and normalised key: keep the first, or with 'error' fail while any key repeats."""
+    if on_duplicate != "first":
+        enforce_policy(duplicate_load_keys(loads), on_duplicate)
     return first_per_key(normalise_keys(loads), _LOAD_KEY, ["row_no"])
 
 

@@ -7,13 +7,19 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField
+from pyspark.sql.types import NumericType, StringType
 
 from saltwedge.functions.values import SENTINEL, SENTINEL_TEXT, quoted
 
 # The widest table that ``widen`` will make.
 MAX_COLUMNS = 1000
 
+_PRESENT_NUMBER = f"CASE WHEN {{0}} = {SENTINEL} THEN NULL WHEN abs(double({{0}})) < double('inf') THEN {{0}} END"
+_PRESENT_TEXT = f"IF({{0}} IN ('', '{SENTINEL_TEXT}'), NULL, {{0}})"
+# Spark fuses a projection into one Java method. With more decoded columns than this the method is too long for
+# the JVM to compile, and runs at a third of the speed. One lambda among them makes Spark generate short methods.
+_MAX_FUSED_COLUMNS = 25
+
 
 class Cleaned(NamedTuple):
     """The ``rows`` that a reader or cleaner gives, and the files that it ``rejected`` with their ``problem``."""
@@ -24,19 +30,17 @@ class Cleaned(NamedTuple):
 
 def decode_missing(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Turn NaN, infinities, '' and the sentinel, as number or as text, into null in these columns."""
-    chosen = set(columns)
-
-    def decoded(field: StructField) -> str:
-        name = quoted(field.name)
-        if field.name in chosen and isinstance(field.dataType, NumericType):
-            return f"CASE WHEN {name} = {SENTINEL} THEN NULL WHEN abs({name}) < double('inf') THEN {name} END AS {name}"
-        if field.name in chosen and isinstance(field.dataType, StringType):
-            # With a lambda in it, a wide projection is generated as many small methods. As a single one it
-            # is too long for the JVM to compile, and runs at half the speed.
-            return f"get(filter(array({name}), text -> text NOT IN ('', '{SENTINEL_TEXT}')), 0) AS {name}"
-        return name
-
-    return rows.selectExpr(*map(decoded, rows.schema))
+    types = {field.name: field.dataType for field in rows.schema}
+    decoded = {}
+    for name in columns:
+        if isinstance(types[name], NumericType):
+            decoded[name] = _PRESENT_NUMBER.format(quoted(name))
+        elif isinstance(types[name], StringType):
+            decoded[name] = _PRESENT_TEXT.format(quoted(name))
+    if len(decoded) > _MAX_FUSED_COLUMNS:
+        name, sql = decoded.popitem()
+        decoded[name] = f"transform(array({sql}), value -> value)[0]"
+    return rows.selectExpr(*(f"{decoded.get(name, quoted(name))} AS {quoted(name)}" for name in types))
 
 
 def decode_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

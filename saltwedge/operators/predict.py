@@ -20,8 +20,10 @@ from saltwedge.storage.scratch import materialise
 FIELD_READINGS = ("salinity_psu", "temp_c")
 REPLICATES = ["raw_file", "analyte", "sample_name", "sample_id", "spl_no"]
 
-# Before any label is seen: exclusions are rare and grow likelier with the deviation from the replicates.
+# Weights of the constant, the deviation and the over-range flag before any label is seen.
 _PRIOR_WEIGHTS = np.array([0.0, 1.0, 0.0])
+# A larger deviation always looks worse, even if few or careless labels suggest otherwise.
+_MIN_DEVIATION_WEIGHT = 0.1
 # Replicates ordinarily differ by about this share, so smaller deviations tell little.
 _ORDINARY_DEVIATION = 0.01
 
@@ -90,13 +92,16 @@ def score_injections(injections: DataFrame) -> DataFrame:
     # Binned logarithms of doubles take a bounded number of values, so this histogram is small at any scale.
     bins = (F.expr(f"rint({name} * 20) / 20") for name in features)
     histogram = rows.where("split = 'train'").groupBy(*bins).agg(F.count("*"), F.sum("excluded")).collect()
-    weights = _fit_logistic(np.reshape(sorted(histogram), (-1, len(features) + 2)))
+    histogram = np.reshape(sorted(histogram), (-1, len(features) + 2))
+    weights = _fit_logistic(histogram, _PRIOR_WEIGHTS, free=[0, 1, 2])
+    if weights[1] < _MIN_DEVIATION_WEIGHT:
+        weights = _fit_logistic(histogram, np.array([0, _MIN_DEVIATION_WEIGHT, 0]), free=[0, 2])
     log_odds = _linear(list(features), weights[1:]) + float(weights[0])
     return rows.withColumn("score", 1 / (1 + F.exp(-log_odds))).drop(*features)
 
 
-def _fit_logistic(histogram: np.ndarray) -> np.ndarray:
-    """Newton's method on rows of features, count and positives, with a unit Gaussian prior on the weights."""
+def _fit_logistic(histogram: np.ndarray, weights: np.ndarray, free: list[int]) -> np.ndarray:
+    """Newton's method for the ``free`` weights, on rows of features, count and positives, with a Gaussian prior."""
     design = np.column_stack([np.ones(len(histogram)), histogram[:, :-2]])
     counts, positives = histogram[:, -2], histogram[:, -1]
 
@@ -104,12 +109,12 @@ def _fit_logistic(histogram: np.ndarray) -> np.ndarray:
         log_odds, offset = design @ weights, weights - _PRIOR_WEIGHTS
         return counts @ np.logaddexp(0, log_odds) - positives @ log_odds + offset @ offset / 2
 
-    weights = _PRIOR_WEIGHTS
     while True:
         chance = np.exp(-np.logaddexp(0, -design @ weights))
         gradient = design.T @ (counts * chance - positives) + weights - _PRIOR_WEIGHTS
         curvature = (design.T * counts * chance * (1 - chance)) @ design + np.eye(len(weights))
-        step = np.linalg.solve(curvature, gradient)
+        step = np.zeros(len(weights))
+        step[free] = np.linalg.solve(curvature[np.ix_(free, free)], gradient[free])
         while loss(weights - step) >= loss(weights):
             if np.abs(step).max() < 1e-9:
                 return weights

@@ -51,6 +51,7 @@ def cluster_centres(clustered: DataFrame) -> DataFrame:
 
 def _with_bands(means: DataFrame, variable: str, stations: int, k: int) -> DataFrame:
     """Add ``band``, which is ``ntile(k) - 1`` by the variable, without sorting in a single task."""
+    # The IDs rise with the sort order but have gaps. The checkpoint fixes them before they are counted.
     in_order = materialise(means.orderBy(variable, "station_id").withColumn("id", F.monotonically_increasing_id()))
     ranked = over_groups(
         in_order.withColumn("network", F.lit("all")),

@@ -1,16 +1,13 @@
 """Calibration, drift and quality control of the carbon and nitrogen analyser, over ``injections``."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from saltwedge.figures import analyser as figures
-from saltwedge.operators import calibration, drift, predict, quality, refit
+from saltwedge.jobs import models
+from saltwedge.operators import calibration, drift, quality, refit
 from saltwedge.sources.tables import read_injections, read_table
 from saltwedge.storage.scratch import scratch_folder
 
-log = logging.getLogger(__name__)
-
 
 def carbon_nitrogen_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's mean concentration per run and curve, with the figures that say whether to trust it."""
@@ -83,10 +80,9 @@ def find_copied_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_excluded_injections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each reviewed injection was to be struck out. The held-out accuracy is logged."""
-    scores = predict.score_injections(read_table(spark, data_dir, "injections").where("excluded IN (0, 1)"))
-    log.info("Exclusion model on %d held-out rows: area under ROC curve %s", *predict.area_under_roc(scores).first())
-    return scores
+    """Write how likely each reviewed injection was to be struck out, with the accuracy, and return the scores."""
+    reviewed = read_table(spark, data_dir, "injections").where("excluded IN (0, 1)")
+    return models.write_injection_scores(reviewed, scratch_folder(spark, "scores")).read("injection_scores")
 
 
 def render_qa_figures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,18 +3,14 @@
 Queries about a single variable use dissolved organic carbon; their operators take any other.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from saltwedge.figures import stations as figures
-from saltwedge.jobs import exploration
-from saltwedge.operators import clipping, maps, positions, predict, series, station_stats, trends
+from saltwedge.jobs import exploration, models
+from saltwedge.operators import clipping, maps, positions, series, station_stats, trends
 from saltwedge.sources.tables import read_table
 from saltwedge.storage.scratch import scratch_folder
 
-log = logging.getLogger(__name__)
-
 ORGANIC_CARBON = "npoc_ppm"
 
 
@@ -132,15 +128,14 @@ def approx_raw_seasonal_slope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_missing_npoc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Organic carbon estimated from salinity and temperature. The held-out error is logged."""
-    predictions = predict.predict_missing_values(_measurements(spark, data_dir), ORGANIC_CARBON)
-    log.info("Carbon model on %d held-out rows: RMSE %s", *predict.prediction_error(predictions).first())
-    return predictions
+    """Write organic carbon as estimated from salinity and temperature, with the error, and return the estimates."""
+    store = models.write_estimates(_measurements(spark, data_dir), scratch_folder(spark, "estimates"), ORGANIC_CARBON)
+    return store.read("estimates")
 
 
 def cluster_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write four water types with their sizes and centres, and return each station's type."""
-    store = exploration.write_water_types(_measurements(spark, data_dir), scratch_folder(spark, "water-types"))
+    store = models.write_water_types(_measurements(spark, data_dir), scratch_folder(spark, "water-types"))
     return store.read("station_clusters")
 
 

@@ -14,6 +14,7 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM interprets longer methods instead of compiling them; rows of forty columns get there.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column costs more than running a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

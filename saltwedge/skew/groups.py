@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saltwedge.functions.values import ColumnOrName
-from saltwedge.skew.joins import join_on, lookup_table
+from saltwedge.skew.joins import broadcast_if_small, join_on
+from saltwedge.storage.scratch import materialise_counting
 
 MAX_GROUP_ROWS_SETTING = "spark.saltwedge.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 50_000
@@ -42,9 +43,10 @@ def split_by_size(
     if numbered_by and rows.where(f"{numbered_by} NOT BETWEEN 1 AND {limit}").isEmpty():
         return GroupsBySize(rows, None)
     large = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(f"_rows > {limit}").drop("_rows")
-    if large.isEmpty():
+    large, counts = materialise_counting(large)
+    if not counts["rows"]:
         return GroupsBySize(rows, None)
-    large = lookup_table(large)
+    large = broadcast_if_small(large, counts["rows"])
     return GroupsBySize(join_on(rows, large, keys, "left_anti"), join_on(rows, large, keys, "left_semi"))
 
 

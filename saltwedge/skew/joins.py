@@ -27,10 +27,15 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
 
 
+def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
+    """Mark narrow rows for broadcast if their ``count`` is within the bound. Otherwise the join shuffles."""
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Materialise the narrow side of a join, and mark it for broadcast if it proves to be small."""
     rows, counts = materialise_counting(rows)
-    return F.broadcast(rows) if counts["rows"] <= MAX_BROADCAST_ROWS else rows
+    return broadcast_if_small(rows, counts["rows"])
 
 
 def narrow_to_batch(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -50,7 +55,7 @@ def overlay(older: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFram
 
 
 def join_many_to_many(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
-    """``left.join(right, key, how)`` for a key that may repeat often on both sides.
+    """An 'inner', 'left', 'right' or 'full' join on a key that may repeat often on both sides.
 
     Such a key has little input and a huge output, which adaptive execution cannot foresee. Its output is
     cut into a grid of tiles: each left row joins one grid row and each right row one grid column, so every
@@ -64,17 +69,25 @@ def join_many_to_many(left: DataFrame, right: DataFrame, key: str, how: str) ->
             F.expr(f"ceil(count_if(is_left) / {TILE_ROWS}) AS _height"),
             F.expr(f"ceil(count_if(NOT is_left) / {TILE_ROWS}) AS _width"),
         )
-        .where("_height * _width > 1")
+        .where("greatest(_height, _width) > 1")
     )
-    if grids.isEmpty():
+    grids, counts = materialise_counting(grids)
+    if not counts["rows"]:
         return left.join(right, key, how)
 
-    grids = lookup_table(grids)
-    tiled = _tiles(left, grids, key, "_height", "_width").join(
-        _tiles(right, grids, key, "_width", "_height"), [key, "_height", "_width"]
+    grids = broadcast_if_small(grids, counts["rows"])
+    matched = grids.where("_height > 0 AND _width > 0")
+    tiled = _tiles(left, matched, key, "_height", "_width").join(
+        _tiles(right, matched, key, "_width", "_height"), [key, "_height", "_width"]
     )
     others = left.join(grids, key, "left_anti").join(right.join(grids, key, "left_anti"), key, how)
-    return others.unionByName(tiled.drop("_height", "_width"))
+    joined = others.unionByName(tiled.drop("_height", "_width"))
+    # A frequent key that only one side has matches nothing, so its rows need no shuffle at all.
+    for side, outer_joins, absent in ((left, ("left", "full"), "_width"), (right, ("right", "full"), "_height")):
+        if how in outer_joins:
+            unmatched = side.join(grids.where(f"{absent} = 0"), key, "left_semi")
+            joined = joined.unionByName(unmatched, allowMissingColumns=True)
+    return joined
 
 
 def _tiles(rows: DataFrame, grids: DataFrame, key: str, own_axis: str, other_axis: str) -> DataFrame:

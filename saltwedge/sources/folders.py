@@ -52,8 +52,11 @@ def scan_workbooks(spark: SparkSession, root: str) -> DataFrame:
 
 def _load(reader: DataFrameReader | DataStreamReader, path: str, pattern: str) -> DataFrame:
     files = reader.format("binaryFile").option("pathGlobFilter", pattern).load(literal_path(path))
+    # Taking the path from the metadata lets a filter on it skip files before their bytes are read.
     return files.selectExpr(
-        "path AS raw_file", "CAST(modificationTime AS timestamp_ntz) AS modified_at", "content AS file_bytes"
+        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS raw_file",
+        "CAST(modificationTime AS timestamp_ntz) AS modified_at",
+        "content AS file_bytes",
     )
 
 

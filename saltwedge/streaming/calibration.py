@@ -24,7 +24,7 @@ def stream_calibration_monitor(injections: DataFrame, location: str, interval: s
     state holds one fixed-size tally for the curve itself, under a null ``check_number``, and one for each
     number that might turn out to name its high check.
     """
-    candidates = F.concat(F.array(F.lit(None)), F.coalesce(calibration.check_numbers(), F.array()))
+    candidates = F.array_union(F.array(F.lit(None)), F.coalesce(calibration.check_numbers(), F.array()))
     tallies = (
         calibration.kept_injections(injections)
         .withColumn("check_number", F.explode(candidates))

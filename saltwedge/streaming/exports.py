@@ -1,7 +1,5 @@
 """Streams of ``export_files``, processed as they land. Each file arrives whole."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,12 +9,13 @@ from saltwedge.operators.calibration import sample_results
 from saltwedge.operators.reconcile import MASTER_COLUMNS, usable_results, with_master_numbers
 from saltwedge.skew.groups import first_per_key
 from saltwedge.skew.joins import join_on
+from saltwedge.skew.partitions import fan_out
 from saltwedge.sources.analyser import analyser_files, read_analyser_exports
 from saltwedge.storage.scratch import materialise
 from saltwedge.storage.store import Store
 from saltwedge.streaming.sink import BatchStep, start_stream
 
-SEEN_FILES, SAMPLE_RESULTS, FILLED_MASTER = "seen_files", "sample_results", "filled_master"
+SAMPLE_RESULTS, FILLED_MASTER = "sample_results", "filled_master"
 
 _SOURCE = "struct<modified_at timestamp_ntz, raw_file string, curve_id string, conc double>"
 
@@ -24,13 +23,13 @@ _SOURCE = "struct<modified_at timestamp_ntz, raw_file string, curve_id string, c
 def stream_export_results(files: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
     """Append each analyser export's results to ``sample_results``, once.
 
-    ``seen_files`` lists every export taken in, with its ``problem`` if it was rejected.
+    ``sample_results_files`` lists every export taken in, with its ``problem`` if it was rejected.
     """
 
     def append(results: DataFrame, store: Store) -> None:
         store.append(SAMPLE_RESULTS, results.drop("modified_at"))
 
-    return start_stream(analyser_files(files), location, SAMPLE_RESULTS, partial(_take_in, use=append), interval)
+    return _start(files, location, SAMPLE_RESULTS, append, interval)
 
 
 def stream_master_backfill(
@@ -40,12 +39,13 @@ def stream_master_backfill(
 
     A sample's earliest result counts, by ``modified_at``, then file, then curve. An older file that arrives
     late therefore replaces a value that a newer one has filled in, but never one that the sheet had itself.
+    ``filled_master_files`` lists every export taken in, with its ``problem`` if it was rejected.
     """
     with Store(master.sparkSession, location).transaction() as store:
         if FILLED_MASTER not in store:
             no_sources = {f"{name}_source": F.lit(None).cast(_SOURCE) for name in MASTER_COLUMNS.values()}
             store.replace(FILLED_MASTER, with_master_numbers(master).withColumns(no_sources), ["entry_no"])
-    return start_stream(analyser_files(files), location, FILLED_MASTER, partial(_take_in, use=_fill_gaps), interval)
+    return _start(files, location, FILLED_MASTER, _fill_gaps, interval)
 
 
 def filled_master(store: Store) -> DataFrame:
@@ -57,18 +57,22 @@ def filled_master(store: Store) -> DataFrame:
     return sheet
 
 
-def _take_in(files: DataFrame, store: Store, use: BatchStep) -> None:
-    """Hand the results of files not seen before to ``use``, and note those files in the same commit."""
-    if SEEN_FILES in store:
-        files = files.join(store.read(SEEN_FILES), "raw_file", "left_anti")
-    files = materialise(first_per_key(files, ["raw_file"], ["modified_at"]))
-    injections, rejected = read_analyser_exports(files, "dataset", "modified_at")
-    seen = files.drop("file_bytes").join(rejected.select("raw_file", "problem"), "raw_file", "left")
-    side_by_side(
-        store.spark,
-        lambda: use(sample_results(injections, "dataset", "modified_at"), store),
-        lambda: store.append(SEEN_FILES, seen),
-    )
+def _start(files: DataFrame, location: str, name: str, use: BatchStep, interval: str | None) -> StreamingQuery:
+    """Hand the results of new exports to ``use``, and note those in ``<name>_files`` in the same commit."""
+    ledger = f"{name}_files"
+
+    def take_in(batch: DataFrame, store: Store) -> None:
+        if ledger in store:
+            batch = batch.join(store.read(ledger), "raw_file", "left_anti")
+        new = materialise(first_per_key(fan_out(batch, "raw_file"), ["raw_file"], ["modified_at"]))
+        injections, rejected = read_analyser_exports(new, "dataset", "modified_at")
+        side_by_side(
+            store.spark,
+            lambda: use(sample_results(injections, "dataset", "modified_at"), store),
+            lambda: store.append(ledger, new.drop("file_bytes").join(rejected, "raw_file", "left")),
+        )
+
+    return start_stream(analyser_files(files), location, name, take_in, interval)
 
 
 def _fill_gaps(results: DataFrame, store: Store) -> None:

@@ -152,6 +152,16 @@ def test_exclusion_model_ignores_held_out_labels_and_scores_new_rows(spark, odd_
     assert_same_rows(predict.score_injections(swapped).drop("excluded"), scores)
 
 
+def test_misleading_labels_cannot_make_outliers_look_good(spark):
+    rows = [
+        {"raw_file": f"run {run}", "row_no": row_no, "area": area, "excluded": int(area == 10)}
+        for run in range(50)
+        for row_no, area in enumerate([9, 10, 50], 1)
+    ]
+    scores = dict(predict.score_injections(frame(spark, "injections", rows)).select("row_no", "score").collect())
+    assert scores[2] < scores[1] < scores[3]
+
+
 def assert_good_clusters(rows):
     rows = sorted(rows, key=lambda row: (row["salinity_psu"], row["station_id"]))
     means = np.array([[row[name] for name in water_types.WATER_TYPE_VARIABLES] for row in rows])

@@ -76,9 +76,13 @@ def test_ingest_with_a_callers_parser(spark, root, tmp_path):
     assert store.read(lab.FILE_REPORT).where("NOT loaded").first().problem.startswith("ZeroDivisionError")
 
 
-def test_lab_master_without_any_folder(spark, tmp_path):
-    store = lab.build_lab_master(spark, {"DIC": str(tmp_path / "absent")}, str(tmp_path / "out"))
+def test_lab_master_of_an_absent_or_empty_folder(spark, tmp_path):
+    folders = {"DIC": str(tmp_path / "DIC")}
+    store = lab.build_lab_master(spark, folders, str(tmp_path / "out"))
     assert store.read(lab.FILE_REPORT).first().problem == "folder not found"
+    (tmp_path / "DIC").mkdir()
+    store = lab.build_lab_master(spark, folders, str(tmp_path / "out"))
+    assert store.read("DIC").isEmpty() and store.read(lab.FILE_REPORT).isEmpty()
 
 
 def test_from_exports_to_a_filled_master_sheet(spark, root, tmp_path):
@@ -117,7 +121,7 @@ def test_watch_and_figures_commands(spark, root, tmp_path):
     main(["figures", f"{root}/TNDOC"])
     assert len(list(Path(root, "TNDOC", "QA_figs").glob("TNDOC0412_NPOC_*.svg"))) == 2
     main(["watch", root, str(tmp_path / "out"), "--datasets", "TNDOC"])
-    assert Store(spark, str(tmp_path / "out")).read("seen_files").count() == 2
+    assert Store(spark, str(tmp_path / "out")).read("sample_results_files").count() == 2
 
 
 def test_from_workbooks_to_a_map_and_a_trend(spark, tmp_path, capsys):

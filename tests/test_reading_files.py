@@ -17,7 +17,7 @@ from saltwedge.sources.parsers import apply_parser, set_problems_aside
 from saltwedge.sources.workbooks import read_workbooks, sheet_roles
 from tests.support import plain
 from tests.support.files import EXTENSIONS, LAYOUTS, export_bytes, raw_workbook, workbook_bytes
-from tests.support.tables import assert_same_rows, frame, rows_of, sql_rows, stored_rows, write_files
+from tests.support.tables import assert_same_rows, frame, rows_of, settings, sql_rows, stored_rows, write_files
 
 
 def export_table(spark, contents):
@@ -218,5 +218,11 @@ def test_folder_scan_keeps_empty_files_and_odd_names(spark, tmp_path):
     assert sorted((row.raw_file.split("/")[-1], row.file_bytes) for row in found) == sorted(contents.items())
 
 
+def test_a_filter_on_names_skips_files_unread(spark, tmp_path):
+    scan = scan_folder(spark, write_files(tmp_path, {"wanted.txt": b"1", "other.xlsx": b"too long to read"}))
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1"}):
+        assert [row.file_bytes for row in scan.where("raw_file LIKE '%.txt'").collect()] == [b"1"]
+
+
 def test_default_aliases_are_those_of_the_laboratory(spark, sample_dir):
     assert_same_rows(default_aliases(spark), stored_rows(sample_dir, "header_aliases"))

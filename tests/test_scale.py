@@ -74,7 +74,7 @@ def test_medians_of_large_groups_are_exact(spark, either_route):
     assert dict(aggregate_with_medians(rows, ["key"], {"median": "value"}).collect()) == expected | {"no values": None}
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "full"])
+@pytest.mark.parametrize("how", ["inner", "left", "right", "full"])
 def test_tiled_join_equals_a_plain_one_and_spreads_its_output(spark, monkeypatch, how):
     monkeypatch.setattr(joins, "TILE_ROWS", 4)
     left_keys = ["hot"] * 40 + ["left", None] * 9 + ["lopsided", "cold"]

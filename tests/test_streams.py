@@ -79,7 +79,7 @@ def test_export_results(run_bumpily, odd_dir):
     store = run_bumpily("export_files", exports.stream_export_results, repeat_first_part=True)
     files = stored_rows(odd_dir, "export_files")
     assert_same_rows(store.read(exports.SAMPLE_RESULTS), plain.sample_results(files))
-    seen = store.read(exports.SEEN_FILES).select("raw_file", "problem").collect()
+    seen = store.read("sample_results_files").select("raw_file", "problem").collect()
     assert len(seen) == sum(file["dataset"] in ("TNDOC", "DIC") for file in files)
     assert dict(seen)["DIC/empty.txt"] == "empty file"
 

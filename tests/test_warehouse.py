@@ -6,7 +6,7 @@ from saltwedge.jobs import warehouse
 from saltwedge.jobs.upsert import upsert
 from saltwedge.jobs.warehouse import MEASUREMENTS, STATIONS
 from saltwedge.operators import harmonise
-from saltwedge.operators.changes import DuplicateKeyError, resolve_duplicates
+from saltwedge.operators.changes import DuplicateKeyError, first_rows_per_load, resolve_duplicates
 from saltwedge.operators.frames import widen
 from saltwedge.plans import analyser
 from saltwedge.plans import warehouse as queries
@@ -172,6 +172,15 @@ def test_duplicate_policies(spark):
         resolve_duplicates(rows, ["key"], ["place"], "last")
 
 
+def test_duplicate_policies_within_a_load_overlook_redeliveries(spark):
+    rows = [{"load_id": load, "row_no": number, "station_id": "A"} for load, number in [(1, 1), (1, 1), (2, 1), (2, 2)]]
+    loads = frame(spark, "measurement_loads", rows)
+    assert sorted(first_rows_per_load(loads).select("load_id", "row_no").collect()) == [(1, 1), (2, 1)]
+    assert first_rows_per_load(loads.where("row_no = 1"), "error").count() == 2
+    with pytest.raises(DuplicateKeyError):
+        first_rows_per_load(loads, "error")
+
+
 def test_missing_values_as_the_sentinel_on_request(spark):
     grid = [["Station", "pH", "Temp (°C)"], ["A", "BDL", "20"]]
     sheet = {"file_path": "a.xlsx", "sheet_name": "Master"}
