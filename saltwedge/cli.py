@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from saltwedge.figures import analyser as analyser_figures
 from saltwedge.figures import stations as station_figures
 from saltwedge.jobs import exploration, lab, master_sheet, reports, warehouse
+from saltwedge.operators.lines import MIN_R_SQUARED
 from saltwedge.operators.station_stats import AGGREGATES
 from saltwedge.session import get_session
-from saltwedge.sources.analyser import ANALYSER_DATASETS, read_analyser_exports
-from saltwedge.sources.folders import scan_folder, watch_datasets
+from saltwedge.sources.analyser import ANALYSER_DATASETS, read_analyser_folders
+from saltwedge.sources.folders import watch_datasets
 from saltwedge.storage.csv_files import write_csv
 from saltwedge.storage.store import Store
 from saltwedge.streaming.exports import stream_export_results
@@ -37,14 +38,16 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> Shown:
 
 def _run_reports(spark: SparkSession, args: argparse.Namespace) -> Shown:
     """Write run reports for one text export or a folder of them."""
-    store = reports.report_folder(spark, args.exports, args.out)
+    store = reports.report_folder(spark, args.exports, args.out, args.min_r_squared, args.legacy)
+    if args.csv:
+        reports.export_reports(store.read("reports"), args.csv)
     doubtful = store.read("run_overview").where("NOT needs_adjustment <=> false OR NOT drift_check_available")
     return {"runs to look at": doubtful, "rejected files": store.read("rejected_files")}
 
 
 def _figures(spark: SparkSession, args: argparse.Namespace) -> Shown:
     """Save quality figures beside one analyser export or a folder of them."""
-    injections, _ = read_analyser_exports(scan_folder(spark, args.exports))
+    injections, _ = read_analyser_folders(spark, args.exports)
     return {
         "calibration and drift": analyser_figures.render_qa_figures(injections),
         "levels, checks and samples": analyser_figures.render_run_figures(injections),
@@ -114,7 +117,10 @@ def _parser() -> argparse.ArgumentParser:
     watch = command("watch", _watch, "root", "out")
     watch.add_argument("--datasets", nargs="+", choices=ANALYSER_DATASETS, default=ANALYSER_DATASETS)
     watch.add_argument("--interval", help="keep watching, for example every '1 minute'")
-    command("run-reports", _run_reports, "exports", "out")
+    reporting = command("run-reports", _run_reports, "exports", "out")
+    reporting.add_argument("--min-r-squared", type=float, default=MIN_R_SQUARED, help="flag fits that are no better")
+    reporting.add_argument("--legacy", action="store_true", help="only numeric labels; excluded injections count")
+    reporting.add_argument("--csv", help="also write each report as CSV below this new folder")
     command("figures", _figures, "exports")
     command("reconcile", _reconcile, "lab", "workbook", "out")
     load = command("load", _load, "root", "warehouse")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from saltwedge.jobs.parallel import publish
+from saltwedge.jobs.publishing import publish
 from saltwedge.operators import series, trends
 from saltwedge.operators.maps import station_map
 from saltwedge.storage.store import Store

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saltwedge.jobs.parallel import side_by_side
+from saltwedge.jobs.publishing import side_by_side
 from saltwedge.operators import lab_sheets
 from saltwedge.operators.calibration import sample_results, spread_analytes
 from saltwedge.operators.frames import Cleaned, union_tables

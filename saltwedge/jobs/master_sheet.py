@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saltwedge.jobs.parallel import side_by_side
+from saltwedge.jobs.publishing import side_by_side
 from saltwedge.operators import reconcile
 from saltwedge.operators.calibration import gather_analytes
 from saltwedge.sources.master_sheet import read_master_sheet

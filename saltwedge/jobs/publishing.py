@@ -1,4 +1,4 @@
-"""Submit independent Spark actions side by side, so that a small one does not leave the cluster idle."""
+"""Write a job's tables. They are written side by side, so that a small one does not leave the cluster idle."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor

@@ -7,8 +7,9 @@ through Parquet's statistics, and millions of runs do not turn into millions of
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saltwedge.jobs.parallel import publish
+from saltwedge.jobs.publishing import publish
 from saltwedge.operators import runs
+from saltwedge.operators.lines import MIN_R_SQUARED
 from saltwedge.sources.analyser import read_analyser_exports
 from saltwedge.sources.folders import scan_folder
 from saltwedge.storage.csv_files import write_csv
@@ -18,12 +19,12 @@ _RUN_ORDER = ["run_name", "raw_file", "first_row_no"]
 _REPORT_COLUMNS = ["label", "measured_at", "conc_mg_l"]
 
 
-def write_run_reports(injections: DataFrame, location: str) -> Store:
+def write_run_reports(injections: DataFrame, location: str, min_r_squared: float = MIN_R_SQUARED) -> Store:
     """Publish ``reports``, and in ``manual_adjustment`` the runs whose level calibration is too poor."""
     return publish(
         location,
         reports=runs.run_reports(injections).sortWithinPartitions(*_RUN_ORDER),
-        manual_adjustment=runs.level_calibration(injections).where("needs_adjustment"),
+        manual_adjustment=runs.level_calibration(injections, min_r_squared).where("needs_adjustment"),
     )
 
 
@@ -32,20 +33,26 @@ def write_legacy_run_reports(injections: DataFrame, location: str) -> Store:
     return publish(location, reports=runs.legacy_run_reports(injections).sortWithinPartitions(*_RUN_ORDER))
 
 
-def report_files(files: DataFrame, location: str) -> Store:
-    """Publish ``reports``, a ``run_overview`` and the ``rejected_files`` for the ``.txt`` files of a table."""
+def report_files(files: DataFrame, location: str, min_r_squared: float = MIN_R_SQUARED, legacy: bool = False) -> Store:
+    """Publish ``reports``, a ``run_overview`` and the ``rejected_files`` for the ``.txt`` files of a table.
+
+    With ``legacy`` the reports follow the older rules. The overview always follows the current ones.
+    """
     injections, rejected = read_analyser_exports(files.where(F.col("raw_file").endswith(".txt")))
+    reports = runs.legacy_run_reports(injections) if legacy else runs.run_reports(injections)
     return publish(
         location,
-        reports=runs.run_reports(injections).sortWithinPartitions(*_RUN_ORDER),
-        run_overview=runs.run_overview(injections),
+        reports=reports.sortWithinPartitions(*_RUN_ORDER),
+        run_overview=runs.run_overview(injections, min_r_squared),
         rejected_files=rejected,
     )
 
 
-def report_folder(spark: SparkSession, path: str, location: str) -> Store:
+def report_folder(
+    spark: SparkSession, path: str, location: str, min_r_squared: float = MIN_R_SQUARED, legacy: bool = False
+) -> Store:
     """``report_files`` for a folder of exports or one named export."""
-    return report_files(scan_folder(spark, path, "*.txt"), location)
+    return report_files(scan_folder(spark, path, "*.txt"), location, min_r_squared, legacy)
 
 
 def read_report(store: Store, run_name: str) -> DataFrame:

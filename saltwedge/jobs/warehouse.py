@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from saltwedge import schemas
-from saltwedge.jobs.parallel import side_by_side, write_tables
+from saltwedge.jobs.publishing import side_by_side, write_tables
 from saltwedge.jobs.upsert import Upsert, upsert
 from saltwedge.operators import changes, harmonise
 from saltwedge.operators.changes import DuplicatePolicy

@@ -18,6 +18,7 @@ from saltwedge.operators.grids import (
 from saltwedge.operators.lines import MIN_R_SQUARED, fit_lines, is_poor_fit, line_inverse
 from saltwedge.skew.joins import join_on
 from saltwedge.skew.windows import Windows, over_groups
+from saltwedge.storage.scratch import materialise
 
 GRID = ["raw_file", "row_no", "cells"]
 
@@ -54,7 +55,7 @@ def _nutrient_layouts(grid: DataFrame) -> DataFrame:
 def clean_nutrients(sheets: DataFrame) -> Cleaned:
     """One row per sample with its nutrient concentrations; further named columns go to ``extra_columns``."""
     grid = sheets.select(*GRID)
-    layouts = _nutrient_layouts(grid)
+    layouts = materialise(_nutrient_layouts(grid))
     named = F.expr(
         """filter(header, (title, place) ->
             title != '' AND NOT contains(title, 'Unnamed') AND place + 1 != sample_column)"""
@@ -140,6 +141,7 @@ def clean_particulate_p(sheets: DataFrame) -> Cleaned:
 
 def particulate_p_calibration(readings: DataFrame, min_r_squared: float = MIN_R_SQUARED) -> DataFrame:
     """The concentration of each sample among cleaned phosphorus readings, by its own file's standards."""
+    readings = materialise(readings.drop("extra_columns"))
     standards = readings.where("is_standard").withColumn("nominal", parse_number("sample_label"))
     lines = fit_lines(standards, ["raw_file"], "nominal", "absorbance")
     samples = readings.where("NOT is_standard AND sample_label IS NOT NULL")

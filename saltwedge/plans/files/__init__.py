@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saltwedge.jobs import lab, reports
-from saltwedge.operators.frames import union_tables
+from saltwedge.jobs.publishing import publish
+from saltwedge.operators.frames import Cleaned, union_tables
 from saltwedge.operators.grids import explode_cells
 from saltwedge.sources import analyser, exports, preambles, workbooks
 from saltwedge.sources.tables import read_table
@@ -15,6 +16,11 @@ def _analyser_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyser.analyser_files(read_table(spark, data_dir, "export_files"))
 
 
+def _reporting_rejects(cleaned: Cleaned) -> DataFrame:
+    publish(scratch_folder(cleaned.rows.sparkSession, "rejected-files"), rejected_files=cleaned.rejected)
+    return cleaned.rows
+
+
 def detect_export_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument file's layout and size, or that it cannot be read."""
     formats = exports.export_formats(exports.open_exports(read_table(spark, data_dir, "export_files")))
@@ -22,13 +28,13 @@ def detect_export_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_analyser_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All analyser exports as one typed table of injections. Rejected files are logged."""
-    return analyser.read_analyser_exports(_analyser_files(spark, data_dir)).rows
+    """All analyser exports as one typed table of injections. Rejected files go to a report."""
+    return _reporting_rejects(analyser.read_analyser_exports(_analyser_files(spark, data_dir)))
 
 
 def apply_custom_parser(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Instrument settings from export preambles, read by a plug-in parser. Its failures are logged."""
-    return preambles.preamble_settings(read_table(spark, data_dir, "export_files")).rows
+    """Instrument settings from export preambles, read by a plug-in parser. Its failures go to a report."""
+    return _reporting_rejects(preambles.preamble_settings(read_table(spark, data_dir, "export_files")))
 
 
 def build_lab_master(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +59,8 @@ def run_report_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every non-empty cell of every survey workbook. Unreadable workbooks are logged."""
-    return explode_cells(workbooks.read_workbooks(read_table(spark, data_dir, "workbooks")).rows)
+    """Every non-empty cell of every survey workbook. Unreadable workbooks go to a report."""
+    return explode_cells(_reporting_rejects(workbooks.read_workbooks(read_table(spark, data_dir, "workbooks"))))
 
 
 def workbook_sheet_roles(spark: SparkSession, data_dir: str) -> DataFrame:

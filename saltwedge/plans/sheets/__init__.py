@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saltwedge.jobs.parallel import publish
+from saltwedge.jobs.publishing import publish
 from saltwedge.operators import lab_sheets
 from saltwedge.operators.frames import Cleaned
 from saltwedge.sources.tables import read_table

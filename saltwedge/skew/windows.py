@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from saltwedge.skew.groups import max_group_rows, split_by_size
 from saltwedge.skew.joins import join_on, lookup_table
-from saltwedge.storage.scratch import materialise
+from saltwedge.storage.scratch import materialise, materialise_counting
 
 Columns = Mapping[str, Column]
 
+# With no more slices than this in all, there is no need to count those of each group.
+_FEW_SLICES = 1000
+
 
 def named(columns: Columns) -> list[Column]:
     """The columns under their names, ready for ``select`` or ``agg``."""
@@ -74,12 +77,6 @@ _last_value = _Fold(lambda value: F.last(value, ignorenulls=True), _last_by_plac
 _sum = _Fold(F.sum, lambda value, place, backwards: F.sum(value))
 
 
-def _earlier_rows(keys: Sequence[str], order: Sequence[str], backwards: bool):
-    direction = F.desc_nulls_first if backwards else F.asc_nulls_first
-    window = Window.partitionBy(*keys).orderBy(*map(direction, order))
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
 @dataclass(frozen=True)
 class _WholeGroups(Windows):
     """Spark's own windows, for groups that are known to fit a task."""
@@ -89,7 +86,8 @@ class _WholeGroups(Windows):
         return rows.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
 
     def _fold(self, rows: DataFrame, values: Columns, fold: _Fold, backwards: bool) -> DataFrame:
-        frame = _earlier_rows(self.keys, self.order, backwards)
+        order = map(F.desc_nulls_first if backwards else F.asc_nulls_first, self.order)
+        frame = Window.partitionBy(*self.keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         return rows.withColumns({name: fold.in_order(value).over(frame) for name, value in values.items()})
 
 
@@ -105,22 +103,24 @@ class _SlicedGroups(Windows):
     def _fold(self, rows: DataFrame, values: Columns, fold: _Fold, backwards: bool) -> DataFrame:
         # Every slice gets one extra row that carries in the fold of all slices before it. That row has no
         # place in the order, so it sorts first, and it is dropped again once the window has passed over it.
-        piece = [*self.keys, "_slice"]
-        sliced = rows.withColumns({**values, "_slice": self.slice_no})
+        slice_name = f"_slice_of_{self.order[0]}"
+        piece = [*self.keys, slice_name]
+        sliced = rows.withColumns({**values, slice_name: self.slice_no})
         per_slice = sliced.groupBy(*piece).agg(
             *(fold.grouped(F.col(name), F.struct(*self.order), backwards).alias(name) for name in values)
         )
-
-        def folded(frame) -> Columns:
-            return {name: fold.in_order(F.col(name)).over(frame) for name in values}
-
-        carried = per_slice.withColumns(folded(_earlier_rows(self.keys, ["_slice"], backwards)))
-        return materialise(
-            sliced.unionByName(carried, allowMissingColumns=True)
-            .withColumns(folded(_earlier_rows(piece, self.order, backwards)))
-            .where(F.isnotnull(self.order[0]))
-            .drop("_slice")
-        )
+        per_slice, counts = materialise_counting(per_slice)
+
+        def folded(part: DataFrame, windows: Windows) -> DataFrame:
+            return windows._fold(part, {name: F.col(name) for name in values}, fold, backwards)
+
+        if counts["rows"] <= _FEW_SLICES:
+            carried = folded(per_slice, _WholeGroups(self.keys, [slice_name]))
+        else:
+            # A huge or sparsely numbered group has too many slices for a task, so those are sliced in turn.
+            carried = over_groups(per_slice, self.keys, folded, order=[slice_name])
+        both = folded(sliced.unionByName(carried, allowMissingColumns=True), _WholeGroups(piece, self.order))
+        return materialise(both.where(F.isnotnull(self.order[0])).drop(slice_name))
 
 
 def over_groups(

@@ -1,14 +1,15 @@
 """Carbon and nitrogen analyser exports, in any layout, as one typed table of injections."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saltwedge.functions.cells import absent_headers, cell_at
 from saltwedge.functions.times import parse_instrument_time
 from saltwedge.functions.values import parse_numbers, whole
-from saltwedge.operators.frames import Cleaned
+from saltwedge.operators.frames import Cleaned, union_tables
 from saltwedge.schemas import INJECTIONS
 from saltwedge.sources.exports import export_rows, open_exports
+from saltwedge.sources.folders import scan_folder
 from saltwedge.sources.parsers import set_problems_aside
 
 ANALYSER_DATASETS = ("TNDOC", "DIC")
@@ -42,6 +43,11 @@ def analyser_files(files: DataFrame) -> DataFrame:
     return files.where(F.col("dataset").isin(*ANALYSER_DATASETS))
 
 
+def read_analyser_folders(spark: SparkSession, *paths: str) -> Cleaned:
+    """``read_analyser_exports`` for folders of exports, or for single files."""
+    return read_analyser_exports(union_tables(scan_folder(spark, path) for path in paths))
+
+
 def read_analyser_exports(files: DataFrame, *carry: str) -> Cleaned:
     """The injections of all files, numbered in file order, and the files rejected with their reason.
 

@@ -18,7 +18,6 @@ FileParser = Callable[[str, bytes], Iterable[tuple]]
 
 # Parsed rows go back to Spark once they take this much memory.
 _BATCH_BYTES = 16 << 20
-_LOGGED_EXAMPLES = 10
 
 
 def apply_parser(
@@ -59,10 +58,9 @@ def apply_parser(
 
 
 def set_problems_aside(parsed: DataFrame, path_column: str = "raw_file") -> Cleaned:
-    """Parse now, once, and separate the rows from the files with a ``problem``, a few of which are logged."""
+    """Parse now, once, and separate the rows from the files with a ``problem``."""
     parsed, counts = materialise_counting(parsed, rejected=F.isnotnull("problem"))
     rejected = parsed.where("problem IS NOT NULL").select(path_column, "problem")
     if counts["rejected"]:
-        examples = "; ".join(f"{path} ({problem})" for path, problem in rejected.take(_LOGGED_EXAMPLES))
-        log.warning("Rejected files include: %s", examples)
+        log.warning("Some files were rejected; going on with the others")
     return Cleaned(parsed.where("problem IS NULL").drop("problem"), rejected)

@@ -8,6 +8,7 @@ A keyed table is changed by writing only the changed rows; on reading, they hide
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -22,6 +23,8 @@ from saltwedge.skew.groups import first_per_key
 from saltwedge.skew.joins import overlay
 from saltwedge.storage import filesystem
 
+log = logging.getLogger(__name__)
+
 # When a keyed table has this many folders of changes, the next write merges them into one.
 MAX_CHANGE_FOLDERS = 8
 
@@ -157,6 +160,7 @@ class Store:
         except FileExistsError as taken:
             raise ConcurrentWriteError(f"{self.location} changed meanwhile; run the job again") from taken
         self.version += 1
+        log.info("Published version %d of %s: %s", self.version, self.location, ", ".join(self.table_names))
 
     def _commit_path(self, version: int) -> str:
         return f"{self.location}/_commits/{version:010d}.json"

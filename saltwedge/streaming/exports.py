@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from saltwedge.jobs.parallel import side_by_side
+from saltwedge.jobs.publishing import side_by_side
 from saltwedge.operators.calibration import sample_results
 from saltwedge.operators.reconcile import MASTER_COLUMNS, usable_results, with_master_numbers
 from saltwedge.skew.groups import first_per_key

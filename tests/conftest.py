@@ -3,9 +3,8 @@ import os
 import pytest
 
 from saltwedge.session import get_session
-from saltwedge.skew.groups import MAX_GROUP_ROWS_SETTING
 from tests.support.odd_tables import odd_tables
-from tests.support.tables import settings, write_tables
+from tests.support.tables import TINY_TASKS, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -43,8 +42,7 @@ def data_dir(request):
 
 @pytest.fixture
 def tiny_tasks(spark):
-    """Make most groups count as oversized, so that small tables take the routes meant for hot keys."""
-    with settings(spark, {MAX_GROUP_ROWS_SETTING: "5"}):
+    with settings(spark, TINY_TASKS):
         yield
 
 

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 
 from saltwedge import schemas
 from saltwedge.plans.reference_sql import reference_sql
+from saltwedge.skew.groups import MAX_GROUP_ROWS_SETTING
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -22,6 +23,8 @@ ARROW_TYPES = {
 }
 # Distances and map coordinates are compared to a micrometre, all other numbers to nine decimals.
 METRE_COLUMNS = {"x", "y", "distance_m", "median_offset_m", "max_offset_m"}
+# Makes most groups count as oversized, so that small tables take the routes meant for hot keys.
+TINY_TASKS = {MAX_GROUP_ROWS_SETTING: "5"}
 
 
 def arrow_table(name, rows):

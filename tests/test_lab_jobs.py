@@ -111,6 +111,13 @@ def test_reports_of_a_folder_or_of_one_file(spark, root, tmp_path):
     assert [row[2] for row in csv.reader(sheet.read_text().splitlines())] == ["conc_mg_l", "4.2", "4.8", "0.1"]
 
 
+def test_reports_by_the_older_rules_with_a_stricter_threshold(spark, root, tmp_path):
+    options = ["--legacy", "--min-r-squared", "0.99999", "--csv", f"{tmp_path}/csv"]
+    main(["run-reports", f"{root}/TNDOC", f"{tmp_path}/out", *options])
+    assert Store(spark, f"{tmp_path}/out").read("run_overview").first().needs_adjustment
+    assert Path(tmp_path, "csv", "run_name=DOC0412").is_dir()
+
+
 def test_runs_to_adjust_are_listed_with_the_reports(spark, odd_dir, tmp_path):
     store = reports.write_run_reports(read_injections(spark, odd_dir), str(tmp_path))
     expected = [run for run in sql_rows("level_calibration", odd_dir) if run["needs_adjustment"]]

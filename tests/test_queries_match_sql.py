@@ -1,10 +1,12 @@
 """Each query returns what its plain SQL statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from saltwedge.plans.reference_sql import has_reference_sql
 from tests.support.queries import QUERIES
-from tests.support.tables import assert_same_rows, sql_rows, write_tables
+from tests.support.tables import TINY_TASKS, assert_same_rows, rows_of, settings, sql_rows, write_tables
 
 WITH_SQL = [name for name in QUERIES if has_reference_sql(name)]
 WITH_A_ROUTE_FOR_HOT_KEYS = [
@@ -32,22 +34,53 @@ WITH_A_ROUTE_FOR_HOT_KEYS = [
 ]
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_sql(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), sql_rows(name, data_dir))
+def run_together(request, spark, data_dir):
+    """Run the queries of a class's selected tests side by side. On small tables each mostly waits for planning."""
+    names = {item.callspec.params["name"] for item in request.session.items if item.cls is request.cls}
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(lambda query: rows_of(query(spark, data_dir)), QUERIES[name]) for name in names}
+
+
+@pytest.fixture(scope="class")
+def on_sample_tables(request, spark, sample_dir):
+    return run_together(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="class")
+def on_odd_tables(request, spark, odd_dir):
+    return run_together(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="class")
+def in_split_groups(request, spark, odd_dir):
+    with settings(spark, TINY_TASKS):
+        return run_together(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="class")
+def on_empty_tables(request, spark, tmp_path_factory):
+    return run_together(request, spark, write_tables(tmp_path_factory.mktemp("empty")))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_odd_tables_give_every_query_work(odd_dir, name):
-    assert sql_rows(name, odd_dir)
+class TestAgainstSql:
+    def test_sample_tables(self, on_sample_tables, sample_dir, name):
+        assert_same_rows(on_sample_tables[name].result(), sql_rows(name, sample_dir))
+
+    def test_odd_tables(self, on_odd_tables, odd_dir, name):
+        expected = sql_rows(name, odd_dir)
+        assert expected
+        assert_same_rows(on_odd_tables[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", WITH_A_ROUTE_FOR_HOT_KEYS)
-def test_splitting_groups_changes_nothing(spark, odd_dir, tiny_tasks, name):
-    assert_same_rows(QUERIES[name](spark, odd_dir), sql_rows(name, odd_dir))
+class TestHotKeys:
+    def test_splitting_groups_changes_nothing(self, in_split_groups, odd_dir, name):
+        assert_same_rows(in_split_groups[name].result(), sql_rows(name, odd_dir))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, tmp_path, name):
-    rows_regardless = {"backfill_counts": 2, "map_extent": 21, "render_station_map": 1}
-    assert len(QUERIES[name](spark, write_tables(tmp_path)).collect()) == rows_regardless.get(name, 0)
+class TestEmptyTables:
+    def test_query_runs(self, on_empty_tables, name):
+        rows_regardless = {"backfill_counts": 2, "map_extent": 21, "render_station_map": 1}
+        assert len(on_empty_tables[name].result()) == rows_regardless.get(name, 0)

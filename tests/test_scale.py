@@ -35,6 +35,12 @@ def test_groups_are_split_at_the_limit(spark, tiny_tasks):
     assert split_by_size(ordinary, ["value"]).oversized is None
 
 
+def test_a_group_with_too_many_slices_is_sliced_again(spark, tiny_tasks):
+    rows = spark.range(3000).selectExpr("'sparse' AS key", "id * 7 AS row_no", "id + 1 AS expected")
+    counted = over_groups(rows, ["key"], lambda part, windows: windows.running_count(part, "place", F.lit(True)))
+    assert counted.where("place = expected").count() == counted.count() == 3000
+
+
 def test_sliced_windows_equal_plain_ones(spark, tiny_tasks):
     dice = Random(5)
     places = [*dice.sample(range(-150, 150), 200), -(2**63), 2**63 - 1]
