@@ -1,6 +1,8 @@
 """Draw scatter panels as SVG text. The marks have been placed already; see ``saltwedge.figures.canvas``."""
 
+import math
 import re
+from collections.abc import Iterator
 from xml.sax.saxutils import escape
 
 PLOT_WIDTH, PLOT_HEIGHT = 520, 260
@@ -9,7 +11,7 @@ _LEFT, _RIGHT, _TOP, _BOTTOM = 76, 110, 56, 52
 _INK, _MUTED, _GRID, _LINE, _ALERT = "#1a1a1a", "#595959", "#e3e3e3", "#1f5fbf", "#c62828"
 # Shades from 0 to 1 run from the first of these colours to the second.
 _LIGHT, _DARK = (134, 182, 239), (13, 41, 92)
-_TICKS = 4
+_MAX_STEPS = 8
 
 
 def draw(panels: list[dict]) -> str:
@@ -40,17 +42,24 @@ def _panel(panel: dict) -> str:
     return "".join(parts)
 
 
-def _axes(panel: dict) -> list[str]:
-    parts = []
-    for share in (tick / _TICKS for tick in range(_TICKS + 1)):
-        x, y = (panel[f"{axis}_min"] + share * (panel[f"{axis}_max"] - panel[f"{axis}_min"]) for axis in "xy")
-        left, top = share * PLOT_WIDTH, (1 - share) * PLOT_HEIGHT
-        parts += [
-            f'<path d="M0 {top}H{PLOT_WIDTH}M{left} 0V{PLOT_HEIGHT}" stroke="{_GRID}"/>',
-            _text(left, PLOT_HEIGHT + 16, f"{x:.5g}", 'text-anchor="middle"'),
-            _text(-8, top + 4, f"{y:.5g}", 'text-anchor="end"'),
-        ]
-    return parts
+def _axes(panel: dict) -> Iterator[str]:
+    for label, share in _ticks(panel["x_min"], panel["x_max"]):
+        left = round(share * PLOT_WIDTH)
+        yield f'<path d="M{left} 0V{PLOT_HEIGHT}" stroke="{_GRID}"/>'
+        yield _text(left, PLOT_HEIGHT + 16, label, 'text-anchor="middle"')
+    for label, share in _ticks(panel["y_min"], panel["y_max"]):
+        top = round((1 - share) * PLOT_HEIGHT)
+        yield f'<path d="M0 {top}H{PLOT_WIDTH}" stroke="{_GRID}"/>'
+        yield _text(-8, top + 4, label, 'text-anchor="end"')
+
+
+def _ticks(low: float, high: float) -> Iterator[tuple[str, float]]:
+    """Values in steps of 1, 2 or 5 times a power of ten, as labels with their share of the way along the axis."""
+    least = (high - low) / _MAX_STEPS
+    power = 10.0 ** math.floor(math.log10(least))
+    step = next((power * factor for factor in (1, 2, 5) if power * factor >= least), power * 10)
+    for count in range(math.ceil(low / step), math.floor(high / step) + 1):
+        yield f"{count * step:.8g}", (count * step - low) / (high - low)
 
 
 def _line(panel: dict) -> str:

@@ -12,7 +12,7 @@ from saltwedge.operators import lab_sheets
 from saltwedge.operators.calibration import sample_results, spread_analytes
 from saltwedge.operators.frames import Cleaned, union_tables
 from saltwedge.sources.analyser import ANALYSER_DATASETS, read_analyser_exports
-from saltwedge.sources.exports import export_grid, open_exports
+from saltwedge.sources.exports import export_grid
 from saltwedge.sources.folders import scan_datasets
 from saltwedge.sources.parsers import FileParser, apply_parser, set_problems_aside
 from saltwedge.sources.tables import small_table
@@ -38,7 +38,7 @@ def sheet_parser(cleaner: Callable[[DataFrame], Cleaned]) -> DatasetParser:
     """A parser that opens files of any layout into a grid and hands that to a sheet cleaner."""
 
     def parse(files: DataFrame) -> Cleaned:
-        grid, unreadable = set_problems_aside(export_grid(open_exports(files.select("raw_file", "file_bytes"))))
+        grid, unreadable = set_problems_aside(export_grid(files))
         rows, rejected = cleaner(grid)
         return Cleaned(rows, rejected.unionByName(unreadable))
 

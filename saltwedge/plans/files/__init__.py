@@ -23,7 +23,7 @@ def _reporting_rejects(cleaned: Cleaned) -> DataFrame:
 
 def detect_export_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument file's layout and size, or that it cannot be read."""
-    formats = exports.export_formats(exports.open_exports(read_table(spark, data_dir, "export_files")))
+    formats = exports.export_formats(read_table(spark, data_dir, "export_files"))
     return formats.select("raw_file", "dataset", "layout", "header_cells", "data_rows")
 
 

@@ -10,5 +10,7 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by key into the session's full number of partitions, which Spark then does not merge."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    """Shuffle by key into partitions that Spark does not merge: as many as configured, or else one per core."""
+    spark = rows.sparkSession
+    partitions = spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism
+    return rows.repartition(int(partitions), *keys)

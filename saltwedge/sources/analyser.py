@@ -8,7 +8,7 @@ from saltwedge.functions.times import parse_instrument_time
 from saltwedge.functions.values import parse_numbers, whole
 from saltwedge.operators.frames import Cleaned, union_tables
 from saltwedge.schemas import INJECTIONS
-from saltwedge.sources.exports import export_rows, open_exports
+from saltwedge.sources.exports import export_rows
 from saltwedge.sources.folders import scan_folder
 from saltwedge.sources.parsers import set_problems_aside
 
@@ -56,12 +56,11 @@ def read_analyser_exports(files: DataFrame, *carry: str) -> Cleaned:
     """
     texts = [name for name in ANALYSER_HEADERS.values() if INJECTIONS[name] == "string"]
     numbers = [name for name in ANALYSER_HEADERS.values() if name not in texts]
-    located = open_exports(files.select(*carry, "raw_file", "file_bytes")).withColumns(
-        {
-            "problem": F.coalesce("problem", absent_headers("header", REQUIRED_HEADERS)),
-            "texts": _column_numbers(texts),
-            "numbers": _column_numbers(numbers),
-        }
+    located = export_rows(
+        files.select(*carry, "raw_file", "file_bytes"),
+        problem=F.coalesce("problem", absent_headers("header", REQUIRED_HEADERS)),
+        texts=_column_numbers(texts),
+        numbers=_column_numbers(numbers),
     )
 
     def picked(name: str) -> str:
@@ -69,8 +68,7 @@ def read_analyser_exports(files: DataFrame, *carry: str) -> Cleaned:
 
     columns = [f"{picked(name)} AS {name}" for name in ANALYSER_HEADERS.values()]
     rows, rejected = set_problems_aside(
-        export_rows(located)
-        .withColumns({"texts": _cells_in("texts"), "numbers": parse_numbers(_cells_in("numbers"))})
+        located.withColumns({"texts": _cells_in("texts"), "numbers": parse_numbers(_cells_in("numbers"))})
         .selectExpr(*carry, "raw_file", "row_no", *columns, "problem")
         .withColumns({name: whole(name) for name in numbers if INJECTIONS[name] == "int"})
         .withColumn("date_time", parse_instrument_time("date_time"))

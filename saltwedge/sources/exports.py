@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from saltwedge.functions.cells import filled_count, is_data_row
 from saltwedge.functions.delimited import has_two_values, split_fields, split_records
-from saltwedge.skew.partitions import spread
+from saltwedge.skew.groups import max_group_rows
+from saltwedge.skew.partitions import fan_out, spread
 from saltwedge.sources.parsers import apply_parser
 from saltwedge.sources.xlsx import read_sheets
 
@@ -20,6 +21,7 @@ TSV, UTF16_TSV, CSV, WORKBOOK, UNREADABLE = "tsv", "utf16_tsv", "csv", "workbook
 # How many non-empty lines the analyser writes before the header, by layout.
 PREAMBLE_LINES = {TSV: 11, UTF16_TSV: 8}
 
+_USUAL_ROW_BYTES = 100
 # Well-formed UTF-16 with a byte-order mark, little-endian or big-endian, matched one character per byte.
 _VALID_UTF16 = (
     r"(?s)\A(?:\xFF\xFE(?:.[^\xD8-\xDF]|.[\xD8-\xDB].[\xDC-\xDF])*+"
@@ -27,45 +29,55 @@ _VALID_UTF16 = (
 )
 
 
-def open_exports(files: DataFrame) -> DataFrame:
-    """Replace ``file_bytes`` by each file's ``layout``, ``header``, ``problem`` and content for ``export_rows``.
-
-    The content is the rows after the header that have at least two non-empty cells: ``records`` of a text
-    file, still unsplit, or the ``sheet_rows`` of a workbook. An unreadable file has only a problem.
-    """
-    files, is_workbook = spread(files), F.col("raw_file").endswith(".xlsx")
-    texts, workbooks = _open_text(files.where(~is_workbook)), _open_first_sheet(files.where(is_workbook))
-    return texts.unionByName(workbooks, allowMissingColumns=True)
+def export_formats(files: DataFrame) -> DataFrame:
+    """Replace ``file_bytes`` by each file's ``layout``, ``problem``, ``header_cells`` and ``data_rows``."""
+    data_rows = F.coalesce(F.array_size("records"), F.array_size("sheet_rows")).cast("bigint")
+    sizes = {"header_cells": filled_count("header"), "data_rows": data_rows}
+    return _open(files).withColumns(sizes).drop("header", "records", "sheet_rows")
 
 
-def export_rows(opened: DataFrame) -> DataFrame:
+def export_rows(files: DataFrame, **per_file: Column) -> DataFrame:
     """The ``cells`` of each data row with its ``row_no`` from 1, after the header as row 0.
 
-    A file with a ``problem`` gives row 0 alone. Records are split only now, one by one, so that a long file
-    never sits in memory as separate cells.
+    ``per_file`` adds columns that are worked out once from a file's ``header``, ``layout`` and ``problem``.
+    A file with a problem gives row 0 alone. The records of a long file are dealt out to many tasks before
+    they are split into cells, so that the task that read the file does little more than find its line ends.
     """
-    rows = "arrays_zip(coalesce(records, array()), coalesce(sheet_rows, array()))"
-    numbered = f"posexplode(array_prepend(IF(problem IS NULL, {rows}, array()), NULL)) AS (row_no, row)"
-    data = F.coalesce("row.sheet_rows", _by_separator(split_fields, F.col("row.records")))
-    cells = F.when(F.col("row_no") == 0, F.col("header")).otherwise(data)
+    is_long = F.length("file_bytes") > max_group_rows(files.sparkSession) * _USUAL_ROW_BYTES
+    records = _numbered_records(files.where(~is_long), per_file)
+    if not files.where(is_long).isEmpty():
+        records = records.unionByName(fan_out(_numbered_records(files.where(is_long), per_file), "raw_file", "row_no"))
+    data = F.coalesce("row.cells", _by_separator(split_fields, F.col("row.record")))
+    return records.withColumn("cells", F.when(F.col("row_no") == 0, F.col("header")).otherwise(data)).drop("row")
+
+
+def export_grid(files: DataFrame) -> DataFrame:
+    """Exports as a grid whose row 1 is the header, with each file's ``problem``."""
+    rows = export_rows(files.select("raw_file", "file_bytes"))
+    return rows.selectExpr("raw_file", "row_no + 1 AS row_no", "cells", "problem")
+
+
+def _numbered_records(files: DataFrame, per_file: dict[str, Column]) -> DataFrame:
+    zipped = "arrays_zip(coalesce(records, array()), coalesce(sheet_rows, array()))"
+    rows = f"CAST({zipped} AS array<struct<record string, cells array<string>>>)"
     return (
-        opened.selectExpr("*", numbered)
-        .withColumn("row", F.col("row").cast("struct<records string, sheet_rows array<string>>"))
-        .withColumns({"row_no": F.col("row_no").cast("bigint"), "cells": cells})
-        .drop("records", "sheet_rows", "row")
+        _open(files)
+        .withColumns(per_file)
+        .selectExpr("*", f"posexplode(array_prepend(IF(problem IS NULL, {rows}, array()), NULL)) AS (row_no, row)")
+        .withColumn("row_no", F.col("row_no").cast("bigint"))
+        .drop("records", "sheet_rows")
     )
 
 
-def export_grid(opened: DataFrame) -> DataFrame:
-    """Opened exports as a grid whose row 1 is the header, with each file's ``problem``."""
-    return export_rows(opened).selectExpr("raw_file", "row_no + 1 AS row_no", "cells", "problem")
-
+def _open(files: DataFrame) -> DataFrame:
+    """Replace ``file_bytes`` by each file's ``layout``, ``header``, ``problem`` and data rows.
 
-def export_formats(opened: DataFrame) -> DataFrame:
-    """Replace the content of opened exports by how many ``header_cells`` and ``data_rows`` they have."""
-    data_rows = F.coalesce(F.array_size("records"), F.array_size("sheet_rows")).cast("bigint")
-    sizes = {"header_cells": filled_count("header"), "data_rows": data_rows}
-    return opened.withColumns(sizes).drop("header", "records", "sheet_rows")
+    Data rows follow the header and have at least two non-empty cells. They are the ``records`` of a text
+    file, still unsplit, or the ``sheet_rows`` of a workbook.
+    """
+    files, is_workbook = spread(files), F.col("raw_file").endswith(".xlsx")
+    texts, workbooks = _open_text(files.where(~is_workbook)), _open_first_sheet(files.where(is_workbook))
+    return texts.unionByName(workbooks, allowMissingColumns=True)
 
 
 def decode_text(files: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from saltwedge.operators.calibration import sample_results
 from saltwedge.operators.reconcile import MASTER_COLUMNS, usable_results, with_master_numbers
 from saltwedge.skew.groups import first_per_key
 from saltwedge.skew.joins import join_on
-from saltwedge.skew.partitions import fan_out
 from saltwedge.sources.analyser import analyser_files, read_analyser_exports
 from saltwedge.storage.scratch import materialise
 from saltwedge.storage.store import Store
@@ -64,7 +63,7 @@ def _start(files: DataFrame, location: str, name: str, use: BatchStep, interval:
     def take_in(batch: DataFrame, store: Store) -> None:
         if ledger in store:
             batch = batch.join(store.read(ledger), "raw_file", "left_anti")
-        new = materialise(first_per_key(fan_out(batch, "raw_file"), ["raw_file"], ["modified_at"]))
+        new = materialise(first_per_key(batch, ["raw_file"], ["modified_at"]))
         injections, rejected = read_analyser_exports(new, "dataset", "modified_at")
         side_by_side(
             store.spark,

@@ -11,7 +11,7 @@ from saltwedge.operators.grids import explode_cells
 from saltwedge.plans import files, streams
 from saltwedge.sources.aliases import default_aliases
 from saltwedge.sources.analyser import ANALYSER_HEADERS, read_analyser_exports
-from saltwedge.sources.exports import export_grid, open_exports
+from saltwedge.sources.exports import export_grid
 from saltwedge.sources.folders import scan_folder, scan_workbooks
 from saltwedge.sources.parsers import apply_parser, set_problems_aside
 from saltwedge.sources.workbooks import read_workbooks, sheet_roles
@@ -41,7 +41,7 @@ def test_layouts_and_sizes(spark, data_dir):
     assert_same_rows(files.detect_export_formats(spark, data_dir), expected)
 
 
-def test_typed_injections(spark, data_dir):
+def test_typed_injections(spark, data_dir, either_route):
     expected = sql_rows("typed_injections", injections=plain.injections(stored_rows(data_dir, "export_files")))
     for row in expected:
         del row["date_time"]
@@ -129,7 +129,7 @@ def test_every_layout_round_trips_awkward_cells(spark):
     very_long = "x" * 100_000 + ',"' * 9_000
     rows = [["a", "b,c", "d\te"], [" 007 ", '"', 'say "hi", twice'], ["濁り😀", "two\nlines", very_long]]
     contents = {f"{layout}.{EXTENSIONS.get(layout, 'txt')}": export_bytes(rows, layout) for layout in LAYOUTS}
-    grid = export_grid(open_exports(export_table(spark, contents)))
+    grid = export_grid(export_table(spark, contents))
     assert [row.cells for row in sorted(grid.collect())] == rows * len(LAYOUTS)
 
 
