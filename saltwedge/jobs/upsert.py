@@ -1,7 +1,7 @@
 """Insert new keys and update changed rows of a stored table. Nothing is ever deleted."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from saltwedge.operators.changes import INSERTED, UNCHANGED, UNTOUCHED, compare_rows
 from saltwedge.operators.frames import decode_values
-from saltwedge.skew.joins import join_on
+from saltwedge.skew.joins import broadcast_if_small, join_on
 from saltwedge.storage.scratch import materialise
 from saltwedge.storage.store import Store
 
@@ -29,11 +29,12 @@ class Upsert:
     def table_with_outcomes(self) -> DataFrame:
         """The table with each row's ``outcome``, which is 'untouched' if no incoming row had its key."""
         keys = self.outcomes.drop("outcome").columns
-        return join_on(self.table, self.outcomes, keys, "left").fillna({"outcome": UNTOUCHED})
+        outcomes = broadcast_if_small(self.outcomes, self.inserted + self.updated + self.unchanged)
+        return join_on(self.table, outcomes, keys, "left").fillna({"outcome": UNTOUCHED})
 
 
 def upsert(
-    store: Store, name: str, incoming: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None
+    store: Store, name: str, incoming: DataFrame, keys: Sequence[str], columns: Iterable[str] | None = None
 ) -> Upsert:
     """Merge rows with unique keys into a table, within the store's open transaction; see ``compare_rows``.
 

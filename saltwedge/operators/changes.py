@@ -1,6 +1,6 @@
 """What a load would do to a keyed table: repeated keys, and new, changed and unchanged rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -50,13 +50,13 @@ def resolve_duplicates(
     return first_per_key(rows, keys, order)
 
 
-def shared_columns(incoming: Sequence[str], stored: DataFrame, keys: Sequence[str]) -> list[str]:
+def shared_columns(incoming: Iterable[str], stored: DataFrame, keys: Sequence[str]) -> list[str]:
     """The non-key columns that a load and the stored table both have, ascending."""
     return sorted(set(incoming) & set(stored.columns) - set(keys))
 
 
 def compare_rows(
-    incoming: DataFrame, stored: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None
+    incoming: DataFrame, stored: DataFrame, keys: Sequence[str], columns: Iterable[str] | None = None
 ) -> DataFrame:
     """Each incoming row as it would be stored, with its ``outcome`` and its ``changed_columns``.
 
@@ -68,28 +68,32 @@ def compare_rows(
     retained = [name for name in stored.columns if name not in (*keys, *shared)]
     maps = [name for name, kind in stored.dtypes if name in shared and kind.startswith("map")]
 
-    def merged(name: str) -> Column:
-        unnamed = f"map_filter(_old.{name}, (key, value) -> NOT map_contains_key({name}, key))"
-        return F.expr(f"coalesce(map_concat({unnamed}, {name}), {name})")
-
-    def same(name: str) -> str:
-        value = "sort_array(map_entries(map_filter({}, (key, value) -> value IS NOT NULL)))" if name in maps else "{}"
-        return f"{value.format(quoted(name))} <=> {value.format('_old.' + quoted(name))}"
-
     new, old = narrow_to_batch(decode_values(incoming.drop(*retained), keys), stored, keys)
-    values = F.struct(*map(quoted, shared)).alias("_old")
-    old = decode_values(old, keys).select(*keys, *map(quoted, retained), values)
-    matches = F.expr(f"array({', '.join(map(same, shared))})").cast("array<boolean>")
+    old_values = F.struct(*map(quoted, shared)).alias("_old")
+    paired = join_on(new, decode_values(old, keys).select(*keys, *map(quoted, retained), old_values), keys, "left")
+
+    comparisons = (_equals_old(quoted(name), is_map=name in maps) for name in shared)
+    matches = F.expr(f"CAST(array({', '.join(comparisons)}) AS array<boolean>)")
     changed = F.zip_with(F.lit(shared), matches, lambda name, match: F.when(F.isnotnull("_old") & ~match, name))
     outcome = F.when(F.isnull("_old"), INSERTED).when(F.array_contains(matches, False), UPDATED).otherwise(UNCHANGED)
     return (
-        join_on(new, old, keys, "left")
-        .withColumns({name: merged(quoted(name)) for name in maps})
+        paired.withColumns({name: _merged_with_old(quoted(name)) for name in maps})
         .withColumns({"outcome": outcome, "changed_columns": F.array_compact(changed)})
         .drop("_old")
     )
 
 
+def _equals_old(column: str, is_map: bool) -> str:
+    """SQL that compares a column with its stored value. Spark cannot compare maps, so their entries are compared."""
+    value = "sort_array(map_entries(map_filter({}, (key, value) -> value IS NOT NULL)))" if is_map else "{}"
+    return f"{value.format(column)} <=> {value.format('_old.' + column)}"
+
+
+def _merged_with_old(map_column: str) -> Column:
+    unnamed = f"map_filter(_old.{map_column}, (key, value) -> NOT map_contains_key({map_column}, key))"
+    return F.expr(f"coalesce(map_concat({unnamed}, {map_column}), {map_column})")
+
+
 def normalise_keys(loads: DataFrame) -> DataFrame:
     """Bring the key of incoming measurements into its stored form."""
     return loads.withColumns(

@@ -58,7 +58,7 @@ def header_cells(sheets: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def harmonise_headers(headers: DataFrame) -> DataFrame:
-    """The titled ``header_cells``, marking those that ``collides`` with another on one column name."""
+    """The titled ``header_cells``, with ``collides`` where two of one sheet get the same column name."""
     column = ["file_path", "sheet_name", "sheet_role", "column_name"]
     return (
         headers.where("header_text IS NOT NULL")
@@ -81,6 +81,7 @@ def audit_headers(headers: DataFrame) -> DataFrame:
 
 def supplied_columns(headers: DataFrame) -> dict[str, list[str]]:
     """Per role, the columns that a load of these sheets sets. A load leaves all other columns alone."""
+    # The alias table bounds this list, however many sheets there are.
     found = headers.where("aliased").select("sheet_role", "column_name").distinct().collect()
     always = ["source_file", EXTRA_COLUMNS]
     return {role: [*sorted(name for of, name in found if of == role), *always] for role in ROLES}
@@ -111,54 +112,64 @@ def _titles_per_sheet(sheets: DataFrame, headers: DataFrame, role: str) -> DataF
 
 
 def _typed_rows(sheets: DataFrame, headers: DataFrame, role: str, schema: Mapping[str, str]) -> DataFrame:
-    """Where several headers give one column, the leftmost non-empty cell wins."""
-    read = {name: kind for name, kind in schema.items() if name not in _DERIVED_COLUMNS}
-    texts = [name for name, kind in read.items() if kind == "string"]
-    numbers = [name for name in read if name not in texts]
+    """The rows of one role's sheets in the schema's types. Texts and numbers are each converted as one array."""
+    read = [name for name in schema if name not in _DERIVED_COLUMNS]
+    texts = [name for name in read if schema[name] == "string"]
+    numbers = [name for name in read if schema[name] != "string"]
+    layouts = _column_sources(_titles_per_sheet(sheets, headers, role), texts, numbers)
+    rows = (
+        below_header(sheets.where(has_role(role)), layouts, min_cells=1)
+        .withColumns(
+            {
+                "texts": _leftmost_cells("text_sources"),
+                "numbers": parse_numbers(_leftmost_cells("number_sources")),
+                EXTRA_COLUMNS: F.map_from_arrays("extra_names", _leftmost_cells("extra_sources")),
+                "source_file": base_name("file_path"),
+            }
+        )
+        .selectExpr(
+            "*",
+            *(f"texts[{place}] AS {name}" for place, name in enumerate(texts)),
+            *(f"numbers[{place}] AS {name}" for place, name in enumerate(numbers)),
+        )
+        .withColumns({name: whole(name) for name in numbers if schema[name] == "int"})
+        .withColumn("station_id", station_key("station_id"))
+    )
+    return decode_missing(rows, (name for name in texts if name not in schemas.MEASUREMENT_KEY))
+
 
-    def listed(names) -> str:
+def _column_sources(titled_sheets: DataFrame, texts: list[str], numbers: list[str]) -> DataFrame:
+    """Replace each sheet's ``titles`` by the column numbers that feed each text, number and extra column."""
+
+    def listed(names: list[str]) -> str:
         return "array(" + ", ".join(f"'{name}'" for name in names) + ")"
 
     def sources(names: str, titles: str) -> str:
         return f"transform({names}, name -> filter({titles}, title -> title.column_name = name).col_no)"
 
-    def winners(column: str) -> Column:
-        cells = "transform(col_nos, col_no -> get(cells, col_no - 1))"
-        return F.expr(f"transform({column}, col_nos -> get(filter({cells}, cell -> cell != ''), 0))")
-
-    is_known = f"title.aliased AND array_contains({listed(read)}, title.column_name)"
-    layouts = (
-        _titles_per_sheet(sheets, headers, role)
-        .selectExpr(
+    is_known = f"title.aliased AND array_contains({listed(texts + numbers)}, title.column_name)"
+    extra_names = "array_distinct(further.column_name)"
+    return (
+        titled_sheets.selectExpr(
             "*",
             f"filter(titles, title -> {is_known}) AS known",
             f"filter(titles, title -> title.column_name IS NOT NULL AND NOT ({is_known})) AS further",
         )
         .selectExpr(
-            *sheet_keys(sheets),
-            "header_row",
+            "*",
             f"{sources(listed(texts), 'known')} AS text_sources",
             f"{sources(listed(numbers), 'known')} AS number_sources",
-            "array_distinct(further.column_name) AS extra_names",
-            f"{sources('array_distinct(further.column_name)', 'further')} AS extra_sources",
+            f"{sources(extra_names, 'further')} AS extra_sources",
+            f"{extra_names} AS extra_names",
         )
+        .drop("titles", "known", "further")
     )
-    rows = below_header(sheets.where(has_role(role)), layouts, min_cells=1).withColumns(
-        {
-            "texts": winners("text_sources"),
-            "numbers": parse_numbers(winners("number_sources")),
-            EXTRA_COLUMNS: F.map_from_arrays("extra_names", winners("extra_sources")),
-            "source_file": base_name("file_path"),
-        }
-    )
-    rows = rows.selectExpr(
-        "*",
-        *(f"texts[{place}] AS {name}" for place, name in enumerate(texts)),
-        *(f"numbers[{place}] AS {name}" for place, name in enumerate(numbers)),
-    )
-    integers = {name: whole(name) for name in numbers if schema[name] == "int"}
-    rows = rows.withColumns({"station_id": station_key("station_id"), **integers})
-    return decode_missing(rows, (name for name in texts if name not in schemas.MEASUREMENT_KEY))
+
+
+def _leftmost_cells(sources: str) -> Column:
+    """Where several headers give one column, the leftmost non-empty cell wins."""
+    cells = "transform(col_nos, col_no -> get(cells, col_no - 1))"
+    return F.expr(f"transform({sources}, col_nos -> get(filter({cells}, cell -> cell != ''), 0))")
 
 
 def rejected_number_cells(sheets: DataFrame, headers: DataFrame) -> DataFrame:

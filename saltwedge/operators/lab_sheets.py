@@ -56,11 +56,11 @@ def clean_nutrients(sheets: DataFrame) -> Cleaned:
     """One row per sample with its nutrient concentrations; further named columns go to ``extra_columns``."""
     grid = sheets.select(*GRID)
     layouts = materialise(_nutrient_layouts(grid))
-    named = F.expr(
+    titled = F.expr(
         """filter(header, (title, place) ->
             title != '' AND NOT contains(title, 'Unnamed') AND place + 1 != sample_column)"""
     )
-    further = F.array_except(named, F.lit([*NUTRIENTS, *INSTRUMENT_HEADERS]))
+    further = F.array_except(titled, F.lit([*NUTRIENTS, *INSTRUMENT_HEADERS]))
     rows = below_header(grid, layouts.where("problem IS NULL").withColumn("further", further)).select(
         "raw_file",
         "row_no",
