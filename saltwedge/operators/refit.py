@@ -80,16 +80,20 @@ def _peel_in_passes(points: DataFrame, min_r_squared: float) -> DataFrame:
 
 
 def _worst_and_rest(points: DataFrame) -> DataFrame:
-    """Per curve, about a task's worth of its worst standards, ties included, and a summary of the others."""
+    """Per curve, up to a task's worth of its worst standards, and a summary of the others.
+
+    Only standards that tie for the very worst residual, and so are all next in line, can exceed that number.
+    """
     lines = fit_lines(points, CURVE, "conc", "area").drop("r_squared")
     residual = F.round(F.abs(F.col("area") - line_value("conc")), _DECIMALS)
     scored = join_on(points, lookup_table(lines), CURVE).withColumn("residual", residual)
 
-    # The residuals that cut off all standards, the worst half, the worst quarter and so on.
-    cuts = F.percentile_approx("residual", [1 - 0.5**halvings for halvings in range(48)])
-    halvings = F.greatest(F.ceil(F.log2(F.count("*") / max_group_rows(points.sparkSession))), F.lit(0))
-    cutoffs = scored.groupBy(*CURVE).agg(F.get(cuts, halvings.cast("int")).alias("cutoff"))
+    # The residuals beyond which the worst half lies, the worst quarter and so on. A curve that fits needs none.
+    cuts = F.percentile_approx("residual", [1 - 0.5**halvings for halvings in range(1, 48)])
+    halvings = F.ceil(F.log2(F.count("*") / max_group_rows(points.sparkSession))).cast("int")
+    cutoffs = scored.groupBy(*CURVE).agg(F.get(cuts, halvings - 1).alias("cutoff"), F.max("residual").alias("worst"))
     scored = join_on(scored, lookup_table(cutoffs), CURVE)
+    is_chosen = F.expr("cutoff IS NULL OR residual > cutoff OR residual = worst")
 
     summary = F.struct(
         F.count("*").alias("count"),
@@ -97,8 +101,8 @@ def _worst_and_rest(points: DataFrame) -> DataFrame:
         *(F.max(name).alias(name) for name in ("residual", "slope", "intercept")),
         *named(line_moments("conc", "area")),
     )
-    rest = scored.where("residual < cutoff").groupBy(*CURVE).agg(summary.alias("rest"))
-    return _gather(scored.where("residual >= cutoff")).join(rest, CURVE, "left")
+    rest = scored.where(~is_chosen).groupBy(*CURVE).agg(summary.alias("rest"))
+    return _gather(scored.where(is_chosen)).join(rest, CURVE, "left")
 
 
 class _Fit(NamedTuple):

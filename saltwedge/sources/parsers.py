@@ -36,6 +36,9 @@ def apply_parser(
         try:
             parsed = list(parser(file[path_column][0].as_py(), file["file_bytes"][0].as_py()))
             rows, problem = pa.array(parsed, row_type), None
+        except MemoryError:
+            # That says nothing about the file, so the task fails and is tried again.
+            raise
         except Exception as error:
             rows, problem = pa.nulls(1, row_type), f"{type(error).__name__}: {error}"
         own = file.drop_columns("file_bytes").take(pa.repeat(0, len(rows)))

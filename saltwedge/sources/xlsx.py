@@ -17,6 +17,7 @@ _BUILT_IN_FORMATS = {
     **dict.fromkeys((18, 19, 20, 21, 45, 46, 47), "h"),
     22: "d h",
 }
+_LAST_COLUMN = 16384
 
 
 def read_sheets(content: bytes, wanted: SheetTest) -> Iterator[tuple[int, str, list[tuple[int, list]]]]:
@@ -56,8 +57,9 @@ class _CellReader:
                 continue
             row_no, texts = int(row.get("r") or row_no + 1), []
             for cell in row.findall(self.namespace + "c"):
-                texts.extend([None] * (_column_number(cell.get("r", "")) - 1 - len(texts)))
-                texts.append(self._text(cell) or None)
+                col_no = _column_number(cell.get("r", "")) or len(texts) + 1
+                texts.extend([None] * (col_no - len(texts)))
+                texts[col_no - 1] = self._text(cell) or None
             row.clear()
             if any(texts):
                 yield row_no, texts
@@ -110,4 +112,6 @@ def _column_number(address: str) -> int:
     number = 0
     for letter in address.rstrip("0123456789"):
         number = number * 26 + ord(letter) - ord("A") + 1
+    if not 0 <= number <= _LAST_COLUMN:
+        raise ValueError(f"no such cell: {address}")
     return number

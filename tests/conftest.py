@@ -10,7 +10,8 @@ from tests.support.tables import TINY_TASKS, settings, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = get_session(
-        "local[*]",
+        # Each task gets a second attempt, as it would on a cluster.
+        "local[*,2]",
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",

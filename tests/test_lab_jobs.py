@@ -4,6 +4,7 @@ import csv
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from saltwedge.cli import main
 from saltwedge.jobs import lab, reports
@@ -76,6 +77,17 @@ def test_ingest_with_a_callers_parser(spark, root, tmp_path):
     assert store.read(lab.FILE_REPORT).where("NOT loaded").first().problem.startswith("ZeroDivisionError")
 
 
+def test_tasks_that_die_and_run_again_lose_and_double_nothing(spark, root, tmp_path):
+    def fragile(path, content):
+        yield (TaskContext.get().attemptNumber(),)
+        if TaskContext.get().attemptNumber() == 0:
+            raise MemoryError
+
+    routes = {"attempts": (f"{root}/TNDOC", lab.python_parser(fragile, "attempt int"))}
+    store = lab.ingest_lab_folders(spark, routes, str(tmp_path / "out"))
+    assert [row.attempt for row in store.read("attempts").collect()] == [1, 1, 1]
+
+
 def test_lab_master_of_an_absent_or_empty_folder(spark, tmp_path):
     folders = {"DIC": str(tmp_path / "DIC")}
     store = lab.build_lab_master(spark, folders, str(tmp_path / "out"))

@@ -187,7 +187,7 @@ def test_cell_kinds_and_number_formats(spark):
     formats += '<numFmt numFmtId="165" formatCode="[Red]0.0&quot; days&quot;"/>'
     styles = "".join(f'<xf numFmtId="{number}"/>' for number in (0, 14, 21, 164, 165))
     parts = {
-        "sheet_data": {"Sheet": f'<row r="3">{"".join(cells)}<c r="AB3"><v>9</v></c><c r="AC3"/></row>'},
+        "sheet_data": {"Sheet": f'<row r="3">{"".join(cells)}<c r="AB3"><v>9</v></c><c r="AA3"/></row>'},
         "strings": "<si><r><t>rich </t></r><r><t>text_x000D_</t></r><rPh><t>reading aid</t></rPh></si>",
         "styles": f"<numFmts>{formats}</numFmts><cellXfs>{styles}</cellXfs>",
     }
