@@ -25,8 +25,9 @@ from saltwedge.storage import filesystem
 
 log = logging.getLogger(__name__)
 
-# When a keyed table has this many folders of changes, the next write merges them into one.
-MAX_CHANGE_FOLDERS = 8
+# This many additions to a table are merged into one folder, this many of those again, and so on. A stream that
+# runs for years thus keeps a few dozen folders, and rewrites each row only a few times.
+MERGE_FACTOR = 8
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -38,6 +39,12 @@ class _Table:
     schema: dict
     keys: list[str]
     folders: list[str]
+    additions: int = 0
+
+
+def _folders_to_merge(addition: int) -> int:
+    """How many of a table's last folders its n-th addition takes in, like a carry when counting."""
+    return 0 if addition % MERGE_FACTOR else MERGE_FACTOR - 1 + _folders_to_merge(addition // MERGE_FACTOR)
 
 
 class Store:
@@ -66,7 +73,7 @@ class Store:
         table = self._tables[name]
         if not table.keys or len(table.folders) == 1:
             return self._scan(table, *table.folders)
-        return overlay(self._scan(table, table.folders[0]), self._changes(table), table.keys)
+        return overlay(self._scan(table, table.folders[0]), self._newest(table, table.folders[1:]), table.keys)
 
     @contextmanager
     def transaction(self) -> Iterator["Store"]:
@@ -90,8 +97,7 @@ class Store:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table without keys, creating it if absent."""
-        table = self._tables.get(name) or _Table(rows.schema.jsonValue(), [], [])
-        self._tables[name] = replace(table, folders=[*table.folders, self._write(name, rows)])
+        self.put(name, rows, keys=())
 
     def put(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert whole rows, unique in ``keys``, in place of any with their key. Creates the table."""
@@ -101,10 +107,10 @@ class Store:
         table = self._tables[name]
         if table.keys != list(keys):
             raise ValueError(f"table {name!r} has the key {table.keys}, not {list(keys)}")
-        rows, folders = rows.to(StructType.fromJson(table.schema).toNullable()), table.folders
-        if len(folders) > MAX_CHANGE_FOLDERS:
-            rows, folders = self._changes(table, rows), folders[:1]
-        self._tables[name] = replace(table, folders=[*folders, self._write(name, rows)])
+        kept = len(table.folders) - _folders_to_merge(table.additions + 1)
+        rows = self._newest(table, table.folders[kept:], rows.to(StructType.fromJson(table.schema).toNullable()))
+        folders = [*table.folders[:kept], self._write(name, rows)]
+        self._tables[name] = replace(table, folders=folders, additions=table.additions + 1)
 
     def clone(self, name: str, path: str, keys: Sequence[str]) -> None:
         """Start a keyed table as a copy of existing Parquet data, without moving a byte.
@@ -128,12 +134,12 @@ class Store:
         self.replace(name, self.read(name), self._tables[name].keys)
         return self._absolute(self._tables[name].folders[0])
 
-    def _changes(self, table: _Table, *unwritten: DataFrame) -> DataFrame:
-        """The newest changed row of each key."""
-        changes = [*unwritten, *(self._scan(table, folder) for folder in reversed(table.folders[1:]))]
-        if len(changes) == 1:
-            return changes[0]
-        aged = union_tables([rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(changes)])
+    def _newest(self, table: _Table, folders: list[str], *unwritten: DataFrame) -> DataFrame:
+        """The rows of these folders and after them the unwritten ones; of a keyed table, each key's newest."""
+        parts = [*unwritten, *(self._scan(table, folder) for folder in reversed(folders))]
+        if len(parts) == 1 or not table.keys:
+            return union_tables(parts)
+        aged = union_tables(rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(parts))
         return first_per_key(aged, table.keys, ["_age"]).drop("_age")
 
     def _scan(self, table: _Table, *folders: str) -> DataFrame:

@@ -15,15 +15,30 @@ def put(spark, location, values):
         store.put("table", spark.createDataFrame(values.items(), "key string, value int").coalesce(1), ["key"])
 
 
+def folder_count(table):
+    return len({path.rsplit("/", 1)[0] for path in table.inputFiles()})
+
+
+def test_appends_are_merged_in_tiers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGE_FACTOR", 3)
+    counts = []
+    for number in range(11):
+        with Store(spark, str(tmp_path)).transaction() as store:
+            store.append("log", spark.range(1).selectExpr(f"{number // 2} AS value"))
+        counts.append(folder_count(store.read("log")))
+    assert counts == [1, 2, 3, 2, 3, 4, 3, 4, 5, 2, 3]
+    assert sorted(row.value for row in store.read("log").collect()) == [number // 2 for number in range(11)]
+
+
 def test_newest_row_wins_through_merges_and_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_CHANGE_FOLDERS", 2)
+    monkeypatch.setattr(store_module, "MERGE_FACTOR", 2)
     location, expected = tmp_path / "odd [name] 100%", {}
     for step, keys in enumerate(["abc", "a", [None, "d"], "ab", "", [None], "e"]):
         put(spark, location, dict.fromkeys(keys, step))
         expected |= dict.fromkeys(keys, step)
         table = Store(spark, str(location)).read("table")
         assert (dict(table.collect()), table.count()) == (expected, len(expected))
-        assert len({path.rsplit("/", 1)[0] for path in table.inputFiles()}) <= 3
+        assert folder_count(table) <= 3
 
     before = listing(location)
     with Store(spark, str(location)).transaction() as store:
