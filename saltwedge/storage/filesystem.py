@@ -1,8 +1,9 @@
-"""Small file operations through Hadoop, so that they work on every file system that Spark can reach."""
+"""Small file operations: through Hadoop where there is a session, and through Arrow inside tasks."""
 
 import re
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -46,6 +47,18 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def task_filesystem(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a ``qualified`` path, and the path within it.
+
+    A path without a scheme raises ``ValueError``, since every worker would take it to mean its own disk.
+    """
+    parts = re.fullmatch(r"(\w+:(?://[^/]*)?)(/.*)", path, re.DOTALL)
+    if not parts:
+        raise ValueError(f"{path!r} has no scheme, such as hdfs: or file:")
+    filesystem, base = fs.FileSystem.from_uri(parts[1].replace("s3a:", "s3:") + "/")
+    return filesystem, base.rstrip("/") + parts[2]
+
+
 def _resolve(spark: SparkSession, path: str):
     resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
