@@ -43,11 +43,6 @@ def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (as_column(end) - as_column(start)).cast("bigint") / 3600
 
 
-def hour_number(time: ColumnOrName) -> Column:
-    """A number that is equal within a clock hour and rises with time."""
-    return F.unix_date(as_column(time).cast("date")).cast("bigint") * 24 + F.hour(time)
-
-
 def calendar_parts(time: ColumnOrName) -> dict[str, Column]:
     """``year``, ``month`` and ``day_of_year``, ready for ``withColumns``."""
     return {"year": F.year(time), "month": F.month(time), "day_of_year": F.dayofyear(time)}

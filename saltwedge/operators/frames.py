@@ -3,22 +3,22 @@
 import difflib
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import chain, count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from saltwedge.functions.values import SENTINEL, SENTINEL_TEXT, quoted
+from saltwedge.functions.labels import fold_header, sanitise_header
+from saltwedge.functions.values import SENTINEL, SENTINEL_TEXT, parse_number, quoted
+from saltwedge.schemas import EXTRA_COLUMNS
 
-# The widest table that ``widen`` will make.
+# The most columns that ``widen`` will add.
 MAX_COLUMNS = 1000
 
 _PRESENT_NUMBER = f"CASE WHEN {{0}} = {SENTINEL} THEN NULL WHEN abs(double({{0}})) < double('inf') THEN {{0}} END"
 _PRESENT_TEXT = f"IF({{0}} IN ('', '{SENTINEL_TEXT}'), NULL, {{0}})"
-# Spark fuses a projection into one Java method. With more decoded columns than this the method is too long for
-# the JVM to compile, and runs at a third of the speed. One lambda among them makes Spark generate short methods.
-_MAX_FUSED_COLUMNS = 25
 
 
 class Cleaned(NamedTuple):
@@ -37,9 +37,6 @@ def decode_missing(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
             decoded[name] = _PRESENT_NUMBER.format(quoted(name))
         elif isinstance(types[name], StringType):
             decoded[name] = _PRESENT_TEXT.format(quoted(name))
-    if len(decoded) > _MAX_FUSED_COLUMNS:
-        name, sql = decoded.popitem()
-        decoded[name] = f"transform(array({sql}), value -> value)[0]"
     return rows.selectExpr(*(f"{decoded.get(name, quoted(name))} AS {quoted(name)}" for name in types))
 
 
@@ -66,18 +63,23 @@ def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 
 def widen(rows: DataFrame, map_column: str, prefix: str = "") -> DataFrame:
-    """Replace a map column by one column per key that occurs in it, in ascending order.
+    """Replace a map column by one column per key that occurs in it, in the order in which the maps have them.
 
-    Raises ``ValueError`` if there are more than ``MAX_COLUMNS`` keys or two columns would share a name.
+    A key whose name is taken, in whatever case, is numbered like 'Notes (2)'. Beyond the ``MAX_COLUMNS`` most
+    frequent keys, the others stay in the map.
     """
-    keys = rows.select(F.explode(F.map_keys(map_column))).distinct().limit(MAX_COLUMNS + 1).collect()
-    if len(keys) > MAX_COLUMNS:
-        raise ValueError(f"{map_column} has more than {MAX_COLUMNS} different keys")
-    added = {prefix + key: F.try_element_at(map_column, F.lit(key)) for (key,) in sorted(keys)}
-    names = [name.lower() for name in (*rows.columns, *added)]
-    if repeated := sorted({name for name in names if names.count(name) > 1}):
-        raise ValueError(f"widening {map_column} would repeat the columns {repeated}")
-    return rows.withColumns(added).drop(map_column)
+    usage = rows.select(F.posexplode(F.map_keys(map_column))).groupBy("col").agg(F.min("pos"), F.count("*").alias("n"))
+    frequent = usage.orderBy(F.desc("n"), "col").take(MAX_COLUMNS + 1)
+    keys = [key for _, key in sorted((place, key) for key, place, _ in frequent[:MAX_COLUMNS])]
+    taken, added = {name.lower() for name in rows.columns}, {}
+    for key in keys:
+        names = chain([prefix + key], (f"{prefix}{key} ({number})" for number in count(2)))
+        name = next(name for name in names if name.lower() not in taken)
+        taken.add(name.lower())
+        added[name] = F.try_element_at(map_column, F.lit(key))
+    if len(frequent) <= MAX_COLUMNS:
+        return rows.withColumns(added).drop(map_column)
+    return rows.withColumns(added).withColumn(map_column, F.map_filter(map_column, lambda key, _: ~key.isin(keys)))
 
 
 def require_variable(rows: DataFrame, variable: str) -> None:
@@ -88,6 +90,19 @@ def require_variable(rows: DataFrame, variable: str) -> None:
         raise ValueError(f"unknown variable {variable!r}; try one of {', '.join(similar)}")
 
 
+def variable_values(rows: DataFrame, variable: str) -> Column:
+    """The numeric column of this name, or else the numbers that were loaded under this unmapped header.
+
+    The header may be spelt as in the sheet or sanitised. Raises ``ValueError`` if the rows have neither.
+    """
+    if variable not in rows.columns and EXTRA_COLUMNS in rows.columns:
+        key = sanitise_header(fold_header(F.lit(variable)))
+        if not rows.where(F.map_contains_key(EXTRA_COLUMNS, key)).isEmpty():
+            return parse_number(F.col(EXTRA_COLUMNS)[key])
+    require_variable(rows, variable)
+    return F.col(quoted(variable))
+
+
 def stack_variables(wide: DataFrame, keys: Sequence[str], variables: Sequence[str], **fields: str) -> DataFrame:
     """One row per input row and ``variable``. Each field is SQL in which ``{}`` stands for the variable.
 

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saltwedge.functions.times import calendar_parts, hour_number
-from saltwedge.operators.frames import aggregate_variables, decode_missing, require_variable
+from saltwedge.functions.times import calendar_parts
+from saltwedge.operators.frames import aggregate_variables, decode_missing, require_variable, variable_values
 from saltwedge.schemas import MEASUREMENT_KEY, VARIABLES
 from saltwedge.skew.windows import Windows, over_groups
 
@@ -28,11 +28,17 @@ def filter_station(measurements: DataFrame, station: str | None) -> DataFrame:
     return own
 
 
-def dated_values(measurements: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """The dated rows with their calendar parts and these variables, missing values as null."""
+def readings_of(measurements: DataFrame, variable: str, station: str | None = None) -> DataFrame:
+    """The keys of one station or all, with any of the ``variable_values`` as the column ``reading``."""
+    reading = variable_values(measurements, variable).alias("reading")
+    return filter_station(measurements, station).select(*MEASUREMENT_KEY, reading)
+
+
+def dated_values(measurements: DataFrame, variables: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The dated rows with their keys, ``by``, their calendar parts and these variables, missing values as null."""
     for variable in variables:
         require_variable(measurements, variable)
-    dated = measurements.select(*MEASUREMENT_KEY, *variables).where("sampled_at IS NOT NULL")
+    dated = measurements.select(*dict.fromkeys([*MEASUREMENT_KEY, *by]), *variables).where("sampled_at IS NOT NULL")
     return decode_missing(dated, variables).withColumns(calendar_parts("sampled_at"))
 
 
@@ -41,7 +47,7 @@ def monthly_means(
 ) -> DataFrame:
     """The count and mean of each variable in every month that has a value."""
     months = aggregate_variables(
-        dated_values(measurements, variables),
+        dated_values(measurements, variables, by),
         [*by, "year", "month"],
         variables,
         value_count="count({})",
@@ -89,7 +95,6 @@ def seasonal_series(
         ["pool"],
         number,
         order=["sampled_at", "layer", "station_id"],
-        slice_no=hour_number("sampled_at"),
     )
     return numbered.selectExpr(
         *MEASUREMENT_KEY, "year", "month", "day_of_year", "int(series_no) AS series_no", "point_no", variable

@@ -29,6 +29,9 @@ VARIABLES = (
 STATION_KEY = ["station_id"]
 MEASUREMENT_KEY = ["station_id", "sampled_at", "layer"]
 
+# The map in which a loaded table keeps the cells whose header has no alias, under the sanitised header.
+EXTRA_COLUMNS = "extra_columns"
+
 STATIONS = {
     "station_id": "string",
     "latitude": "double",
@@ -123,6 +126,7 @@ TABLES = {
     "header_aliases": HEADER_ALIASES,
     "injections": INJECTIONS,
     "lab_sheets": LAB_SHEETS,
+    "master_workbooks": WORKBOOKS,
     "measurement_loads": MEASUREMENT_LOADS,
     "measurements": MEASUREMENTS,
     "sample_master": SAMPLE_MASTER,

@@ -92,9 +92,10 @@ def join_many_to_many(left: DataFrame, right: DataFrame, key: str, how: str) ->
 
 def _tiles(rows: DataFrame, grids: DataFrame, key: str, own_axis: str, other_axis: str) -> DataFrame:
     """Give each row one place along its own axis of the grid and a copy at every place along the other."""
+    hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind]
     placed = (
         rows.join(grids, key)
-        .withColumn(own_axis, F.pmod(F.xxhash64(*map(quoted, rows.columns)), F.col(own_axis)))
+        .withColumn(own_axis, F.pmod(F.xxhash64(*hashable), F.col(own_axis)))
         .withColumn(other_axis, F.expr(f"explode(sequence(0L, {other_axis} - 1))"))
     )
     return fan_out(placed, key, "_height", "_width")

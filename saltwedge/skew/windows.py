@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from saltwedge.skew.groups import max_group_rows, split_by_size
 from saltwedge.skew.joins import join_on, lookup_table
+from saltwedge.skew.ordering import in_ranges
 from saltwedge.storage.scratch import materialise, materialise_counting
 
 Columns = Mapping[str, Column]
@@ -98,7 +99,8 @@ class _SlicedGroups(Windows):
     slice_no: Column
 
     def total(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
-        return join_on(rows, lookup_table(rows.groupBy(*self.keys).agg(*named(aggregates))), self.keys)
+        totals = lookup_table(rows.groupBy(*self.keys).agg(*named(aggregates)))
+        return join_on(rows.drop(*aggregates), totals, self.keys)
 
     def _fold(self, rows: DataFrame, values: Columns, fold: _Fold, backwards: bool) -> DataFrame:
         # Every slice gets one extra row that carries in the fold of all slices before it. That row has no
@@ -129,18 +131,19 @@ def over_groups(
     step: Callable[[DataFrame, Windows], DataFrame],
     *,
     order: Sequence[str] = ("row_no",),
-    slice_no: Column | None = None,
 ) -> DataFrame:
     """Apply ``step`` to all groups of ``keys``, handing it windows that suit their size.
 
-    By default ``order`` is one integer column, and slices are ranges of it. Any other order needs a
-    ``slice_no``. Select the columns that ``step`` needs first: oversized groups are materialised on the way.
+    If ``order`` is one integer column, slices are fixed ranges of it. Otherwise Spark samples the rows to cut
+    them into even ranges. Select the columns that ``step`` needs first: oversized groups are materialised.
     """
-    numbered_by = order[0] if slice_no is None else None
+    numbered_by = order[0] if len(order) == 1 and dict(rows.dtypes)[order[0]] in ("int", "bigint") else None
     ordinary, oversized = split_by_size(rows, keys, numbered_by=numbered_by)
     result = step(ordinary, _WholeGroups(keys, order))
     if oversized is None:
         return result
-    if slice_no is None:
+    if numbered_by:
         slice_no = F.expr(f"{numbered_by} DIV {max_group_rows(rows.sparkSession)}")
-    return result.unionByName(step(oversized, _SlicedGroups(keys, order, slice_no)))
+    else:
+        oversized, slice_no = in_ranges(oversized, *keys, *order), F.col("_range")
+    return result.unionByName(step(oversized, _SlicedGroups(keys, order, slice_no)).drop("_range"))

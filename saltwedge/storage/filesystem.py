@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(resolved)
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder that is known to hold few."""
+    filesystem, resolved = _resolve(spark, path)
+    return [status.getPath().getName() for status in filesystem.listStatus(resolved)]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     filesystem, resolved = _resolve(spark, path)
@@ -47,15 +53,19 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def task_filesystem(path: str) -> tuple[fs.FileSystem, str]:
+def task_filesystem(path: str, connections: dict | None = None) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for a ``qualified`` path, and the path within it.
 
-    A path without a scheme raises ``ValueError``, since every worker would take it to mean its own disk.
+    A task that opens many files passes the same ``connections`` each time. A path without a scheme raises
+    ``ValueError``, since every worker would take it to mean its own disk.
     """
     parts = re.fullmatch(r"(\w+:(?://[^/]*)?)(/.*)", path, re.DOTALL)
     if not parts:
         raise ValueError(f"{path!r} has no scheme, such as hdfs: or file:")
-    filesystem, base = fs.FileSystem.from_uri(parts[1].replace("s3a:", "s3:") + "/")
+    connections = {} if connections is None else connections
+    if parts[1] not in connections:
+        connections[parts[1]] = fs.FileSystem.from_uri(parts[1].replace("s3a:", "s3:") + "/")
+    filesystem, base = connections[parts[1]]
     return filesystem, base.rstrip("/") + parts[2]
 
 

@@ -7,8 +7,13 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from saltwedge.storage.filesystem import literal_path
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Small row groups let many tasks share what a single one wrote.
+_ROW_GROUP_BYTES = 16 << 20
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared scratch folder. Only a single-machine session may fall back to a temporary folder."""
@@ -34,6 +39,13 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Like ``materialise``, but as Parquet: for wide rows, of which each reader wants some columns or partitions."""
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy(*partition_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
+
+
 def materialise_counting(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
     """``materialise``, counting in the same pass all ``rows`` and those that meet each named condition.
 
