@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saltwedge.functions.values import ColumnOrName, as_column
-from saltwedge.llm.expressions import bind, running, word_count
-from saltwedge.llm.ordering import with_rank, with_total_before
+from saltwedge.functions.values import ColumnOrName, as_column, bind
+from saltwedge.llm.expressions import running, word_count
 from saltwedge.skew.joins import join_on, lookup_table
+from saltwedge.skew.ordering import with_rank, with_total_before
 from saltwedge.storage.scratch import materialise
 
 

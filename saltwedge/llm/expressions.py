@@ -5,17 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from saltwedge.functions.values import ColumnOrName
+from saltwedge.functions.values import ColumnOrName, bind
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once. Inside a lambda, Spark would compute it for every element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def text_or_empty(text: ColumnOrName = "text") -> Column:
     """The text, with null read as ''."""
     return F.coalesce(text, F.lit(""))

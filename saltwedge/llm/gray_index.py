@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saltwedge.llm.linking import Forest
-from saltwedge.llm.ordering import with_rank
+from saltwedge.skew.ordering import with_rank
 from saltwedge.skew.partitions import fan_out
 from saltwedge.storage.scratch import materialise
 

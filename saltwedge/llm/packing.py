@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saltwedge.functions.values import ColumnOrName, as_column
-from saltwedge.llm.ordering import with_total_before
+from saltwedge.skew.ordering import with_total_before
 from saltwedge.storage.scratch import materialise
 
 LENGTHS = (512, 1024, 2048, 4096, 8192)

@@ -13,7 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from saltwedge.functions.stats import two_sided_p_value
-from saltwedge.llm.expressions import array_sum, bind
+from saltwedge.functions.values import bind
+from saltwedge.llm.expressions import array_sum
 
 # The alphabets in which keys are written, narrowest first. All have an even number of symbols.
 ENCODINGS = {

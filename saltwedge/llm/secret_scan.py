@@ -13,7 +13,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saltwedge.llm.expressions import bind
+from saltwedge.functions.values import bind
 from saltwedge.llm.randomness import battery, combined_p_value, infer_alphabet
 from saltwedge.llm.spans import Pattern, add_spans, find_spans, pattern_spans, redact
 

@@ -38,7 +38,8 @@ class FrameWriter:
     def finish(self, note: bytes) -> None:
         """End the file with a note, in a frame that decompressors skip, and the seek table."""
         self._write(struct.pack(_HEADER, _SKIPPABLE_MAGIC, len(note)) + note, b"")
-        table = self._entries + struct.pack(_FOOTER, len(self._entries) // _ENTRY_BYTES, _HAS_CHECKSUMS, _SEEKABLE_MAGIC)
+        frames = len(self._entries) // _ENTRY_BYTES
+        table = self._entries + struct.pack(_FOOTER, frames, _HAS_CHECKSUMS, _SEEKABLE_MAGIC)
         self._stream.write(struct.pack(_HEADER, _SEEK_TABLE_MAGIC, len(table)) + table)
 
     def _write(self, frame: bytes, content: bytes) -> None:

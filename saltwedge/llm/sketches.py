@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saltwedge.functions.values import ColumnOrName, as_column
-from saltwedge.llm.expressions import bind, words
+from saltwedge.functions.values import ColumnOrName, as_column, bind
+from saltwedge.llm.expressions import words
 from saltwedge.skew.joins import join_on
 
 FRACTION = 1 / 8

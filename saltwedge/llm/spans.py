@@ -10,8 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from saltwedge.functions.values import ColumnOrName, as_column
-from saltwedge.llm.expressions import bind, running
+from saltwedge.functions.values import ColumnOrName, as_column, bind
+from saltwedge.llm.expressions import running
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 

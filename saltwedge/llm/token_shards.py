@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saltwedge.llm.expressions import text_or_empty
-from saltwedge.llm.ordering import with_total_before
 from saltwedge.llm.seekable import FrameReader, FrameWriter
 from saltwedge.llm.tokenizing import SharedTokenizer
+from saltwedge.skew.ordering import with_total_before
 from saltwedge.skew.partitions import fan_out
 from saltwedge.storage import filesystem
 from saltwedge.storage.scratch import materialise

@@ -14,8 +14,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saltwedge.functions.values import ColumnOrName
-from saltwedge.llm.expressions import array_sum, bind, text_or_empty
+from saltwedge.functions.values import ColumnOrName, bind
+from saltwedge.llm.expressions import array_sum, text_or_empty
 from saltwedge.llm.training import bounded_sample
 from saltwedge.skew.joins import broadcast_if_small, join_on, lookup_table
 from saltwedge.sources.tables import small_table

@@ -51,7 +51,8 @@ def path_score(scores, transitions, path):
 
 def test_patterns_agree_with_plain_regular_expressions(spark, no_tagger):
     chance = random.Random(0)
-    parts = ["a@b.c", "_", "+", "@", ".", "-", " ", "😀", "1.2.3.4", "256", "007", "4111 1111 1111 1111", "+1 (555) 010-2233"]
+    parts = ["a@b.c", "_", "+", "@", ".", "-", " ", "😀", "1.2.3.4", "256", "007"]
+    parts += ["4111 1111 1111 1111", "+1 (555) 010-2233"]
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 25))) for _ in range(400)]
     found = by_id(find_personal_data(documents(spark, texts), no_tagger))
     assert [as_tuples(found[at]["pattern_spans"]) for at in range(400)] == [plain_spans(text) for text in texts]

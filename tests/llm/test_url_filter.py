@@ -61,7 +61,8 @@ def test_trees_judge_unseen_and_odd_urls(spark):
     judged = judge_urls(asked, model, {})
     verdicts = by_id(judged, "page_id")
     assert [verdicts[at]["verdict"] == "block" for at in range(100)] == [blocked for _, blocked in unseen]
-    assert all(0 <= row["block_score"] <= 1 and row["features"] == row["odd.name"] == "clash" for row in verdicts.values())
+    assert all(0 <= row["block_score"] <= 1 for row in verdicts.values())
+    assert all(row["features"] == row["odd.name"] == "clash" for row in verdicts.values())
     assert len(verdicts) == 104 and "Host" not in judged.columns
     assert judge_urls(asked.union(asked), model, queries.URL_RULES).count() == 208
     assert rows_of(judge_urls(asked.limit(0), model, queries.URL_RULES)) == []
