@@ -60,6 +60,18 @@ def _reconcile(spark: SparkSession, args: argparse.Namespace) -> Shown:
     return {"value counts": store.read("value_counts")}
 
 
+def _reconcile_files(spark: SparkSession, args: argparse.Namespace) -> Shown:
+    """Fill the gaps of one master workbook, or of all below WORKBOOKS, from a folder of analyser EXPORTS."""
+    store = master_sheet.reconcile_folders(spark, args.exports, args.workbooks, args.out)
+    return {name: store.read(name) for name in ("value_counts", "rejected_exports", "rejected_workbooks")}
+
+
+def _records(spark: SparkSession, args: argparse.Namespace) -> Shown:
+    """Turn a FOLDER of particulate exports or field logs into one table with a row per record."""
+    store = lab.write_folder_records(spark, args.folder, lab.TABULATORS[args.dataset], args.out)
+    return {"rejected files": store.read("rejected_files")}
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> Shown:
     """Create or update the WAREHOUSE from the survey workbooks below ROOT."""
     aliases = spark.read.csv(args.aliases, header=True) if args.aliases else None
@@ -123,6 +135,8 @@ def _parser() -> argparse.ArgumentParser:
     reporting.add_argument("--csv", help="also write each report as CSV below this new folder")
     command("figures", _figures, "exports")
     command("reconcile", _reconcile, "lab", "workbook", "out")
+    command("reconcile-files", _reconcile_files, "exports", "workbooks", "out")
+    command("records", _records, "folder", "out").add_argument("--dataset", choices=lab.TABULATORS, required=True)
     load = command("load", _load, "root", "warehouse")
     load.add_argument("--aliases", help="CSV with the columns sheet_role, header_text, target_name, target_type")
     load.add_argument("--on-duplicate", choices=["first", "error"], default="first")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from saltwedge.functions.values import ColumnOrName, as_column, non_empty
+from saltwedge.functions.values import ColumnOrName, as_column, bind, non_empty, strip
 
 # Rows with fewer non-empty cells are titles, footers or stray notes.
 MIN_DATA_CELLS = 2
@@ -29,6 +29,41 @@ def cell_under(cells: ColumnOrName, header: ColumnOrName, title: str) -> Column:
     return cell_at(cells, F.array_position(header, title))
 
 
+def titled_cells(cells: ColumnOrName, header: ColumnOrName) -> Column:
+    """A map from each column's title to its cell, or to null if that is empty. No cell is lost.
+
+    A cell under a blank title, or beyond the header's end, is named like 'column 7', and one under a repeated
+    title like 'Notes (2)'.
+    """
+
+    def entry(column: Column, place: Column) -> Column:
+        title = F.coalesce(column.title, F.when(column.cell.isNotNull(), F.concat(F.lit("column "), place + 1)))
+        return column.withField("title", title)
+
+    def column(title: Column, cell: Column) -> Column:
+        return F.struct(F.when(strip(title) != "", title).alias("title"), non_empty(cell).alias("cell"))
+
+    def as_map(entries: Column) -> Column:
+        return F.map_from_arrays(_numbered_repeats(entries.title), entries.cell)
+
+    return bind(F.filter(F.transform(F.zip_with(header, cells, column), entry), lambda e: e.title.isNotNull()), as_map)
+
+
+def other_cells(cells: ColumnOrName, header: ColumnOrName, known: list[str]) -> Column:
+    """The non-empty ``titled_cells`` other than those under the known titles."""
+    return F.map_filter(titled_cells(cells, header), lambda title, cell: cell.isNotNull() & ~title.isin(known))
+
+
+def _numbered_repeats(titles: Column) -> Column:
+    def add(taken: Column, title: Column) -> Column:
+        numbers = F.sequence(F.lit(2), F.array_size(titles))
+        choices = F.array_prepend(F.transform(numbers, lambda n: F.format_string("%s (%d)", title, n)), title)
+        return F.array_append(taken, F.array_except(choices, taken)[0])
+
+    are_distinct = F.array_size(F.array_distinct(titles)) == F.array_size(titles)
+    return F.when(are_distinct, titles).otherwise(F.aggregate(titles, F.array().cast("array<string>"), add))
+
+
 def absent_headers(header: ColumnOrName, required: list[str]) -> Column:
     """A message naming the required titles that a header lacks; null if it has them all."""
     absent = F.array_except(F.lit(required), header)

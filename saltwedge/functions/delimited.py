@@ -11,16 +11,23 @@ _INSIDE_QUOTES = '(?:[^"]++|"")*+'
 
 
 def split_records(text: Column, separator: str) -> Column:
-    """The non-empty lines of a text, except that a properly quoted field may run over several."""
+    """The non-empty lines of a text, except that a properly quoted field may run over several.
+
+    It never runs into a line that has as many fields as the first. Such a line is a row of its own, and the
+    quotes around it are strays, such as ditto marks.
+    """
+    separators = F.array_size(split_fields(F.regexp_extract(text, r"[^\n]+", 0), separator)) - 1
     mid_field = rf"[^{separator}\n]"
-    quoted = f'(?<!{mid_field})"{_INSIDE_QUOTES}"(?!{mid_field})'
-    by_pattern = F.regexp_extract_all(text, F.lit(rf'(?:[^"\n]++|{quoted}|")++'), 0)
+    field = rf'(?:"(?:[^"\n]++|"")*+"(?!{mid_field}))?+{mid_field}*+'
+    inside = rf'(?:[^"\n]++|""|\n(?!(?:{field}{separator}){{%d}}+))*+'
+    quoted = f'(?<!{mid_field})"{inside}"(?!{mid_field})'
+    by_pattern = F.regexp_extract_all(text, F.format_string(rf'(?:[^"\n]++|{quoted}|")++', separators), 0)
     return F.when(text.contains('"'), by_pattern).otherwise(F.array_remove(F.split(text, "\n"), ""))
 
 
 def split_fields(record: Column, separator: str) -> Column:
-    """A record's fields, without their quoting."""
-    pattern = F.lit(f'{separator}(?:"({_INSIDE_QUOTES})"?)?([^{separator}]*+)')
+    """A record's fields, without their quoting. A quote that is never closed is ordinary text."""
+    pattern = F.lit(f'{separator}(?:"({_INSIDE_QUOTES})")?([^{separator}]*+)')
     inside, after = (F.regexp_extract_all(F.concat(F.lit(separator), record), pattern, part) for part in (1, 2))
     unquoted = F.zip_with(inside, after, lambda text, rest: F.concat(F.replace(text, F.lit('""'), F.lit('"')), rest))
     return F.when(record.contains('"'), unquoted).otherwise(F.split(record, separator))
@@ -29,5 +36,5 @@ def split_fields(record: Column, separator: str) -> Column:
 def has_two_values(record: Column, separator: str) -> Column:
     """Whether a record has at least two non-empty fields. It is read only as far as the second."""
     empty_fields = f'(?:(?:"")?{separator})*+'
-    field = f'(?:"{_INSIDE_QUOTES}"?+)?+[^{separator}]*+'
-    return record.rlike(rf'\A{empty_fields}{field}{separator}{empty_fields}(?!"?"?\z)')
+    field = f'(?:"{_INSIDE_QUOTES}")?+[^{separator}]*+'
+    return record.rlike(rf'\A{empty_fields}{field}{separator}{empty_fields}(?!(?:"")?\z)')

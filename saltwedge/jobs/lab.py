@@ -2,61 +2,85 @@
 
 import logging
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saltwedge.jobs.publishing import side_by_side
+from saltwedge.jobs.publishing import publish, side_by_side
 from saltwedge.operators import lab_sheets
 from saltwedge.operators.calibration import sample_results, spread_analytes
 from saltwedge.operators.frames import Cleaned, union_tables
-from saltwedge.sources.analyser import ANALYSER_DATASETS, read_analyser_exports
-from saltwedge.sources.exports import export_grid
-from saltwedge.sources.folders import scan_datasets
-from saltwedge.sources.parsers import FileParser, apply_parser, set_problems_aside
+from saltwedge.sources.analyser import ANALYSER_DATASETS, typed_injections
+from saltwedge.sources.exports import export_grid, open_exports
+from saltwedge.sources.folders import scan_datasets, scan_folder
+from saltwedge.sources.parsers import FileParser, apply_parser, file_contents, set_problems_aside
 from saltwedge.sources.tables import small_table
 from saltwedge.storage import filesystem
+from saltwedge.storage.scratch import materialise
 from saltwedge.storage.store import Store
 
 log = logging.getLogger(__name__)
 
 FILE_REPORT = "file_report"
 
-# Turns a table of files into rows that name their ``raw_file``. If it spreads one record over several rows,
-# as the cleaners that give one row per cell do, it numbers the records in ``row_no``.
+# Turns a table of files into records that name their ``raw_file``.
 DatasetParser = Callable[[DataFrame], Cleaned]
+# Turns a grid into typed records with their ``cells``, as ``lab_sheets.particulate_cn_records`` does.
+Tabulator = Callable[[DataFrame], DataFrame]
 
 
-def parse_analyser_runs(files: DataFrame) -> Cleaned:
+@dataclass(frozen=True)
+class ExportParser:
+    """A ``DatasetParser`` that starts from ``open_exports``, so that a job can open all its files in one pass."""
+
+    parse_opened: Callable[[DataFrame], Cleaned]
+
+    def __call__(self, files: DataFrame) -> Cleaned:
+        return self.parse_opened(open_exports(files))
+
+
+@ExportParser
+def parse_analyser_runs(opened: DataFrame) -> Cleaned:
     """Sample results of analyser exports, with one concentration column per analyte."""
-    injections, rejected = read_analyser_exports(files)
+    injections, rejected = typed_injections(opened)
     return Cleaned(spread_analytes(sample_results(injections)), rejected)
 
 
-def sheet_parser(cleaner: Callable[[DataFrame], Cleaned]) -> DatasetParser:
+def sheet_parser(cleaner: Callable[[DataFrame], Cleaned]) -> ExportParser:
     """A parser that opens files of any layout into a grid and hands that to a sheet cleaner."""
 
-    def parse(files: DataFrame) -> Cleaned:
-        grid, unreadable = set_problems_aside(export_grid(files))
+    def parse(opened: DataFrame) -> Cleaned:
+        grid, unreadable = set_problems_aside(export_grid(opened))
         rows, rejected = cleaner(grid)
         return Cleaned(rows, rejected.unionByName(unreadable))
 
-    return parse
+    return ExportParser(parse)
+
+
+def record_parser(tabulate: Tabulator) -> ExportParser:
+    """A parser that gives one row per record, and one column per header that any file has."""
+
+    def parse(opened: DataFrame) -> Cleaned:
+        grid, unreadable = set_problems_aside(export_grid(opened))
+        return Cleaned(lab_sheets.as_sheet_columns(materialise(tabulate(grid))), unreadable)
+
+    return ExportParser(parse)
 
 
 def python_parser(parser: FileParser, schema: str) -> DatasetParser:
     """A parser from the caller's own function of a file's path and bytes; see ``apply_parser``."""
-    return lambda files: set_problems_aside(apply_parser(files.select("raw_file", "file_bytes"), parser, schema))
+    return lambda files: set_problems_aside(apply_parser(file_contents(files, "raw_file"), parser, schema))
 
 
+TABULATORS = {"PCN": lab_sheets.particulate_cn_records, "STATIONS": lab_sheets.station_log_records}
 ANALYSER_PARSERS = dict.fromkeys(ANALYSER_DATASETS, parse_analyser_runs)
 STANDARD_PARSERS = {
     **ANALYSER_PARSERS,
     "NUT": sheet_parser(lab_sheets.clean_nutrients),
-    "PCN": sheet_parser(lab_sheets.clean_particulate_cn),
     "PP": sheet_parser(lab_sheets.clean_particulate_p),
-    "STATIONS": sheet_parser(lab_sheets.clean_station_logs),
+    **{dataset: record_parser(tabulate) for dataset, tabulate in TABULATORS.items()},
 }
 
 
@@ -91,12 +115,13 @@ def ingest_files(
     ``loaded``, and otherwise its ``problem``. A rerun replaces all of these tables together.
     """
     spark = files.sparkSession
+    exported = [dataset for dataset, parser in parsers.items() if isinstance(parser, ExportParser)]
+    opened = open_exports(files.where(F.col("dataset").isin(exported)), "dataset") if exported else None
 
     def ingest(dataset: str) -> DataFrame:
-        rows, rejected = parsers[dataset](files.where(F.col("dataset") == dataset))
-        written = store.replace(dataset, rows)
-        records = F.count_distinct("row_no") if "row_no" in written.columns else F.count("*")
-        counts = written.groupBy("raw_file").agg(records.alias("records"))
+        parse, source = (parsers[dataset].parse_opened, opened) if dataset in exported else (parsers[dataset], files)
+        rows, rejected = parse(source.where(F.col("dataset") == dataset))
+        counts = store.replace(dataset, rows).groupBy("raw_file").agg(F.count("*").alias("records"))
         return union_tables([counts, rejected]).withColumn("dataset", F.lit(dataset))
 
     unrouted = F.when(~F.col("dataset").isin(*parsers), "no parser for this dataset")
@@ -110,6 +135,19 @@ def ingest_files(
     return store
 
 
+def write_records(files: DataFrame, tabulate: Tabulator, location: str) -> Store:
+    """Publish one instrument's ``records`` with a column per header, ``typed_records`` and ``rejected_files``."""
+    grid, unreadable = set_problems_aside(export_grid(open_exports(files)))
+    records = materialise(tabulate(grid))
+    wide, typed = lab_sheets.as_sheet_columns(records), records.drop("cells")
+    return publish(location, records=wide, typed_records=typed, rejected_files=unreadable)
+
+
+def write_folder_records(spark: SparkSession, folder: str, tabulate: Tabulator, location: str) -> Store:
+    """``write_records`` for the files in a folder."""
+    return write_records(scan_folder(spark, folder), tabulate, location)
+
+
 def _file_report(findings: DataFrame) -> DataFrame:
     records = "coalesce(sum(records), 0)"
     return findings.groupBy("raw_file", "dataset").agg(

@@ -1,11 +1,14 @@
 """Reconcile the hand-kept master sheet of TN and DOC with new analyser results."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from saltwedge.jobs.publishing import side_by_side
+from saltwedge.jobs.publishing import side_by_side, write_tables
 from saltwedge.operators import reconcile
-from saltwedge.operators.calibration import gather_analytes
-from saltwedge.sources.master_sheet import read_master_sheet
+from saltwedge.operators.calibration import gather_analytes, sample_results
+from saltwedge.sources.analyser import read_analyser_exports
+from saltwedge.sources.folders import scan_folder, scan_workbooks
+from saltwedge.sources.master_sheet import read_master_folder, read_master_sheets
 from saltwedge.storage.scratch import materialise
 from saltwedge.storage.store import Store
 
@@ -30,6 +33,41 @@ def reconcile_master(results: DataFrame, master: DataFrame, location: str) -> St
 
 
 def reconcile_workbook(spark: SparkSession, lab_location: str, workbook: str, location: str) -> Store:
-    """``reconcile_master`` for the TNDOC table that ``build_lab_master`` wrote and a master workbook."""
-    results = gather_analytes(Store(spark, lab_location).read("TNDOC"))
-    return reconcile_master(results, read_master_sheet(spark, workbook), location)
+    """``reconcile_master`` for the TNDOC table that ``build_lab_master`` wrote and a master workbook.
+
+    Raises ``ValueError`` if the workbook has no usable sheet.
+    """
+    master, rejected = read_master_folder(spark, workbook)
+    if refusal := rejected.first():
+        raise ValueError(f"{refusal.file_path}: {refusal.problem}")
+    return reconcile_master(gather_analytes(Store(spark, lab_location).read("TNDOC")), master, location)
+
+
+def reconcile_files(exports: DataFrame, workbooks: DataFrame, location: str) -> Store:
+    """Fill the master sheets of a table of workbooks from a table of analyser exports. Both are only read.
+
+    Publishes ``paired_results``, ``filled_master``, the ``value_counts`` of each workbook before and after, and
+    ``rejected_exports`` and ``rejected_workbooks`` with their reasons.
+    """
+    spark = exports.sparkSession
+    (injections, bad_exports), (master, bad_workbooks) = side_by_side(
+        spark, lambda: read_analyser_exports(exports), lambda: read_master_sheets(workbooks)
+    )
+    usable, master = materialise(reconcile.usable_results(sample_results(injections))), materialise(master)
+    with Store(spark, location).transaction() as store:
+        pairs = store.replace("paired_results", reconcile.align_analytes(usable))
+        filled = reconcile.fill_master(master, pairs).sortWithinPartitions("file_path", "entry_no")
+        counts = reconcile.workbook_counts(master, store.replace("filled_master", filled))
+        reports = {"value_counts": counts, "rejected_exports": bad_exports, "rejected_workbooks": bad_workbooks}
+        write_tables(store, reports)
+    return store
+
+
+def reconcile_folders(spark: SparkSession, exports: str, workbooks: str, location: str) -> Store:
+    """``reconcile_files`` for a folder of exports, and one master workbook or a folder tree of them."""
+    return reconcile_files(scan_folder(spark, exports), scan_workbooks(spark, workbooks), location)
+
+
+def read_filled_sheet(store: Store, file_path: str) -> DataFrame:
+    """One workbook's sheet as ``reconcile_files`` filled it, in row order."""
+    return store.read("filled_master").where(F.col("file_path") == file_path).orderBy("entry_no", "tn", "doc")

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saltwedge.functions.cells import MIN_DATA_CELLS, is_data_row
-from saltwedge.operators.frames import widen
 from saltwedge.skew.joins import join_on
 
 
@@ -66,15 +65,3 @@ def explode_cells(grid: DataFrame) -> DataFrame:
     others = [name for name in grid.columns if name != "cells"]
     cells = grid.selectExpr(*others, "posexplode(cells) AS (place, cell)").where("cell != ''")
     return cells.selectExpr(*others, "place + 1 AS col_no", "cell")
-
-
-def cells_to_columns(cells: DataFrame) -> DataFrame:
-    """Turn one row per ``cell`` into one row per sheet row, uniting sheets by ``header``.
-
-    Of equal headers the leftmost non-empty cell counts. Cells without a header are named by their column.
-    """
-    row = [name for name in cells.columns if name not in ("col_no", "header", "cell")]
-    title = F.expr("coalesce(nullif(header, ''), 'column ' || col_no) AS title")
-    titled = cells.where("cell != ''").groupBy(*row, title)
-    entries = titled.agg(F.min_by("cell", "col_no").alias("cell")).groupBy(*row)
-    return widen(entries.agg(F.expr("map_from_entries(collect_list(struct(title, cell))) AS cells")), "cells")

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saltwedge.functions.cells import absent_headers, cell_at, cell_under, is_data_row
+from saltwedge.functions.cells import absent_headers, cell_at, cell_under, is_data_row, other_cells, titled_cells
 from saltwedge.functions.labels import station_code
 from saltwedge.functions.values import contains, parse_number, strip
-from saltwedge.operators.frames import Cleaned
+from saltwedge.operators.frames import Cleaned, widen
 from saltwedge.operators.grids import (
     below_header,
     cells_by_title,
@@ -17,7 +17,7 @@ from saltwedge.operators.grids import (
 )
 from saltwedge.operators.lines import MIN_R_SQUARED, fit_lines, is_poor_fit, line_inverse
 from saltwedge.skew.joins import join_on
-from saltwedge.skew.windows import Windows, over_groups
+from saltwedge.skew.windows import Windows, named, over_groups
 from saltwedge.storage.scratch import materialise
 
 GRID = ["raw_file", "row_no", "cells"]
@@ -97,36 +97,50 @@ def nutrient_run_quality(sheets: DataFrame) -> DataFrame:
     return runs.selectExpr("raw_file", "analyte", "standards", "r_squared", "drift_cups", drift)
 
 
-def clean_particulate_cn(sheets: DataFrame) -> Cleaned:
-    """One row per non-empty cell under its header, to which the sheet's units row has been appended.
+def _with_units(grid: DataFrame, files: Windows) -> DataFrame:
+    """The readings of carbon and nitrogen sheets, each with its sheet's ``header`` and ``units``.
 
     Readings start at the first row with an all-digit cell, the run number. The row before it holds the units.
     """
+    rows = files.total(grid, header_row=F.min("row_no"), header=F.min_by("cells", "row_no"))
+    rows = rows.where(F.expr("row_no > header_row") & is_data_row("cells"))
+    numbered = F.exists("cells", lambda cell: cell.rlike(r"\A[0-9]+\z"))
+    rows = files.total(rows, first_reading=F.min(F.when(numbered, F.col("row_no"))))
+    earlier = F.expr("IF(row_no < first_reading, row_no, NULL)")
+    rows = files.total(rows, units_row=F.max(earlier), units=F.max_by("cells", earlier))
+    return rows.where("NOT row_no <=> units_row")
+
+
+def _numbered(rows: DataFrame, files: Windows) -> DataFrame:
+    return files.running_count(rows, "record_no", F.lit(True))
 
-    def with_units(grid: DataFrame, files: Windows) -> DataFrame:
-        rows = files.total(grid, header_row=F.min("row_no"), header=F.min_by("cells", "row_no"))
-        rows = rows.where(F.expr("row_no > header_row") & is_data_row("cells"))
-        numbered = F.exists("cells", lambda cell: cell.rlike(r"\A[0-9]+\z"))
-        rows = files.total(rows, first_reading=F.min(F.when(numbered, F.col("row_no"))))
-        earlier = F.expr("IF(row_no < first_reading, row_no, NULL)")
-        rows = files.total(rows, units_row=F.max(earlier), units=F.max_by("cells", earlier))
-        return rows.where("NOT row_no <=> units_row")
 
+def clean_particulate_cn(sheets: DataFrame) -> Cleaned:
+    """One row per non-empty cell under its header, to which the sheet's units row has been appended."""
     title = F.coalesce(cell_at("header", "col_no"), F.lit(""))
     header = F.concat_ws(" ", title, cell_at("units", "col_no")).alias("header")
-    cells = explode_cells(over_groups(sheets.select(*GRID), ["raw_file"], with_units))
+    cells = explode_cells(over_groups(sheets.select(*GRID), ["raw_file"], _with_units))
     return Cleaned(cells.select("raw_file", "row_no", "col_no", header, "cell"), _none_rejected(sheets))
 
 
+def particulate_cn_records(sheets: DataFrame) -> DataFrame:
+    """One row per reading, with its usual columns typed and all its ``cells`` in a map by header and unit."""
+    columns = {f"{title.lower()}_label": cell_under("cells", "header", title) for title in ("Run", "Sample")}
+    for title in ("Weight", "Carbon", "Nitrogen"):
+        columns[title.lower()] = parse_number(cell_under("cells", "header", title))
+        columns[f"{title.lower()}_unit"] = cell_under("units", "header", title)
+    columns["cn_ratio"] = parse_number(cell_under("cells", "header", "C/N"))
+    with_unit = "(title, unit) -> concat_ws(' ', coalesce(title, ''), IF(unit = '', NULL, unit))"
+    columns["cells"] = titled_cells("cells", F.expr(f"zip_with(header, coalesce(units, array()), {with_unit})"))
+    grid = sheets.select(*GRID)
+    readings = over_groups(grid, ["raw_file"], lambda rows, files: _numbered(_with_units(rows, files), files))
+    return readings.select("raw_file", "record_no", *named(columns))
+
+
 def clean_particulate_p(sheets: DataFrame) -> Cleaned:
     """One row per phosphorus reading. Standards are labelled with their concentration, such as '0.5'."""
     grid = sheets.select(*GRID)
-    layouts = sheet_headers(grid).withColumns(
-        {
-            "problem": absent_headers("header", ["Sample"]),
-            "further": F.expr("array_except(header, array('Sample', 'Absorbance', '', NULL))"),
-        }
-    )
+    layouts = sheet_headers(grid).withColumn("problem", absent_headers("header", ["Sample"]))
     label = cell_under("cells", "header", "Sample")
     rows = below_header(grid, layouts.where("problem IS NULL")).select(
         "raw_file",
@@ -134,7 +148,7 @@ def clean_particulate_p(sheets: DataFrame) -> Cleaned:
         label.alias("sample_label"),
         parse_number(cell_under("cells", "header", "Absorbance")).alias("absorbance"),
         (contains(label, ".") & parse_number(label).isNotNull()).alias("is_standard"),
-        cells_by_title("further").alias("extra_columns"),
+        other_cells("cells", "header", ["Sample", "Absorbance"]).alias("extra_columns"),
     )
     return Cleaned(rows, _rejected(layouts))
 
@@ -156,15 +170,20 @@ def particulate_p_calibration(readings: DataFrame, min_r_squared: float = MIN_R_
     )
 
 
-def clean_station_logs(sheets: DataFrame) -> Cleaned:
-    """One row per cell of a field log's table, which starts below its title, with the row's station code."""
+def _log_rows(sheets: DataFrame) -> DataFrame:
+    """The rows of each field log's table, which starts below its title, with their ``station_code``."""
     grid = sheets.select(*GRID)
     table = below_header(grid, sheet_headers(grid), MIN_LOG_CELLS).select(*GRID)
     layouts = sheet_headers(table).join(filled_columns(table, MIN_LOG_CELLS), "raw_file")
     code = station_code(*(cell_under("cells", "header", title) for title in ("Line", "Letter", "Number")))
+    rows = below_header(grid, layouts.withColumn("header", filled_header()), MIN_LOG_CELLS)
+    return rows.withColumn("station_code", code)
+
+
+def clean_station_logs(sheets: DataFrame) -> Cleaned:
+    """One row per cell of a field log's table, with the row's station code."""
     rows = (
-        below_header(grid, layouts.withColumn("header", filled_header()), MIN_LOG_CELLS)
-        .withColumn("station_code", code)
+        _log_rows(sheets)
         .withColumn("col_no", F.explode("filled"))
         .select(
             "raw_file",
@@ -176,3 +195,25 @@ def clean_station_logs(sheets: DataFrame) -> Cleaned:
         )
     )
     return Cleaned(rows, _none_rejected(sheets))
+
+
+def station_log_records(sheets: DataFrame) -> DataFrame:
+    """One row per station visit, with its usual columns typed and its table's ``cells`` in a map by header."""
+    kept_cells = F.expr("transform(cells, (cell, place) -> IF(array_contains(filled, place + 1), cell, NULL))")
+    numbers = {"Depth (m)": "depth_m", "Lat": "latitude", "Lon": "longitude"}
+    return over_groups(materialise(_log_rows(sheets)), ["raw_file"], _numbered).select(
+        "raw_file",
+        "record_no",
+        "station_code",
+        cell_under("cells", "header", "Date").alias("log_date"),
+        cell_under("cells", "header", "Time").alias("log_time"),
+        *(parse_number(cell_under("cells", "header", title)).alias(name) for title, name in numbers.items()),
+        cell_under("cells", "header", "Notes").alias("notes"),
+        titled_cells(kept_cells, "header").alias("cells"),
+    )
+
+
+def as_sheet_columns(records: DataFrame) -> DataFrame:
+    """Records with a text column per header in place of the typed ones, uniting files by column name."""
+    tags = [name for name in ("raw_file", "record_no", "station_code") if name in records.columns]
+    return widen(records.select(*tags, F.col("cells").alias("extra_columns")), "extra_columns")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from saltwedge.functions.values import MISSING_TEXTS, parse_number, quoted
 from saltwedge.operators.calibration import OK
-from saltwedge.operators.frames import aggregate_variables, decode_missing, per_variable
+from saltwedge.operators.frames import aggregate_variables, decode_missing, per_variable, union_tables
 from saltwedge.schemas import MEASUREMENT_KEY
 from saltwedge.skew.joins import join_many_to_many, join_on
 
@@ -24,7 +24,9 @@ def usable_results(results: DataFrame, *carry: str) -> DataFrame:
 
 def with_master_numbers(master: DataFrame) -> DataFrame:
     """The master sheet with ``tn`` and ``doc`` as numbers. Any other text, such as 'BDL', is a gap."""
-    return master.withColumns({column: parse_number(column) for column in MASTER_COLUMNS.values()})
+    texts = [name for name, kind in master.dtypes if name in MASTER_COLUMNS.values() and kind == "string"]
+    numbers = [name for name in MASTER_COLUMNS.values() if name not in texts]
+    return decode_missing(master, numbers).withColumns({name: parse_number(name) for name in texts})
 
 
 def _master_values(master: DataFrame) -> DataFrame:
@@ -92,6 +94,16 @@ def backfill_counts(master: DataFrame, usable: DataFrame) -> DataFrame:
     )
 
 
+def workbook_counts(master: DataFrame, filled: DataFrame) -> DataFrame:
+    """Per ``file_path`` and analyte, the values in the master sheets and in their ``fill_master``."""
+    stages = {"master": with_master_numbers(master), "merged": filled}
+    both = union_tables(rows.selectExpr("file_path", "tn", "doc", f"'{of}' AS stage") for of, rows in stages.items())
+    counts = {f"{stage}_values": f"count_if(stage = '{stage}' AND {{}} IS NOT NULL)" for stage in stages}
+    return aggregate_variables(both, ["file_path"], ["tn", "doc"], **counts).selectExpr(
+        "file_path", "upper(variable) AS analyte", *counts, "merged_values - master_values AS gained"
+    )
+
+
 def master_disagreements(master: DataFrame, usable: DataFrame, tolerance: float = 0.1) -> DataFrame:
     """The master sheet's numbers that are off the mean analyser result by more than this share of it."""
     sample = ["sample_id", "analyte"]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from saltwedge.jobs import lab, reports
 from saltwedge.jobs.publishing import publish
+from saltwedge.operators import lab_sheets
 from saltwedge.operators.frames import Cleaned, union_tables
 from saltwedge.operators.grids import explode_cells
 from saltwedge.sources import analyser, exports, preambles, workbooks
@@ -52,6 +53,20 @@ def ingest_lab_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return lab.ingest_files(files, lab.STANDARD_PARSERS, scratch_folder(spark, "lab")).read(lab.FILE_REPORT)
 
 
+def particulate_cn_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the particulate carbon and nitrogen exports with a row per record, and return the typed records."""
+    files = read_table(spark, data_dir, "export_files").where("dataset = 'PCN'")
+    store = lab.write_records(files, lab_sheets.particulate_cn_records, scratch_folder(spark, "particulate-cn"))
+    return store.read("typed_records")
+
+
+def station_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the field logs with a row per station visit, and return the typed records."""
+    files = read_table(spark, data_dir, "export_files").where("dataset = 'STATIONS'")
+    store = lab.write_records(files, lab_sheets.station_log_records, scratch_folder(spark, "station-logs"))
+    return store.read("typed_records")
+
+
 def run_report_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write run reports for all text exports, and return which runs need adjustment or lack checks."""
     store = reports.report_files(_analyser_files(spark, data_dir), scratch_folder(spark, "folder-reports"))

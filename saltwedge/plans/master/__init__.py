@@ -1,10 +1,12 @@
-"""The hand-kept master sheet against the analyser's results, over ``sample_master`` and ``injections``."""
+"""The hand-kept master sheet against the analyser's results, from their tables or from their files."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from saltwedge.jobs import master_sheet
+from saltwedge.jobs.publishing import publish
 from saltwedge.operators import reconcile
 from saltwedge.plans.analyser import carbon_nitrogen_results
+from saltwedge.sources.master_sheet import SHEET_HEADERS, read_master_sheets
 from saltwedge.sources.tables import read_table
 from saltwedge.storage.scratch import materialise, scratch_folder
 
@@ -28,6 +30,22 @@ def reconcile_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return master_sheet.reconcile_master(results, _master(spark, data_dir), location).read("filled_master")
 
 
+def read_master_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of every master workbook as one typed table. Rejected workbooks go to a report."""
+    entries, rejected = read_master_sheets(read_table(spark, data_dir, "master_workbooks"))
+    publish(scratch_folder(spark, "rejected-files"), rejected_workbooks=rejected)
+    return entries.selectExpr("file_path", "entry_no AS row_no", *SHEET_HEADERS.values())
+
+
+def reconcile_master_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the sheets of all master workbooks with their gaps filled from the raw exports, and return them."""
+    exports = read_table(spark, data_dir, "export_files").where("dataset = 'TNDOC'")
+    workbooks = read_table(spark, data_dir, "master_workbooks")
+    filled = master_sheet.reconcile_files(exports, workbooks, scratch_folder(spark, "master")).read("filled_master")
+    values = ["sample_id", "tn", "doc", "tn_filled", "doc_filled"]
+    return filled.selectExpr("file_path", "entry_no AS row_no", *values, "station_id", "sample_date", "notes")
+
+
 def backfill_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values the master sheet has, is offered and ends up with."""
     return reconcile.backfill_counts(_master(spark, data_dir), _usable(spark, data_dir))

@@ -8,7 +8,7 @@ from saltwedge.functions.times import parse_instrument_time
 from saltwedge.functions.values import parse_numbers, whole
 from saltwedge.operators.frames import Cleaned, union_tables
 from saltwedge.schemas import INJECTIONS
-from saltwedge.sources.exports import export_rows
+from saltwedge.sources.exports import export_rows, open_exports
 from saltwedge.sources.folders import scan_folder
 from saltwedge.sources.parsers import set_problems_aside
 
@@ -54,10 +54,15 @@ def read_analyser_exports(files: DataFrame, *carry: str) -> Cleaned:
     Each file is decoded once, here, however often the results are read. ``carry`` names columns of
     ``files``, such as ``dataset``, to keep on the injections.
     """
+    return typed_injections(open_exports(files, *carry), *carry)
+
+
+def typed_injections(opened: DataFrame, *carry: str) -> Cleaned:
+    """``read_analyser_exports`` for files that have been through ``open_exports``."""
     texts = [name for name in ANALYSER_HEADERS.values() if INJECTIONS[name] == "string"]
     numbers = [name for name in ANALYSER_HEADERS.values() if name not in texts]
     located = export_rows(
-        files.select(*carry, "raw_file", "file_bytes"),
+        opened,
         problem=F.coalesce("problem", absent_headers("header", REQUIRED_HEADERS)),
         texts=_column_numbers(texts),
         numbers=_column_numbers(numbers),

@@ -11,17 +11,18 @@ from pyspark.sql import functions as F
 
 from saltwedge.functions.cells import filled_count, is_data_row
 from saltwedge.functions.delimited import has_two_values, split_fields, split_records
-from saltwedge.skew.groups import max_group_rows
-from saltwedge.skew.partitions import fan_out, spread
-from saltwedge.sources.parsers import apply_parser
+from saltwedge.skew.partitions import spread
+from saltwedge.sources.parsers import apply_parser, file_contents
 from saltwedge.sources.xlsx import read_sheets
+from saltwedge.storage.scratch import scratch_table
 
 TSV, UTF16_TSV, CSV, WORKBOOK, UNREADABLE = "tsv", "utf16_tsv", "csv", "workbook", "unreadable"
 
 # How many non-empty lines the analyser writes before the header, by layout.
 PREAMBLE_LINES = {TSV: 11, UTF16_TSV: 8}
+# An opened file is kept in chunks of this many rows.
+CHUNK_ROWS = 2000
 
-_USUAL_ROW_BYTES = 100
 # Well-formed UTF-16 with a byte-order mark, little-endian or big-endian, matched one character per byte.
 _VALID_UTF16 = (
     r"(?s)\A(?:\xFF\xFE(?:.[^\xD8-\xDF]|.[\xD8-\xDB].[\xDC-\xDF])*+"
@@ -33,42 +34,50 @@ def export_formats(files: DataFrame) -> DataFrame:
     """Replace ``file_bytes`` by each file's ``layout``, ``problem``, ``header_cells`` and ``data_rows``."""
     data_rows = F.coalesce(F.array_size("records"), F.array_size("sheet_rows")).cast("bigint")
     sizes = {"header_cells": filled_count("header"), "data_rows": data_rows}
-    return _open(files).withColumns(sizes).drop("header", "records", "sheet_rows")
+    contents = file_contents(files, *files.drop("file_bytes", "read_problem").columns)
+    return _open(contents).withColumns(sizes).drop("header", "records", "sheet_rows")
 
 
-def export_rows(files: DataFrame, **per_file: Column) -> DataFrame:
-    """The ``cells`` of each data row with its ``row_no`` from 1, after the header as row 0.
+def open_exports(files: DataFrame, *carry: str) -> DataFrame:
+    """Read and decode the files now, once, into a scratch table that is partitioned by ``dataset`` if carried.
 
-    ``per_file`` adds columns that are worked out once from a file's ``header``, ``layout`` and ``problem``.
-    A file with a problem gives row 0 alone. The records of a long file are dealt out to many tasks before
-    they are split into cells, so that the task that read the file does little more than find its line ends.
+    A row is a chunk of a file's data rows, with the number of ``rows_before`` it and the file's ``header``,
+    ``layout`` and ``problem``. The task that reads a long file thus does little more than find its line ends,
+    and many tasks split the lines into cells. ``carry`` names further columns of ``files`` to keep.
     """
-    is_long = F.length("file_bytes") > max_group_rows(files.sparkSession) * _USUAL_ROW_BYTES
-    records = _numbered_records(files.where(~is_long), per_file)
-    if not files.where(is_long).isEmpty():
-        records = records.unionByName(fan_out(_numbered_records(files.where(is_long), per_file), "raw_file", "row_no"))
-    data = F.coalesce("row.cells", _by_separator(split_fields, F.col("row.record")))
-    return records.withColumn("cells", F.when(F.col("row_no") == 0, F.col("header")).otherwise(data)).drop("row")
-
+    last_row = "greatest(array_size(records), array_size(sheet_rows), 1) - 1"
+    chunks = (
+        _open(file_contents(files, "raw_file", *carry))
+        .withColumn("rows_before", F.expr(f"explode(sequence(0, {last_row}, {CHUNK_ROWS}))"))
+        .withColumns({name: F.slice(name, F.col("rows_before") + 1, CHUNK_ROWS) for name in ("records", "sheet_rows")})
+    )
+    return scratch_table(chunks, *(name for name in carry if name == "dataset"))
 
-def export_grid(files: DataFrame) -> DataFrame:
-    """Exports as a grid whose row 1 is the header, with each file's ``problem``."""
-    rows = export_rows(files.select("raw_file", "file_bytes"))
-    return rows.selectExpr("raw_file", "row_no + 1 AS row_no", "cells", "problem")
 
+def export_rows(opened: DataFrame, **per_file: Column) -> DataFrame:
+    """The ``cells`` of each data row of ``open_exports``, with its ``row_no`` from 1, after the header as row 0.
 
-def _numbered_records(files: DataFrame, per_file: dict[str, Column]) -> DataFrame:
+    ``per_file`` adds columns that are worked out from a file's ``header``, ``layout`` and ``problem``, and not
+    for every row. A file with a problem gives row 0 alone.
+    """
     zipped = "arrays_zip(coalesce(records, array()), coalesce(sheet_rows, array()))"
     rows = f"CAST({zipped} AS array<struct<record string, cells array<string>>>)"
+    data = F.coalesce("row.cells", _by_separator(split_fields, F.col("row.record")))
     return (
-        _open(files)
-        .withColumns(per_file)
-        .selectExpr("*", f"posexplode(array_prepend(IF(problem IS NULL, {rows}, array()), NULL)) AS (row_no, row)")
-        .withColumn("row_no", F.col("row_no").cast("bigint"))
-        .drop("records", "sheet_rows")
+        opened.withColumns(per_file)
+        .selectExpr("*", f"posexplode(array_prepend(IF(problem IS NULL, {rows}, array()), NULL)) AS (place, row)")
+        .where("place > 0 OR rows_before = 0")
+        .withColumn("row_no", F.expr("bigint(rows_before + place)"))
+        .withColumn("cells", F.when(F.col("place") == 0, F.col("header")).otherwise(data))
+        .drop("records", "sheet_rows", "rows_before", "place", "row")
     )
 
 
+def export_grid(opened: DataFrame) -> DataFrame:
+    """The files of ``open_exports`` as a grid whose row 1 is the header, with each file's ``problem``."""
+    return export_rows(opened).selectExpr("raw_file", "row_no + 1 AS row_no", "cells", "problem")
+
+
 def _open(files: DataFrame) -> DataFrame:
     """Replace ``file_bytes`` by each file's ``layout``, ``header``, ``problem`` and data rows.
 
@@ -81,7 +90,7 @@ def _open(files: DataFrame) -> DataFrame:
 
 
 def decode_text(files: DataFrame) -> DataFrame:
-    """Add the ``layout``, ``problem`` and ``text`` of files that are no workbooks. Lines end in LF."""
+    """Add the ``layout``, ``problem`` and ``text`` of ``file_contents`` that are no workbooks. Lines end in LF."""
     content, text = F.col("file_bytes"), F.col("text")
     is_utf16 = F.expr("substring(file_bytes, 1, 2) IN (X'FFFE', X'FEFF')")
     # Spark's decode fails the whole job on malformed input, so validity is established first.
@@ -92,7 +101,8 @@ def decode_text(files: DataFrame) -> DataFrame:
         .otherwise(content.cast("string"))
     )
     problem = (
-        F.when(F.length(content) == 0, "empty file")
+        F.when(F.isnotnull("read_problem"), F.col("read_problem"))
+        .when(F.length(content) == 0, "empty file")
         .when(F.col("raw_file").endswith(".xls"), "binary .xls workbook; save it as .xlsx")
         .when(text.isNull(), "not valid UTF-8 or UTF-16 text")
         .when(is_utf16 & ~text.rlike(_preamble(UTF16_TSV) + r"[^\n]"), "no header after the preamble")
@@ -130,7 +140,7 @@ def _open_text(files: DataFrame) -> DataFrame:
         .withColumn("text", table)
         .withColumn("records", _by_separator(split_records, F.col("text")))
         .withColumns({"header": header, "records": data})
-        .drop("file_bytes", "text")
+        .drop("file_bytes", "read_problem", "text")
     )
 
 

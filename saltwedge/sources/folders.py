@@ -1,48 +1,69 @@
 """Folders as tables of files: one row per file, with its path, time and bytes.
 
-As everywhere in Spark, names that start with '.' or '_' are hidden, and a file must be smaller than 2 GB.
+Spark's own file sources pass over names that start with '_' or '.', take folders like ``rev=2`` for partitions,
+drop empty files and fail on huge ones. A laboratory has all of these, so tasks list and read the folders here.
 """
 
-from collections.abc import Mapping
-from urllib.parse import unquote
+from collections.abc import Iterator, Mapping
+from fnmatch import fnmatchcase
+from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.pandas.types import to_arrow_type
 
 from saltwedge import schemas
 from saltwedge.operators.frames import union_tables
+from saltwedge.skew.ordering import with_total_before
+from saltwedge.skew.partitions import fan_out
 from saltwedge.sources.tables import small_table
-from saltwedge.storage.filesystem import literal_path
-
+from saltwedge.storage.filesystem import exists, literal_path, qualified, task_filesystem
+from saltwedge.storage.scratch import materialise, materialise_counting
+
+# Spark cannot hold a value of 2 GiB. Larger files than this are reported instead of read; the setting lowers it.
+MAX_FILE_BYTES = 2_000_000_000
+MAX_FILE_BYTES_SETTING = "spark.sql.sources.binaryFile.maxLength"
+# A stream takes in a backlog this many files at a time.
+FILES_PER_BATCH = 100_000
+
+_TASK_BYTES = 64 << 20
+# Opening a file takes about as long as reading this many bytes.
+_OPENING_BYTES = 256 << 10
+_ENTRY = "dataset string, raw_file string, is_folder boolean, length bigint, modified_ns bigint"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
-def scan_folder(spark: SparkSession, path: str, pattern: str = "*", recursive: bool = False) -> DataFrame:
-    """The files in a folder, or one named file, as ``raw_file``, ``modified_at`` and ``file_bytes``."""
-    files = _load(spark.read.option("recursiveFileLookup", recursive), path, pattern)
-    # Spark lists files of no bytes but does not deliver them. They are added, so that they can be reported.
-    paths = [(unquote(uri).replace(":///", ":/", 1),) for uri in files.inputFiles()]
-    empty = small_table(spark, paths, "raw_file string").join(files.select("raw_file"), "raw_file", "left_anti")
-    return union_tables([files, empty.withColumn("file_bytes", F.lit(b""))])
-
-
-def scan_datasets(spark: SparkSession, folders: Mapping[str, str], pattern: str = "*") -> DataFrame:
-    """Instrument folders, given as dataset to path, as one ``export_files`` table."""
-    if not folders:
-        return small_table(spark, [], schemas.ddl(schemas.EXPORT_FILES))
-    return _tagged({dataset: scan_folder(spark, path, pattern) for dataset, path in folders.items()})
-
-
-def watch_datasets(spark: SparkSession, folders: Mapping[str, str], files_per_batch: int | None = None) -> DataFrame:
-    """Instrument folders as a stream of ``export_files``. Files must appear whole, by a move or rename."""
+def scan_datasets(
+    spark: SparkSession, folders: Mapping[str, str], pattern: str = "*", recursive: bool = False
+) -> DataFrame:
+    """Instrument folders or single files, given as dataset to path, as one ``export_files`` table.
+
+    Every file whose name fits the pattern has a row. If it is too large, gone or not permitted, its
+    ``read_problem`` says so. Bytes are read only for the rows and when a later step asks for them.
+    """
+    if absent := [path for path in folders.values() if not exists(spark, path)]:
+        raise ValueError(f"no such file or folder: {', '.join(absent)}")
+    limit = min(int(spark.conf.get(MAX_FILE_BYTES_SETTING)), MAX_FILE_BYTES)
+    roots = [(dataset, qualified(spark, path), True, None, None) for dataset, path in folders.items()]
+    listed = _list_files(small_table(spark, roots, _ENTRY), pattern, recursive)
+
+    is_readable = F.coalesce("length", F.lit(0)) <= limit
+    read = F.arrow_udf(_read_files, "content binary, problem string")(F.when(is_readable, F.col("raw_file")))
+    too_large = F.format_string(f"file too large: %d bytes, and the limit is {limit}", "length")
+    return _in_tasks(listed, limit).select(
+        "raw_file",
+        "dataset",
+        F.expr("CAST(timestamp_millis(modified_ns DIV 1000000) AS timestamp_ntz) AS modified_at"),
+        read["content"].alias("file_bytes"),
+        F.when(is_readable, read["problem"]).otherwise(too_large).alias("read_problem"),
+    )
 
-    def watch(path: str) -> DataFrame:
-        # By default Spark passes over files that are a week older than the newest; late copies often are.
-        reader = spark.readStream.schema(_BINARY_FILE_SCHEMA).option("maxFileAge", "36500d")
-        return _load(reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader, path, "*")
 
-    return _tagged({dataset: watch(path) for dataset, path in folders.items()})
+def scan_folder(spark: SparkSession, path: str, pattern: str = "*", recursive: bool = False) -> DataFrame:
+    """``scan_datasets`` for one folder or file, without the column ``dataset``."""
+    return scan_datasets(spark, {"": path}, pattern, recursive).drop("dataset")
 
 
 def scan_workbooks(spark: SparkSession, root: str) -> DataFrame:
@@ -50,16 +71,75 @@ def scan_workbooks(spark: SparkSession, root: str) -> DataFrame:
     return scan_folder(spark, root, "*.xlsx", recursive=True).withColumnRenamed("raw_file", "file_path")
 
 
-def _load(reader: DataFrameReader | DataStreamReader, path: str, pattern: str) -> DataFrame:
-    files = reader.format("binaryFile").option("pathGlobFilter", pattern).load(literal_path(path))
-    # Taking the path from the metadata lets a filter on it skip files before their bytes are read.
-    return files.selectExpr(
-        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS raw_file",
-        "CAST(modificationTime AS timestamp_ntz) AS modified_at",
-        "content AS file_bytes",
-    )
+def watch_datasets(
+    spark: SparkSession, folders: Mapping[str, str], files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Instrument folders as a stream of ``export_files``. Files must appear whole, by a move or rename.
 
+    This is Spark's file source, so a name that starts with '_' or '.' marks a file as still being written.
+    """
 
-def _tagged(datasets: Mapping[str, DataFrame]) -> DataFrame:
-    tagged = union_tables(files.withColumn("dataset", F.lit(dataset)) for dataset, files in datasets.items())
-    return tagged.select(*schemas.EXPORT_FILES)
+    def watch(dataset: str, path: str) -> DataFrame:
+        # By default Spark passes over files that are a week older than the newest; late copies often are.
+        reader = spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
+        return reader.load(literal_path(path), "binaryFile", _BINARY_FILE_SCHEMA).select(
+            F.expr("url_decode(replace(_metadata.file_path, '+', '%2B')) AS raw_file"),
+            F.lit(dataset).alias("dataset"),
+            F.expr("CAST(modificationTime AS timestamp_ntz) AS modified_at"),
+            F.col("content").alias("file_bytes"),
+        )
+
+    return union_tables(watch(*folder) for folder in folders.items()).select(*schemas.EXPORT_FILES)
+
+
+def _list_files(folders: DataFrame, pattern: str, recursive: bool) -> DataFrame:
+    """Walk down one level at a time, with all folders of a level listed side by side."""
+    list_level = partial(_list_folders, pattern=pattern, entry_type=to_arrow_type(folders.schema))
+    levels = []
+    while True:
+        entries = fan_out(folders, "raw_file").mapInArrow(list_level, _ENTRY)
+        entries, counts = materialise_counting(entries, folders=F.col("is_folder"))
+        levels.append(entries.where("NOT is_folder"))
+        if not (recursive and counts["folders"]):
+            return union_tables(levels)
+        folders = entries.where("is_folder")
+
+
+def _list_folders(batches: Iterator[pa.RecordBatch], pattern: str, entry_type: pa.DataType) -> Iterator[pa.RecordBatch]:
+    connections = {}
+    for folder in (row for batch in batches for row in batch.to_pylist()):
+        filesystem, path = task_filesystem(folder["raw_file"], connections)
+        found = {folder["raw_file"]: filesystem.get_file_info(path)}
+        if not found[folder["raw_file"]].is_file:
+            children = filesystem.get_file_info(fs.FileSelector(path))
+            found = {f"{folder['raw_file'].rstrip('/')}/{info.base_name}": info for info in children}
+        entries = [
+            (folder["dataset"], name, info.type == fs.FileType.Directory, info.size, info.mtime_ns)
+            for name, info in found.items()
+            if info.type == fs.FileType.Directory or fnmatchcase(info.base_name, pattern)
+        ]
+        yield pa.RecordBatch.from_struct_array(pa.array(entries, entry_type))
+
+
+def _in_tasks(listed: DataFrame, limit: int) -> DataFrame:
+    """Partition the listing so that a task reads about ``_TASK_BYTES``, and at most one file more."""
+    work = F.expr(f"IF(length <= {limit}, length, 0) + {_OPENING_BYTES}")
+    queued = with_total_before(listed, "before", work, ["raw_file", "dataset"])
+    queued = materialise(queued.withColumn("task", F.expr(f"int(before DIV {_TASK_BYTES})")))
+    return queued.repartitionById((queued.agg(F.max("task")).first()[0] or 0) + 1, "task")
+
+
+def _read_files(paths: pa.Array) -> pa.Array:
+    connections = {}
+
+    def read(raw_file: str) -> tuple[bytes | None, str | None]:
+        filesystem, path = task_filesystem(raw_file, connections)
+        try:
+            with filesystem.open_input_file(path) as file:
+                return file.read(), None
+        except (FileNotFoundError, PermissionError) as error:
+            # Any other error may pass, so it fails the task, which is then tried again.
+            return None, f"{type(error).__name__}: {error}"
+
+    contents = [read(path) if path else (None, None) for path in paths.to_pylist()]
+    return pa.array(contents, pa.struct({"content": pa.binary(), "problem": pa.string()}))

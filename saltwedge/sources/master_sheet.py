@@ -1,32 +1,47 @@
-"""The hand-kept sheet of total nitrogen and dissolved organic carbon, read from its workbook."""
+"""The hand-kept sheets of total nitrogen and dissolved organic carbon, read from their workbooks."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saltwedge.functions.cells import absent_headers, cell_under
-from saltwedge.operators.grids import below_header, cells_by_title, sheet_headers
+from saltwedge.functions.cells import absent_headers, cell_under, other_cells
+from saltwedge.functions.values import parse_number
+from saltwedge.operators.frames import Cleaned
+from saltwedge.operators.grids import below_header, sheet_headers
 from saltwedge.sources.folders import scan_workbooks
 from saltwedge.sources.workbooks import read_workbooks
 
-# The sheet's name in its workbook, and its headers with our column names.
+# The sheet's name in its workbook, and its headers with our column names. The first three are required.
 SHEET_NAME = "TN_DOC"
-SHEET_HEADERS = {"Sample ID": "sample_id", "TN": "tn", "DOC": "doc"}
+SHEET_HEADERS = {
+    "Sample ID": "sample_id",
+    "TN": "tn",
+    "DOC": "doc",
+    "Station ID": "station_id",
+    "Sample Date": "sample_date",
+    "Notes": "notes",
+}
 
 
-def read_master_sheet(spark: SparkSession, workbook: str, sheet: str = SHEET_NAME) -> DataFrame:
-    """The sheet as text, with its row numbers as ``entry_no`` and its other columns in ``extra_columns``.
+def read_master_sheets(files: DataFrame, sheet: str = SHEET_NAME) -> Cleaned:
+    """The entries of all workbooks in a table, and the workbooks that are unreadable or lack the sheet or a header.
 
-    Raises ``ValueError`` unless there is exactly one such sheet and it has the ``SHEET_HEADERS``.
+    An entry is a ``file_path`` and an ``entry_no``, its row in the sheet. ``tn`` and ``doc`` are numbers, and
+    any other text in them is a gap. The rest stays text, with further columns in ``extra_columns``.
     """
-    grid, _ = read_workbooks(scan_workbooks(spark, workbook), sheet)
-    layout = sheet_headers(grid)
-    problems = [problem for (problem,) in layout.select(absent_headers("header", list(SHEET_HEADERS))).take(2)]
-    if problems != [None]:
-        raise ValueError(f"{workbook}: {problems[0] if len(problems) == 1 else f'expected one sheet {sheet!r}'}")
-
-    further = F.array_compact(F.array_except("header", F.lit(list(SHEET_HEADERS))))
-    return below_header(grid, layout.withColumn("further", further), min_cells=1).select(
+    grid, unreadable = read_workbooks(files, sheet, keep_empty=True)
+    no_sheet = F.when(F.isnull("sheet_no"), f"no sheet named {sheet}")
+    problem = F.coalesce(no_sheet, absent_headers(F.coalesce("header", F.array()), list(SHEET_HEADERS)[:3]))
+    layouts = sheet_headers(grid).withColumn("problem", problem)
+    entries = below_header(grid, layouts.where("problem IS NULL"), min_cells=1).select(
+        "file_path",
         F.col("row_no").alias("entry_no"),
         *(cell_under("cells", "header", title).alias(name) for title, name in SHEET_HEADERS.items()),
-        cells_by_title("further").alias("extra_columns"),
+        other_cells("cells", "header", list(SHEET_HEADERS)).alias("extra_columns"),
     )
+    rejected = layouts.where("problem IS NOT NULL").select("file_path", "problem").unionByName(unreadable)
+    return Cleaned(entries.withColumns({name: parse_number(name) for name in ("tn", "doc")}), rejected)
+
+
+def read_master_folder(spark: SparkSession, path: str, sheet: str = SHEET_NAME) -> Cleaned:
+    """``read_master_sheets`` for one workbook, or for all at any depth below a folder."""
+    return read_master_sheets(scan_workbooks(spark, path), sheet)

@@ -4,13 +4,13 @@ import logging
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StringType, StructField, StructType
 
 from saltwedge.operators.frames import Cleaned
-from saltwedge.storage.scratch import materialise_counting
+from saltwedge.storage.scratch import scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -20,28 +20,34 @@ FileParser = Callable[[str, bytes], Iterable[tuple]]
 _BATCH_BYTES = 16 << 20
 
 
+def file_contents(files: DataFrame, *columns: str) -> DataFrame:
+    """These columns of a table of files, with ``file_bytes`` and, null if the table has none, ``read_problem``."""
+    problem = "read_problem" if "read_problem" in files.columns else F.expr("string(NULL) AS read_problem")
+    return files.select(*columns, "file_bytes", problem)
+
+
 def apply_parser(
     files: DataFrame, parser: FileParser, schema: str | StructType, path_column: str = "raw_file"
 ) -> DataFrame:
     """The rows that ``parser(path, file_bytes)`` yields for each file, as tuples in the order of ``schema``.
 
-    Each row keeps the file's other columns and has a null ``problem``. A file on which the parser fails, or
-    yields something that does not fit the schema, gives a single row that has only the ``problem``.
+    Each row keeps the file's other columns and has a null ``problem``. A file that could not be read, on
+    which the parser fails, or whose rows do not fit the schema, gives a single row with only the ``problem``.
     """
     fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
     row_type = to_arrow_type(fields)
-    carried = files.drop("file_bytes").schema.fields
+    carried = files.drop("file_bytes", "read_problem").schema
 
     def parse_file(file: pa.RecordBatch) -> pa.RecordBatch:
+        path, content, problem = (file[name][0].as_py() for name in (path_column, "file_bytes", "read_problem"))
         try:
-            parsed = list(parser(file[path_column][0].as_py(), file["file_bytes"][0].as_py()))
-            rows, problem = pa.array(parsed, row_type), None
+            rows = pa.array([None] if problem else list(parser(path, content)), row_type)
         except MemoryError:
             # That says nothing about the file, so the task fails and is tried again.
             raise
         except Exception as error:
             rows, problem = pa.nulls(1, row_type), f"{type(error).__name__}: {error}"
-        own = file.drop_columns("file_bytes").take(pa.repeat(0, len(rows)))
+        own = file.select(carried.names).take(pa.repeat(0, len(rows)))
         columns = [*own.columns, *rows.flatten(), pa.repeat(pa.scalar(problem, pa.string()), len(rows))]
         return pa.record_batch(columns, names=[*own.schema.names, *fields.names, "problem"])
 
@@ -57,13 +63,15 @@ def apply_parser(
         if pending:
             yield pa.concat_batches(pending)
 
-    return files.mapInArrow(parse_batches, StructType([*carried, *fields, StructField("problem", StringType())]))
+    parsed = StructType([*carried, *fields, StructField("problem", StringType())])
+    return file_contents(files, *carried.names).mapInArrow(parse_batches, parsed)
 
 
 def set_problems_aside(parsed: DataFrame, path_column: str = "raw_file") -> Cleaned:
     """Parse now, once, and separate the rows from the files with a ``problem``."""
-    parsed, counts = materialise_counting(parsed, rejected=F.isnotnull("problem"))
+    counts = Observation()
+    parsed = scratch_table(parsed.observe(counts, F.count("problem").alias("rejected")))
     rejected = parsed.where("problem IS NOT NULL").select(path_column, "problem")
-    if counts["rejected"]:
+    if counts.get["rejected"]:
         log.warning("Some files were rejected; going on with the others")
     return Cleaned(parsed.where("problem IS NULL").drop("problem"), rejected)

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from saltwedge.operators.frames import Cleaned
 from saltwedge.sources.exports import PREAMBLE_LINES, TSV, UTF16_TSV, decode_text
-from saltwedge.sources.parsers import apply_parser, set_problems_aside
+from saltwedge.sources.parsers import apply_parser, file_contents, set_problems_aside
 
 SETTINGS = "line_no int, section string, setting string, setting_value string"
 
 
 def preamble_settings(files: DataFrame) -> Cleaned:
     """The settings of all files that have a preamble, and the files on which the parser failed."""
-    texts = decode_text(files.where(~F.col("raw_file").endswith(".xlsx")))
+    texts = decode_text(file_contents(files, "raw_file").where(~F.col("raw_file").endswith(".xlsx")))
     tabbed = texts.where(F.col("layout").isin(*PREAMBLE_LINES)).select("raw_file", "file_bytes")
     return set_problems_aside(apply_parser(tabbed, parse_preamble, SETTINGS))
 

@@ -27,11 +27,12 @@ def read_injections(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "injections").withColumn("measured_at", parse_instrument_time("date_time"))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table as a stream that delivers each of its files once, including those that are added later."""
-    reader = spark.readStream.schema(schemas.ddl(schemas.TABLES[name]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """A table as a stream that delivers each of its files once, including those that are added later.
+
+    A backlog is taken in whole, but in batches of a bounded number of files.
+    """
+    reader = spark.readStream.schema(schemas.ddl(schemas.TABLES[name])).option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses a path that is a single file, but takes a pattern that matches just that file.
     return reader.parquet(f"{literal_path(data_dir)}/{{{name}.parquet}}")
 

@@ -10,27 +10,29 @@ from saltwedge.functions.labels import base_name
 from saltwedge.operators.frames import Cleaned
 from saltwedge.operators.harmonise import MASTER, STATION, has_role
 from saltwedge.skew.partitions import spread
-from saltwedge.sources.parsers import apply_parser, set_problems_aside
+from saltwedge.sources.parsers import apply_parser, file_contents, set_problems_aside
 from saltwedge.sources.xlsx import read_sheets
 
 # All sheets (None), one by its place from 1 or by its name, or those whose name passes a test.
 SheetChoice = int | str | Callable[[str], bool] | None
 
 
-def read_workbooks(files: DataFrame, sheets: SheetChoice = None) -> Cleaned:
+def read_workbooks(files: DataFrame, sheets: SheetChoice = None, keep_empty: bool = False) -> Cleaned:
     """The non-empty rows of the ``.xlsx`` files among ``files`` as a grid, and the unreadable workbooks.
 
-    A sheet is a ``file_path``, ``sheet_no`` and ``sheet_name``. Those not chosen are not even decoded.
+    A sheet is a ``file_path``, ``sheet_no`` and ``sheet_name``. Those not chosen are not even decoded. With
+    ``keep_empty``, a sheet without rows gives one row with a null ``row_no``, and a workbook without a chosen
+    sheet one with a null ``sheet_no`` too.
     """
     rows, rejected = set_problems_aside(_open(files, sheets), "file_path")
-    return Cleaned(rows.where("row_no IS NOT NULL"), rejected)
+    return Cleaned(rows if keep_empty else rows.where("row_no IS NOT NULL"), rejected)
 
 
 def sheet_roles(files: DataFrame, sheets: SheetChoice = None) -> DataFrame:
     """One row per chosen sheet: whether a load takes it as a station or a master sheet, and its size."""
     return (
         _open(files, sheets)
-        .where("problem IS NULL")
+        .where("problem IS NULL AND sheet_no IS NOT NULL")
         .groupBy("file_path", "sheet_no", "sheet_name")
         .agg(
             base_name("file_path").alias("source_file"),
@@ -42,8 +44,7 @@ def sheet_roles(files: DataFrame, sheets: SheetChoice = None) -> DataFrame:
 
 
 def _open(files: DataFrame, sheets: SheetChoice) -> DataFrame:
-    """A sheet without any row gives one row with a null ``row_no``."""
-    workbooks = files.where(F.col("file_path").endswith(".xlsx")).select("file_path", "file_bytes")
+    workbooks = file_contents(files.where(F.col("file_path").endswith(".xlsx")), "file_path")
     schema = "sheet_no int, sheet_name string, row_no bigint, cells array<string>"
     return apply_parser(spread(workbooks), partial(_parse, sheets=sheets), schema, "file_path")
 
@@ -52,6 +53,6 @@ def _parse(path: str, content: bytes, sheets: SheetChoice) -> Iterator[tuple]:
     def wanted(place: int, name: str) -> bool:
         return sheets(name) if callable(sheets) else sheets in (None, place, name)
 
-    for place, name, rows in read_sheets(content, wanted):
+    for place, name, rows in list(read_sheets(content, wanted)) or [(None, None, None)]:
         for row_no, cells in rows or [(None, None)]:
             yield place, name, row_no, cells

@@ -8,9 +8,9 @@ from saltwedge.jobs.publishing import side_by_side
 from saltwedge.operators.calibration import sample_results
 from saltwedge.operators.reconcile import MASTER_COLUMNS, usable_results, with_master_numbers
 from saltwedge.skew.groups import first_per_key
-from saltwedge.skew.joins import join_on
-from saltwedge.sources.analyser import analyser_files, read_analyser_exports
-from saltwedge.storage.scratch import materialise
+from saltwedge.skew.joins import join_on, lookup_table
+from saltwedge.sources.analyser import analyser_files, typed_injections
+from saltwedge.sources.exports import open_exports
 from saltwedge.storage.store import Store
 from saltwedge.streaming.sink import BatchStep, start_stream
 
@@ -61,14 +61,19 @@ def _start(files: DataFrame, location: str, name: str, use: BatchStep, interval:
     ledger = f"{name}_files"
 
     def take_in(batch: DataFrame, store: Store) -> None:
+        # Files are told apart by their paths alone; the number only separates repeats within the batch.
+        delivered = batch.withColumn("delivery", F.monotonically_increasing_id())
+        opened = open_exports(delivered, "dataset", "modified_at", "delivery")
+        arrived = opened.where("rows_before = 0").select("raw_file", "dataset", "modified_at", "delivery")
         if ledger in store:
-            batch = batch.join(store.read(ledger), "raw_file", "left_anti")
-        new = materialise(first_per_key(batch, ["raw_file"], ["modified_at"]))
-        injections, rejected = read_analyser_exports(new, "dataset", "modified_at")
+            arrived = arrived.join(store.read(ledger), "raw_file", "left_anti")
+        new = lookup_table(first_per_key(arrived, ["raw_file"], ["modified_at", "delivery"]))
+        wanted = opened.join(new.select("raw_file", "delivery"), ["raw_file", "delivery"], "left_semi")
+        injections, rejected = typed_injections(wanted, "dataset", "modified_at")
         side_by_side(
             store.spark,
             lambda: use(sample_results(injections, "dataset", "modified_at"), store),
-            lambda: store.append(ledger, new.drop("file_bytes").join(rejected, "raw_file", "left")),
+            lambda: store.append(ledger, new.drop("delivery").join(rejected, "raw_file", "left")),
         )
 
     return start_stream(analyser_files(files), location, name, take_in, interval)

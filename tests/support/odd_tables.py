@@ -64,6 +64,7 @@ def odd_tables(seed):
             for number in range(60)
         ],
         "workbooks": _workbooks(dice),
+        "master_workbooks": _master_workbooks(),
         "cruise_sheets": [
             {"file_path": f"box{number}/survey {number % 4}.xlsx", "sheet_name": name, "row_no": row_no, "cells": cells}
             for number in range(14)
@@ -248,6 +249,23 @@ def _workbooks(dice):
     return [{"file_path": name, "modified_at": arrival, "file_bytes": data} for name, data in files.items()]
 
 
+def _master_workbooks():
+    header = ["Notes", "Sample ID", "DOC", "", "TN", "TN", "Site"]
+    entries = [["a\nb", name, "BDL", "x", " 1e-1 " if at % 2 else "-999999", "9"] for at, name in enumerate(SAMPLES)]
+    good = workbook_bytes({"Read me": [["a"]], "TN_DOC": [[], header, *entries, [], entries[0], ["only a note"]]})
+    files = {
+        "_archive/master.xlsx": good,
+        "rev=2/master.xlsx": good,
+        "master.xlsx.bak": good,
+        "cut off.xlsx": good[:-30],
+        "misnamed.xlsx": workbook_bytes({"tn_doc": [header, *entries]}),
+        "padded.xlsx": workbook_bytes({"TN_DOC": [["Sample ID", "TN ", "DOC"], ["101", "1", "2"]]}),
+        "blank.xlsx": workbook_bytes({"TN_DOC": []}),
+    }
+    arrival = datetime(2020, 1, 1)
+    return [{"file_path": name, "modified_at": arrival, "file_bytes": data} for name, data in files.items()]
+
+
 def _measurements(dice):
     rows = {}
     for _ in range(900):

@@ -8,12 +8,13 @@ from pyspark import TaskContext
 
 from saltwedge.cli import main
 from saltwedge.jobs import lab, reports
-from saltwedge.operators.grids import cells_to_columns
-from saltwedge.sources.analyser import ANALYSER_HEADERS
+from saltwedge.operators.calibration import sample_results
+from saltwedge.sources.analyser import ANALYSER_HEADERS, read_analyser_folders
+from saltwedge.sources.folders import MAX_FILE_BYTES_SETTING
 from saltwedge.sources.tables import read_injections
 from saltwedge.storage.store import Store
 from tests.support.files import export_bytes, workbook_bytes
-from tests.support.tables import assert_same_rows, sql_rows, write_files
+from tests.support.tables import assert_same_rows, settings, sql_rows, write_files
 from tests.support.worked_run import WORKED_RUN
 
 RUN = [list(ANALYSER_HEADERS), *([row.get(name) for name in ANALYSER_HEADERS.values()] for row in WORKED_RUN)]
@@ -33,7 +34,7 @@ def root(tmp_path):
         "NUT/b.csv": export_bytes([row[2:] for row in NUTRIENT_SHEET], "csv"),
         "PCN/a.csv": export_bytes([["Run", "Weight", "Carbon"], ["", "mg", "%"], ["1", "2.5", "40"]], "csv"),
         "PCN/b.csv": export_bytes([["Run", "C/N"], ["7", "8.1", "stray"]], "csv"),
-        "PP/a.csv": export_bytes([["Volume (mL)", "Sample"], ["250", "0.5"]], "csv"),
+        "PP/a.csv": export_bytes([["Volume (mL)", "Sample"], ["250", "0.5", "stray"]], "csv"),
         "PP/b.csv": export_bytes([["Tube", "Absorbance"], ["1", "0.5"]], "csv"),
     }
     return write_files(tmp_path / "in", files)
@@ -60,9 +61,10 @@ def test_ingest_accounts_for_every_file_and_a_rerun_replaces(spark, root, tmp_pa
     assert "empty file" in capsys.readouterr().out
     assert [row.conc_npoc for row in store.read("TNDOC").collect()] == pytest.approx([4.4, 4.4])
     assert store.read("NUT").select("sample_id", "po4", "extra_columns").collect() == [("101", 2.5, {"Urea": "0.4"})]
-    assert store.read("PP").select("is_standard", "extra_columns").collect() == [(True, {"Volume (mL)": "250"})]
+    further = {"Volume (mL)": "250", "column 3": "stray"}
+    assert store.read("PP").select("is_standard", "extra_columns").collect() == [(True, further)]
     assert_same_rows(
-        cells_to_columns(store.read("PCN")).drop("raw_file", "row_no"),
+        store.read("PCN").drop("raw_file", "record_no"),
         [
             {"Run": "1", "Weight mg": "2.5", "Carbon %": "40", "C/N": None, "column 3": None},
             {"Run": "7", "Weight mg": None, "Carbon %": None, "C/N": "8.1", "column 3": "stray"},
@@ -70,6 +72,32 @@ def test_ingest_accounts_for_every_file_and_a_rerun_replaces(spark, root, tmp_pa
     )
 
 
+def test_no_name_or_size_makes_a_file_vanish(spark, tmp_path):
+    run = export_bytes(RUN, "csv")
+    files = {"a.csv": run, "_0412.csv": run, ".b.csv": run, "dil=10/c.csv": run, "empty.csv": b"", "huge.csv": run * 9}
+    with settings(spark, {MAX_FILE_BYTES_SETTING: str(len(run))}):
+        store = lab.build_lab_master(spark, {"DIC": write_files(tmp_path / "_in", files)}, str(tmp_path / "out"))
+    report = store.read(lab.FILE_REPORT).collect()
+    assert {row.raw_file.split("/_in/")[1]: row.problem or row.records for row in report} == {
+        "a.csv": 1,
+        "_0412.csv": 1,
+        ".b.csv": 1,
+        "empty.csv": "empty file",
+        "huge.csv": f"file too large: {9 * len(run)} bytes, and the limit is {len(run)}",
+    }
+
+
+def test_ditto_marks_do_not_swallow_the_rows_between_them(spark, tmp_path):
+    rows = [["" if cell is None else str(cell) for cell in row] for row in RUN]
+    rows[3][RUN[0].index("Notes")] = rows[12][RUN[0].index("Notes")] = '"'
+    folder = write_files(tmp_path / "in", {"ditto.csv": "\n".join(map(",".join, rows)).encode()})
+    injections, _ = read_analyser_folders(spark, folder)
+    assert injections.count() == 15
+    assert [row.row_no for row in injections.where("notes = '\"'").orderBy("row_no").collect()] == [3, 12]
+    (result,) = sample_results(injections).collect()
+    assert (result.conc, result.curve_status) == (pytest.approx(4.4), "flagged")
+
+
 def test_ingest_with_a_callers_parser(spark, root, tmp_path):
     sizes = lab.python_parser(lambda path, content: [(1 / len(content),)], "share double")
     store = lab.ingest_lab_folders(spark, {"sizes": (f"{root}/TNDOC", sizes)}, str(tmp_path / "out"))

@@ -11,13 +11,13 @@ from saltwedge.operators.grids import explode_cells
 from saltwedge.plans import files, streams
 from saltwedge.sources.aliases import default_aliases
 from saltwedge.sources.analyser import ANALYSER_HEADERS, read_analyser_exports
-from saltwedge.sources.exports import export_grid
+from saltwedge.sources.exports import export_grid, open_exports
 from saltwedge.sources.folders import scan_folder, scan_workbooks
 from saltwedge.sources.parsers import apply_parser, set_problems_aside
 from saltwedge.sources.workbooks import read_workbooks, sheet_roles
 from tests.support import plain
 from tests.support.files import EXTENSIONS, LAYOUTS, export_bytes, raw_workbook, workbook_bytes
-from tests.support.tables import assert_same_rows, frame, rows_of, settings, sql_rows, stored_rows, write_files
+from tests.support.tables import assert_same_rows, frame, rows_of, sql_rows, stored_rows, write_files
 
 
 def export_table(spark, contents):
@@ -41,7 +41,9 @@ def test_layouts_and_sizes(spark, data_dir):
     assert_same_rows(files.detect_export_formats(spark, data_dir), expected)
 
 
-def test_typed_injections(spark, data_dir, either_route):
+@pytest.mark.parametrize("chunk_rows", [7, 2000])
+def test_typed_injections(spark, data_dir, monkeypatch, chunk_rows):
+    monkeypatch.setattr("saltwedge.sources.exports.CHUNK_ROWS", chunk_rows)
     expected = sql_rows("typed_injections", injections=plain.injections(stored_rows(data_dir, "export_files")))
     for row in expected:
         del row["date_time"]
@@ -129,16 +131,25 @@ def test_every_layout_round_trips_awkward_cells(spark):
     very_long = "x" * 100_000 + ',"' * 9_000
     rows = [["a", "b,c", "d\te"], [" 007 ", '"', 'say "hi", twice'], ["濁り😀", "two\nlines", very_long]]
     contents = {f"{layout}.{EXTENSIONS.get(layout, 'txt')}": export_bytes(rows, layout) for layout in LAYOUTS}
-    grid = export_grid(export_table(spark, contents))
+    grid = export_grid(open_exports(export_table(spark, contents)))
     assert [row.cells for row in sorted(grid.collect())] == rows * len(LAYOUTS)
 
 
+def plain_fields(record):
+    """As the csv module reads a record, except that a quote that is never closed is ordinary text."""
+    *fields, last = next(csv.reader([record + "\n"]))
+    if not last.endswith("\n"):
+        return [*fields, last]
+    stray, separator, rest = ('"' + last[:-1].replace('"', '""')).partition(",")
+    return [*fields, stray, *(plain_fields("x," + rest)[1:] if separator else [])]
+
+
 def test_every_short_record_is_split_as_the_csv_module_does(spark):
     records = ["".join(letters) for length in range(1, 8) for letters in product('a",', repeat=length)]
     table = spark.createDataFrame(records, "string")
     found = table.select("value", split_fields(table.value, ","), has_two_values(table.value, ","))
     for record, fields, is_data in found.collect():
-        assert fields == next(csv.reader([record]))
+        assert fields == plain_fields(record), record
         assert is_data == (sum(map(bool, fields)) >= 2), record
 
 
@@ -219,9 +230,14 @@ def test_folder_scan_keeps_empty_files_and_odd_names(spark, tmp_path):
 
 
 def test_a_filter_on_names_skips_files_unread(spark, tmp_path):
-    scan = scan_folder(spark, write_files(tmp_path, {"wanted.txt": b"1", "other.xlsx": b"too long to read"}))
-    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1"}):
-        assert [row.file_bytes for row in scan.where("raw_file LIKE '%.txt'").collect()] == [b"1"]
+    scan = scan_folder(spark, write_files(tmp_path, {"wanted.txt": b"1", "gone.txt": b"2", "other.xlsx": b"3"}))
+    for name in ("gone.txt", "other.xlsx"):
+        (tmp_path / name).unlink()
+    # Reading a folder as a file would fail the job.
+    (tmp_path / "other.xlsx").mkdir()
+    gone, wanted = sorted(scan.where("raw_file LIKE '%.txt'").collect())
+    assert (wanted.file_bytes, wanted.read_problem, gone.file_bytes) == (b"1", None, None)
+    assert gone.read_problem.startswith("FileNotFoundError")
 
 
 def test_default_aliases_are_those_of_the_laboratory(spark, sample_dir):

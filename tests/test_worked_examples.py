@@ -144,5 +144,11 @@ def test_unknown_choices_are_refused(readings):
         station_aggregate(readings, "ph", "mode")
     with pytest.raises(ValueError, match="has no measurements"):
         series.seasonal_series(readings, "ph", station="a")
-    with pytest.raises(ValueError, match="repeat the columns"):
-        widen(readings.withColumn("extra", F.expr("map('PH', '7')")), "extra")
+
+
+def test_widening_loses_no_key(spark, monkeypatch):
+    rows = spark.sql("VALUES (1, map('PH', '7', 'a.b', 'x', 'rare', 'y')), (2, map('PH', '8', 'a.b', ''))")
+    rows = rows.toDF("ph", "extra")
+    assert widen(rows, "extra").columns == ["ph", "PH (2)", "a.b", "rare"]
+    monkeypatch.setattr("saltwedge.operators.frames.MAX_COLUMNS", 2)
+    assert widen(rows, "extra").collect() == [(1, {"rare": "y"}, "7", "x"), (2, {}, "8", "")]
