@@ -21,9 +21,9 @@ def write_trends(
 ) -> Store:
     """Publish one variable's ``trends`` and ``month_matrix``: for all stations, for one, or ``pooled``."""
     by = series.POOLED if pooled else series.BY_STATION
-    chosen = series.filter_station(measurements, station)
-    tested = trends.seasonal_trends(series.monthly_means(chosen, [variable], by), by)
-    return publish(location, trends=tested, month_matrix=series.month_matrix(chosen, variable, by))
+    chosen = series.readings_of(measurements, variable, station)
+    tested = trends.seasonal_trends(series.monthly_means(chosen, ["reading"], by), by)
+    return publish(location, trends=tested, month_matrix=series.month_matrix(chosen, "reading", by))
 
 
 def write_trend_overview(measurements: DataFrame, stations: DataFrame, location: str) -> Store:

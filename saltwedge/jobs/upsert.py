@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saltwedge.operators.changes import INSERTED, UNCHANGED, UNTOUCHED, compare_rows
+from saltwedge.operators.changes import INSERTED, UNCHANGED, UNTOUCHED, UPDATED, compare_rows
 from saltwedge.operators.frames import decode_values
 from saltwedge.skew.joins import broadcast_if_small, join_on
 from saltwedge.storage.scratch import materialise
@@ -22,6 +22,7 @@ class Upsert:
 
     table: DataFrame
     outcomes: DataFrame
+    created: bool
     inserted: int = 0
     updated: int = 0
     unchanged: int = 0
@@ -34,21 +35,38 @@ class Upsert:
 
 
 def upsert(
-    store: Store, name: str, incoming: DataFrame, keys: Sequence[str], columns: Iterable[str] | None = None
+    store: Store,
+    name: str,
+    incoming: DataFrame,
+    keys: Sequence[str],
+    columns: Iterable[str] | None = None,
+    provenance: Sequence[str] = (),
 ) -> Upsert:
     """Merge rows with unique keys into a table, within the store's open transaction; see ``compare_rows``.
 
-    An absent table is created from the incoming rows. Otherwise only new and changed rows are written, and
-    nothing at all if there are none.
+    An absent table is created from the incoming rows. Otherwise only the part of the table that they touch is
+    read and written, and nothing is written if no row is new or changed. The ``provenance`` columns are stored
+    like the others, but a row that differs only in them counts as unchanged, and ``Upsert.table`` omits them.
     """
-    if name in store:
-        compared = materialise(compare_rows(incoming, store.read(name), keys, columns).drop("changed_columns"))
-        counts = dict(compared.groupBy("outcome").count().collect())
-        if counts.keys() - {UNCHANGED}:
-            store.put(name, compared.where(F.col("outcome") != UNCHANGED), keys)
-    else:
+    created = name not in store
+    if created:
         compared = store.replace(name, decode_values(incoming, keys), keys).withColumn("outcome", F.lit(INSERTED))
         counts = {INSERTED: compared.count()}
-    done = Upsert(decode_values(store.read(name), keys), compared.select(*keys, "outcome"), **counts)
+    else:
+        incoming = materialise(incoming)
+        outcome = F.col("outcome")
+        same_values = (outcome == UPDATED) & F.forall("changed_columns", lambda column: column.isin(*provenance))
+        compared = materialise(
+            compare_rows(incoming, store.read(name, for_keys_of=incoming), keys, columns)
+            .withColumn("_differs", outcome != UNCHANGED)
+            .withColumn("outcome", F.when(same_values, UNCHANGED).otherwise(outcome))
+            .drop("changed_columns")
+        )
+        tallies = compared.groupBy("outcome").agg(F.count("*"), F.bool_or("_differs")).collect()
+        counts = {kind: count for kind, count, _ in tallies}
+        if any(differs for _, _, differs in tallies):
+            store.put(name, compared.where("_differs"), keys)
+    table = decode_values(store.read(name).drop(*provenance), keys)
+    done = Upsert(table, compared.select(*keys, "outcome"), created, **counts)
     log.info("%s: %d inserted, %d updated, %d unchanged", name, done.inserted, done.updated, done.unchanged)
     return done

@@ -67,25 +67,32 @@ def load_workbooks(
     Of rows that share a key, the first by path, sheet and row is kept; with ``on_duplicate='error'`` a
     repeated measurement key stops the job instead. Stations are listed by many workbooks as a matter of
     course. The reports are ``unreadable_workbooks``, ``unmapped_headers`` and ``duplicate_rows``.
+
+    An alias to a column outside the fixed schema gives a new table that column, in the alias's type. No column
+    is added to an existing table; such cells join those of unmapped headers in ``extra_columns``.
     """
     sheets, unreadable = read_workbooks(files, _is_loaded_sheet)
     headers = materialise(harmonise.header_cells(sheets, aliases))
     order = [*sheet_keys(sheets), "row_no"]
-    samples, supplied = side_by_side(
-        store.spark,
-        lambda: materialise(harmonise.master_rows(sheets, headers)),
-        lambda: harmonise.supplied_columns(headers),
-    )
+    supplied = harmonise.supplied_columns(headers)
+
+    def storable(name: str, role: str) -> dict[str, str]:
+        present = store.read(name).columns if name in store else supplied[role]
+        return {column: kind for column, kind in supplied[role].items() if column in present}
+
+    samples = materialise(harmonise.master_rows(sheets, headers, storable(MEASUREMENTS, MASTER)))
+    station_rows = harmonise.station_rows(sheets, headers, storable(STATIONS, STATION))
     duplicates = changes.find_duplicates(samples.select(*order, *MEASUREMENT_KEY), MEASUREMENT_KEY, order)
     changes.enforce_policy(duplicates, on_duplicate)
 
     def load(name: str, rows: DataFrame, role: str) -> Upsert:
-        return upsert(store, name, first_per_key(rows, KEYS[name], order).drop(*order), KEYS[name], supplied[role])
+        incoming = first_per_key(rows, KEYS[name], order).drop(*order)
+        return upsert(store, name, incoming, KEYS[name], [*supplied[role], *harmonise.ALWAYS_SUPPLIED])
 
     with store.transaction():
         stations, measurements = side_by_side(
             store.spark,
-            lambda: load(STATIONS, harmonise.station_rows(sheets, headers), STATION),
+            lambda: load(STATIONS, station_rows, STATION),
             lambda: load(MEASUREMENTS, samples, MASTER),
         )
         return _report(
@@ -106,7 +113,7 @@ def upsert_stations(sheets: DataFrame, aliases: DataFrame, store: Store) -> Load
     headers = materialise(harmonise.header_cells(sheets.where(harmonise.has_role(STATION)), aliases))
     order = [*sheet_keys(sheets), "row_no"]
     incoming = first_per_key(harmonise.station_rows(sheets, headers), STATION_KEY, order).drop(*order)
-    columns = harmonise.supplied_columns(headers)[STATION]
+    columns = [*harmonise.supplied_columns(headers)[STATION], *harmonise.ALWAYS_SUPPLIED]
     with store.transaction():
         return _report(store, {STATIONS: upsert(store, STATIONS, incoming, STATION_KEY, columns)})
 
@@ -118,10 +125,24 @@ def upsert_measurements(loads: DataFrame, store: Store, on_duplicate: DuplicateP
     """
     duplicates = changes.duplicate_load_keys(loads)
     changes.enforce_policy(duplicates, on_duplicate)
-    incoming = conform(changes.winning_rows(loads), schemas.MEASUREMENTS)
     with store.transaction():
-        done = upsert(store, MEASUREMENTS, incoming, MEASUREMENT_KEY, set(loads.columns) & set(incoming.columns))
-        return _report(store, {MEASUREMENTS: done}, duplicate_rows=duplicates)
+        return _report(store, {MEASUREMENTS: apply_loads(loads, store)}, duplicate_rows=duplicates)
+
+
+def apply_loads(loads: DataFrame, store: Store) -> Upsert:
+    """Merge loads into ``measurements`` within the open transaction, for batch and streaming jobs alike.
+
+    Each stored row notes the ``load_id`` and ``row_no`` that last sent it, even if its values stayed the same.
+    An older load that comes late, by either route, therefore never overwrites a newer one.
+    """
+    provenance = dict.fromkeys(changes.LOAD_ROW, "bigint")
+    incoming = conform(changes.winning_rows(loads), schemas.MEASUREMENTS | provenance)
+    if MEASUREMENTS in store and "load_id" in store.read(MEASUREMENTS).columns:
+        incoming = changes.drop_superseded(incoming, store.read(MEASUREMENTS, for_keys_of=loads))
+    elif MEASUREMENTS in store and not loads.isEmpty():
+        store.add_columns(MEASUREMENTS, schemas.ddl(provenance))
+    sent = set(loads.columns) & set(incoming.columns)
+    return upsert(store, MEASUREMENTS, incoming, MEASUREMENT_KEY, sent, changes.LOAD_ROW)
 
 
 def backfill_from_lab(results: DataFrame, store: Store) -> Load:
@@ -136,6 +157,6 @@ def _report(store: Store, upserts: Mapping[str, Upsert], **reports: DataFrame) -
     counts = [(name, done.inserted, done.updated, done.unchanged) for name, done in upserts.items()]
     summary = "table_name string, inserted bigint, updated bigint, unchanged bigint"
     reports["load_summary"] = small_table(store.spark, counts, summary)
-    if any(done.inserted or done.updated for done in upserts.values()):
+    if any(done.created or done.inserted or done.updated for done in upserts.values()):
         write_tables(store, reports)
     return Load(upserts, reports)

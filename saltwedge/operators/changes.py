@@ -124,6 +124,14 @@ def winning_rows(loads: DataFrame) -> DataFrame:
     return first_per_key(normalise_keys(loads), MEASUREMENT_KEY, [F.desc("load_id"), "row_no"])
 
 
+def drop_superseded(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``winning_rows`` but for those whose key a newer load, or an earlier row of their own, has set."""
+    incoming, stored = narrow_to_batch(incoming, stored, MEASUREMENT_KEY)
+    held = stored.select(*MEASUREMENT_KEY, F.struct(*LOAD_ROW).alias("_held"))
+    wins = "_held.load_id IS NULL OR load_id > _held.load_id OR (load_id = _held.load_id AND row_no <= _held.row_no)"
+    return join_on(incoming, held, MEASUREMENT_KEY, "left").where(wins).drop("_held")
+
+
 def detect_changes(loads: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows of each load, taken alone, that are 'new' or 'changed' against the stored table."""
     compared = compare_rows(first_rows_per_load(loads), stored, MEASUREMENT_KEY)

@@ -5,6 +5,7 @@
 """
 
 import math
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -16,13 +17,13 @@ from saltwedge.functions.times import combine_date_time
 from saltwedge.functions.values import non_empty, parse_decimal, parse_numbers, strip, whole
 from saltwedge.operators.frames import decode_missing, encode_missing
 from saltwedge.operators.grids import below_header, sheet_headers, sheet_keys
+from saltwedge.schemas import EXTRA_COLUMNS
 from saltwedge.skew.joins import join_on
 
 STATION, MASTER = "station", "master"
 ROLES = (STATION, MASTER)
 
-# The map that keeps cells whose header has no alias, under the sanitised header.
-EXTRA_COLUMNS = "extra_columns"
+ALWAYS_SUPPLIED = ("source_file", EXTRA_COLUMNS)
 _DERIVED_COLUMNS = ("sampled_at", "source_file")
 
 
@@ -79,30 +80,44 @@ def audit_headers(headers: DataFrame) -> DataFrame:
     return join_on(unmapped, counts, ["sheet_role", "header"])
 
 
-def supplied_columns(headers: DataFrame) -> dict[str, list[str]]:
-    """Per role, the columns that a load of these sheets sets. A load leaves all other columns alone."""
+def supplied_columns(headers: DataFrame) -> dict[str, dict[str, str]]:
+    """Per role, the aliased columns of these sheets with their types.
+
+    A load sets them and those ``ALWAYS_SUPPLIED``, and leaves all other columns alone.
+    """
     # The alias table bounds this list, however many sheets there are.
-    found = headers.where("aliased").select("sheet_role", "column_name").distinct().collect()
-    always = ["source_file", EXTRA_COLUMNS]
-    return {role: [*sorted(name for of, name in found if of == role), *always] for role in ROLES}
+    found = sorted(headers.where("aliased").select("sheet_role", "column_name", "target_type").distinct().collect())
+    return {role: {name: kind for of, name, kind in found if of == role} for role in ROLES}
 
 
-def master_rows(sheets: DataFrame, headers: DataFrame, *, sentinel: bool = False) -> DataFrame:
+def master_rows(
+    sheets: DataFrame, headers: DataFrame, columns: Mapping[str, str] | None = None, *, sentinel: bool = False
+) -> DataFrame:
     """The rows of all master sheets as typed measurements with normalised keys. Repeated keys stay.
 
-    With ``sentinel``, missing numbers and texts are written as -999999 rather than null.
+    ``columns`` are aliased ones, with their types, to have beside those of the fixed schema. With
+    ``sentinel``, missing numbers and texts are written as -999999 rather than null.
     """
-    rows = _typed_rows(sheets, headers, MASTER, schemas.MEASUREMENTS).withColumns(
+    schema = _extended(schemas.MEASUREMENTS, columns)
+    rows = _typed_rows(sheets, headers, MASTER, schema).withColumns(
         {"sampled_at": combine_date_time("sample_date", "time_local"), "layer": layer_key("layer")}
     )
-    rows = rows.select(*sheet_keys(sheets), "row_no", *schemas.MEASUREMENTS, EXTRA_COLUMNS)
+    rows = rows.select(*sheet_keys(sheets), "row_no", *schema, EXTRA_COLUMNS)
     return encode_missing(rows) if sentinel else rows
 
 
-def station_rows(sheets: DataFrame, headers: DataFrame) -> DataFrame:
-    """The rows of all station sheets as typed stations with normalised IDs. Repeated IDs stay."""
-    rows = _typed_rows(sheets, headers, STATION, schemas.STATIONS)
-    return rows.select(*sheet_keys(sheets), "row_no", *schemas.STATIONS, EXTRA_COLUMNS)
+def station_rows(sheets: DataFrame, headers: DataFrame, columns: Mapping[str, str] | None = None) -> DataFrame:
+    """Like ``master_rows``, the rows of all station sheets as typed stations with normalised IDs."""
+    schema = _extended(schemas.STATIONS, columns)
+    return _typed_rows(sheets, headers, STATION, schema).select(*sheet_keys(sheets), "row_no", *schema, EXTRA_COLUMNS)
+
+
+def _extended(fixed: Mapping[str, str], columns: Mapping[str, str] | None) -> dict[str, str]:
+    added = {name: kind for name, kind in (columns or {}).items() if name not in fixed}
+    for name, kind in added.items():
+        if not re.fullmatch("[A-Za-z][A-Za-z0-9_]*", name) or kind not in ("string", "int", "double"):
+            raise ValueError(f"an alias needs a plain column name and the type string, int or double: {name} {kind}")
+    return {**fixed, **added}
 
 
 def _titles_per_sheet(sheets: DataFrame, headers: DataFrame, role: str) -> DataFrame:

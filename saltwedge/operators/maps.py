@@ -52,8 +52,7 @@ def value_ranges(values: DataFrame) -> DataFrame:
 
 def furthest_from_median(values: DataFrame, ranges: DataFrame, k: int = EXTREME_STATIONS) -> DataFrame:
     """Per ``variable``, the ``k`` stations whose ``value`` lies furthest above or below the median."""
-    # ``ranges`` has one row per variable, however large the data.
-    typical = F.broadcast(ranges.selectExpr("variable", "median_value AS typical_value"))
+    typical = ranges.selectExpr("variable", "median_value AS typical_value")
     deviations = values.join(typical, "variable").selectExpr(
         "*", "round(abs(value - typical_value), 9) AS abs_dev"
     )
@@ -66,7 +65,9 @@ def extreme_stations(
     """Per variable, the stations with the most unusual means, located if they are ``listed`` in ``stations``."""
     means = materialise(station_means(measurements, variables))
     located = station_locations(stations).withColumn("listed", F.lit(True))
-    return join_on(furthest_from_median(means, value_ranges(means), k), located, ["station_id"], "left").selectExpr(
+    # There is one range for each of the given variables, however large the data.
+    ranges = F.broadcast(value_ranges(means))
+    return join_on(furthest_from_median(means, ranges, k), located, ["station_id"], "left").selectExpr(
         "variable",
         "place",
         "station_id",
@@ -98,7 +99,7 @@ def station_map(measurements: DataFrame, stations: DataFrame, variable: str, agg
     name = f"{variable}_{aggregate}"
     aggregated = station_aggregate(measurements, variable, aggregate).withColumnRenamed(name, "value")
     values = materialise(aggregated.where("value IS NOT NULL").withColumn("variable", F.lit(variable)))
-    ranges = value_ranges(values)
+    ranges = F.broadcast(value_ranges(values))
     table = (
         station_locations(stations)
         .join(values, "station_id", "left")

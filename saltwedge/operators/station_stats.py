@@ -10,8 +10,8 @@ from saltwedge.operators.frames import (
     aggregate_variables,
     decode_missing,
     per_variable,
-    require_variable,
     stack_variables,
+    variable_values,
 )
 from saltwedge.schemas import VARIABLES
 from saltwedge.skew.medians import aggregate_with_medians
@@ -27,27 +27,30 @@ _DISTINCT_BUCKET_BITS = 14
 
 
 def station_aggregate(measurements: DataFrame, variable: str, aggregate: str) -> DataFrame:
-    """One of ``AGGREGATES`` of one variable per station, in the column ``<variable>_<aggregate>``."""
-    require_variable(measurements, variable)
+    """One of ``AGGREGATES`` of any of the ``variable_values`` per station, as ``<variable>_<aggregate>``."""
     if aggregate not in AGGREGATES:
         raise ValueError(f"unknown aggregate {aggregate!r}; try one of {', '.join(AGGREGATES)}")
-    name = f"{variable}_{aggregate}"
-    values = decode_missing(measurements, [variable])
+    values = measurements.select("station_id", variable_values(measurements, variable).alias("reading"))
+    values = decode_missing(values, ["reading"])
     if aggregate == "median":
-        return aggregate_with_medians(values, ["station_id"], {name: variable})
-    return values.groupBy("station_id").agg(F.call_function(_FUNCTIONS[aggregate], variable).alias(name))
+        figures = aggregate_with_medians(values, ["station_id"], {"median": "reading"})
+    else:
+        figures = values.groupBy("station_id").agg(F.call_function(_FUNCTIONS[aggregate], "reading"))
+    return figures.toDF("station_id", f"{variable}_{aggregate}")
 
 
-def station_summary(measurements: DataFrame, variables: Sequence[str] = VARIABLES) -> DataFrame:
+def station_summary(
+    measurements: DataFrame, variables: Sequence[str] = VARIABLES, by: Sequence[str] = ("station_id",)
+) -> DataFrame:
     """All ``AGGREGATES`` for every station and variable, also where there is no value."""
     wide = aggregate_with_medians(
         decode_missing(measurements, variables),
-        ["station_id"],
+        list(by),
         {f"{variable}_median": variable for variable in variables},
         *per_variable(variables, **{name: function + "({})" for name, function in _FUNCTIONS.items()}),
     )
     figures = {f"{name}_value": "{}_" + name for name in ("mean", "median", "min", "max", "std")}
-    return stack_variables(wide, ["station_id"], variables, value_count="{}_count", **figures)
+    return stack_variables(wide, by, variables, value_count="{}_count", **figures)
 
 
 def station_means(measurements: DataFrame, variables: Sequence[str] = VARIABLES) -> DataFrame:

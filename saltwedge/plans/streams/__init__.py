@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from saltwedge import schemas
 from saltwedge.jobs.warehouse import MEASUREMENTS, clone_warehouse
-from saltwedge.operators.frames import decode_values
+from saltwedge.operators.frames import conform, decode_values
 from saltwedge.schemas import MEASUREMENT_KEY
 from saltwedge.sources.tables import read_table, stream_table
 from saltwedge.storage.scratch import scratch_folder
@@ -41,7 +42,7 @@ def stream_measurement_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     clone_warehouse(spark, data_dir, location, MEASUREMENTS)
     loads = stream_table(spark, data_dir, "measurement_loads")
     measurements.stream_measurement_upserts(loads, location).awaitTermination()
-    stored = Store(spark, location).read(MEASUREMENTS).drop("row_no")
+    stored = conform(Store(spark, location).read(MEASUREMENTS), schemas.MEASUREMENTS | {"load_id": "bigint"})
     return decode_values(stored, [*MEASUREMENT_KEY, "load_id"])
 
 

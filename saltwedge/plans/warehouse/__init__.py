@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from saltwedge import schemas
 from saltwedge.jobs import warehouse
 from saltwedge.jobs.warehouse import MEASUREMENTS, STATIONS
-from saltwedge.operators import changes, harmonise
+from saltwedge.operators import changes, harmonise, unmapped
 from saltwedge.plans.analyser import carbon_nitrogen_results
 from saltwedge.sources.tables import read_table
 from saltwedge.storage.scratch import scratch_folder
@@ -77,7 +78,14 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a new warehouse from the survey workbooks, and return its measurements."""
     store = Store(spark, scratch_folder(spark, "warehouse"))
     load = warehouse.load_workbooks(*_tables(spark, data_dir, "workbooks", "header_aliases"), store)
-    return load.upserts[MEASUREMENTS].table.drop(harmonise.EXTRA_COLUMNS)
+    return load.upserts[MEASUREMENTS].table.select(*schemas.MEASUREMENTS)
+
+
+def explore_unmapped_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a new warehouse, then summarise, rank and trend-test its columns outside the fixed schema by station."""
+    store = Store(spark, scratch_folder(spark, "warehouse"))
+    warehouse.load_workbooks(*_tables(spark, data_dir, "workbooks", "header_aliases"), store)
+    return unmapped.explore_unmapped_columns(store.read(MEASUREMENTS))
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

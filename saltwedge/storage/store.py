@@ -4,7 +4,9 @@ Plain Parquet has no transactions. So every write goes to a new folder, and a nu
 last, lists the folders that make up each table. A job that stops early leaves the previous commit in force,
 and nothing is ever overwritten or deleted.
 
-A keyed table is changed by writing only the changed rows; on reading, they hide older rows with their key.
+A table with a time in its key is partitioned by year and sorted by key. A change rewrites only the years that
+it touches, so reading stays a plain scan. Any other keyed table is changed by writing only the changed rows; on
+reading, they hide older rows with their key.
 """
 
 import json
@@ -12,16 +14,17 @@ import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from saltwedge.operators.frames import union_tables
 from saltwedge.skew.groups import first_per_key
-from saltwedge.skew.joins import overlay
+from saltwedge.skew.joins import broadcast_if_small, join_on, overlay
 from saltwedge.storage import filesystem
+from saltwedge.storage.scratch import materialise_counting
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +32,8 @@ log = logging.getLogger(__name__)
 # runs for years thus keeps a few dozen folders, and rewrites each row only a few times.
 MERGE_FACTOR = 8
 
+_PARTITION = "partition_year"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job committed to the store after this one had opened it."""
@@ -40,6 +45,20 @@ class _Table:
     keys: list[str]
     folders: list[str]
     additions: int = 0
+    # The partition of each year that has been written. Rows of other years are in ``folders``, if anywhere.
+    years: dict[str, str] = field(default_factory=dict)
+
+    @property
+    def time_key(self) -> str | None:
+        kinds = {column["name"]: column["type"] for column in self.schema["fields"]}
+        return next((key for key in self.keys if kinds[key] == "timestamp_ntz"), None)
+
+    def year(self) -> Column:
+        return F.coalesce(F.year(self.time_key).cast("string"), F.lit("none"))
+
+    def years_of(self, rows: DataFrame) -> set[str]:
+        """The calendar bounds this set, however many rows there are."""
+        return {year for (year,) in rows.select(self.year()).distinct().collect()}
 
 
 def _folders_to_merge(addition: int) -> int:
@@ -66,14 +85,17 @@ class Store:
         """The names of all tables, ascending."""
         return sorted(self._tables)
 
-    def read(self, name: str) -> DataFrame:
-        """A table's rows. Later commits do not affect the DataFrame."""
+    def read(self, name: str, for_keys_of: DataFrame | None = None) -> DataFrame:
+        """A table's rows. Later commits do not affect the DataFrame.
+
+        With ``for_keys_of``, the years in which that batch has no key are left out unread.
+        """
         if name not in self:
             raise KeyError(f"no table {name!r} in {self.location}; it has {self.table_names}")
         table = self._tables[name]
-        if not table.keys or len(table.folders) == 1:
-            return self._scan(table, *table.folders)
-        return overlay(self._scan(table, table.folders[0]), self._newest(table, table.folders[1:]), table.keys)
+        if not table.time_key:
+            return self._unpartitioned(table)
+        return self._years(table, None if for_keys_of is None else table.years_of(for_keys_of))
 
     @contextmanager
     def transaction(self) -> Iterator["Store"]:
@@ -92,7 +114,11 @@ class Store:
 
     def replace(self, name: str, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table and return them as written. With ``keys`` they must be unique."""
-        self._tables[name] = _Table(rows.schema.jsonValue(), list(keys), [self._write(name, rows)])
+        table = _Table(rows.schema.jsonValue(), list(keys), [])
+        if table.time_key:
+            self._tables[name] = replace(table, years=self._write_years(name, table, rows))
+        else:
+            self._tables[name] = replace(table, folders=[self._write(name, rows)])
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -107,10 +133,17 @@ class Store:
         table = self._tables[name]
         if table.keys != list(keys):
             raise ValueError(f"table {name!r} has the key {table.keys}, not {list(keys)}")
-        kept = len(table.folders) - _folders_to_merge(table.additions + 1)
-        rows = self._newest(table, table.folders[kept:], rows.to(StructType.fromJson(table.schema).toNullable()))
-        folders = [*table.folders[:kept], self._write(name, rows)]
-        self._tables[name] = replace(table, folders=folders, additions=table.additions + 1)
+        rows = rows.to(StructType.fromJson(table.schema).toNullable())
+        if table.time_key:
+            rows, counts = materialise_counting(rows)
+            if counts["rows"]:
+                replaced = broadcast_if_small(rows.select(*keys), counts["rows"])
+                others = join_on(self._years(table, table.years_of(rows)), replaced, keys, "left_anti")
+                self._tables[name] = replace(table, years=table.years | self._write_years(name, table, rows, others))
+        else:
+            kept = len(table.folders) - _folders_to_merge(table.additions + 1)
+            folders = [*table.folders[:kept], self._write(name, self._newest(table, table.folders[kept:], rows))]
+            self._tables[name] = replace(table, folders=folders, additions=table.additions + 1)
 
     def clone(self, name: str, path: str, keys: Sequence[str]) -> None:
         """Start a keyed table as a copy of existing Parquet data, without moving a byte.
@@ -126,13 +159,25 @@ class Store:
         """Give a table those of the columns, stated as DDL, that it lacks. They are null in its present rows."""
         self._require_transaction()
         own = StructType.fromJson(self._tables[name].schema)
-        added = [field for field in StructType.fromDDL(columns) if field.name not in own.names]
+        added = [column for column in StructType.fromDDL(columns) if column.name not in own.names]
         self._tables[name] = replace(self._tables[name], schema=StructType([*own, *added]).jsonValue())
 
     def compact(self, name: str) -> str:
         """Rewrite a table as one folder of plain Parquet, which any tool can read, and return its path."""
-        self.replace(name, self.read(name), self._tables[name].keys)
-        return self._absolute(self._tables[name].folders[0])
+        rows = self.replace(name, self.read(name), self._tables[name].keys)
+        table = self._tables[name]
+        folders = table.folders or [folder.rpartition("/")[0] for folder in table.years.values()]
+        return self._absolute(folders[0] if folders else self._write(name, rows))
+
+    def _years(self, table: _Table, wanted: set[str] | None) -> DataFrame:
+        partitions = [folder for year, folder in table.years.items() if wanted is None or year in wanted]
+        elsewhere = ~table.year().isin(*table.years) if wanted is None else table.year().isin(wanted - set(table.years))
+        return self._scan(table, *partitions).union(self._unpartitioned(table).where(elsewhere))
+
+    def _unpartitioned(self, table: _Table) -> DataFrame:
+        if not table.keys or len(table.folders) <= 1:
+            return self._scan(table, *table.folders)
+        return overlay(self._scan(table, table.folders[0]), self._newest(table, table.folders[1:]), table.keys)
 
     def _newest(self, table: _Table, folders: list[str], *unwritten: DataFrame) -> DataFrame:
         """The rows of these folders and after them the unwritten ones; of a keyed table, each key's newest."""
@@ -144,12 +189,23 @@ class Store:
 
     def _scan(self, table: _Table, *folders: str) -> DataFrame:
         paths = [filesystem.literal_path(self._absolute(folder)) for folder in folders]
-        return self.spark.read.schema(StructType.fromJson(table.schema)).parquet(*paths)
-
-    def _write(self, name: str, rows: DataFrame) -> str:
+        schema = StructType.fromJson(table.schema)
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _write_years(self, name: str, table: _Table, new: DataFrame, *stored: DataFrame) -> dict[str, str]:
+        """Write partitions and return their folders. Only the new rows have to be shuffled together by year."""
+        new, *stored = (rows.withColumn(_PARTITION, table.year()) for rows in (new, *stored))
+        rows = union_tables([new.hint("rebalance", _PARTITION), *stored]).sortWithinPartitions(_PARTITION, *table.keys)
+        folder = self._write(name, rows, _PARTITION)
+        children = filesystem.child_names(self.spark, self._absolute(folder))
+        return {child.partition("=")[2]: f"{folder}/{child}" for child in children if child.startswith(_PARTITION)}
+
+    def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
         self._require_transaction()
         folder = f"{name}/v{self.version + 1}-{uuid.uuid4().hex}"
-        rows.write.parquet(self._absolute(folder))
+        rows.write.partitionBy(*partition_by).parquet(self._absolute(folder))
         return folder
 
     def _absolute(self, folder: str) -> str:

@@ -4,20 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from saltwedge import schemas
-from saltwedge.jobs.warehouse import MEASUREMENTS
-from saltwedge.operators.changes import LOAD_ROW, normalise_keys, winning_rows
-from saltwedge.operators.frames import conform, decode_values
+from saltwedge.jobs.warehouse import MEASUREMENTS, apply_loads
+from saltwedge.operators.changes import LOAD_ROW, normalise_keys
 from saltwedge.operators.series import dated_values
 from saltwedge.schemas import MEASUREMENT_KEY
-from saltwedge.skew.joins import join_on, narrow_to_batch
-from saltwedge.storage.store import Store
 from saltwedge.streaming.sink import keep_table_current, start_stream
 
 MONTHLY_STATISTICS, DUPLICATE_ALERTS = "monthly_statistics", "duplicate_alerts"
 
-_PROVENANCE = dict.fromkeys(LOAD_ROW, "bigint")
-
 
 def stream_monthly_means(
     measurements: DataFrame, location: str, variable: str = "npoc_ppm", interval: str | None = None
@@ -69,21 +63,6 @@ def stream_duplicate_alerts(loads: DataFrame, location: str, interval: str | Non
 def stream_measurement_upserts(loads: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
     """Keep ``measurements`` current from loads that arrive late, out of order or twice.
 
-    Each stored row notes the ``load_id`` and ``row_no`` that set it, and yields only to a newer load or to
-    an earlier row of the same one.
+    A stored row yields only to a newer load or to an earlier row of the same one; see ``apply_loads``.
     """
-    return start_stream(loads, location, MEASUREMENTS, _apply_loads, interval)
-
-
-def _apply_loads(loads: DataFrame, store: Store) -> None:
-    incoming = decode_values(winning_rows(loads), [*MEASUREMENT_KEY, *LOAD_ROW])
-    if MEASUREMENTS not in store:
-        store.put(MEASUREMENTS, conform(incoming, schemas.MEASUREMENTS | _PROVENANCE), MEASUREMENT_KEY)
-        return
-
-    store.add_columns(MEASUREMENTS, schemas.ddl(_PROVENANCE))
-    incoming, stored = narrow_to_batch(incoming, store.read(MEASUREMENTS), MEASUREMENT_KEY)
-    retained = [name for name in stored.columns if name not in loads.columns]
-    stored = stored.select(*MEASUREMENT_KEY, *retained, F.struct(*LOAD_ROW).alias("held"))
-    wins = "held.load_id IS NULL OR load_id > held.load_id OR (load_id = held.load_id AND row_no < held.row_no)"
-    store.put(MEASUREMENTS, join_on(incoming, stored, MEASUREMENT_KEY, "left").where(wins), MEASUREMENT_KEY)
+    return start_stream(loads, location, MEASUREMENTS, apply_loads, interval)

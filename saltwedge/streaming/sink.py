@@ -7,7 +7,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from saltwedge.storage.store import Store
 
-BatchStep = Callable[[DataFrame, Store], None]
+BatchStep = Callable[[DataFrame, Store], object]
+
+# Without a watermark, state is kept for good. So it belongs on disk, not on the executors' heaps.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start_stream(
@@ -16,8 +24,11 @@ def start_stream(
     """Call ``apply_batch`` within a transaction for each batch of new or updated rows.
 
     With an ``interval`` such as '1 minute' the query runs until it is stopped; without one it ends once it
-    has caught up. Its progress is kept beside the tables, so starting it again resumes it.
+    has caught up. Its progress is kept beside the tables, so starting it again resumes it. State goes to
+    RocksDB unless the session has chosen another store.
     """
+    for setting, value in _STATE_SETTINGS.items():
+        stream.sparkSession.conf.set(setting, stream.sparkSession.conf.get(setting, value))
 
     def commit(batch: DataFrame, _: int) -> None:
         with Store(batch.sparkSession, location).transaction() as store:

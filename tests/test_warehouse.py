@@ -1,7 +1,10 @@
 """Loading and updating the warehouse: results, reports, reruns and failures."""
 
+from datetime import datetime
+
 import pytest
 
+from saltwedge.cli import main
 from saltwedge.jobs import warehouse
 from saltwedge.jobs.upsert import upsert
 from saltwedge.jobs.warehouse import MEASUREMENTS, STATIONS
@@ -11,11 +14,13 @@ from saltwedge.operators.frames import widen
 from saltwedge.plans import analyser
 from saltwedge.plans import warehouse as queries
 from saltwedge.sources.aliases import default_aliases
-from saltwedge.sources.tables import read_table
+from saltwedge.sources.tables import read_table, small_table, stream_table
 from saltwedge.storage.store import Store
+from saltwedge.streaming.measurements import stream_measurement_upserts
 from tests.support import plain
 from tests.support.files import workbook_bytes
-from tests.support.tables import assert_same_rows, frame, listing, sql_rows, stored_rows, write_files
+from tests.support.plans import executed_plans
+from tests.support.tables import assert_same_rows, frame, listing, sql_rows, stored_rows, write_files, write_tables
 
 HEADER = ["Station", "Date", "Time (local)", " DOC (ppm) ", "Wind Speed (m/s)"]
 
@@ -91,6 +96,92 @@ def test_loading_a_folder_tree_and_correcting_it(spark, tmp_path):
     assert corrected.extra_columns == {"wind_speed_m_s": "7"}
 
 
+def test_workbooks_are_loaded_whatever_their_names(spark, tmp_path):
+    names = ["a.xlsx", "_c.xlsx", "_archive/b.xlsx", "rev=2/.d.xlsx"]
+    root = write_files(tmp_path / "in", {name: survey([name, "2020-01-02", "9:30", "1"]) for name in names})
+    loaded = warehouse.load_folder(spark, root, str(tmp_path / "out")).upserts[MEASUREMENTS].table
+    assert sorted(row.station_id for row in loaded.collect()) == sorted(names)
+
+
+def test_a_first_load_of_only_broken_workbooks_stores_its_reports(spark, tmp_path):
+    warehouse.load_folder(spark, write_files(tmp_path / "in", {"broken.xlsx": b"PK"}), str(tmp_path / "out"))
+    store = Store(spark, str(tmp_path / "out"))
+    assert [store.read(name).count() for name in (MEASUREMENTS, "unreadable_workbooks", "load_summary")] == [0, 1, 2]
+
+
+def load_rows(load_id, ph, *years):
+    times = (year and datetime(year, 6, 1) for year in years)
+    return [
+        {"load_id": load_id, "row_no": number, "station_id": "A", "sampled_at": time, "ph": ph}
+        for number, time in enumerate(times)
+    ]
+
+
+def test_a_load_reads_and_rewrites_only_its_years(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    warehouse.upsert_measurements(frame(spark, "measurement_loads", load_rows(1, 7, 2019, 2020, 2021, None)), store)
+    before = set(store.read(MEASUREMENTS).inputFiles())
+    with executed_plans(spark) as plans:
+        warehouse.upsert_measurements(frame(spark, "measurement_loads", load_rows(2, 8, 2020)), store)
+    assert plans.count("year=2020") and not plans.count("year=(2019|2021|none)")
+
+    table = Store(spark, str(tmp_path)).read(MEASUREMENTS)
+    assert all("year=2020" in file for file in before ^ set(table.inputFiles()))
+    with executed_plans(spark) as plans:
+        assert dict(table.selectExpr("year(sampled_at)", "ph").collect()) == {2019: 7, 2020: 8, 2021: 7, None: 7}
+    assert not plans.count("Exchange")
+
+
+def test_an_older_load_never_overwrites_a_newer_one_by_either_route(spark, tmp_path):
+    location = str(tmp_path / "out")
+
+    def batch(*rows):
+        load = warehouse.upsert_measurements(frame(spark, "measurement_loads", rows), Store(spark, location))
+        return load.upserts[MEASUREMENTS]
+
+    batch(*load_rows(1, 9, 2019))
+    assert (batch(*load_rows(9, 9, 2019, 2020)).unchanged, Store(spark, location).version) == (1, 2)
+    inbox = write_tables(tmp_path, measurement_loads=load_rows(3, 3, 2019, 2020, 2021))
+    stream_measurement_upserts(stream_table(spark, inbox, "measurement_loads"), location).awaitTermination()
+    table = batch(*load_rows(2, 2, 2021)).table
+    assert dict(table.selectExpr("year(sampled_at)", "ph").collect()) == {2019: 9, 2020: 9, 2021: 3}
+
+
+def test_maps_and_trends_of_a_column_outside_the_schema(spark, tmp_path, capsys):
+    samples = [["A", f"{year}-06-01", "9:00", "1", str(year - 2010)] for year in range(2010, 2016)]
+    main(["load", write_files(tmp_path / "in", {"a.xlsx": survey(*samples)}), f"{tmp_path}/warehouse"])
+    main(["map", f"{tmp_path}/warehouse", "Wind Speed (m/s)", f"{tmp_path}/out"])
+    main(["trends", f"{tmp_path}/warehouse", "wind_speed_m_s", f"{tmp_path}/out"])
+    store = Store(spark, f"{tmp_path}/out")
+    assert store.read("station_map").first()["Wind Speed (m/s)_mean"] == 2.5
+    assert store.read("trends").select("trend", "slope").collect() == [("increasing", 1)]
+    with pytest.raises(SystemExit):
+        main(["map", f"{tmp_path}/warehouse", "gusts", f"{tmp_path}/out"])
+    assert "unknown variable 'gusts'" in capsys.readouterr().err
+
+
+def test_an_alias_to_a_new_column_is_stored_in_its_type(spark, tmp_path):
+    usual, added = default_aliases(spark), ("master", "wind speed (m/s)", "wind", "double")
+    aliases = usual.union(small_table(spark, [added], usual.schema.toDDL()))
+    root = write_files(tmp_path / "in", {"a.xlsx": survey(["A", "2020-01-02", "9:30", "1", "7.5"])})
+    loaded = warehouse.load_folder(spark, root, str(tmp_path / "out"), aliases).upserts[MEASUREMENTS].table
+    assert loaded.select("wind", "extra_columns").collect() == [(7.5, {})]
+
+
+def test_exploring_unmapped_columns(spark, sample_dir, tmp_path):
+    header = [*HEADER, " WIND speed (M/S)", "???", "Temp (°C)"]
+    samples = [["A", f"{2010 + step}-06-01", "9:00", "1", "", str(2 * step)] for step in range(5)]
+    samples += [[name, "TBD", "", "1", str(speed), "99", "1"] for name, speed in zip("BCDEFG", (3, 5, 6, 7, 8, 30))]
+    samples += [["H", "", "", "1", "calm", "9", "", " 2e1 "], ["I", "", "", "1", "-999999"]]
+    book = {"file_path": "a.xlsx", "file_bytes": survey(*samples, header=header)}
+    tables = write_tables(tmp_path, workbooks=[book], header_aliases=stored_rows(sample_dir, "header_aliases"))
+    found = {(row[0], row[1]): row[2:] for row in queries.explore_unmapped_columns(spark, tables).collect()}
+    assert found.pop(("temp_c", "H")) == (1, 20, 20, 20, 20, None, True, 0, 0, 1, "no trend", None)
+    expected = (5, 4, 4, 0, 8, 10**0.5, True, 5, 10, 0.027486336, "increasing", 2)
+    assert found.pop(("wind_speed_m_s", "A")) == pytest.approx(expected)
+    assert {station: row[6] for (_, station), row in found.items()} == dict(zip("BCDEFG", (1, 1, 0, 0, 1, 1)))
+
+
 def test_a_load_that_fails_halfway_changes_neither_table(spark, tmp_path, monkeypatch):
     root = write_files(tmp_path / "in", {"a.xlsx": survey(["A", "2020-01-02", "9:30", "1"])})
     location = str(tmp_path / "out")
