@@ -1,9 +1,9 @@
 """Quality figures of analyser runs, saved in a folder ``QA_figs`` beside each run's export.
 
-``root`` is the folder that ``raw_file`` is relative to. Without it, ``raw_file`` must be a full path.
+``root`` is the folder that ``raw_file`` is relative to. Without it, ``raw_file`` must be a path with a scheme.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saltwedge.figures.canvas import file_name, save_figures
@@ -22,22 +22,27 @@ _NO_CHECKS = "Drift check not available"
 
 
 def render_qa_figures(injections: DataFrame, root: str | None = None) -> DataFrame:
-    """Per run and curve: the standards with their line, and below them the high checks with their drift."""
-    curves = calibration.fit_curves(injections).join(drift.high_check_drift(injections), CURVE, "left")
-    curves = materialise(curves.withColumn("figure_path", _beside_export(injections, root, "", *CURVE)))
+    """Per run and analyte, two panels for each curve: its standards and line, and its high checks and drift."""
+    high_checks = materialise(drift.high_check_points(injections))
+    curve_no = F.row_number().over(Window.partitionBy(*RUN_ANALYTE).orderBy("curve_id"))
+    curves = materialise(
+        calibration.fit_curves(injections)
+        .join(drift.drift_lines(high_checks), CURVE, "left")
+        .withColumns({"figure_path": _beside_export(injections, root, "", *RUN_ANALYTE), "curve_no": curve_no})
+    )
     standards = curves.selectExpr(
         "*",
-        "1 AS panel",
-        "concat_ws(' ', analyte, 'calibration:', substring_index(raw_file, '/', -1)) AS title",
+        "2 * curve_no AS panel",
+        "concat_ws(' ', analyte, 'calibration:', substring_index(raw_file, '/', -1), curve_id) AS title",
         f"IF(slope IS NULL, '{NO_CURVE}', format_string('R² = %.4f, %s', r_squared, curve_status)) AS note",
         "'Standard concentration (mg/L)' AS x_label",
         "'Peak area' AS y_label",
         f"curve_status = '{FLAGGED}' AS alert",
     )
     checks = curves.selectExpr(
-        *CURVE,
+        *RUN_ANALYTE,
         "figure_path",
-        "2 AS panel",
+        "2 * curve_no + 1 AS panel",
         "'High-check drift' AS title",
         f"""IF(checks IS NULL, '{_NO_CHECKS}', concat_ws(', ',
             checks || ' checks',
@@ -51,20 +56,22 @@ def render_qa_figures(injections: DataFrame, root: str | None = None) -> DataFra
         "top_standard * 1.2 AS y_max",
     )
     points = [
-        calibration.standards(injections).selectExpr(*CURVE, "1 AS panel", "conc AS x", "area AS y"),
-        drift.high_check_points(injections).selectExpr(*CURVE, "2 AS panel", "elapsed_hours AS x", "conc AS y"),
+        calibration.standards(injections).selectExpr(*CURVE, "0 AS panel", "conc AS x", "area AS y"),
+        high_checks.selectExpr(*CURVE, "1 AS panel", "elapsed_hours AS x", "conc AS y"),
     ]
-    saved = save_figures(union_tables([standards, checks]), union_tables(points), CURVE)
-    return curves.select(*CURVE, "analyte", "curve_status").join(saved, CURVE)
+    placed = join_on(union_tables(points), curves.select(*CURVE, "analyte", "curve_no"), CURVE)
+    placed = placed.withColumn("panel", F.expr("2 * curve_no + panel"))
+    return save_figures(union_tables([standards, checks]), placed, RUN_ANALYTE)
 
 
 def render_run_figures(injections: DataFrame, root: str | None = None) -> DataFrame:
     """Per trimmed run and analyte: the level calibration, the low and high checks, and the samples in time."""
-    blocks = materialise(runs.replicate_blocks(injections))
+    tallies = materialise(runs.tally_runs(injections))
+    blocks = runs.replicate_blocks(tallies)
     starts = blocks.groupBy(*RUN_ANALYTE).agg(
         F.min("measured_at").alias("started_at"), F.bool_or("is_check").alias("has_checks")
     )
-    analytes = starts.join(runs.level_calibration(injections), RUN_ANALYTE, "full")
+    analytes = starts.join(runs.fit_levels(tallies), RUN_ANALYTE, "full")
     path = _beside_export(injections, root, "run", *RUN_ANALYTE)
     analytes = materialise(analytes.withColumn("figure_path", path))
 
@@ -90,10 +97,10 @@ def render_run_figures(injections: DataFrame, root: str | None = None) -> DataFr
         ),
         analytes.selectExpr(*over_time, "3 AS panel", "'Samples' AS title", "0 AS y_min"),
     ]
-    checks = runs.qc_check_series(injections).selectExpr("*", "2 AS panel", "double(series = 'high') AS shade")
+    checks = runs.qc_check_series(tallies).selectExpr("*", "2 AS panel", "double(series = 'high') AS shade")
     timed = union_tables([checks, blocks.where("NOT is_check").selectExpr("*", "3 AS panel")])
     points = [
-        runs.standard_level_means(injections).selectExpr("*", "1 AS panel", "mean_conc AS x", "mean_area AS y"),
+        tallies.selectExpr(*RUN_ANALYTE, "1 AS panel", "mean_conc AS x", "mean_area AS y"),
         join_on(timed, analytes, RUN_ANALYTE).withColumns(
             {"x": hours_between("started_at", "measured_at"), "y": F.col("mean_conc")}
         ),

@@ -1,15 +1,13 @@
 """From tables of panels and points to saved figures.
 
-Points that fall on the same spot of a panel become one mark before a figure is gathered. So a figure's size
-is bounded by its canvas, however many rows it shows.
+Every point is drawn. Points share a mark only if theirs would look the same, in spot, shade, label and name.
+That bounds a figure of unnamed points by its canvas, however many rows it shows.
 """
 
 import posixpath
-import re
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +16,7 @@ from saltwedge.functions.values import ColumnOrName
 from saltwedge.operators.frames import conform
 from saltwedge.skew.joins import join_on
 from saltwedge.skew.partitions import fan_out
+from saltwedge.storage.filesystem import task_filesystem
 from saltwedge.storage.scratch import materialise
 
 # What can be said about a panel. Its axes cover its points and also the limits, where those are given.
@@ -29,9 +28,10 @@ _PANEL = {
     "alert": "boolean",
     "legend": "array<struct<label string, shade double>>",
 }
-# A point without a shade, which runs from 0 to 1, is drawn hollow.
-_POINT = {"panel": "int", "x": "double", "y": "double", "shade": "double", "label": "string"}
+# A point without a shade, which runs from 0 to 1, is drawn hollow. Its label is printed, its name is a tooltip.
+_POINT = {"panel": "int", "x": "double", "y": "double", "shade": "double", "label": "string", "name": "string"}
 _SPOT_PIXELS = 2
+_SHADE_STEPS = 32
 
 
 def file_name(readable: ColumnOrName, *identity: ColumnOrName) -> Column:
@@ -41,10 +41,11 @@ def file_name(readable: ColumnOrName, *identity: ColumnOrName) -> Column:
 
 
 def save_figures(panels: DataFrame, points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Save one figure per key at its ``figure_path``, and return the keys, paths and numbers of ``marks``.
+    """Save one figure per key at its ``figure_path``, and return the keys, paths, ``marks`` and ``points``.
 
     ``panels`` has one row per key and ``panel``; ``points`` has ``x`` and ``y`` for those. Both may have the
-    other columns of ``_PANEL`` and ``_POINT``. A repeated task writes the same bytes to the same file.
+    other columns of ``_PANEL`` and ``_POINT``. Paths need a scheme. A repeated task writes the same bytes
+    to the same file.
     """
     key_types = {name: kind for name, kind in panels.dtypes if name in keys}
     panel_key = [*keys, "panel"]
@@ -64,17 +65,21 @@ def save_figures(panels: DataFrame, points: DataFrame, keys: Sequence[str]) -> D
             *panel_key,
             F.expr(pixel("(x - x_min) / (x_max - x_min)", PLOT_WIDTH)).alias("left"),
             F.expr(pixel("(y_max - y) / (y_max - y_min)", PLOT_HEIGHT)).alias("top"),
+            F.expr(f"rint(shade * {_SHADE_STEPS}) / {_SHADE_STEPS} AS shade"),
+            "label",
+            "name",
         )
-        .agg(F.max("shade").alias("shade"), F.min("label").alias("label"))
+        .count()
         .groupBy(*panel_key)
-        .agg(F.sort_array(F.collect_list(F.struct("label", "shade", "left", "top"))).alias("marks"))
+        .agg(F.sort_array(F.collect_list(F.struct("label", "shade", "left", "top", "name", "count"))).alias("marks"))
     )
     content = F.struct(*(name for name in _PANEL if name != "figure_path"), "marks")
     figures = (
-        fan_out(framed.join(marks, panel_key, "left"), *keys)
+        fan_out(join_on(framed, marks, panel_key, "left"), *keys)
         .groupBy(*keys, "figure_path")
         .agg(
             F.expr("coalesce(sum(array_size(marks)), 0) AS marks"),
+            F.expr("coalesce(sum(aggregate(marks, 0L, (total, mark) -> total + mark.count)), 0) AS points"),
             F.sort_array(F.collect_list(content)).alias("panels"),
         )
     )
@@ -91,14 +96,10 @@ def _axis(axis: str) -> dict[str, Column]:
 
 
 def _save_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystems = {}
+    connections = {}
     for batch in batches:
         for path, panels in zip(batch["figure_path"].to_pylist(), batch["panels"]):
-            root, rest = re.fullmatch(r"(\w+:(?://[^/]*)?)?(.*)", path, re.DOTALL).groups("file:")
-            if root not in filesystems:
-                filesystems[root] = fs.FileSystem.from_uri(root.replace("s3a:", "s3:") + "/")
-            filesystem, base = filesystems[root]
-            target = base.rstrip("/") + rest
+            filesystem, target = task_filesystem(path, connections)
             filesystem.create_dir(posixpath.dirname(target))
             with filesystem.open_output_stream(target) as file:
                 file.write(draw(panels.as_py()).encode())

@@ -1,82 +1,107 @@
 """Figures of the warehouse: station maps, and each station's observations by season."""
 
+from math import ceil, sqrt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saltwedge.figures.canvas import file_name, save_figures
 from saltwedge.figures.svg import PLOT_HEIGHT, PLOT_WIDTH
-from saltwedge.operators.maps import station_map
-from saltwedge.operators.series import dated_values, filter_station, monthly_means
+from saltwedge.functions.values import quoted
+from saltwedge.operators.maps import FRAME_PADDING, station_map
+from saltwedge.operators.series import dated_values, monthly_means, readings_of
 from saltwedge.operators.trends import seasonal_trends
 from saltwedge.skew.joins import join_on
+from saltwedge.skew.ordering import with_rank, with_total_before
 from saltwedge.storage.filesystem import qualified
 from saltwedge.storage.scratch import materialise
 
 POOLED_NAME = "all stations"
+TILE_STATIONS = 200
+
+_TILE = ["tile_column", "tile_row"]
 
 
 def render_station_map(
-    measurements: DataFrame, stations: DataFrame, folder: str, variable: str, aggregate: str = "mean"
+    measurements: DataFrame,
+    stations: DataFrame,
+    folder: str,
+    variable: str,
+    aggregate: str = "mean",
+    tile_stations: int = TILE_STATIONS,
 ) -> DataFrame:
-    """A map of all stations, shaded by an aggregate, with the most unusual named and the unmeasured hollow."""
+    """A map of all stations, shaded by an aggregate, with the most unusual named and the unmeasured hollow.
+
+    The map is cut into tiles of at most ``tile_stations`` neighbours, with one figure each and one colour scale
+    for all. Every station with a valid position has a mark of its own.
+    """
     table, extent = station_map(measurements, stations, variable, aggregate)
-    extent = materialise(extent)
-    # Kilometres per pixel, equal along both axes so that the map is not distorted.
-    scale = f"greatest((x_max - x_min) / {PLOT_WIDTH}, (y_max - y_min) / {PLOT_HEIGHT}) / 1000"
-    panel = extent.selectExpr(
-        "variable",
-        "1 AS panel",
-        f"'{aggregate.capitalize()} of {variable} by station' AS title",
-        "'From ' || format_number(min_value, 3) || ' to ' || format_number(max_value, 3) AS note",
-        "'Web Mercator easting (km)' AS x_label",
-        "'Web Mercator northing (km)' AS y_label",
-        "array((format_number(min_value, 3), 0D), (format_number(max_value, 3), 1D)) AS legend",
-        *(
-            f"({axis}_min + {axis}_max) / 2000 {outwards} {scale} * {pixels / 2} AS {axis}_{end}"
-            for axis, pixels in (("x", PLOT_WIDTH), ("y", PLOT_HEIGHT))
-            for end, outwards in (("min", "-"), ("max", "+"))
-        ),
-    )
     lowest, highest = extent.select("min_value", "max_value").first()
     span = (highest - lowest or 1) if lowest is not None else None
-    points = table.select(
-        F.lit(variable).alias("variable"),
+    points = table.where("x IS NOT NULL").select(
         F.lit(1).alias("panel"),
         F.expr("x / 1000 AS x"),
         F.expr("y / 1000 AS y"),
-        ((F.col(f"{variable}_{aggregate}") - lowest) / span).alias("shade"),
+        ((F.col(quoted(f"{variable}_{aggregate}")) - lowest) / span).alias("shade"),
         F.expr("IF(is_extreme, station_id, NULL) AS label"),
+        F.col("station_id").alias("name"),
     )
-    path = _in_folder(stations, folder, F.lit(f"map {variable} {aggregate}"))
-    return save_figures(panel.withColumn("figure_path", path), points, ["variable"])
+    points = _in_tiles(materialise(points), tile_stations)
+
+    # Kilometres per pixel, equal along both axes so that the map is not distorted.
+    scale = f"greatest((max(x) - min(x)) / {PLOT_WIDTH}, (max(y) - min(y)) / {PLOT_HEIGHT}, 1e-4)"
+    edges = (
+        F.expr(f"(min({axis}) + max({axis})) / 2 {outwards} {scale} * {pixels * (0.5 + FRAME_PADDING)} AS {axis}_{end}")
+        for axis, pixels in (("x", PLOT_WIDTH), ("y", PLOT_HEIGHT))
+        for end, outwards in (("min", "-"), ("max", "+"))
+    )
+    low, high = (F.format_number(F.lit(value).cast("double"), 3) for value in (lowest, highest))
+    tile = F.format_string(", tile %d-%d", *_TILE)
+    panels = {
+        "panel": F.lit(1),
+        "title": F.concat(F.lit(f"{aggregate.capitalize()} of {variable} by station"), tile),
+        "note": F.concat(F.lit("From "), low, F.lit(" to "), high),
+        "x_label": F.lit("Web Mercator easting (km)"),
+        "y_label": F.lit("Web Mercator northing (km)"),
+        "legend": F.array(F.struct(low, F.lit(0.0)), F.struct(high, F.lit(1.0))),
+        "figure_path": _in_folder(stations, folder, F.concat(F.lit(f"map {variable} {aggregate}"), tile)),
+    }
+    return save_figures(points.groupBy(*_TILE).agg(*edges).withColumns(panels), points, _TILE)
+
+
+def _in_tiles(points: DataFrame, size: int) -> DataFrame:
+    """Number columns of equally many points from west to east, and within each the tiles from north to south."""
+    column_size = size * max(ceil(sqrt(points.count() / size)), 1)
+    columns = with_rank(points, "rank", ["x", "name"]).withColumn("tile_column", F.expr(f"rank DIV {column_size} + 1"))
+    ranked = with_total_before(columns, "rank", F.lit(1), [F.desc("y"), "name"], by=["tile_column"])
+    return materialise(ranked.withColumn("tile_row", F.expr(f"rank DIV {size} + 1")))
 
 
 def render_seasonal_figures(
     measurements: DataFrame, folder: str, variable: str, station: str | None = None, pooled: bool = False
 ) -> DataFrame:
     """Per station, or ``pooled``: observations by day of the year, shaded by year, and their trend."""
-    measurements = filter_station(measurements, station)
+    measurements = readings_of(measurements, variable, station)
     if pooled:
         measurements = measurements.withColumn("station_id", F.lit(POOLED_NAME))
-    monthly = materialise(monthly_means(measurements, [variable]))
+    monthly = materialise(monthly_means(measurements, ["reading"]))
     years = monthly.groupBy("station_id").agg(F.min("year").alias("since"), F.max("year").alias("until"))
     panels = seasonal_trends(monthly, ["station_id"]).join(years, "station_id").selectExpr(
         "station_id",
         "1 AS panel",
-        f"'{variable} at ' || station_id AS title",
         """concat_ws(', ', 'Seasonal Mann-Kendall test: ' || trend, format_string('p = %.3f', p_value),
             format_number(slope, 3) || ' per year') AS note""",
         "'Day of the year' AS x_label",
-        f"'{variable}' AS y_label",
         "slice(array((string(since), 0D), (string(until), 1D)), 1, IF(until > since, 2, 1)) AS legend",
         "0 AS x_min",
         "368 AS x_max",
     )
-    points = join_on(dated_values(measurements, [variable]), years, ["station_id"]).selectExpr(
+    panels = panels.withColumns({"title": F.concat(F.lit(f"{variable} at "), "station_id"), "y_label": F.lit(variable)})
+    points = join_on(dated_values(measurements, ["reading"]), years, ["station_id"]).selectExpr(
         "station_id",
         "1 AS panel",
         "day_of_year AS x",
-        f"{variable} AS y",
+        "reading AS y",
         "(year - since) / greatest(until - since, 1) AS shade",
     )
     path = _in_folder(measurements, folder, F.col("title"))

@@ -77,12 +77,17 @@ def _mark(mark: dict) -> str:
     if mark["shade"] is not None:
         colour = bytes(round(light + mark["shade"] * (dark - light)) for light, dark in zip(_LIGHT, _DARK))
         paint = f'fill="#{colour.hex()}" stroke="white"'
-    circle = f'<circle cx="{mark["left"]}" cy="{mark["top"]}" r="4" {paint}/>'
+    hint = mark.get("name") or (f"{mark['count']} points" if mark.get("count", 1) > 1 else "")
+    tooltip = f"<title>{_printable(hint)}</title>" if hint else ""
+    circle = f'<circle cx="{mark["left"]}" cy="{mark["top"]}" r="4" {paint}>{tooltip}</circle>'
     return circle + _text(mark["left"] + 8, mark["top"] + 4, mark["label"], colour=_INK)
 
 
 def _text(left: float, top: float, text: str | None, style: str = "", colour: str = _MUTED) -> str:
     if not text:
         return ""
-    printable = escape(re.sub(r"[\x00-\x1f\ufffe\uffff]", " ", text))
-    return f'<text x="{left:g}" y="{top:g}" fill="{colour}" {style}>{printable}</text>'
+    return f'<text x="{left:g}" y="{top:g}" fill="{colour}" {style}>{_printable(text)}</text>'
+
+
+def _printable(text: str) -> str:
+    return escape(re.sub(r"[\x00-\x1f\ufffe\uffff]", " ", text))

@@ -13,6 +13,7 @@ from saltwedge.operators.lines import MIN_R_SQUARED
 from saltwedge.sources.analyser import read_analyser_exports
 from saltwedge.sources.folders import scan_folder
 from saltwedge.storage.csv_files import write_csv
+from saltwedge.storage.scratch import materialise
 from saltwedge.storage.store import Store
 
 _RUN_ORDER = ["run_name", "raw_file", "first_row_no"]
@@ -21,10 +22,11 @@ _REPORT_COLUMNS = ["label", "measured_at", "conc_mg_l"]
 
 def write_run_reports(injections: DataFrame, location: str, min_r_squared: float = MIN_R_SQUARED) -> Store:
     """Publish ``reports``, and in ``manual_adjustment`` the runs whose level calibration is too poor."""
+    tallies = materialise(runs.tally_runs(injections))
     return publish(
         location,
-        reports=runs.run_reports(injections).sortWithinPartitions(*_RUN_ORDER),
-        manual_adjustment=runs.level_calibration(injections, min_r_squared).where("needs_adjustment"),
+        reports=runs.run_reports(tallies).sortWithinPartitions(*_RUN_ORDER),
+        manual_adjustment=runs.fit_levels(tallies, min_r_squared).where("needs_adjustment"),
     )
 
 
@@ -39,11 +41,12 @@ def report_files(files: DataFrame, location: str, min_r_squared: float = MIN_R_S
     With ``legacy`` the reports follow the older rules. The overview always follows the current ones.
     """
     injections, rejected = read_analyser_exports(files.where(F.col("raw_file").endswith(".txt")))
-    reports = runs.legacy_run_reports(injections) if legacy else runs.run_reports(injections)
+    tallies = materialise(runs.tally_runs(injections))
+    reports = runs.legacy_run_reports(injections) if legacy else runs.run_reports(tallies)
     return publish(
         location,
         reports=reports.sortWithinPartitions(*_RUN_ORDER),
-        run_overview=runs.run_overview(injections, min_r_squared),
+        run_overview=runs.run_overview(tallies, min_r_squared),
         rejected_files=rejected,
     )
 

@@ -5,7 +5,7 @@ anchor a line of peak area on concentration. Its *unknowns* are samples and qual
 measures the top standard again, so its deviation from that standard shows how far the analyser has drifted.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +19,11 @@ from saltwedge.operators.lines import (
     line_inverse,
     line_moments,
     line_value,
+    merge_moments,
     with_line,
 )
-from saltwedge.skew.joins import join_on
-from saltwedge.skew.windows import named
+from saltwedge.skew.joins import join_on, lookup_table
+from saltwedge.skew.windows import Windows, named, over_groups
 
 CURVE = ["raw_file", "curve_id"]
 
@@ -87,8 +88,21 @@ def top_standard() -> Column:
 
 def is_high_check() -> Column:
     """Whether a kept injection that has its curve's ``top_standard`` beside it is a high check."""
-    numbered = _top_label().isin(F.col("sample_name"), F.col("sample_id")).eqNullSafe(True)
-    return _is_filled_vial() & (_has_high_check_label() | numbered)
+    return _is_filled_vial() & _names_high_check()
+
+
+def standards_and_possible_checks(kept: DataFrame) -> DataFrame:
+    """The ``kept_injections`` that are standards, or would be high checks under some curve's top standard.
+
+    A laboratory uses few top standards, so this sheds nearly all samples before they are shuffled to their curve.
+    """
+    tops = kept.where("is_standard").groupBy(*CURVE).agg(top_standard().alias("top_standard"))
+    labels = lookup_table(tops.select(_top_label().alias("label")).dropna().distinct())
+    marked = kept
+    for name in ("sample_name", "sample_id"):
+        marked = join_on(marked, labels.selectExpr(f"label AS {name}", f"true AS {name}_fits"), [name], "left")
+    is_possible = _is_filled_vial() & (_has_high_check_label() | F.col("sample_name_fits") | F.col("sample_id_fits"))
+    return marked.where(F.col("is_standard") | is_possible).select(*kept.columns)
 
 
 def percent_off_top(deviation: Column) -> Column:
@@ -110,6 +124,10 @@ def _has_high_check_label() -> Column:
     return labelled.eqNullSafe(True)
 
 
+def _names_high_check() -> Column:
+    return _has_high_check_label() | _top_label().isin(F.col("sample_name"), F.col("sample_id")).eqNullSafe(True)
+
+
 def curve_aggregates() -> dict[str, Column]:
     """The aggregates over a curve's kept injections that ``with_curve_status`` needs."""
     return {
@@ -128,10 +146,7 @@ def with_curve_status(aggregated: DataFrame, min_r_squared: float = MIN_R_SQUARE
 
 def fit_curves(injections: DataFrame, *aggregates: Column, min_r_squared: float = MIN_R_SQUARED) -> DataFrame:
     """One row per curve: its analyte, its line over the individual standard injections and its status."""
-    return _fit_kept(kept_injections(injections), aggregates, min_r_squared)
-
-
-def _fit_kept(kept: DataFrame, aggregates: Sequence[Column], min_r_squared: float) -> DataFrame:
+    kept = kept_injections(injections)
     # The analyte is found apart, because a single text aggregate would make Spark sort all rows.
     analytes = (
         kept.where("analysis IS NOT NULL")
@@ -199,34 +214,41 @@ def with_high_checks(curves: DataFrame, numbered: DataFrame) -> DataFrame:
     ).drop("check_number", "labelled_checks", "numbered_checks", *ends)
 
 
-def curve_quality(kept: DataFrame, min_r_squared: float = MIN_R_SQUARED) -> DataFrame:
-    """Like ``fit_curves``, from ``kept_injections`` and with each curve's high checks."""
-    curves = _fit_kept(kept, named(labelled_check_range()), min_r_squared)
-    numbered = (
-        kept.select(*CURVE, "conc", F.explode(check_numbers()).alias("check_number"))
-        .where("check_number IS NOT NULL")
-        .groupBy(*CURVE, "check_number")
-        .agg(*named(check_range("numbered", F.lit(True))))
-    )
-    return with_high_checks(curves, numbered)
-
-
-def sample_means(kept: DataFrame, *carry: str) -> DataFrame:
-    """Each sample's mean concentration per curve, pooling its ``kept_injections`` whether adjacent or not."""
-    samples = kept.where(is_sample())
-    return samples.groupBy(*carry, *CURVE, "sample_name").agg(F.avg("conc").alias("conc"))
-
-
 def sample_results(injections: DataFrame, *carry: str, min_r_squared: float = MIN_R_SQUARED) -> DataFrame:
-    """``sample_means`` with the analyte and quality figures of their curve.
+    """Each sample's mean concentration per curve, with the curve's analyte and quality figures.
+
+    A sample's injections are pooled whether adjacent or not. ``carry`` names columns that are constant within
+    a file, such as ``dataset``, to keep in the result.
 
-    ``carry`` names columns that are constant within a file, such as ``dataset``, to keep in the result.
+    The injections are read once and reduced, before any shuffle, to one tally per curve and label. The line,
+    the top standard and with it the high checks then follow from the curve's tallies.
     """
     figures = ["r_squared", "curve_status", "high_check_pct"]
-    kept = kept_injections(injections)
-    curves = curve_quality(kept, min_r_squared).select(*CURVE, "analyte", *figures)
-    results = join_on(sample_means(kept, *carry), curves, CURVE)
-    return results.select(*carry, *CURVE, "sample_name", "analyte", "conc", *figures)
+
+    def results(kept: DataFrame, curves: Windows) -> DataFrame:
+        sample_conc, vial_conc = F.when(is_sample(), F.col("conc")), F.when(_is_filled_vial(), F.col("conc"))
+        tallies = kept.groupBy(*carry, *CURVE, "sample_name", "sample_id", "analysis").agg(
+            F.min("row_no").alias("row_no"),
+            F.bool_or(is_sample()).alias("has_sample"),
+            F.sum(sample_conc).alias("conc_sum"),
+            F.count(sample_conc).alias("conc_count"),
+            F.min(vial_conc).alias("lowest"),
+            F.max(vial_conc).alias("highest"),
+            *named(curve_aggregates()),
+        )
+        analyte = F.expr("min_by(analysis, IF(analysis IS NULL, NULL, row_no))")
+        tallies = curves.total(tallies, analyte=analyte, top_standard=F.max("top_standard"))
+        furthest = F.expr("greatest(abs(top_standard - lowest), abs(top_standard - highest))")
+        deviation = F.max(F.when(_names_high_check(), percent_off_top(furthest)))
+        tallies = merge_moments(curves.total(tallies, high_check_pct=deviation), curves, "standards")
+        return (
+            with_curve_status(tallies.where("has_sample"), min_r_squared)
+            .groupBy(*carry, *CURVE, "sample_name", "analyte", *figures)
+            .agg(F.expr("try_divide(sum(conc_sum), sum(conc_count)) AS conc"))
+        )
+
+    pooled = over_groups(kept_injections(injections), CURVE, results)
+    return pooled.select(*carry, *CURVE, "sample_name", "analyte", "conc", *figures)
 
 
 def spread_analytes(results: DataFrame, columns: Mapping[str, str] = ANALYTE_COLUMNS) -> DataFrame:

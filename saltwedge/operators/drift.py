@@ -12,6 +12,7 @@ from saltwedge.operators.calibration import (
     is_sample,
     kept_injections,
     percent_off_top,
+    standards_and_possible_checks,
     top_standard,
 )
 from saltwedge.operators.lines import line_moments, line_value, with_line
@@ -20,20 +21,18 @@ from saltwedge.skew.windows import Windows, named, over_groups
 
 def high_check_drift(injections: DataFrame) -> DataFrame:
     """One row per curve with high checks: their largest deviation and their line over elapsed hours."""
+    return drift_lines(_over_curves(standards_and_possible_checks(kept_injections(injections)), _timed_checks))
 
-    def summarise(rows: DataFrame, curves: Windows) -> DataFrame:
-        return (
-            _timed_checks(rows, curves)
-            .groupBy(*CURVE)
-            .agg(
-                F.count("*").alias("checks"),
-                F.max(percent_off_top(F.expr("abs(top_standard - conc)"))).alias("high_check_pct"),
-                F.count("elapsed_hours").alias("timed_checks"),
-                *named(line_moments("elapsed_hours", "conc")),
-            )
-        )
-
-    lines = with_line(_over_curves(injections, summarise), allow_flat=True).drop("r_squared")
+
+def drift_lines(checks: DataFrame) -> DataFrame:
+    """``high_check_drift`` from the ``high_check_points``."""
+    moments = checks.groupBy(*CURVE).agg(
+        F.count("*").alias("checks"),
+        F.max(percent_off_top(F.expr("abs(top_standard - conc)"))).alias("high_check_pct"),
+        F.count("elapsed_hours").alias("timed_checks"),
+        *named(line_moments("elapsed_hours", "conc")),
+    )
+    lines = with_line(moments, allow_flat=True).drop("r_squared")
     return lines.withColumnsRenamed({"slope": "drift_per_hour", "intercept": "start_conc"})
 
 
@@ -43,7 +42,8 @@ def high_check_points(injections: DataFrame) -> DataFrame:
     def with_moments(rows: DataFrame, curves: Windows) -> DataFrame:
         return curves.total(_timed_checks(rows, curves), **line_moments("elapsed_hours", "conc"))
 
-    return with_line(_over_curves(injections, with_moments), allow_flat=True).select(
+    relevant = standards_and_possible_checks(kept_injections(injections))
+    return with_line(_over_curves(relevant, with_moments), allow_flat=True).select(
         "raw_file",
         "row_no",
         "curve_id",
@@ -64,7 +64,7 @@ def bracketing_checks(injections: DataFrame) -> DataFrame:
         rows = curves.before(rows.where("is_unknown"), before=F.col("check"))
         return curves.after(rows, after=F.col("check")).where(is_sample() & F.isnull("check"))
 
-    return _over_curves(injections.drop("measured_at"), bracket).selectExpr(
+    return _over_curves(kept_injections(injections.drop("measured_at")), bracket).selectExpr(
         "raw_file",
         "row_no",
         "curve_id",
@@ -76,10 +76,9 @@ def bracketing_checks(injections: DataFrame) -> DataFrame:
     )
 
 
-def _over_curves(injections: DataFrame, step: Callable[[DataFrame, Windows], DataFrame]) -> DataFrame:
+def _over_curves(kept: DataFrame, step: Callable[[DataFrame, Windows], DataFrame]) -> DataFrame:
     """Apply ``step`` to the kept injections of each curve, with the curve's ``top_standard`` on every row."""
     needed = {*CURVE, "row_no", "sample_name", "sample_id", "conc", "measured_at", "is_standard", "is_unknown"}
-    kept = kept_injections(injections)
     kept = kept.select(*(name for name in kept.columns if name in needed))
     return over_groups(
         kept, CURVE, lambda rows, curves: step(curves.total(rows, top_standard=top_standard()), curves)

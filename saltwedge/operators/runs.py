@@ -17,13 +17,14 @@ from saltwedge.operators.frames import decode_missing
 from saltwedge.operators.lines import MIN_R_SQUARED, fit_lines, is_poor_fit
 from saltwedge.skew.joins import join_on
 from saltwedge.skew.windows import Windows, over_groups
+from saltwedge.storage.scratch import materialise
 
 RUN_ANALYTE = ["raw_file", "analyte"]
 
 # Level means closer together than this differ only by rounding.
 _LEVEL_TOLERANCE = 1e-9
 _TRIM_COLUMNS = ["raw_file", "row_no", "sample_type", "analyte", "spl_no"]
-_BLOCK_COLUMNS = ["sample_name", "sample_id", "conc", "measured_at"]
+_TALLY_COLUMNS = ["sample_name", "sample_id", "conc", "area", "measured_at"]
 
 
 def trim_runs(injections: DataFrame) -> DataFrame:
@@ -86,13 +87,10 @@ def _over_trimmed_runs(
     return over_groups(rows, ["raw_file"], trimmed_step)
 
 
-def _number_stretches(
-    rows: DataFrame, windows: Windows, name: str, value: str, counted: Column | bool = True
-) -> DataFrame:
-    """Number the stretches of consecutive rows with equal ``value``, skipping those not ``counted``."""
+def _number_stretches(rows: DataFrame, windows: Windows, name: str, value: str) -> DataFrame:
+    """Number the stretches of consecutive rows with equal ``value``."""
     rows = windows.before(rows, previous=F.struct(value))
-    starts = ~F.col("previous").eqNullSafe(F.struct(value))
-    numbered = windows.running_count(rows, name, starts & counted)
+    numbered = windows.running_count(rows, name, ~F.col("previous").eqNullSafe(F.struct(value)))
     return numbered.withColumn(name, F.col(name).cast("int")).drop("previous")
 
 
@@ -140,61 +138,72 @@ def _needs_adjustment(min_r_squared: float) -> Column:
     return is_poor_fit("r_squared", min_r_squared, inclusive=True).alias("needs_adjustment")
 
 
+def fit_levels(levels: DataFrame, min_r_squared: float = MIN_R_SQUARED) -> DataFrame:
+    """``level_calibration`` from ``standard_level_means`` or from ``tally_runs``."""
+    lines = _fit_levels(levels, "mean_conc", "mean_area").where("levels > 0")
+    return lines.select("*", _needs_adjustment(min_r_squared))
+
+
 def level_calibration(injections: DataFrame, min_r_squared: float = MIN_R_SQUARED) -> DataFrame:
     """Each trimmed run's line of area on concentration over its level means, and whether it is too poor."""
-    lines = _fit_levels(standard_level_means(injections), "mean_conc", "mean_area").where("levels > 0")
-    return lines.select("*", _needs_adjustment(min_r_squared))
+    return fit_levels(standard_level_means(injections), min_r_squared)
 
 
-def inverse_calibration(injections: DataFrame) -> DataFrame:
-    """The older fit: concentration on area with adjusted R-squared, excluded injections still counting."""
-    levels = standard_level_means(injections, keep_excluded=True)
+def _fit_inversely(levels: DataFrame) -> DataFrame:
     lines = _fit_levels(levels, "mean_area", "mean_conc").where("levels > 0")
     adjusted = "IF(levels > 2, 1 - (1 - r_squared) * (levels - 1) / (levels - 2), NULL) AS adj_r_squared"
     return lines.selectExpr("*", adjusted).drop("r_squared")
 
 
-def _labelled_unknowns(rows: DataFrame) -> DataFrame:
-    label = sample_label("sample_name", "sample_id").alias("label")
-    unknowns = rows.where("sample_type = 'Unknown' AND analyte IS NOT NULL")
-    return unknowns.select(*RUN_ANALYTE, "row_no", "conc", "measured_at", label)
-
+def inverse_calibration(injections: DataFrame) -> DataFrame:
+    """The older fit: concentration on area with adjusted R-squared, excluded injections still counting."""
+    return _fit_inversely(standard_level_means(injections, keep_excluded=True))
 
-def _block_means(numbered: DataFrame, number: str) -> DataFrame:
-    """One row per block. A replicate without a concentration leaves the block without a mean."""
-    complete = "count(conc) = count(*)"
-    return numbered.groupBy(*RUN_ANALYTE, number, "label").agg(
-        F.expr("min(row_no) AS first_row_no"),
-        F.expr("count(*) AS replicates"),
-        is_check_label("label").alias("is_check"),
-        F.expr(f"IF({complete}, avg(conc), NULL) AS mean_conc"),
-        F.expr(f"IF({complete}, stddev_samp(conc), NULL) AS std_conc"),
-        F.expr("min_by(measured_at, row_no) AS measured_at"),
-    )
 
+def tally_runs(injections: DataFrame, keep_excluded: bool = False) -> DataFrame:
+    """Trim the runs and reduce them, in one shuffle, to all that reports and figures need.
 
-def replicate_blocks(injections: DataFrame, keep_excluded: bool = False) -> DataFrame:
-    """One row per vial: consecutive unknowns of a trimmed run and analyte that share a label."""
+    A row is a standard level, with its ``spl_no``, ``mean_conc`` and ``mean_area``; or a block of consecutive
+    unknowns that share a ``label``, with its ``block_no`` and ``block_conc``; or the run's other rows. A
+    replicate without a concentration leaves its block without one.
+    """
 
-    def blocks(rows: DataFrame, runs: Windows) -> DataFrame:
-        numbered = _number_stretches(_labelled_unknowns(rows), runs.within("analyte"), "block_no", "label")
-        return _block_means(numbered, "block_no")
+    def tally(rows: DataFrame, runs: Windows) -> DataFrame:
+        label = F.when(F.col("sample_type") == "Unknown", sample_label("sample_name", "sample_id"))
+        rows = rows.where("analyte IS NOT NULL").withColumns(
+            {"label": label, "spl_no": F.expr("IF(sample_type = 'Standard', spl_no, NULL)")}
+        )
+        analytes, is_check = runs.within("analyte"), is_check_label("label")
+        starts_block = F.expr("label IS NOT NULL AND NOT label <=> previous_label")
+        rows = analytes.running_count(analytes.before(rows, previous_label=F.col("label")), "block_no", starts_block)
+        rows = analytes.running_count(rows, "check_no", starts_block & is_check)
+        block_no, complete = F.expr("IF(label IS NULL, NULL, int(block_no)) AS block_no"), "count(conc) = count(*)"
+        return rows.groupBy(*RUN_ANALYTE, "spl_no", block_no, "label").agg(
+            F.expr("min(row_no) AS first_row_no"),
+            F.expr("count(*) AS replicates"),
+            is_check.alias("is_check"),
+            F.expr("int(max(check_no)) AS check_no"),
+            F.expr(f"IF({complete}, avg(conc), NULL) AS block_conc"),
+            F.expr(f"IF({complete}, stddev_samp(conc), NULL) AS std_conc"),
+            F.expr("min_by(measured_at, row_no) AS measured_at"),
+            F.expr("IF(spl_no IS NULL, NULL, avg(conc)) AS mean_conc"),
+            F.expr("IF(spl_no IS NULL, NULL, avg(area)) AS mean_area"),
+        )
 
-    return _over_trimmed_runs(injections, _BLOCK_COLUMNS, blocks, keep_excluded)
+    return _over_trimmed_runs(injections, _TALLY_COLUMNS, tally, keep_excluded)
 
 
-def qc_check_series(injections: DataFrame) -> DataFrame:
-    """The check blocks of each run and analyte. Trays alternate low and high checks, whatever the labels."""
+def replicate_blocks(tallies: DataFrame) -> DataFrame:
+    """One row per vial among ``tally_runs``, with how well its replicates agree."""
+    figures = ["first_row_no", "replicates", "is_check", "block_conc AS mean_conc", "std_conc", "measured_at"]
+    return tallies.where("label IS NOT NULL").selectExpr(*RUN_ANALYTE, "block_no", "label", *figures)
 
-    def checks(rows: DataFrame, runs: Windows) -> DataFrame:
-        is_check = is_check_label("label")
-        unknowns = _labelled_unknowns(rows)
-        numbered = _number_stretches(unknowns, runs.within("analyte"), "check_no", "label", is_check)
-        return _block_means(numbered.where(is_check), "check_no")
 
+def qc_check_series(tallies: DataFrame) -> DataFrame:
+    """The check blocks among ``tally_runs``. Trays alternate low and high checks, whatever the labels."""
     series = "IF(check_no % 2 = 1, 'low', 'high') AS series"
-    blocks = _over_trimmed_runs(injections, _BLOCK_COLUMNS, checks)
-    return blocks.selectExpr(*RUN_ANALYTE, "check_no", series, "label", "measured_at", "mean_conc")
+    figures = ["label", "measured_at", "block_conc AS mean_conc"]
+    return tallies.where("is_check").selectExpr(*RUN_ANALYTE, "check_no", series, *figures)
 
 
 def _report_rows(blocks: DataFrame, name: Column) -> DataFrame:
@@ -209,42 +218,27 @@ def _report_rows(blocks: DataFrame, name: Column) -> DataFrame:
     )
 
 
-def run_reports(injections: DataFrame) -> DataFrame:
+def run_reports(tallies: DataFrame) -> DataFrame:
     """The label, time and concentration of every block that is no check, under its report's ``run_name``."""
-    return _report_rows(replicate_blocks(injections).where("NOT is_check"), run_name("analyte", "raw_file"))
+    return _report_rows(replicate_blocks(tallies).where("NOT is_check"), run_name("analyte", "raw_file"))
 
 
 def legacy_run_reports(injections: DataFrame) -> DataFrame:
     """Reports by the older rules: only numeric labels are samples, and excluded injections still count."""
-    samples = replicate_blocks(injections, keep_excluded=True).where(is_numeric_label("label"))
-    fits = inverse_calibration(injections).select(*RUN_ANALYTE, "adj_r_squared")
+    tallies = materialise(tally_runs(injections, keep_excluded=True))
+    samples = replicate_blocks(tallies).where(is_numeric_label("label"))
+    fits = _fit_inversely(tallies).select(*RUN_ANALYTE, "adj_r_squared")
     return join_on(_report_rows(samples, legacy_run_name("analyte", "raw_file")), fits, RUN_ANALYTE, "left")
 
 
-def run_overview(injections: DataFrame, min_r_squared: float = MIN_R_SQUARED) -> DataFrame:
-    """One row per trimmed run and analyte: the size of its report, and whether it has checks and a good fit."""
-
-    def tally(rows: DataFrame, runs: Windows) -> DataFrame:
-        # Standards are tallied per level and all other rows under a null level, so one pass serves both.
-        label = F.when(F.col("sample_type") == "Unknown", sample_label("sample_name", "sample_id"))
-        rows = rows.where("analyte IS NOT NULL").withColumns(
-            {"label": label, "level": F.expr("IF(sample_type = 'Standard', spl_no, NULL)")}
-        )
-        rows = runs.within("analyte").before(rows, previous_label=F.col("label"))
-        starts_block = F.expr("label IS NOT NULL AND NOT label <=> previous_label")
-        return rows.groupBy(*RUN_ANALYTE, "level").agg(
-            F.count_if(starts_block & ~is_check_label("label")).alias("sample_blocks"),
-            F.bool_or(is_check_label("label")).alias("has_check"),
-            F.expr("avg(IF(level IS NULL, NULL, conc)) AS mean_conc"),
-            F.expr("avg(IF(level IS NULL, NULL, area)) AS mean_area"),
-        )
-
+def run_overview(tallies: DataFrame, min_r_squared: float = MIN_R_SQUARED) -> DataFrame:
+    """One row per run and analyte of ``tally_runs``: its report's size, and whether it has checks and a good fit."""
     lines = _fit_levels(
-        _over_trimmed_runs(injections, ["sample_name", "sample_id", "conc", "area"], tally),
+        tallies,
         "mean_conc",
         "mean_area",
-        F.sum("sample_blocks").alias("sample_blocks"),
-        F.bool_or("has_check").alias("drift_check_available"),
+        F.expr("count_if(label IS NOT NULL AND NOT is_check) AS sample_blocks"),
+        F.bool_or("is_check").alias("drift_check_available"),
     )
     return lines.select(
         *RUN_ANALYTE,

@@ -35,12 +35,12 @@ def inverse_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replicate_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consecutive injections of each vial, and how well they agree."""
-    return runs.replicate_blocks(read_injections(spark, data_dir)).drop("measured_at")
+    return runs.replicate_blocks(runs.tally_runs(read_injections(spark, data_dir))).drop("measured_at")
 
 
 def qc_check_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's low and high quality checks over time."""
-    return runs.qc_check_series(read_injections(spark, data_dir))
+    return runs.qc_check_series(runs.tally_runs(read_injections(spark, data_dir)))
 
 
 def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,19 @@
 """Saved figures are valid SVG, and show the data where it belongs."""
 
+from collections import defaultdict
 from datetime import datetime
 from pathlib import Path
 from xml.etree import ElementTree
 
-from pytest import approx
+from pyspark.errors import PySparkException
+from pytest import approx, raises
 
 from saltwedge.figures.analyser import render_qa_figures
-from saltwedge.figures.stations import render_seasonal_figures
+from saltwedge.figures.stations import render_seasonal_figures, render_station_map
 from saltwedge.figures.svg import PLOT_WIDTH
 from saltwedge.plans import analyser, stations
-from saltwedge.sources.tables import read_injections
-from tests.support.tables import assert_same_rows, frame, sql_rows, write_tables
+from saltwedge.sources.tables import read_injections, read_table
+from tests.support.tables import frame, sql_rows, write_tables
 from tests.support.worked_run import WORKED_RUN
 
 
@@ -28,18 +30,25 @@ def marks(panel):
     return sorted(circle for circle in circles if circle[0] <= PLOT_WIDTH)
 
 
-def test_every_curve_gets_its_own_figure(spark, data_dir):
-    figures = analyser.render_qa_figures(spark, data_dir)
-    columns = ["raw_file", "curve_id", "analyte", "curve_status"]
-    expected = [{name: row[name] for name in columns} for row in sql_rows("calibration_curves", data_dir)]
-    assert_same_rows(figures.select(*columns), expected)
-    assert figures.select("figure_path").distinct().count() == len(expected)
-    with_checks = {(row["raw_file"], row["curve_id"]) for row in sql_rows("high_check_drift", data_dir)}
-    for figure in figures.collect():
-        calibration, drift = panels(figure)
-        assert figure.curve_status in words(calibration)
-        assert ("not available" in words(drift)) != ((figure.raw_file, figure.curve_id) in with_checks)
-        assert len(marks(calibration) + marks(drift)) == figure.marks
+def test_every_run_and_analyte_gets_a_figure_with_all_its_curves(spark, data_dir):
+    curves = defaultdict(list)
+    for curve in sorted(sql_rows("calibration_curves", data_dir), key=lambda row: row["curve_id"]):
+        curves[curve["raw_file"], curve["analyte"]].append(curve)
+    timed = {(row["raw_file"], row["curve_id"]): row["timed_checks"] for row in sql_rows("high_check_drift", data_dir)}
+    figures = analyser.render_qa_figures(spark, data_dir).collect()
+    assert len({figure.figure_path for figure in figures}) == len(figures) == len(curves)
+    for figure in figures:
+        own, drawn = curves[figure.raw_file, figure.analyte], panels(figure)
+        for curve, calibration, drift in zip(own, drawn[::2], drawn[1::2], strict=True):
+            assert curve["curve_status"] in words(calibration)
+            assert ("not available" in words(drift)) != ((figure.raw_file, curve["curve_id"]) in timed)
+        assert sum(len(marks(panel)) for panel in drawn) == figure.marks
+        assert figure.points == sum(c["standards"] + timed.get((figure.raw_file, c["curve_id"]), 0) for c in own)
+
+
+def test_figures_are_not_saved_on_a_workers_own_disk(spark, tmp_path):
+    with raises(PySparkException, match="has no scheme"):
+        render_qa_figures(read_injections(spark, write_tables(tmp_path, injections=WORKED_RUN)))
 
 
 def test_marks_and_line_are_drawn_to_scale_inside_the_root(spark, tmp_path):
@@ -67,11 +76,32 @@ def test_run_figures_say_what_needs_attention(spark, data_dir):
     assert not any(run["sample_blocks"] or run["drift_check_available"] or run["r_squared"] for run in runs.values())
 
 
-def test_map_names_the_most_unusual_stations(spark, sample_dir):
-    (figure,) = stations.render_station_map(spark, sample_dir).collect()
-    table = sql_rows("station_map_table", sample_dir)
-    named = {row["station_id"] for row in table} & set(words(panels(figure)[0]).splitlines())
-    assert named == {row["station_id"] for row in table if row["is_extreme"] and row["x"] is not None}
+def drawn_stations(figures):
+    """Each station's fill colour, and the stations whose name is printed."""
+    tiles = [panels(figure)[0] for figure in figures]
+    fills = [(mark[0].text, mark.get("fill")) for tile in tiles for mark in tile.findall("{*}circle") if len(mark)]
+    assert len(dict(fills)) == len(fills)
+    return dict(fills), {text.text for tile in tiles for text in tile.findall("{*}text")} & dict(fills).keys()
+
+
+def test_map_draws_every_station_and_names_the_most_unusual(spark, sample_dir, tmp_path):
+    tables = (read_table(spark, sample_dir, name) for name in ("measurements", "stations"))
+    figures = render_station_map(*tables, str(tmp_path), "npoc_ppm", "median", tile_stations=20).collect()
+    table = [row for row in sql_rows("station_map_table", sample_dir) if row["x"] is not None]
+    fills, named = drawn_stations(figures)
+    assert {name: fill == "none" for name, fill in fills.items()} == {
+        row["station_id"]: row["npoc_ppm_median"] is None for row in table
+    }
+    assert named == {row["station_id"] for row in table if row["is_extreme"]}
+    assert max(figure.marks for figure in figures) == 20
+
+
+def test_adjacent_extremes_are_both_named_in_their_own_colours(spark, tmp_path):
+    network = [("low", 30.0, 0), ("high", 30.003, 50), ("far", 40.0, 25)]
+    rows = [{"station_id": name, "latitude": north, "longitude": -88, "ph": ph} for name, north, ph in network]
+    tables = (frame(spark, name, rows) for name in ("measurements", "stations"))
+    fills, named = drawn_stations(render_station_map(*tables, str(tmp_path), "ph").collect())
+    assert named >= {"low", "high"} and (fills["low"], fills["high"]) == ("#86b6ef", "#0d295c")
 
 
 def test_seasonal_figures_state_the_trend(spark, data_dir):
@@ -83,4 +113,5 @@ def test_seasonal_figures_state_the_trend(spark, data_dir):
 
 def test_a_figure_does_not_grow_with_its_rows(spark, tmp_path):
     rows = ({"station_id": "A", "sampled_at": datetime(2020, 1, 1), "ph": number / 7} for number in range(20_000))
-    assert 100 < render_seasonal_figures(frame(spark, "measurements", rows), str(tmp_path), "ph").first().marks <= 131
+    (figure,) = render_seasonal_figures(frame(spark, "measurements", rows), str(tmp_path), "ph").collect()
+    assert 100 < figure.marks <= 131 and figure.points == 20_000

@@ -14,6 +14,7 @@ WITH_A_ROUTE_FOR_HOT_KEYS = [
     "borrow_earlier_curve",
     "bracketing_checks",
     "calibration_history",
+    "carbon_nitrogen_results",
     "clean_particulate_cn",
     "extreme_stations",
     "find_copied_runs",
@@ -82,5 +83,5 @@ class TestHotKeys:
 @pytest.mark.parametrize("name", QUERIES)
 class TestEmptyTables:
     def test_query_runs(self, on_empty_tables, name):
-        rows_regardless = {"backfill_counts": 2, "map_extent": 21, "render_station_map": 1}
+        rows_regardless = {"backfill_counts": 2, "map_extent": 21}
         assert len(on_empty_tables[name].result()) == rows_regardless.get(name, 0)
