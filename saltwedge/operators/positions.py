@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from saltwedge.functions.geo import EARTH_RADIUS_M, great_circle_m, is_valid_position
 from saltwedge.schemas import MEASUREMENT_KEY
 from saltwedge.skew.components import connected_components
-from saltwedge.skew.joins import join_on
+from saltwedge.skew.groups import split_by_size
+from saltwedge.skew.joins import join_on, lookup_table
 from saltwedge.skew.medians import aggregate_with_medians
 from saltwedge.skew.nearest import CUBE, cubes_in_reach, in_cubes, nearest_points
 from saltwedge.storage.scratch import materialise
@@ -20,7 +21,12 @@ def sample_position_offsets(measurements: DataFrame, stations: DataFrame, far_m:
     """Per station, how far its samples were taken from the position at which maps show it."""
     mapped = stations.where(is_valid_position()).select("station_id", F.struct(*POSITION).alias("mapped"))
     offset = great_circle_m(*POSITION, "mapped.latitude", "mapped.longitude")
-    samples = join_on(measurements.where(is_valid_position()), mapped, ["station_id"])
+    ordinary, oversized = split_by_size(measurements.where(is_valid_position()), ["station_id"])
+    samples = join_on(ordinary, mapped, ["station_id"])
+    if oversized is not None:
+        # Busy stations are few, so their positions go to their samples instead of the other way round.
+        busy = lookup_table(join_on(mapped, oversized.select("station_id").distinct(), ["station_id"], "left_semi"))
+        samples = samples.unionByName(join_on(oversized, busy, ["station_id"]))
     return aggregate_with_medians(
         samples.withColumn("offset_m", offset),
         ["station_id"],

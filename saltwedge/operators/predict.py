@@ -15,6 +15,7 @@ from saltwedge.operators.frames import decode_missing, require_variable
 from saltwedge.schemas import MEASUREMENT_KEY
 from saltwedge.skew.joins import join_on
 from saltwedge.skew.medians import aggregate_with_medians
+from saltwedge.skew.ordering import with_total_before
 from saltwedge.storage.scratch import materialise
 
 FIELD_READINGS = ("salinity_psu", "temp_c")
@@ -65,12 +66,15 @@ def _linear(features: Sequence[str], weights: np.ndarray) -> Column:
     return sum(F.col(feature) * weight for feature, weight in zip(features, weights.tolist()))
 
 
-def score_injections(injections: DataFrame) -> DataFrame:
+def score_injections(injections: DataFrame, bin_width: float = 0.01) -> DataFrame:
     """The chance that an operator strikes out each injection, by logistic regression on past decisions.
 
     The evidence is how far the peak area lies from the median of its replicates, and whether the analyser
     reported it over range. ``split`` is 'new' for injections that nobody has reviewed yet, 'test' for row
     numbers divisible by five, and otherwise 'train'.
+
+    All training rows count. For the fit, though not for the scores, their log deviation is rounded to a
+    multiple of ``bin_width``, which reduces them to a small histogram in one pass.
     """
     reviewed = F.expr("(excluded IN (0, 1)) <=> true")
     rows = injections.withColumns({"area": present("area"), "reviewed": reviewed}).where("area IS NOT NULL")
@@ -90,7 +94,7 @@ def score_injections(injections: DataFrame) -> DataFrame:
     )
 
     # Binned logarithms of doubles take a bounded number of values, so this histogram is small at any scale.
-    bins = (F.expr(f"rint({name} * 20) / 20") for name in features)
+    bins = (F.rint(F.col(name) / bin_width) * bin_width for name in features)
     histogram = rows.where("split = 'train'").groupBy(*bins).agg(F.count("*"), F.sum("excluded")).collect()
     histogram = np.reshape(sorted(histogram), (-1, len(features) + 2))
     weights = _fit_logistic(histogram, _PRIOR_WEIGHTS, free=[0, 1, 2])
@@ -123,18 +127,13 @@ def _fit_logistic(histogram: np.ndarray, weights: np.ndarray, free: list[int]) -
 
 
 def area_under_roc(scores: DataFrame) -> DataFrame:
-    """One row with the number of held-out rows of ``score_injections`` and their ``auc``.
-
-    Scores whose log odds agree to three decimals count as tied, which bounds the rows that must be ranked.
-    """
-    log_odds = "ln(greatest(score, 1e-16)) - ln(greatest(1 - score, 1e-16))"
-    return (
+    """One row with the number of held-out rows of ``score_injections`` and their exact ``auc``."""
+    tallies = (
         scores.where("split = 'test'")
-        .groupBy("split", F.expr(f"rint(({log_odds}) * 1000) AS bin"))
+        .groupBy("score")
         .agg(F.expr("count_if(excluded = 1) AS positives"), F.expr("count_if(excluded = 0) AS negatives"))
-        .selectExpr("*", "sum(negatives) OVER (PARTITION BY split ORDER BY bin) - negatives / 2 AS beaten")
-        .selectExpr(
-            "coalesce(sum(positives + negatives), 0) AS test_rows",
-            "try_divide(sum(positives * beaten), double(sum(positives)) * sum(negatives)) AS auc",
-        )
+    )
+    return with_total_before(tallies, "beaten", F.col("negatives"), ["score"]).selectExpr(
+        "coalesce(sum(positives + negatives), 0) AS test_rows",
+        "try_divide(sum(positives * (beaten + negatives / 2)), double(sum(positives)) * sum(negatives)) AS auc",
     )

@@ -1,8 +1,11 @@
 """Repair poor calibrations as an operator would: drop the worst standard and refit, until the curve passes."""
 
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict, deque
+from collections.abc import Iterator, Sequence
+from fractions import Fraction
 from functools import partial
+from itertools import groupby, takewhile
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -80,25 +83,32 @@ def _peel_in_passes(points: DataFrame, min_r_squared: float) -> DataFrame:
 
 
 def _worst_and_rest(points: DataFrame) -> DataFrame:
-    """Per curve, up to a task's worth of its worst standards, and a summary of the others.
+    """Per curve, about a task's worth of its worst standards, and a summary of the others.
 
-    Only standards that tie for the very worst residual, and so are all next in line, can exceed that number.
+    If more than that tie for the worst residual, the task gets the earliest and those equal to it in the rows
+    that follow soon after. Equal ones further on wait among the rest as its ``twins``.
     """
+    limit = max_group_rows(points.sparkSession)
     lines = fit_lines(points, CURVE, "conc", "area").drop("r_squared")
     residual = F.round(F.abs(F.col("area") - line_value("conc")), _DECIMALS)
     scored = join_on(points, lookup_table(lines), CURVE).withColumn("residual", residual)
 
     # The residuals beyond which the worst half lies, the worst quarter and so on. A curve that fits needs none.
     cuts = F.percentile_approx("residual", [1 - 0.5**halvings for halvings in range(1, 48)])
-    halvings = F.ceil(F.log2(F.count("*") / max_group_rows(points.sparkSession))).cast("int")
-    cutoffs = scored.groupBy(*CURVE).agg(F.get(cuts, halvings - 1).alias("cutoff"), F.max("residual").alias("worst"))
+    halvings = F.ceil(F.log2(F.count("*") / limit)).cast("int")
+    cutoffs = scored.groupBy(*CURVE).agg(
+        F.get(cuts, halvings - 1).alias("cutoff"), F.expr("min(struct(-residual, row_no, conc, area)) AS worst")
+    )
     scored = join_on(scored, lookup_table(cutoffs), CURVE)
-    is_chosen = F.expr("cutoff IS NULL OR residual > cutoff OR residual = worst")
+    is_twin = F.expr("conc = worst.conc AND area = worst.area")
+    is_chosen = F.expr("cutoff IS NULL OR residual > cutoff") | (is_twin & F.expr(f"row_no - worst.row_no < {limit}"))
 
     summary = F.struct(
         F.count("*").alias("count"),
         F.count_distinct("conc").alias("levels"),
-        *(F.max(name).alias(name) for name in ("residual", "slope", "intercept")),
+        F.max(F.when(is_twin, 0).otherwise(F.col("residual"))).alias("residual"),
+        F.max(F.when(is_twin, F.array("conc", "area"))).alias("twins"),
+        *(F.max(name).alias(name) for name in ("slope", "intercept")),
         *named(line_moments("conc", "area")),
     )
     rest = scored.where(~is_chosen).groupBy(*CURVE).agg(summary.alias("rest"))
@@ -112,6 +122,65 @@ class _Fit(NamedTuple):
     r_squared: float
 
 
+class _Sums:
+    """The sums behind a line. They are exact, so taking a wild point out again leaves no trace of it."""
+
+    def __init__(self):
+        self.count = self.x = self.y = self.xx = self.xy = self.yy = 0
+
+    def add(self, count: int, x: float, y: float, spreads: Sequence[float] = (0, 0, 0)) -> None:
+        """Add points with these means and this variance of x, covariance and variance of y."""
+        x, y, xx, xy, yy = map(Fraction, (x, y, *spreads))
+        self.count += count
+        self.x += count * x
+        self.y += count * y
+        self.xx += count * (x * x + xx)
+        self.xy += count * (x * y + xy)
+        self.yy += count * (y * y + yy)
+
+    def fit(self) -> _Fit:
+        x_mean, y_mean = self.x / self.count, self.y / self.count
+        sxx, sxy, syy = self.xx - self.x * x_mean, self.xy - self.x * y_mean, self.yy - self.y * y_mean
+        slope = sxy / sxx
+        return _Fit(self.count, float(slope), float(y_mean - slope * x_mean), min(float(slope * sxy / syy), 1.0))
+
+
+class _Standards:
+    """A curve's remaining standards. Each level's areas are sorted, so the worst is at an end of some level."""
+
+    def __init__(self, row_nos: np.ndarray, concs: np.ndarray, areas: np.ndarray):
+        self.rows = defaultdict(deque)
+        for conc, area, row_no in sorted(zip(concs.tolist(), areas.tolist(), row_nos.tolist())):
+            self.rows[conc, area].append(row_no)
+        self._levels = {conc: deque(area for _, area in points) for conc, points in groupby(self.rows, itemgetter(0))}
+        self._concs = np.array(list(self._levels))
+        self._ends = np.array([(level[0], level[-1]) for level in self._levels.values()])
+
+    def worst(self, fit: _Fit) -> tuple[float, tuple[float, float]]:
+        """The largest residual, and the concentration and area of the earliest standard that has it."""
+
+        def residual(conc, area):
+            return np.abs(area - fit.slope * conc - fit.intercept).round(_DECIMALS)
+
+        at_ends = residual(self._concs[:, None], self._ends)
+        largest, tied = np.nanmax(at_ends), []
+        for level, end in np.argwhere(at_ends == largest):
+            conc = self._concs[level]
+            inwards = reversed(self._levels[conc]) if end else self._levels[conc]
+            tied += takewhile(lambda point: residual(*point) == largest, ((conc, area) for area in inwards))
+        return largest, min(tied, key=lambda point: self.rows[point][0])
+
+    def remove(self, conc: float, area: float) -> int:
+        """Take out the earliest standard at this point, and return its row."""
+        row_no = self.rows[conc, area].popleft()
+        if not self.rows[conc, area]:
+            del self.rows[conc, area]
+            level = self._levels[conc]
+            del level[-1 if level[-1] == area else level.index(area)]
+            self._ends[self._concs.searchsorted(conc)] = (level[0], level[-1]) if level else np.nan
+        return row_no
+
+
 def _peel_batches(batches: Iterator[pd.DataFrame], min_r_squared: float) -> Iterator[pd.DataFrame]:
     for batch in batches:
         yield pd.DataFrame(
@@ -122,24 +191,28 @@ def _peel_batches(batches: Iterator[pd.DataFrame], min_r_squared: float) -> Iter
 
 def _peel(curve: dict, min_r_squared: float) -> tuple:
     """Remove one curve's worst standards; returns their rows, the last fit and whether the curve is finished."""
-    rows, x, y, rest = curve["row_no"], curve["conc"], curve["area"], curve.get("rest")
-    concs, areas = Counter(x.tolist()), Counter(y.tolist())
+    left, sums, rest = _Standards(curve["row_no"], curve["conc"], curve["area"]), _Sums(), curve.get("rest")
+    concs, areas = Counter(curve["conc"].tolist()), Counter(curve["area"].tolist())
+    for point, rows in left.rows.items():
+        sums.add(len(rows), *point)
     if rest:
+        spreads = [rest[name] for name in ("x_variance", "covariance", "y_variance")]
+        sums.add(int(rest["count"]), rest["x_mean"], rest["y_mean"], spreads)
         concs.update([rest["x_min"], rest["x_max"], *(["between"] if rest["levels"] > 2 else [])])
         areas.update([rest["y_min"], rest["y_max"]])
 
     removed = []
-    while (fit := _fit(x, y, rest)).r_squared < min_r_squared:
-        residuals = np.abs(y - fit.slope * x - fit.intercept).round(_DECIMALS)
-        largest = residuals.max(initial=0)
+    while (fit := sums.fit()).r_squared < min_r_squared:
+        # Twins among the rest cannot be next in line while an earlier one is still at hand.
+        if not left.rows or (rest and rest["twins"] is not None and tuple(rest["twins"]) not in left.rows):
+            return removed, *fit, False
+        largest, (conc, area) = left.worst(fit)
         if rest and removed and largest <= _largest_possible_residual(rest, fit):
             return removed, *fit, False
-        tied = np.flatnonzero(residuals == largest)
-        worst = tied[rows[tied].argmin()]
-        if _take(concs, x[worst]) < MIN_LEVELS or _take(areas, y[worst]) < 2:
+        if _take(concs, conc) < MIN_LEVELS or _take(areas, area) < 2:
             break
-        removed.append(int(rows[worst]))
-        rows, x, y = np.delete(rows, worst), np.delete(x, worst), np.delete(y, worst)
+        removed.append(left.remove(conc, area))
+        sums.add(-1, conc, area)
     return removed, *fit, True
 
 
@@ -151,20 +224,6 @@ def _take(values: Counter, value: float) -> int:
     return len(values)
 
 
-def _fit(x: np.ndarray, y: np.ndarray, rest: dict | None) -> _Fit:
-    """The least-squares line through the points and those that ``rest`` summarises."""
-    rest = rest or dict.fromkeys(("count", "x_mean", "y_mean", "x_variance", "y_variance", "covariance"), 0)
-    others = int(rest["count"])
-    count = len(x) + others
-    x_mean, y_mean = (x.sum() + others * rest["x_mean"]) / count, (y.sum() + others * rest["y_mean"]) / count
-    dx, dy, rest_dx, rest_dy = x - x_mean, y - y_mean, rest["x_mean"] - x_mean, rest["y_mean"] - y_mean
-    sxx = (dx * dx).sum() + others * (rest["x_variance"] + rest_dx * rest_dx)
-    sxy = (dx * dy).sum() + others * (rest["covariance"] + rest_dx * rest_dy)
-    syy = (dy * dy).sum() + others * (rest["y_variance"] + rest_dy * rest_dy)
-    slope = sxy / sxx
-    return _Fit(count, slope, y_mean - slope * x_mean, min(slope * sxy / syy, 1.0))
-
-
 def _largest_possible_residual(rest: dict, fit: _Fit) -> float:
     """No residual among the rest has grown by more than the line has moved at either end of their range."""
     turned, lifted = fit.slope - rest["slope"], fit.intercept - rest["intercept"]

@@ -7,14 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saltwedge.operators.frames import decode_missing, per_variable
-from saltwedge.skew.windows import over_groups
+from saltwedge.skew.ordering import with_rank
 from saltwedge.storage.scratch import materialise
 
 WATER_TYPE_VARIABLES = ("salinity_psu", "npoc_ppm", "tn_ppm")
 
-# The search ends when at most this share of the stations would still change cluster.
-_SETTLED_SHARE = 0.01
-
 
 def cluster_stations(
     measurements: DataFrame, variables: Sequence[str] = WATER_TYPE_VARIABLES, k: int = 4
@@ -38,7 +35,7 @@ def cluster_stations(
         for name in variables
     }
     points = materialise(_with_bands(means, variables[0], scales.stations, k).withColumns(axes))
-    cluster = _settle(points, list(axes), k, scales.stations)
+    cluster = _settle(points, list(axes), k)
     return points.select("station_id", *variables, cluster.alias("cluster"))
 
 
@@ -51,27 +48,20 @@ def cluster_centres(clustered: DataFrame) -> DataFrame:
 
 def _with_bands(means: DataFrame, variable: str, stations: int, k: int) -> DataFrame:
     """Add ``band``, which is ``ntile(k) - 1`` by the variable, without sorting in a single task."""
-    # The IDs rise with the sort order but have gaps. The checkpoint fixes them before they are counted.
-    in_order = materialise(means.orderBy(variable, "station_id").withColumn("id", F.monotonically_increasing_id()))
-    ranked = over_groups(
-        in_order.withColumn("network", F.lit("all")),
-        ["network"],
-        lambda rows, network: network.running_count(rows, "rank", F.lit(True)),
-        order=["id"],
-    )
+    ranked = with_rank(means, "rank", [variable, "station_id"])
     band_ends = np.cumsum([stations // k + (band < stations % k) for band in range(k)])
-    return ranked.withColumn("band", F.expr(" + ".join(f"int(rank > {end})" for end in band_ends)))
+    return ranked.withColumn("band", F.expr(" + ".join(f"int(rank >= {end})" for end in band_ends)))
 
 
-def _settle(points: DataFrame, axes: list[str], k: int, stations: int) -> Column:
-    """An assignment of points to clusters under which nearly all lie nearest to their own cluster's mean."""
+def _settle(points: DataFrame, axes: list[str], k: int) -> Column:
+    """An assignment of points to clusters under which each lies nearest to its own cluster's mean."""
     cluster = F.col("band")
     centres, _ = _step(points, axes, cluster, cluster)
     while True:
         seeded = _fill_empty_clusters(points, axes, centres, k)
         nearest = _nearest(axes, seeded)["cluster"]
         moved_centres, moved = _step(points, axes, cluster, nearest)
-        if len(seeded) == len(centres) and moved <= stations * _SETTLED_SHARE:
+        if len(seeded) == len(centres) and not moved:
             return cluster
         cluster, centres = nearest, moved_centres
 

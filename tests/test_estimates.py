@@ -141,7 +141,7 @@ def test_exclusion_model_is_as_good_as_the_replicate_rule_on_held_out_rows(spark
 
     scores, baseline, labels = zip(*held_out)
     assert plain_auc(scores, labels) >= plain_auc(baseline, labels) - 0.03
-    assert predict.area_under_roc(scored).first() == (len(labels), pytest.approx(plain_auc(scores, labels), abs=0.002))
+    assert predict.area_under_roc(scored).first() == (len(labels), pytest.approx(plain_auc(scores, labels), abs=1e-12))
 
 
 def test_exclusion_model_ignores_held_out_labels_and_scores_new_rows(spark, odd_dir):

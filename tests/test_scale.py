@@ -8,13 +8,19 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from saltwedge.plans import analyser, runs, stations
+from saltwedge.operators import calibration
+from saltwedge.plans import analyser, files, runs, stations, streams
 from saltwedge.skew import joins
 from saltwedge.skew.components import connected_components
 from saltwedge.skew.groups import first_per_key, split_by_size
 from saltwedge.skew.medians import aggregate_with_medians
+from saltwedge.skew.ordering import with_total_before
 from saltwedge.skew.windows import over_groups
-from tests.support.tables import assert_same_rows, settings
+from saltwedge.sources.tables import stream_table
+from saltwedge.streaming.measurements import stream_duplicate_alerts
+from tests.support.plans import executed_plans
+from tests.support.tables import assert_same_rows, frame, settings
+from tests.support.worked_run import WORKED_RUN
 
 
 def final_plan(rows, capsys):
@@ -63,6 +69,14 @@ def test_sliced_windows_equal_plain_ones(spark, tiny_tasks):
     assert_same_rows(over_groups(rows, ["key"], step), expected)
 
 
+def test_running_totals_span_many_ranges(spark):
+    rows = spark.range(3000).selectExpr("IF(id % 3 = 0, NULL, id % 7) AS key", "xxhash64(id) AS place", "id AS value")
+    earlier = Window.partitionBy("key").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = with_total_before(rows, "before", F.col("value"), ["place"], by=["key"])
+        assert_same_rows(found, rows.withColumn("before", F.coalesce(F.sum("value").over(earlier), F.lit(0))))
+
+
 def test_medians_of_large_groups_are_exact(spark, either_route):
     dice = Random(6)
     groups = {
@@ -128,11 +142,46 @@ def test_first_rows_are_chosen_before_the_shuffle(spark, capsys):
     assert re.search(r"row_number\(\), 1, Partial", plan)
 
 
-def test_sample_results_aggregate_pruned_scans(spark, sample_dir, capsys):
-    plan = final_plan(analyser.carbon_nitrogen_results(spark, sample_dir), capsys)
-    assert not re.search("Window|Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
-    assert all("EqualTo(excluded,0)" in pushed for pushed in re.findall("PushedFilters.*", plan))
-    assert not re.search("ReadSchema.*(notes|date_time|result_text)", plan)
+def plans_of(spark, query, data_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), executed_plans(spark) as plans:
+        query(spark, data_dir).collect()
+    return plans
+
+
+def test_sample_results_come_from_one_pruned_scan(spark, sample_dir):
+    plans = plans_of(spark, analyser.carbon_nitrogen_results, sample_dir)
+    assert plans.count("FileScan.*area") == plans.count(r"FileScan.*area.*EqualTo\(excluded,0\)") == 1
+    assert not plans.count("Join|Python|Pandas|Arrow|FileScan.*(notes|date_time|result_text)")
+
+
+def test_drift_shuffles_only_standards_and_possible_checks(spark):
+    kept = calibration.kept_injections(frame(spark, "injections", WORKED_RUN))
+    relevant = calibration.standards_and_possible_checks(kept)
+    assert sorted(row.row_no for row in relevant.collect()) == [2, 3, 4, 5, 7, 12]
+
+
+@pytest.mark.parametrize("query", [files.ingest_lab_folders, files.build_lab_master])
+def test_file_bytes_are_scanned_once_for_texts_and_once_for_workbooks(spark, sample_dir, query):
+    assert plans_of(spark, query, sample_dir).count("FileScan.*file_bytes") == 2
+
+
+def test_streams_keep_raw_bytes_out_of_windows_and_state_off_the_heap(spark, sample_dir, tmp_path):
+    plans = plans_of(spark, streams.stream_export_results, sample_dir)
+    assert plans.count("Window") and not any("Window" in plan and "file_bytes" in plan for plan in plans)
+    query = stream_duplicate_alerts(stream_table(spark, sample_dir, "measurement_loads"), str(tmp_path))
+    query.awaitTermination()
+    assert all("rocksdbGetCount" in state.customMetrics for state in query.lastProgress.stateOperators)
+
+
+@pytest.mark.parametrize(
+    "query", [runs.run_reports, runs.legacy_run_reports, files.run_report_folder, analyser.render_run_figures]
+)
+def test_a_job_trims_its_runs_once(spark, sample_dir, query):
+    assert plans_of(spark, query, sample_dir).count("Window.* AS last_restart") == 1
+
+
+def test_a_busy_station_gets_its_position_by_broadcast(spark, sample_dir, tiny_tasks):
+    assert plans_of(spark, stations.sample_position_offsets, sample_dir).count("BroadcastHashJoin.*Inner")
 
 
 @pytest.mark.parametrize("query", [runs.replicate_blocks, runs.level_calibration, analyser.bracketing_checks])
