@@ -10,8 +10,13 @@ Weights = dict[str, np.ndarray]
 
 
 def bounded_sample(rows: DataFrame, max_rows: int, *keys: str) -> DataFrame:
-    """The rows whose keys have the lowest hashes: the same ones on every run, however the table is partitioned."""
-    return rows.orderBy(F.xxhash64(*keys), *keys).limit(max_rows)
+    """The rows whose keys have the lowest hashes: the same ones on every run, however the table is partitioned.
+
+    A filter first leaves about twice as many. Without it, every partition would send that many to one task.
+    """
+    share = (2 * max_rows + 100) / max(rows.count(), 1)
+    lot = F.xxhash64(*keys)
+    return rows.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot, *keys).limit(max_rows)
 
 
 def minimise(weights: Weights, gradients: Callable[[], Weights], steps: int, rate: float) -> None:
