@@ -40,18 +40,18 @@ def embedding_classes(
 
     Two rows link if the cosine of their ``embedding`` is at least ``min_cosine``. The component is the
     smallest id that links can reach, and the row with that id is kept. Vectors that are null, empty or zero,
-    or have a null or non-finite component, link with nothing, nor do two of different lengths. Repeated rows
-    link like any copies, and other columns are ignored.
+    or have a null or non-finite component or no id, link with nothing, nor do two of different lengths.
+    Repeated rows link like any copies, and other columns are ignored.
 
     Equal vectors enter the join once. A cell is home to about ``cell_rows`` vectors, and a crowded one is
     cut into tiles, so that no task holds much more than four times as many.
     """
     if not 0 < min_cosine <= 1:
         raise ValueError("min_cosine must be above 0 and at most 1")
-    usable = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
+    usable = "vec_id IS NOT NULL AND forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
     rows = embeddings.selectExpr("CAST(vec_id AS bigint) AS vec_id", f"IF({usable}, embedding, NULL) AS vector")
     distinct = materialise(
-        rows.where("vector IS NOT NULL AND vec_id IS NOT NULL")
+        rows.where("vector IS NOT NULL")
         .groupBy("vector")
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.array_size("vector").alias("dimension"))
     )

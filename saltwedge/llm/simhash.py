@@ -5,11 +5,11 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saltwedge.llm.expressions import text_or_empty
-from saltwedge.llm.gray_index import MAX_PAGE_SIZE, near_links
+from saltwedge.llm.gray_index import near_links
 from saltwedge.skew.components import connected_components
 from saltwedge.skew.groups import first_per_key
 from saltwedge.skew.joins import join_on, lookup_table
@@ -40,52 +40,57 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return np.packbits(2 * votes > len(hashes)).view(np.int64).item()
 
 
-def simhash_classes(
-    docs: DataFrame,
-    shingle_words: int = SHINGLE_WORDS,
-    max_distance: int = MAX_DISTANCE,
-    max_page_size: int = MAX_PAGE_SIZE,
-) -> DataFrame:
+def simhash_classes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Each row's ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id that links can reach.
 
     Fingerprints link if at most ``max_distance`` bits differ. The texts are read once, whole, and never
     shuffled; equal fingerprints enter the index once. Null and empty texts have the fingerprint 0 and link
-    like any other. Repeated rows are repeated in the result, and other columns are ignored.
+    like any other. Repeated rows are repeated in the result, a null id counts as the largest, and other
+    columns are ignored.
     """
+    return _classes(docs, shingle_words, max_distance).drop("component")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """Exactly one row of each of the ``simhash_classes``, unchanged: the first by id, and then by text."""
+    classes = _classes(docs, shingle_words, max_distance).withColumn("leads", F.expr("doc_id <=> component_id"))
+    ids = classes.groupBy("doc_id").agg(F.bool_or("leads").alias("leads"), F.count("*").alias("uses"))
+    exceptions = lookup_table(ids.where("NOT leads OR uses > 1"))
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    kept = join_on(rows, exceptions, ["doc_id"], "left_anti").select("row.*")
+    if exceptions.where("leads").isEmpty():
+        return kept
+
+    # An id that several rows use does not say which of them leads a class, so those are fingerprinted again.
+    namesakes = join_on(rows, exceptions.where("leads"), ["doc_id"], "left_semi")
+    namesakes = namesakes.withColumn("fingerprint", _fingerprint("row.text", shingle_words))
+    leaders = join_on(namesakes, classes.where("leads").distinct(), ["doc_id", "fingerprint"])
+    return kept.union(first_per_key(leaders, ["component"], ["row.text"]).select("row.*"))
 
+
+def _fingerprint(text: str, shingle_words: int) -> Column:
     @F.arrow_udf("bigint")
     def fingerprint(texts: pa.Array) -> pa.Array:
-        return pa.array((simhash(text.as_py(), shingle_words) for text in texts), pa.int64())
+        return pa.array((simhash(encoded.as_py(), shingle_words) for encoded in texts), pa.int64())
+
+    return fingerprint(text_or_empty(text).cast("binary"))
 
-    marked = materialise(docs.select("doc_id", fingerprint(text_or_empty().cast("binary")).alias("fingerprint")))
+
+def _classes(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Also names each class by one of its fingerprints, the ``component``, which is unique even if ids are not."""
+    marked = materialise(docs.select("doc_id", _fingerprint("text", shingle_words).alias("fingerprint")))
     distinct = materialise(
         marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     )
-    components = connected_components(near_links(distinct, max_distance, max_page_size))
+    components = connected_components(near_links(distinct, max_distance))
     shared = materialise(
         distinct.join(lookup_table(components.withColumnRenamed("node", "fingerprint")), "fingerprint", "left")
         .where("copies > 1 OR component IS NOT NULL")
         .withColumn("component", F.coalesce("component", "fingerprint"))
     )
     smallest = shared.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    classes = lookup_table(join_on(shared, smallest, ["component"]).select("fingerprint", "component_id"))
-    joined = join_on(marked, classes, ["fingerprint"], "left")
-    return joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))
-
-
-def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
-) -> DataFrame:
-    """The document with the smallest id of each of the ``simhash_classes``, with all its columns.
-
-    Rows that share an id, null included, count as deliveries of one document, and the first by text stays.
-    """
-    classes = simhash_classes(docs, shingle_words, max_distance)
-    fates = classes.groupBy("doc_id").agg(F.expr("bool_or(doc_id <=> component_id) AS stays"), F.expr("count(*) AS n"))
-    exceptions = lookup_table(fates.where("NOT stays OR n > 1"))
-    kept = join_on(docs, exceptions.select("doc_id"), ["doc_id"], "left_anti")
-    repeated = exceptions.where("stays").select("doc_id")
-    if not repeated.count():
-        return kept
-    deliveries = join_on(docs, repeated, ["doc_id"], "left_semi").select("doc_id", "text", F.struct("*").alias("row"))
-    return kept.union(first_per_key(deliveries, ["doc_id"], ["text"]).select("row.*"))
+    classes = lookup_table(join_on(shared, smallest, ["component"]).drop("first_id", "copies"))
+    alone = {"component": F.coalesce("component", "fingerprint"), "component_id": F.coalesce("component_id", "doc_id")}
+    return join_on(marked, classes, ["fingerprint"], "left").withColumns(alone)

@@ -35,3 +35,8 @@ def test_odd_vectors(spark):
     found = sorted((row["vec_id"], row["n_links"], row["component_id"]) for row in rows_of(embedding_classes(table)))
     assert found == [(at, 0, at) for at in range(12)] + [(20, 1, 20), (21, 1, 20), (22, 0, 22), *[(23, 1, 23)] * 2]
     assert rows_of(embedding_classes(table.limit(0))) == []
+
+
+def test_a_vector_without_an_id_links_with_nothing(spark):
+    found = embedding_classes(small_table(spark, [(None, [1.0]), (1, [1.0]), (2, [1.0])], EMBEDDINGS))
+    assert found.orderBy("vec_id").collect() == [(None, 0, None, True), (1, 1, 1, True), (2, 1, 1, False)]

@@ -2,6 +2,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from saltwedge.llm.simhash import simhash
@@ -33,7 +34,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir, tmp_path):
 
 def test_every_stage_takes_odd_rows_and_none(spark, sample_dir):
     docs = documents(spark, [*ODD_TEXTS, prose(1), prose(2)], ["web", None])
-    docs = with_clashes(docs.union(docs), "score", "fingerprint", "spans", "position", "size")
+    nameless = docs.withColumn("doc_id", F.lit(None).cast("bigint"))
+    docs = with_clashes(docs.union(docs).union(nameless), "score", "fingerprint", "spans", "position", "size")
     for name, stage in corpus_pipeline.STAGES:
         result = stage(spark, docs, sample_dir)
         assert rows_of(result) and (result.columns == docs.columns or name == "best_fit_packing")

@@ -66,8 +66,14 @@ def test_classes_are_those_of_comparing_all_pairs(spark):
 
 
 def test_one_document_of_each_class_stays(spark):
-    docs = with_clashes(documents(spark, [prose(1), None, prose(2), "", prose(1)]), "fingerprint", "row", "n")
+    docs = with_clashes(documents(spark, [prose(1), None, prose(2), "", prose(1)]), "fingerprint", "row", "leads")
     kept = drop_near_duplicates(docs.union(docs.where("doc_id >= 2")))
     assert kept.columns == docs.columns
     assert sorted(row["doc_id"] for row in rows_of(kept)) == [0, 1, 2]
     assert rows_of(drop_near_duplicates(docs.limit(0))) == []
+
+
+def test_different_texts_stay_even_if_they_share_an_id_or_have_none(spark):
+    rows = [(1, "a"), (1, "b"), (1, "B"), (2, "a"), (None, "a"), (None, "c"), (None, "d"), (None, "d")]
+    kept = drop_near_duplicates(small_table(spark, rows, "doc_id bigint, text string"))
+    assert kept.orderBy("text").collect() == [(1, "B"), (1, "a"), (None, "c"), (None, "d")]
