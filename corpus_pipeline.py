@@ -5,11 +5,14 @@ return the columns of ``documents``. Every result is written as Parquet and read
 lost executor costs at most part of one stage.
 """
 
+import argparse
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saltwedge.llm import curriculum, quality, queries, secret_scan, simhash
+from saltwedge.session import get_session
 from saltwedge.storage.filesystem import literal_path
 from saltwedge.storage.scratch import scratch_folder
 
@@ -25,8 +28,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder, and bring ``n_chars`` up to date."""
-    return secret_scan.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Replace credentials by a placeholder, and change ``n_chars`` by as much as the text has changed."""
+    length = F.coalesce(F.length("text"), F.lit(0))
+    redacted = secret_scan.redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length))
+    return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +73,11 @@ def _stored_order(docs: DataFrame) -> list[Column]:
     except AnalysisException:
         return []
     return [stored["file_name"], stored["row_index"]]
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="a new folder for the table of each stage")
+    arguments = parser.parse_args()
+    run(get_session(), arguments.tables, arguments.out)
