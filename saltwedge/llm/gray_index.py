@@ -5,6 +5,10 @@ the nodes of a tree, and each node keeps the pattern that its members share: the
 and those that are ``zeros`` in all. Where the patterns of two nodes conflict, all their members differ. Patterns
 only grow on the way down, so conflicts accumulate, and a pair of nodes with too many is dropped whole.
 
+Near the root, patterns are too short to hold many conflicts. So there are two trees, each sorted with one half of
+the bits leading. Linked fingerprints have at most half of their differences in one of the halves, which lets each
+tree allow only that many in its leading half, and prune from the top.
+
 The sorted fingerprints are cut into pages of bounded size. The tree above the pages is a DataFrame per level
 and is descended by joins; the trees within two pages are descended by the task that gets the pair. The search
 is exact, and a crowd of similar fingerprints is spread over as many pages as it fills.
@@ -20,13 +24,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saltwedge.llm.linking import Forest
-from saltwedge.skew.ordering import with_rank
+from saltwedge.skew.ordering import with_total_before
 from saltwedge.skew.partitions import fan_out
 from saltwedge.storage.scratch import materialise
 
 # The most fingerprints in a page, which then takes 4 MB.
 MAX_PAGE_SIZE = 1 << 19
 
+_LOW_HALF = 2**32 - 1
 _UPPER_FAN_OUT = 32
 _PAGE_FAN_OUT = 4
 _PAIRS_AT_ONCE = 4096
@@ -46,24 +51,25 @@ def near_links(fingerprints: DataFrame, max_distance: int, max_page_size: int =
     """
     count = fingerprints.count()
     page_size = min(max_page_size, count // _UPPER_FAN_OUT + 1)
-    coded = fingerprints.select("fingerprint", gray_rank(F.col("fingerprint")).alias("gray"))
+    swapped = F.expr("shiftleft(fingerprint, 32) | shiftrightunsigned(fingerprint, 32)")
+    code = F.when(F.col("half") == _LOW_HALF, swapped).otherwise(F.col("fingerprint"))
+    coded = fingerprints.select("fingerprint", F.explode(F.lit([_LOW_HALF, ~_LOW_HALF])).alias("half"))
     pages = materialise(
-        with_rank(coded, "rank", ["gray"])
-        .groupBy(F.expr(f"rank DIV {page_size}").alias("id"))
+        with_total_before(coded.withColumn("gray", gray_rank(code)), "rank", F.lit(1), ["gray"], by=["half"])
+        .groupBy("half", F.expr(f"rank DIV {page_size}").alias("id"))
         .agg(
             F.expr("bit_and(fingerprint) AS ones"),
             F.expr("bit_and(~fingerprint) AS zeros"),
             F.expr("sort_array(collect_list(struct(gray, fingerprint))).fingerprint AS members"),
         )
     )
-    pairs = _close_nodes(pages.drop("members"), ceil(count / page_size), max_distance)
-    filled = _with_members(pairs, pages).select("left_members", "right_members")
-    return filled.mapInArrow(partial(_link_pages, max_distance=max_distance), "node bigint, other bigint").distinct()
+    pairs = _with_members(_close_nodes(pages.drop("members"), ceil(count / page_size), max_distance), pages)
+    return pairs.mapInArrow(partial(_link_pages, max_distance=max_distance), "node bigint, other bigint").distinct()
 
 
 def _close_nodes(nodes: DataFrame, count: int, max_distance: int) -> DataFrame:
-    """The pairs of ``left`` and ``right`` ids, in order, among a level's nodes that may hold a link."""
-    parents = nodes.groupBy(F.expr(f"id DIV {_UPPER_FAN_OUT}").alias("parent")).agg(
+    """The pairs of ``left`` and ``right`` ids, in order, that may hold a link. Each tree has ``count`` nodes."""
+    parents = nodes.groupBy("half", F.expr(f"id DIV {_UPPER_FAN_OUT}").alias("parent")).agg(
         F.expr("bit_and(ones) AS ones"),
         F.expr("bit_and(zeros) AS zeros"),
         F.expr("collect_list(struct(id, ones, zeros)) AS members"),
@@ -74,33 +80,41 @@ def _close_nodes(nodes: DataFrame, count: int, max_distance: int) -> DataFrame:
         close_parents = _close_nodes(parents.drop("members"), ceil(count / _UPPER_FAN_OUT), max_distance)
         above = _with_members(close_parents, parents)
     else:
-        above = parents.selectExpr("members AS left_members", "members AS right_members")
-    close = f"b -> a.id <= b.id AND bit_count((a.ones & b.zeros) | (a.zeros & b.ones)) <= {max_distance}"
-    children = above.selectExpr("explode(left_members) AS a", "right_members")
-    return children.selectExpr("a.id AS left", f"explode(filter(right_members, {close}).id) AS right")
+        above = parents.selectExpr("half", "members AS left_members", "members AS right_members")
+    conflicts = "((a.ones & b.zeros) | (a.zeros & b.ones))"
+    close = f"bit_count({conflicts}) <= {max_distance} AND bit_count({conflicts} & half) <= {max_distance // 2}"
+    partners = f"filter(right_members, b -> a.id <= b.id AND {close}).id"
+    children = above.selectExpr("half", "explode(left_members) AS a", "right_members")
+    return children.selectExpr("half", "a.id AS left", f"explode({partners}) AS right")
 
 
 def _with_members(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     for side in ("left", "right"):
-        members = nodes.select(F.col("id").alias(side), F.col("members").alias(f"{side}_members"))
-        pairs = fan_out(pairs, side).join(members.hint("merge"), side)
+        members = nodes.select("half", F.col("id").alias(side), F.col("members").alias(f"{side}_members"))
+        pairs = fan_out(pairs, "half", side).join(members.hint("merge"), ["half", side])
     return pairs
 
 
 def _link_pages(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for pair in zip(batch["left_members"], batch["right_members"]):
+        halves = batch["half"].to_numpy().view(np.uint64)
+        for half, *pair in zip(halves, batch["left_members"], batch["right_members"]):
             left, right = (page.values.to_numpy() for page in pair)
             both = np.concatenate([left, right])
             forest = Forest(len(both))
-            for left_places, right_places in close_pairs(left, right, max_distance):
+            for left_places, right_places in close_pairs(left, right, max_distance, half):
                 forest.link(left_places, len(left) + right_places)
             linked = both != both[forest.roots]
             yield pa.record_batch({"node": both[linked], "other": both[forest.roots[linked]]})
 
 
-def close_pairs(left: np.ndarray, right: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The places in two pages of all fingerprints within the distance, a bounded number of pairs at a time."""
+def close_pairs(
+    left: np.ndarray, right: np.ndarray, max_distance: int, half: int = 0
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places in two pages of all fingerprints within the distance, a bounded number of pairs at a time.
+
+    Pairs with more than half of that distance in the bits of the mask ``half`` are left to the other tree.
+    """
     height = 1
     while _PAGE_FAN_OUT**height < max(len(left), len(right)):
         height += 1
@@ -111,7 +125,8 @@ def close_pairs(left: np.ndarray, right: np.ndarray, max_distance: int) -> Itera
             a, b = all_a[start : start + _PAIRS_AT_ONCE], all_b[start : start + _PAIRS_AT_ONCE]
             a_ones, a_zeros = (bits.take(a, axis=1)[:, None] for bits in levels[level][0])
             b_ones, b_zeros = (bits.take(b, axis=1)[None] for bits in levels[level][1])
-            close = np.bitwise_count(a_ones & b_zeros | a_zeros & b_ones) <= max_distance
+            conflicts = a_ones & b_zeros | a_zeros & b_ones
+            close = np.maximum(np.bitwise_count(conflicts), 2 * np.bitwise_count(conflicts & half)) <= max_distance
             a_child, b_child, pair = np.unravel_index(np.flatnonzero(close), close.shape)
             a, b = a[pair] * _PAGE_FAN_OUT + a_child, b[pair] * _PAGE_FAN_OUT + b_child
             exist = (a < ceil(len(left) / _PAGE_FAN_OUT**level)) & (b < ceil(len(right) / _PAGE_FAN_OUT**level))
