@@ -44,6 +44,17 @@ def loss_gradients(scores: np.ndarray, tags: np.ndarray, transitions: np.ndarray
     return chances - (tags[:, None] == np.arange(count)[:, None]), expected - seen
 
 
+def lead_gradients(scores: np.ndarray, tags: np.ndarray) -> np.ndarray:
+    """The gradients of a loss on ordinary characters whose own scores do not say "outside".
+
+    The likelihood alone is content if transitions keep them outside, which would leave them all ``undecided``.
+    """
+    chances = np.exp(scores - scores.max(axis=1, keepdims=True))
+    chances /= chances.sum(axis=1, keepdims=True)
+    chances[:, 0] -= 1
+    return chances * (tags == 0)[:, None]
+
+
 def undecided(lead: np.ndarray) -> np.ndarray:
     """The places that the best path may tag, given by how much "outside" leads all other tags at each.
 
@@ -51,10 +62,9 @@ def undecided(lead: np.ndarray) -> np.ndarray:
     the text may go on beyond them.
     """
     unclear = np.concatenate([[-1], np.flatnonzero(lead < _CLEAR_LEAD), [len(lead)]])
-    near = np.zeros(len(lead), bool)
-    for shift in range(-_REACH, _REACH + 1):
-        near[(unclear + shift).clip(0, len(lead) - 1)] = True
-    return np.flatnonzero(near)
+    ends = (unclear + _REACH + 1).clip(max=len(lead))
+    counts = ends - np.maximum(unclear - _REACH, np.concatenate([[0], ends[:-1]]))
+    return np.repeat(ends - counts.cumsum(), counts) + np.arange(counts.sum())
 
 
 def best_tags(scores: np.ndarray, places: np.ndarray, transitions: np.ndarray) -> np.ndarray:

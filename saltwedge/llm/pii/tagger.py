@@ -23,7 +23,7 @@ PASSAGE = 96
 
 # A window tags its core, and reads a margin on either side that belongs to its neighbours.
 _CORE, _MARGIN = 448, 32
-_WINDOWS_AT_ONCE = 512
+_WINDOWS_AT_ONCE = 384
 _PADDING = ord("\n")
 _BATCH_PASSAGES = 48
 
@@ -108,6 +108,7 @@ def _fit(symbols: np.ndarray, tags: np.ndarray, kinds: int, hidden: int, steps:
         batch = random.integers(symbols.shape[1], size=_BATCH_PASSAGES)
         network = ForwardPass(weights, symbols[:, batch], training=True)
         d_scores, d_transitions = crf.loss_gradients(network.scores, tags[:, batch], weights["transitions"])
+        d_scores += crf.lead_gradients(network.scores, tags[:, batch])
         return {**network.gradients(d_scores), "transitions": d_transitions}
 
     minimise(weights, gradients, steps, rate=0.02)

@@ -81,6 +81,12 @@ def test_tagger_finds_what_the_patterns_miss_in_unseen_text(tagger):
     assert not any(tagger.find([f"{prose(seed)} in 1987, version 2.0. {prose(-seed)}" for seed in range(2000, 2200)]))
 
 
+def test_ordinary_text_hardly_needs_decoding(tagger):
+    symbols = np.frombuffer(prose(5000, 1500).encode(), np.uint8)
+    scores = ForwardPass(tagger.weights, symbols[:, None]).scores[:, :, 0]
+    assert len(crf.undecided(scores[:, 0] - scores[:, 1:].max(axis=1))) < 0.01 * len(symbols)
+
+
 def test_a_span_is_whole_wherever_the_windows_end(tagger):
     filler = prose(7, 400)
     texts = [f"{filler[:start]} 4111 1111 1111 1112 {filler}" for start in range(400, 500)]
