@@ -53,7 +53,6 @@ def upsert(
         compared = store.replace(name, decode_values(incoming, keys), keys).withColumn("outcome", F.lit(INSERTED))
         counts = {INSERTED: compared.count()}
     else:
-        incoming = materialise(incoming)
         outcome = F.col("outcome")
         same_values = (outcome == UPDATED) & F.forall("changed_columns", lambda column: column.isin(*provenance))
         compared = materialise(
