@@ -65,6 +65,8 @@ class Encoder:
                 yield self._encode_by_word(some)
             else:
                 yield pa.array(map(self._encode_whole, some.to_pylist()), _IDS)
+            # Arrow would otherwise hold on to over 100 MB of freed buffers in every worker.
+            pa.default_memory_pool().release_unused()
 
     def _encode_whole(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
