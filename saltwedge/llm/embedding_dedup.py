@@ -1,9 +1,12 @@
 """Near-duplicate embeddings by a subspace pigeonhole join. It is exact: no link is missed and none is false.
 
 Vectors are rotated and split into low-dimensional blocks, and each block is range-joined under its share of
-the squared distance; see ``subspaces``. Candidates are verified by their cosine in double precision, in the task
-that finds them. A pair counts only in the first block that has it, so the union of candidates needs no shuffle.
-Tasks hand on link counts and a spanning forest, whose size does not depend on the number of pairs.
+the squared distance; see ``subspaces``. A vector visits several cells of every block, so the join has two passes.
+The first moves only short codes, and finds the cells in which a vector has a candidate that its code cannot rule
+out. The second sends the vector to just those cells, and verifies its candidates by cosine in double precision.
+
+A pair counts only in the first block that has it, so the union of candidates needs no shuffle. Tasks hand on
+link counts and a spanning forest, whose size does not depend on the number of pairs.
 """
 
 from collections.abc import Iterator
@@ -17,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saltwedge.llm.linking import Forest, with_component_id
-from saltwedge.llm.subspaces import Block, rotated_coordinates, split_blocks, unit_vectors
+from saltwedge.llm.subspaces import MAX_BLOCK_SIZE, Block, rotated_coordinates, split_blocks, unit_vectors, within
 from saltwedge.llm.training import bounded_sample
 from saltwedge.skew.joins import join_on, lookup_table
 from saltwedge.skew.partitions import fan_out
@@ -25,12 +28,17 @@ from saltwedge.storage.scratch import materialise
 
 MIN_COSINE = 0.95
 # The components of the sampled vectors that the cells are fitted on, at most. Cells affect only the speed.
-MAX_SAMPLE_VALUES = 1 << 21
+MAX_SAMPLE_VALUES = 1 << 24
 
 _SAMPLE_ROWS_PER_CELL = 256
-_ROUTED_AT_ONCE = 1024
+_PARCELS_PER_CELL = 8
 _CELL = ["dimension", "block", "cell"]
 _TASK = [*_CELL, "low_tile", "high_tile"]
+_PARCELS = "dimension bigint, block bigint, cell bigint, size bigint, members binary"
+_VISITS = ", ".join(f"{name} bigint" for name in [*_TASK, "tile", "node"]) + ", is_home boolean"
+_LINKS = "node bigint, other bigint, links bigint"
+
+Cuts = dict[tuple[int, int], np.ndarray]
 
 
 def embedding_classes(
@@ -41,29 +49,29 @@ def embedding_classes(
     Two rows link if the cosine of their ``embedding`` is at least ``min_cosine``. The component is the
     smallest id that links can reach, and the row with that id is kept. Vectors that are null, empty or zero,
     or have a null or non-finite component or no id, link with nothing, nor do two of different lengths.
-    Repeated rows link like any copies, and other columns are ignored.
+    Repeated rows link like any copies, rows that merely share an id have their own links, and other columns
+    are ignored.
 
-    Equal vectors enter the join once. A cell is home to about ``cell_rows`` vectors, and a crowded one is
-    cut into tiles, so that no task holds much more than four times as many.
+    Equal vectors enter the join once, and get their result through a 128-bit digest. A cell is home to about
+    ``cell_rows`` vectors, and a crowded one is cut into tiles, so that no task holds much more than four times
+    as many.
     """
     if not 0 < min_cosine <= 1:
         raise ValueError("min_cosine must be above 0 and at most 1")
+    if not 1 <= block_size <= MAX_BLOCK_SIZE:
+        raise ValueError(f"block_size must be from 1 to {MAX_BLOCK_SIZE}")
     usable = "vec_id IS NOT NULL AND forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
     rows = embeddings.selectExpr("CAST(vec_id AS bigint) AS vec_id", f"IF({usable}, embedding, NULL) AS vector")
-    distinct = materialise(
-        rows.where("vector IS NOT NULL")
-        .groupBy("vector")
-        .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.array_size("vector").alias("dimension"))
-    )
-    join = _PigeonholeJoin(min_cosine, block_size)
-    tasks = fan_out(_tiled(_routed(distinct, join, cell_rows), 2 * cell_rows), *_TASK).groupBy(*_TASK)
-    found = materialise(tasks.applyInArrow(lambda task: join.link(task), "node bigint, other bigint, links bigint"))
+    rows = rows.withColumn("digest", F.expr("struct(xxhash64(1, vector), xxhash64(2, vector))"))
+    vectors = _distinct_vectors(rows)
+    found = _links(vectors, _PigeonholeJoin(min_cosine, block_size), cell_rows)
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    classes = with_component_id(distinct.join(links, "node", "left"), found.where("node != other"))
-    linked = classes.where("copies > 1 OR links > 0")
+    nodes = vectors.select("node", "digest", "first_id", "copies")
+    linked = nodes.join(lookup_table(links), "node", "left").where("copies > 1 OR links > 0")
+    classes = lookup_table(with_component_id(linked, found.where("node != other")))
     return (
-        join_on(rows, linked, ["vector"], "left")
+        join_on(rows, classes, ["digest"], "left")
         .selectExpr(
             "vec_id",
             "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
@@ -83,83 +91,143 @@ class _PigeonholeJoin:
     def blocks(self, dimension: int) -> list[Block]:
         return split_blocks(dimension, self.block_size, self.min_cosine)
 
-    def route(self, rows: pa.RecordBatch, cuts: dict[tuple[int, int], np.ndarray]) -> pa.RecordBatch:
-        """Add the ``coordinates`` and ``routes`` of vectors of one dimension."""
-        coordinates = rotated_coordinates(_matrix(rows["vector"]))
-        dimension, parts = coordinates.shape[1], []
+    def route(self, rows: pa.RecordBatch, cuts: Cuts) -> Iterator[pa.RecordBatch]:
+        """Vectors of one dimension as parcels: for each block and cell, the codes of the ``members`` sent there."""
+        nodes, coordinates = rows["node"].to_numpy(), _coordinates(rows)
+        dimension = coordinates.shape[1]
         for number, block in enumerate(self.blocks(dimension)):
             places, cells, is_home = block.route(coordinates, cuts.get((dimension, number), np.zeros(1)))
-            parts.append((places, np.full(len(places), number), cells, is_home))
-        places, *fields = map(np.concatenate, zip(*parts))
-        routes = pa.StructArray.from_arrays(fields, ["block", "cell", "is_home"]).take(np.argsort(places))
-        offsets = np.concatenate([[0], np.bincount(places).cumsum()]).astype(np.int32)
-        rows = rows.append_column("coordinates", pa.array([row.tobytes() for row in coordinates], pa.binary()))
-        return rows.append_column("routes", pa.ListArray.from_arrays(offsets, routes))
-
-    def link(self, task: pa.Table) -> pa.Table:
+            members = np.empty(len(places), _member_type(block))
+            members["node"], members["is_home"] = nodes[places], is_home
+            members["code"] = coordinates[:, block.code_columns][places]
+            filled, sizes = np.unique(cells, return_counts=True)
+            parcels = [parcel.tobytes() for parcel in np.split(members[np.argsort(cells)], sizes.cumsum()[:-1])]
+            address = {"dimension": np.full_like(filled, dimension), "block": np.full_like(filled, number)}
+            yield pa.record_batch({**address, "cell": filled, "size": sizes, "members": parcels})
+
+    def screen(self, parcels: pa.Table) -> pa.Table:
+        """The visits to a pair of tiles by those members that may have a link there."""
+        task = {name: parcels[name][0].as_py() for name in _TASK}
+        block = self.blocks(task["dimension"])[task["block"]]
+        members = np.frombuffer(b"".join(parcels["members"].to_numpy()), _member_type(block))
+        tiles = np.repeat(parcels["tile"].to_numpy(), parcels["size"].to_numpy())
+        address = {name: np.full_like(tiles, value) for name, value in task.items()}
+        visits = pa.table({**address, "tile": tiles, **{name: members[name].copy() for name in ("node", "is_home")}})
+        codes, may_link = members["code"], np.zeros(len(members), bool)
+        for left, right, pairs in _candidates(visits, block, codes[:, : block.size]):
+            pairs &= within(codes[left], codes[right], block.code_budget)
+            may_link[left[pairs.any(axis=1)]] = may_link[right[pairs.any(axis=0)]] = True
+        return visits.filter(may_link)
+
+    def verify(self, visits: pa.Table) -> pa.Table:
         """For each ``node`` with links in a pair of tiles, the rows that they reach and an ``other`` of its tree."""
-        dimension, number, _, low_tile, high_tile = (task[name][0].as_py() for name in _TASK)
-        nodes, copies, is_home, tiles = (task[name].to_numpy() for name in ("node", "copies", "is_home", "tile"))
-        coordinates = np.frombuffer(b"".join(task["coordinates"].to_numpy()), np.int16).reshape(-1, dimension)
-        units = unit_vectors(_matrix(task["vector"]))
-        blocks, links, forest = self.blocks(dimension), np.zeros(len(nodes), np.int64), Forest(len(nodes))
-        for left, right, pairs in blocks[number].range_join(coordinates):
-            pairs &= is_home[left, None] | is_home[right]
-            if low_tile != high_tile:
-                pairs &= tiles[left, None] != tiles[right]
-            pairs &= units[left] @ units[right].T >= self.min_cosine
-            for earlier in blocks[:number]:
+        nodes, copies = visits["node"].to_numpy(), visits["copies"].to_numpy()
+        coordinates, units = _coordinates(visits), unit_vectors(_matrix(visits["vector"]))
+        *earlier_blocks, block = self.blocks(coordinates.shape[1])[: visits["block"][0].as_py() + 1]
+        links, forest = np.zeros(len(nodes), np.int64), Forest(len(nodes))
+        for left, right, pairs in _candidates(visits, block, coordinates[:, block.columns]):
+            for earlier in earlier_blocks:
                 if pairs.any():
-                    pairs &= ~earlier.near(coordinates[left], coordinates[right])
-            rows, partners = np.nonzero(pairs)
-            np.add.at(links, left[rows], copies[right[partners]])
-            np.add.at(links, right[partners], copies[left[rows]])
-            forest.link(left[rows], right[partners])
+                    points = coordinates[:, earlier.columns]
+                    pairs &= ~within(points[left], points[right], earlier.budget)
+            if pairs.any():
+                rows, partners = np.nonzero(pairs & (units[left] @ units[right].T >= self.min_cosine))
+                np.add.at(links, left[rows], copies[right[partners]])
+                np.add.at(links, right[partners], copies[left[rows]])
+                forest.link(left[rows], right[partners])
         return pa.table({"node": nodes, "other": nodes[forest.roots], "links": links}).filter(links > 0)
 
 
+def _candidates(visits: pa.Table, block: Block, points: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """The ``range_join`` of a task's two tiles: every pair once, and only those with a member at home."""
+    is_home, tiles = visits["is_home"].to_numpy(), visits["tile"].to_numpy()
+    low, high = visits["low_tile"][0].as_py(), visits["high_tile"][0].as_py()
+    for own, other in {(low, high), (high, low)}:
+        hosts, others = np.flatnonzero(is_home & (tiles == own)), np.flatnonzero(tiles == other)
+        for rows, partners, pairs in block.range_join(points[hosts], points[others]):
+            left, right = hosts[rows], others[partners]
+            yield left, right, pairs & (~is_home[right] | (left[:, None] < right))
+
+
+def _member_type(block: Block) -> np.dtype:
+    return np.dtype([("node", "<i8"), ("is_home", "?"), ("code", "i1", (len(block.code_columns),))])
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
 
 
+def _coordinates(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["coordinates"].to_numpy(zero_copy_only=False)), np.int8).reshape(len(rows), -1)
+
+
 def _by_dimension(rows: pa.RecordBatch | pa.Table) -> Iterator[pa.RecordBatch | pa.Table]:
     return (rows.filter(pc.equal(rows["dimension"], dimension)) for dimension in pc.unique(rows["dimension"]))
 
 
-def _fit_cuts(distinct: DataFrame, join: _PigeonholeJoin, cell_rows: int) -> dict[tuple[int, int], np.ndarray]:
+def _distinct_vectors(rows: DataFrame) -> DataFrame:
+    """Each usable vector once, with its ``copies``, ``first_id``, rotated ``coordinates`` and a unique ``node``."""
+
+    def rotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _by_dimension(batch):
+                coordinates = [row.tobytes() for row in rotated_coordinates(_matrix(part["vector"]))]
+                yield part.append_column("coordinates", pa.array(coordinates, pa.binary()))
+
+    distinct = (
+        rows.where("vector IS NOT NULL")
+        .groupBy("digest", "vector")
+        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.array_size("vector").alias("dimension"))
+    )
+    rotated = distinct.mapInArrow(rotate, f"{distinct.schema.toDDL()}, coordinates binary")
+    return materialise(rotated.withColumn("node", F.monotonically_increasing_id()))
+
+
+def _links(vectors: DataFrame, join: _PigeonholeJoin, cell_rows: int) -> DataFrame:
+    """Both passes. A ``node`` has a row from each task that found ``links`` for it."""
+    parcels = fan_out(_tiled(_parcels(vectors, join, cell_rows), 2 * cell_rows), *_TASK)
+    visits = parcels.groupBy(*_TASK).applyInArrow(lambda task: join.screen(task), _VISITS)
+    visitors = vectors.select("node", "copies", "vector", "coordinates").join(lookup_table(visits), "node")
+    return materialise(fan_out(visitors, *_TASK).groupBy(*_TASK).applyInArrow(lambda task: join.verify(task), _LINKS))
+
+
+def _fit_cuts(vectors: DataFrame, join: _PigeonholeJoin, cell_rows: int) -> Cuts:
     """The tree of cells for each dimension and block. Dimensions too rare to be sampled make one cell."""
-    count, widest = distinct.agg(F.count("*"), F.max("dimension")).first()
+    count, widest = vectors.agg(F.count("*"), F.max("dimension")).first()
     wanted = min(MAX_SAMPLE_VALUES // (widest or 1), _SAMPLE_ROWS_PER_CELL * (count // cell_rows + 4))
-    sample, cuts = bounded_sample(distinct, wanted, "node").toArrow(), {}
+    sample, cuts = bounded_sample(vectors.select("dimension", "coordinates"), wanted, "coordinates").toArrow(), {}
     for rows in _by_dimension(sample):
-        coordinates = rotated_coordinates(_matrix(rows["vector"]))
+        coordinates = _coordinates(rows)
         cells = min(len(rows), max(4, count * len(rows) / len(sample) / cell_rows))
         for number, block in enumerate(join.blocks(coordinates.shape[1])):
             cuts[coordinates.shape[1], number] = block.fit_cuts(coordinates, ceil(log2(cells)))
     return cuts
 
 
-def _routed(distinct: DataFrame, join: _PigeonholeJoin, cell_rows: int) -> DataFrame:
-    """A row for each vector, block and cell that it goes to."""
-    cuts = distinct.sparkSession.sparkContext.broadcast(_fit_cuts(distinct, join, cell_rows))
+def _parcels(vectors: DataFrame, join: _PigeonholeJoin, cell_rows: int) -> DataFrame:
+    """The codes that go to each cell of each block, in parcels much smaller than a cell."""
+    cuts = vectors.sparkSession.sparkContext.broadcast(_fit_cuts(vectors, join, cell_rows))
+    parcel_rows = ceil(cell_rows / _PARCELS_PER_CELL)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), _ROUTED_AT_ONCE):
-                yield from (join.route(rows, cuts.value) for rows in _by_dimension(batch.slice(start, _ROUTED_AT_ONCE)))
+            for start in range(0, len(batch), parcel_rows):
+                for rows in _by_dimension(batch.slice(start, parcel_rows)):
+                    yield from join.route(rows, cuts.value)
 
-    added = "coordinates binary, routes array<struct<block: bigint, cell: bigint, is_home: boolean>>"
-    routed = materialise(distinct.mapInArrow(route, f"{distinct.schema.toDDL()}, {added}"))
-    return routed.select("*", F.inline("routes")).drop("routes")
+    return materialise(vectors.select("node", "dimension", "coordinates").mapInArrow(route, _PARCELS))
 
 
-def _tiled(members: DataFrame, tile_rows: int) -> DataFrame:
-    """Give each member of a cell a ``tile``, and a copy for each pair of tiles that its own is part of."""
-    crowded = members.groupBy(*_CELL).agg(F.ceil(F.count("*") / tile_rows).alias("tiles")).where("tiles > 1")
+def _tiled(parcels: DataFrame, tile_rows: int) -> DataFrame:
+    """Give each parcel of a cell a ``tile``, and a copy for each pair of tiles that its own is part of.
+
+    A task takes two tiles, so a cell that fills no more than two stays whole.
+    """
+    crowded = parcels.groupBy(*_CELL).agg(F.ceil(F.sum("size") / tile_rows).alias("tiles")).where("tiles > 2")
     return (
-        members.join(lookup_table(crowded), _CELL, "left")
+        parcels.join(lookup_table(crowded), _CELL, "left")
         .fillna({"tiles": 1})
-        .selectExpr("*", "pmod(xxhash64(node), tiles) AS tile", "explode(sequence(0L, tiles - 1)) AS partner")
+        .selectExpr("*", "pmod(xxhash64(members), tiles) AS tile", "explode(sequence(0L, tiles - 1)) AS partner")
         .selectExpr("*", "least(tile, partner) AS low_tile", "greatest(tile, partner) AS high_tile")
         .drop("tiles", "partner")
     )

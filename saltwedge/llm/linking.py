@@ -25,11 +25,11 @@ class Forest:
 
 
 def with_component_id(members: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add to rows that name a ``node`` the smallest node reachable from it, itself included.
+    """Add to rows of a ``node`` and its ``first_id`` the smallest such id that it can reach, its own included.
 
     ``edges`` link a ``node`` to an ``other``.
     """
-    components = materialise(connected_components(edges))
-    smallest = components.groupBy("component").agg(F.min("node").alias("component_id"))
-    named = lookup_table(join_on(components, smallest, ["component"]).drop("component"))
-    return join_on(members, named, ["node"], "left").withColumn("component_id", F.coalesce("component_id", "node"))
+    placed = members.join(lookup_table(connected_components(edges)), "node", "left")
+    placed = materialise(placed.withColumn("component", F.coalesce("component", "node")))
+    smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return join_on(placed, smallest, ["component"]).drop("component")

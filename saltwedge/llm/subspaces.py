@@ -1,8 +1,9 @@
 """The geometry of the pigeonhole join: rotated blocks of coordinates, their cells and the range join in a cell.
 
 If two unit vectors lie within a squared distance, then in at least one block of coordinates they lie within
-that block's proportional share of it. Coordinates are rounded to integers and the shares widened by the most
-that rounding can add. No pair is lost that way, and every task computes exactly the same block distances.
+that block's proportional share of it. Coordinates are clipped and rounded to a byte each. Clipping only shortens
+distances, and the shares are widened by the most that rounding can add. No pair is lost that way, and every task
+computes exactly the same block distances.
 """
 
 from collections.abc import Iterator
@@ -10,8 +11,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Squared distances between vectors of this length are still whole numbers in single precision.
-_SCALE = 2000
+# Squared distances between the codes of such blocks are still whole numbers in single precision.
+MAX_BLOCK_SIZE = 64
+
+# The root mean square of a vector's coordinates. A byte holds three times as much.
+_SCALE = 40
+_CODE_BLOCKS = 3
 _ROWS_AT_ONCE = 128
 
 
@@ -27,33 +32,57 @@ def rotated_coordinates(vectors: np.ndarray) -> np.ndarray:
     The rotation flips random signs and applies the Hartley transform, which is orthogonal for any dimension.
     """
     signs = np.random.default_rng(0).choice([-1.0, 1.0], vectors.shape[1])
-    spectrum = np.fft.fft(unit_vectors(vectors) * signs, norm="ortho")
-    return np.rint((spectrum.real - spectrum.imag) * _SCALE).astype(np.int16)
+    spectrum = np.fft.fft(unit_vectors(vectors) * signs)
+    return np.rint((spectrum.real - spectrum.imag) * _SCALE).clip(-127, 127).astype(np.int8)
+
+
+def within(left: np.ndarray, right: np.ndarray, budget: int) -> np.ndarray:
+    """Which left and right points lie within a squared distance."""
+    return _lift_left(left) @ _lift_right(right).T <= budget
 
 
 @dataclass(frozen=True)
 class Block:
-    """Some ``columns`` of the coordinates, and the squared distance within which they make two rows candidates."""
+    """Some ``columns`` of the coordinates, and the squared distance within which they make two rows candidates.
+
+    A row's code has the ``code_columns``: the block's own, and then a few more. Part of a distance is no more than
+    the whole, so candidates whose codes are not within the ``code_budget`` cannot link.
+    """
 
     columns: slice
     budget: int
+    code_columns: np.ndarray
+    code_budget: int
 
-    def near(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Which left and right rows are candidates."""
-        return _lift_left(left[:, self.columns]) @ _lift_right(right[:, self.columns]).T <= self.budget
-
-    def range_join(self, coordinates: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Every candidate pair once, by a sweep along one axis: some rows, their partners, and which pair up."""
-        order = np.argsort(coordinates[:, self.columns][:, -1], kind="stable")
-        points = coordinates[order, self.columns]
-        left, right = _lift_left(points), _lift_right(points)
-        reach = np.searchsorted(points[:, -1], points[:, -1] + np.sqrt(self.budget), side="right")
-        for start in range(0, len(points), _ROWS_AT_ONCE):
-            stop = min(start + _ROWS_AT_ONCE, len(points))
-            near = left[start:stop] @ right[start : reach[stop - 1]].T <= self.budget
-            near[:, : stop - start] = np.triu(near[:, : stop - start], 1)
-            rows, partners = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
-            yield order[start + rows], order[start + partners], near[rows][:, partners]
+    @property
+    def size(self) -> int:
+        """The number of its own columns."""
+        return self.columns.stop - self.columns.start
+
+    def range_join(self, left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """All candidates among points of this block: some left rows, their right partners, and which pair up.
+
+        The left points are halved again and again. Each part keeps only the right points whose squared distance
+        from its bounding box, their gap, is within the budget.
+        """
+        lifted_left, lifted_right, axes = _lift_left(left), _lift_right(right), right.T.astype(np.int32, order="C")
+
+        def descend(rows: np.ndarray, partners: np.ndarray, gaps: np.ndarray, box: dict) -> Iterator:
+            if len(rows) <= _ROWS_AT_ONCE:
+                near = lifted_left[rows] @ lifted_right.take(partners, axis=0).T <= self.budget
+                matched = np.flatnonzero(near.any(axis=0))
+                yield rows, partners[matched], near.take(matched, axis=1)
+                return
+            axis = left[rows].var(axis=0).argmax()
+            values = axes[axis].take(partners)
+            elsewhere = gaps - np.square(values - values.clip(*box[axis])) if axis in box else gaps
+            for half in np.array_split(rows[np.argsort(left[rows, axis], kind="stable")], 2):
+                ends = left[half[[0, -1]], axis].astype(np.int32)
+                widened = elsewhere + np.square(values - values.clip(*ends))
+                close = np.flatnonzero(widened <= self.budget)
+                yield from descend(half, partners[close], widened[close], box | {axis: ends})
+
+        return descend(np.arange(len(left)), np.arange(len(right)), np.zeros(len(right), np.int32), {})
 
     def fit_cuts(self, sample: np.ndarray, depth: int) -> np.ndarray:
         """A k-d tree of medians in heap order: node n has the children 2n and 2n + 1, and its leaves are cells."""
@@ -92,10 +121,13 @@ class Block:
 def split_blocks(dimension: int, block_size: int, min_cosine: float) -> list[Block]:
     """Consecutive blocks of at most ``block_size`` coordinates, each with its share of the squared distance."""
 
+    def budget(shares: int, rounded: int) -> int:
+        return int((_SCALE * np.sqrt(2 * (1 - min_cosine) * shares) + np.sqrt(rounded)) ** 2) + 1
+
     def block(start: int) -> Block:
         size = min(block_size, dimension - start)
-        radius = _SCALE * np.sqrt(2 * (1 - min_cosine) * size / dimension) + np.sqrt(size)
-        return Block(slice(start, start + size), int(radius**2) + 1)
+        code_columns = (start + np.arange(min(_CODE_BLOCKS * block_size, dimension))) % dimension
+        return Block(slice(start, start + size), budget(size, size), code_columns, budget(dimension, len(code_columns)))
 
     return [block(start) for start in range(0, dimension, block_size)]
 

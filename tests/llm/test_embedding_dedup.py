@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from saltwedge.llm.embedding_dedup import embedding_classes
+from saltwedge.llm.subspaces import rotated_coordinates, split_blocks, unit_vectors, within
 from saltwedge.sources.tables import small_table
 from tests.llm.support import by_id, smallest_reachable, with_clashes
 from tests.support.tables import rows_of
@@ -40,3 +41,34 @@ def test_odd_vectors(spark):
 def test_a_vector_without_an_id_links_with_nothing(spark):
     found = embedding_classes(small_table(spark, [(None, [1.0]), (1, [1.0]), (2, [1.0])], EMBEDDINGS))
     assert found.orderBy("vec_id").collect() == [(None, 0, None, True), (1, 1, 1, True), (2, 1, 1, False)]
+
+
+def test_rows_that_share_an_id_have_their_own_links(spark):
+    rows = [(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [0.0, 2.0]), (5, [2.0, 0.0]), (5, [0.0, 3.0]), (5, [-1.0, 0.0])]
+    found = embedding_classes(small_table(spark, rows, EMBEDDINGS)).where("vec_id = 5")
+    assert found.orderBy("n_links").collect() == [(5, 0, 5, True), (5, 1, 1, False), (5, 2, 2, False)]
+
+
+@pytest.mark.parametrize("block_size", [1, 3, 8])
+def test_the_range_join_gives_each_close_pair_once(block_size):
+    left, right = np.random.default_rng(0).normal(0, 25, (2, 1500, block_size)).astype(np.int8)
+    block = split_blocks(64, block_size, 0.95)[0]
+    found = np.zeros((1500, 1500), int)
+    for rows, partners, pairs in block.range_join(left, right):
+        found[np.ix_(rows, partners)] += pairs
+    assert found.any()
+    assert np.array_equal(found, np.square(left[:, None].astype(int) - right).sum(axis=2) <= block.budget)
+
+
+@pytest.mark.parametrize("dimension", [2, 19, 64, 768])
+def test_rounding_loses_no_pair_at_the_threshold(dimension):
+    first, aside = map(unit_vectors, np.random.default_rng(dimension).normal(size=(2, 500, dimension)))
+    aside = unit_vectors(aside - first * (first * aside).sum(axis=1, keepdims=True))
+    left, right = rotated_coordinates(first), rotated_coordinates(0.95 * first + np.sqrt(1 - 0.95**2) * aside)
+
+    def close(columns, budget):
+        return within(left[:, columns], right[:, columns], budget).diagonal()
+
+    blocks = split_blocks(dimension, 8, 0.95)
+    assert np.any([close(block.columns, block.budget) for block in blocks], axis=0).all()
+    assert np.all([close(block.code_columns, block.code_budget) for block in blocks])
