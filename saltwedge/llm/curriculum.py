@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from saltwedge.functions.values import ColumnOrName, as_column, bind
 from saltwedge.llm.expressions import running, word_count
+from saltwedge.skew.groups import first_per_key
 from saltwedge.skew.joins import join_on, lookup_table
 from saltwedge.skew.ordering import with_rank, with_total_before
 from saltwedge.storage.scratch import materialise
 
+_DOCUMENT = ["doc_id", "source", "text_hash"]
+
 
 def schedules_in_turn(docs: DataFrame, schedules: Sequence[Sequence[float]]) -> DataFrame:
     """Deal the schedules out in turn to every ``source`` of the documents, ascending and with null last."""
@@ -41,33 +44,51 @@ def plan_curriculum(
     target by half a document at most. ``size`` defaults to the number of words. Reruns give the same plan.
 
     Null is a source like any other. One without a schedule supplies nothing, and documents of no size, such as
-    null texts, get no position. Rows that share ``doc_id`` and ``source`` count as one document of their joint
-    size. Other columns are ignored.
+    null texts, get no position. Every row is a document of its own, even if it is repeated or its id is null or
+    shared; a ``text_hash`` tells apart the texts of one id. Other columns are ignored.
     """
     size = F.greatest(word_count() if size is None else as_column(size).cast("bigint"), F.lit(0))
-    sized = materialise(docs.groupBy("doc_id", "source").agg(F.sum(size).alias("size")))
+    # The serial number orders only repeats, which are interchangeable, and lets a crowd of them span many tasks.
+    sized = materialise(_keyed(docs, size.alias("size"), F.monotonically_increasing_id().alias("serial")))
     sources = _source_targets(sized, schedules, budget, max_passes)
     shuffled = sized.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id"))
-    queued = with_total_before(shuffled, "before", F.col("size"), ["lot", "doc_id"], by=["source"])
+    order = ["lot", "doc_id", "text_hash", "size", "serial"]
+    queued = with_total_before(shuffled, "before", F.col("size"), order, by=["source"])
 
     middles = F.expr(f"transform(sequence(0, {max_passes - 1}), pass -> pass * source_size + before + size / 2)")
     taken = F.filter(middles, lambda middle: (middle < F.col("target")) & (F.col("size") > 0))
     positions = F.transform(taken, lambda middle: _time_of_demand(middle / F.col("target")))
     planned = join_on(queued, sources, ["source"])
-    return planned.select("doc_id", "source", "size", "source_size", "target", positions.alias("positions"))
+    return planned.select(*_DOCUMENT, "size", "source_size", "target", positions.alias("positions"))
 
 
 def arrange(docs: DataFrame, plan: DataFrame, keep_position: bool = True) -> DataFrame:
-    """The documents, once for each ``position`` that the plan gives them, range-sorted by it."""
-    taken = lookup_table(plan.where("array_size(positions) > 0").select("doc_id", "source", "positions"))
-    rows = docs.select("doc_id", "source", F.struct("*").alias("row"))
-    placed = join_on(rows, taken, ["doc_id", "source"]).select("row", F.explode("positions").alias("position"))
+    """The documents, once for each ``position`` that the plan gives them, range-sorted by it.
+
+    Of rows with the same id, source and text, one takes the positions of all.
+    """
+    taken = lookup_table(plan.where("array_size(positions) > 0").select(*_DOCUMENT, "positions"))
+    rows = _without_repeats(_keyed(docs, F.struct("*").alias("row")), plan)
+    placed = join_on(rows, taken, _DOCUMENT).select("row", F.explode("positions").alias("position"))
     ordered = placed.orderBy("position", "row.doc_id", "row.source")
     if keep_position:
         ordered = ordered.withColumn("row", F.col("row").withField("position", F.col("position")))
     return ordered.select("row.*")
 
 
+def _keyed(docs: DataFrame, *columns: Column) -> DataFrame:
+    return docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), *columns)
+
+
+def _without_repeats(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Each document once. The plan tells which are repeated, so only those texts are shuffled."""
+    repeated = lookup_table(plan.groupBy(*_DOCUMENT).count().where("count > 1"))
+    if repeated.isEmpty():
+        return rows
+    single, several = (join_on(rows, repeated, _DOCUMENT, how) for how in ("left_anti", "left_semi"))
+    return single.union(first_per_key(several, _DOCUMENT, [F.col("row").cast("string")]))
+
+
 def _source_targets(sized: DataFrame, schedules: DataFrame, budget: float, max_passes: int) -> DataFrame:
     """One row per source. ``demand`` is the running integral of its schedule, in steps of length 1."""
     if budget < 0 or max_passes < 1:

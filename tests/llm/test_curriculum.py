@@ -46,11 +46,24 @@ def test_each_source_ends_within_half_a_document_of_its_target(spark, sample_dir
         assert all(row["taken"] <= 2 * row["size"] and target <= 2 * row["source_size"] for row in own)
 
 
+@pytest.mark.parametrize("doc_id", ["7", "NULL"])
+def test_rows_that_share_an_id_are_taken_one_by_one(spark, doc_id):
+    texts = ["the same"] * 60 + [f"text {at}" for at in range(40)]
+    docs = documents(spark, texts).selectExpr(f"bigint({doc_id}) AS doc_id", "text", "source")
+    given = schedules(spark, web=[1.0])
+    plan = plan_curriculum(docs, given, budget=1.5)
+    assert Counter((row["size"], len(row["positions"])) for row in rows_of(plan)) == {(2, 1): 50, (2, 2): 50}
+    assert_same_rows(plan_curriculum(docs.repartition(3), given, budget=1.5), rows_of(plan))
+    arranged = [row["text"] for row in rows_of(arrange(docs, plan))]
+    assert Counter(arranged[:100]) == Counter(texts)
+    assert arranged[100:] == arranged[:50]
+
+
 def test_odd_rows(spark):
     docs = documents(spark, ODD_TEXTS, ["a", "a", "blank", "a", "unlisted", "zero", "a"])
     given = schedules(spark, a=[1.0, None], blank=[1.0], zero=[float("nan"), -1.0], absent=[9.0])
     plan = by_id(plan_curriculum(docs.union(docs.where("doc_id = 3")), given, budget=5))
-    assert [plan[at]["size"] for at in range(7)] == [0, 0, 0, 2, 2, 6, 60_000]
+    assert [plan[at]["size"] for at in range(7)] == [0, 0, 0, 1, 2, 6, 60_000]
     assert [len(plan[at]["positions"]) for at in range(7)] == [0, 0, 0, 2, 0, 0, 2]
     empty = docs.limit(0)
     assert rows_of(arrange(empty, plan_curriculum(empty, schedules_in_turn(empty, [[1]])))) == []
