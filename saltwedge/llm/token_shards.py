@@ -2,7 +2,7 @@
 
 A shard is a ``seekable`` Zstandard file with one frame per document, in ascending ``doc_id`` order. Ids are
 little-endian, of two bytes if the vocabulary allows and otherwise four. The file's note holds that width in one
-byte, and then the documents' ids in eight bytes each.
+byte, and then the documents' ids in eight bytes each. Any further frames are of documents without an id.
 
 Every attempt of a task writes under a new name. The Parquet table ``manifest``, written last, lists the shards
 of the attempts that counted, so a lost executor leaves at worst a file that nothing refers to.
@@ -16,8 +16,10 @@ from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from saltwedge.llm.expressions import text_or_empty
 from saltwedge.llm.seekable import FrameReader, FrameWriter
@@ -29,7 +31,7 @@ from saltwedge.storage.scratch import materialise
 
 MAX_SHARD_DOCUMENTS = 250_000
 
-_SHARDS = "file string, first_doc_id bigint, part bigint, n_tokens bigint, doc_ids array<bigint>"
+_SHARD = pa.schema({"file": pa.string(), "number": pa.int64(), "n_tokens": pa.int64(), "doc_ids": pa.list_(pa.int64())})
 _BYTES_AT_ONCE = 4 << 20
 
 
@@ -39,8 +41,8 @@ def write_token_shards(
     """Encode every whole text, append ``end_id``, and write the shards and their manifest.
 
     A null or empty text gives the end id alone. Rows that share an id are all written, in the order of their
-    texts; rows without one cannot be addressed and are left out. An empty table gives an empty manifest, and
-    other columns are ignored. Raises ``FileExistsError`` if the location already has a manifest.
+    texts' hashes, and rows without one come last. An empty table gives an empty manifest, and other columns are
+    ignored. Raises ``FileExistsError`` if the location already has a manifest.
     """
     spark = docs.sparkSession
     location = filesystem.qualified(spark, location)
@@ -50,13 +52,14 @@ def write_token_shards(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents = _encoded(batches, tokenizer, end_id)
-        for part, first in enumerate(documents):
-            yield _write_shard(location, part, chain([first], islice(documents, max_documents - 1)))
-
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text")).where("doc_id IS NOT NULL")
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    shards = materialise(ordered.mapInArrow(write, _SHARDS))
-    manifest = with_total_before(shards, "start", F.col("n_tokens"), ["first_doc_id", "part"])
+        for number, first in enumerate(documents, TaskContext.get().partitionId() << 32):
+            yield _write_shard(location, number, chain([first], islice(documents, max_documents - 1)))
+
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    shards = materialise(ordered.mapInArrow(write, from_arrow_schema(_SHARD)))
+    manifest = with_total_before(shards, "start", F.col("n_tokens"), ["number"])
     manifest.write.parquet(f"{location}/manifest")
 
 
@@ -70,7 +73,8 @@ def read_token_shards(
     in one binary value. A damaged frame fails the job.
     """
     location = filesystem.qualified(spark, location)
-    shards = spark.read.schema(f"{_SHARDS}, start bigint").parquet(filesystem.literal_path(f"{location}/manifest"))
+    manifest = filesystem.literal_path(f"{location}/manifest")
+    shards = spark.read.schema(from_arrow_schema(_SHARD).add("start", "long")).parquet(manifest)
     if wanted is None:
         requests = shards.selectExpr("file", "start", "CAST(NULL AS array<int>) AS frames")
     else:
@@ -96,7 +100,7 @@ def _encoded(
             yield from ((next(doc_ids), ids) for ids in np.split(ended, (lengths + 1).cumsum()[:-1]))
 
 
-def _write_shard(location: str, part: int, documents: Iterable[tuple[int, np.ndarray]]) -> pa.RecordBatch:
+def _write_shard(location: str, number: int, documents: Iterable[tuple[int, np.ndarray]]) -> pa.RecordBatch:
     file = f"shards/{uuid.uuid4().hex}.zst"
     files, path = filesystem.task_filesystem(f"{location}/{file}")
     files.create_dir(posixpath.dirname(path))
@@ -107,9 +111,10 @@ def _write_shard(location: str, part: int, documents: Iterable[tuple[int, np.nda
             writer.add(ids.tobytes())
             doc_ids.append(doc_id)
             n_tokens += len(ids)
-        writer.finish(bytes([ids.itemsize]) + np.array(doc_ids, "<i8").tobytes())
-    shard = {"file": file, "first_doc_id": doc_ids[0], "part": part, "n_tokens": n_tokens, "doc_ids": doc_ids}
-    return pa.RecordBatch.from_pylist([shard])
+        known = np.array([doc_id for doc_id in doc_ids if doc_id is not None], "<i8")
+        writer.finish(bytes([ids.itemsize]) + known.tobytes())
+    shard = {"file": file, "number": number, "n_tokens": n_tokens, "doc_ids": doc_ids}
+    return pa.RecordBatch.from_pylist([shard], _SHARD)
 
 
 def _read_shards(batches: Iterator[pa.RecordBatch], location: str, as_bytes: bool) -> Iterator[pa.RecordBatch]:
@@ -120,7 +125,8 @@ def _read_shards(batches: Iterator[pa.RecordBatch], location: str, as_bytes: boo
 
 
 def _read_frames(reader: FrameReader, start: int, wanted: list[int] | None, as_bytes: bool) -> Iterator[pa.RecordBatch]:
-    width, doc_ids = reader.note[0], np.frombuffer(reader.note, "<i8", offset=1)
+    width, known = reader.note[0], pa.array(np.frombuffer(reader.note[1:], "<i8"))
+    doc_ids = pa.concat_arrays([known, pa.nulls(len(reader.sizes) - len(known), pa.int64())])
     counts = reader.sizes // width
     starts = start + counts.cumsum() - counts
     frames = np.arange(len(doc_ids)) if wanted is None else np.array(wanted)
@@ -128,5 +134,5 @@ def _read_frames(reader: FrameReader, start: int, wanted: list[int] | None, as_b
         ids = [np.frombuffer(reader.read(frame), f"<u{width}").astype("<i4") for frame in some]
         token_ids = pa.array([row.tobytes() for row in ids] if as_bytes else ids)
         yield pa.record_batch(
-            {"doc_id": doc_ids[some], "start": starts[some], "n_tokens": counts[some], "token_ids": token_ids}
+            {"doc_id": doc_ids.take(some), "start": starts[some], "n_tokens": counts[some], "token_ids": token_ids}
         )

@@ -13,7 +13,7 @@ from saltwedge.llm.seekable import CorruptFileError, FrameReader
 from saltwedge.llm.token_shards import read_token_shards, write_token_shards
 from saltwedge.llm.tokenizing import Encoder, SharedTokenizer, tokenizer_file
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashes
-from tests.support.tables import rows_of
+from tests.support.tables import rows_of, settings
 
 
 def plain_ids(texts, name=TOKENIZER):
@@ -39,16 +39,27 @@ def test_documents_come_back_in_order(spark, tmp_path):
     location = str(tmp_path / "odd [name]")
     write_token_shards(docs.union(repeated).union(nameless), location, tokenizer_file(TOKENIZER), 1, max_documents=4)
 
-    expected = [[*ids, 1] for ids in plain_ids([*texts, texts[46]])]
+    expected = [[*ids, 1] for ids in plain_ids([*texts, texts[46], texts[9]])]
     rows = rows_of(read_token_shards(spark, location).orderBy("start"))
-    assert [(row["doc_id"], row["token_ids"]) for row in rows] == list(zip([*range(47), 46], expected))
+    assert [(row["doc_id"], row["token_ids"]) for row in rows] == list(zip([*range(47), 46, None], expected))
     assert [row["start"] + row["n_tokens"] for row in rows] == list(accumulate(map(len, expected)))
     counted = by_id(docs.withColumn("tokens", SharedTokenizer(spark, tokenizer_file(TOKENIZER)).count()))
-    assert all(counted[row["doc_id"]]["tokens"] + 1 == row["n_tokens"] for row in rows)
+    assert all(counted[row["doc_id"]]["tokens"] + 1 == row["n_tokens"] for row in rows[:-1])
     with pytest.raises(FileExistsError):
         write_token_shards(docs, location, tokenizer_file(TOKENIZER), 1)
 
 
+def test_documents_without_ids_are_written_by_several_tasks(spark, tmp_path):
+    texts = [prose(seed, words=20) for seed in range(40)]
+    docs = documents(spark, texts).selectExpr("bigint(NULL) AS doc_id", "text")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_shards(docs, str(tmp_path), tokenizer_file(TOKENIZER), 1)
+    assert len(list(tmp_path.glob("shards/*.zst"))) > 1
+    rows = rows_of(read_token_shards(spark, str(tmp_path)).where("doc_id IS NULL").orderBy("start"))
+    assert sorted(row["token_ids"] for row in rows) == sorted([*ids, 1] for ids in plain_ids(texts))
+    assert [row["start"] + row["n_tokens"] for row in rows] == list(accumulate(row["n_tokens"] for row in rows))
+
+
 @pytest.mark.parametrize(("end_id", "id_type"), [(1, "<u2"), (70_000, "<u4")])
 def test_any_zstandard_tool_reads_a_shard(spark, tmp_path, end_id, id_type):
     write_token_shards(documents(spark, [prose(1)]), str(tmp_path), tokenizer_file(TOKENIZER), end_id)
