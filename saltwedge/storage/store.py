@@ -95,7 +95,7 @@ class Store:
         table = self._tables[name]
         if not table.time_key:
             return self._unpartitioned(table)
-        return self._years(table, None if for_keys_of is None else table.years_of(for_keys_of))
+        return union_tables(self._years(table, None if for_keys_of is None else table.years_of(for_keys_of)))
 
     @contextmanager
     def transaction(self) -> Iterator["Store"]:
@@ -138,8 +138,10 @@ class Store:
             rows, counts = materialise_counting(rows)
             if counts["rows"]:
                 replaced = broadcast_if_small(rows.select(*keys), counts["rows"])
-                others = join_on(self._years(table, table.years_of(rows)), replaced, keys, "left_anti")
-                self._tables[name] = replace(table, years=table.years | self._write_years(name, table, rows, others))
+                touched = self._years(table, table.years_of(rows))
+                by_year, mixed = (join_on(part, replaced, keys, "left_anti") for part in touched)
+                written = self._write_years(name, table, rows.union(mixed), by_year)
+                self._tables[name] = replace(table, years=table.years | written)
         else:
             kept = len(table.folders) - _folders_to_merge(table.additions + 1)
             folders = [*table.folders[:kept], self._write(name, self._newest(table, table.folders[kept:], rows))]
@@ -169,10 +171,11 @@ class Store:
         folders = table.folders or [folder.rpartition("/")[0] for folder in table.years.values()]
         return self._absolute(folders[0] if folders else self._write(name, rows))
 
-    def _years(self, table: _Table, wanted: set[str] | None) -> DataFrame:
+    def _years(self, table: _Table, wanted: set[str] | None) -> tuple[DataFrame, DataFrame]:
+        """The rows of these years, or of all: those that are in partitions, and those that are not yet."""
         partitions = [folder for year, folder in table.years.items() if wanted is None or year in wanted]
         elsewhere = ~table.year().isin(*table.years) if wanted is None else table.year().isin(wanted - set(table.years))
-        return self._scan(table, *partitions).union(self._unpartitioned(table).where(elsewhere))
+        return self._scan(table, *partitions), self._unpartitioned(table).where(elsewhere)
 
     def _unpartitioned(self, table: _Table) -> DataFrame:
         if not table.keys or len(table.folders) <= 1:
@@ -194,11 +197,15 @@ class Store:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _write_years(self, name: str, table: _Table, new: DataFrame, *stored: DataFrame) -> dict[str, str]:
-        """Write partitions and return their folders. Only the new rows have to be shuffled together by year."""
-        new, *stored = (rows.withColumn(_PARTITION, table.year()) for rows in (new, *stored))
-        rows = union_tables([new.hint("rebalance", _PARTITION), *stored]).sortWithinPartitions(_PARTITION, *table.keys)
-        folder = self._write(name, rows, _PARTITION)
+    def _write_years(self, name: str, table: _Table, mixed: DataFrame, *by_year: DataFrame) -> dict[str, str]:
+        """Write partitions and return their folders.
+
+        Rows that are read from partitions need no shuffle. The ``mixed`` ones are brought together by year, or
+        else every task would write a small file to every year.
+        """
+        mixed, *by_year = (rows.withColumn(_PARTITION, table.year()) for rows in (mixed, *by_year))
+        rows = union_tables([mixed.hint("rebalance", _PARTITION), *by_year])
+        folder = self._write(name, rows.sortWithinPartitions(_PARTITION, *table.keys), _PARTITION)
         children = filesystem.child_names(self.spark, self._absolute(folder))
         return {child.partition("=")[2]: f"{folder}/{child}" for child in children if child.startswith(_PARTITION)}
 

@@ -84,3 +84,14 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_root(cluster)
+
+
+def test_a_cloned_table_is_rewritten_as_one_file_per_year(spark, tmp_path):
+    time = "make_timestamp_ntz(2020 + int(id % 2), 1, 1, 0, 0, 0) AS at"
+    rows = spark.range(0, 40, numPartitions=4).selectExpr("id", time)
+    rows.selectExpr("*", "'old' AS value").write.parquet(str(tmp_path / "given"))
+    with Store(spark, str(tmp_path / "store")).transaction() as store:
+        store.clone("readings", str(tmp_path / "given"), ["id", "at"])
+        store.put("readings", rows.where("id < 2").selectExpr("*", "'new' AS value"), ["id", "at"])
+    assert dict(store.read("readings").groupBy("value").count().collect()) == {"old": 38, "new": 2}
+    assert len(list(tmp_path.glob("store/readings/*/*/*.parquet"))) == 2
