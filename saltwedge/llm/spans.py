@@ -15,6 +15,9 @@ from saltwedge.llm.expressions import running
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
+# Spark finds a code point by walking from a string's start, so stretches are cut from chunks of this length.
+_CHUNK = 256
+
 
 class Pattern(NamedTuple):
     """A kind of span: the leftmost matches of ``regex`` that do not overlap, less those that fail ``check``.
@@ -66,19 +69,23 @@ def add_spans(base: Column, added: Column) -> Column:
 def redact(text: ColumnOrName, spans: ColumnOrName, placeholder: str = "[REDACTED]") -> Column:
     """The text with a placeholder for each span, or one for several that overlap. Spans must be in order.
 
-    A text without spans, or a null one, stays as it is.
+    A text without spans, or a null one, stays as it is. A span costs the same wherever it lies in a long text.
     """
     text = as_column(text)
 
-    def piece(span: Column, reach: Column) -> Column:
-        before = F.concat(F.substr(text, reach + 1, span.start - reach), F.lit(placeholder))
-        return F.when(span.isNull(), F.substr(text, reach + 1)).when(span.start >= reach, before)
+    def rebuild(found: Column, chunks: Column) -> Column:
+        def piece(span: Column, reach: Column) -> Column:
+            start = F.coalesce(span.start, F.length(text))
+            mark = F.when(span.isNotNull(), placeholder).otherwise("")
+            return F.when(start >= reach, F.concat(_stretch(chunks, reach, start - reach), mark))
+
+        return F.array_join(F.zip_with(found, _reach_before(found), piece), "")
 
-    def rebuild(found: Column) -> Column:
-        pieces = F.zip_with(found, _reach_before(found), piece)
-        return F.when(F.array_size(found) > 0, F.array_join(pieces, "")).otherwise(text)
+    def redacted(found: Column) -> Column:
+        chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK}}}"), 0)
+        return F.when((F.array_size(found) > 0) & text.isNotNull(), bind(chunks, lambda cut: rebuild(found, cut)))
 
-    return bind(as_column(spans), rebuild)
+    return F.coalesce(bind(as_column(spans), redacted), text)
 
 
 def count_kind(spans: ColumnOrName, kind: str) -> Column:
@@ -99,3 +106,9 @@ def _by_start(spans: Column) -> Column:
 def _reach_before(spans: Column) -> Column:
     """For each span, and for the place after the last, how far the earlier ones reach."""
     return running(F.concat(F.array(F.lit(0)), spans.getField("end")), F.greatest)
+
+
+def _stretch(chunks: Column, start: Column, length: Column) -> Column:
+    """So many code points from ``start`` on, of a text that is given as its chunks."""
+    covering = F.slice(chunks, (start / _CHUNK).cast("int") + 1, (length / _CHUNK).cast("int") + 2)
+    return F.substr(F.array_join(covering, ""), start % _CHUNK + 1, length)
