@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saltwedge.functions.values import ColumnOrName, as_column
+from saltwedge.skew.joins import join_on
 from saltwedge.skew.ordering import with_total_before
 from saltwedge.storage.scratch import materialise
 
@@ -108,10 +109,14 @@ def pack_documents(
 def assemble_sequences(layout: DataFrame, tokens: DataFrame, pad_id: int = 0) -> DataFrame:
     """Each sequence's padded ``token_ids``, and the ``offsets`` at which its pieces start.
 
-    ``tokens`` has the ``token_ids`` of each ``doc_id`` of the layout, once.
+    ``tokens`` has the ``token_ids`` of each ``doc_id`` of the layout, once; null is an id like any other. A piece
+    whose tokens it lacks fails the job, since all later pieces of the sequence would move from their offsets.
     """
-    pieces = layout.join(tokens.select("doc_id", "token_ids"), "doc_id").selectExpr(
-        "sequence_id", "sequence_length", "offset", "slice(token_ids, int(doc_offset) + 1, int(n_tokens)) AS ids"
+    ids = F.expr("slice(token_ids, int(doc_offset) + 1, int(n_tokens))")
+    lacking = F.raise_error(F.format_string("document %s has fewer tokens than the layout places", "doc_id"))
+    whole = F.when(F.array_size(ids) == F.col("n_tokens"), ids).otherwise(lacking)
+    pieces = join_on(layout, tokens.select("doc_id", "token_ids"), ["doc_id"], "left").select(
+        "sequence_id", "sequence_length", "offset", whole.alias("ids")
     )
     padding = f"array_repeat({pad_id}, int(sequence_length) - array_size(flatten(pieces.ids)))"
     return (

@@ -2,6 +2,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from saltwedge.llm.packing import LENGTHS, assemble_sequences, best_fit, pack_documents
@@ -66,3 +67,13 @@ def test_sequences_are_assembled_from_the_tokens(spark):
         ([1, 2, 3, 4], [0]),
         ([6, 7, 5, 9], [0, 2]),
     ]
+
+
+def test_assembly_loses_no_piece_silently(spark):
+    tokens = small_table(spark, [(None, [1, 2, 3]), (2, [6])], "doc_id bigint, token_ids array<int>")
+    layout = pack_documents(tokens, F.size("token_ids"), {4: 1})
+    assert rows_of(assemble_sequences(layout, tokens)) == [
+        {"sequence_id": 0, "token_ids": [1, 2, 3, 6], "offsets": [0, 3]}
+    ]
+    with pytest.raises(SparkRuntimeException, match="document 2 has fewer tokens"):
+        assemble_sequences(layout, tokens.where("doc_id IS NULL")).collect()
