@@ -38,18 +38,24 @@ def sketch(text: ColumnOrName, fraction: float = FRACTION, shingle_words: int =
 
 
 def merge(*sketches: ColumnOrName, fraction: float = FRACTION) -> Column:
-    """The sketch of all these sketches' shingles together. A smaller ``fraction`` than theirs thins it out."""
-    return _retain(F.concat(*sketches), fraction)
+    """The sketch of all these sketches' shingles together. A smaller ``fraction`` than theirs thins it out.
+
+    A null sketch, as an outer join leaves it, adds nothing. If all are null, the result has no hashes.
+    """
+    return _retain(F.flatten(F.array_compact(F.array(*sketches))), fraction)
 
 
 def containment(part: ColumnOrName, whole: ColumnOrName) -> Column:
-    """The estimated share of the first document's shingles that the second has too."""
-    return F.array_size(F.array_intersect(part, whole)) / F.array_size(part)
+    """The estimated share of the first document's shingles that the second has too.
+
+    It is null if a sketch is null or the first has no hashes.
+    """
+    return F.try_divide(F.array_size(F.array_intersect(part, whole)), F.array_size(part))
 
 
 def overlap(left: ColumnOrName, right: ColumnOrName) -> Column:
     """The ``containment`` of the smaller document in the larger."""
-    return F.array_size(F.array_intersect(left, right)) / F.least(F.array_size(left), F.array_size(right))
+    return F.try_divide(F.array_size(F.array_intersect(left, right)), F.least(F.array_size(left), F.array_size(right)))
 
 
 def to_hex(hashes: ColumnOrName) -> Column:

@@ -52,3 +52,11 @@ def test_containment_in_a_collection(spark):
     assert [found[at]["containment"] for at in range(4)] == [1, pytest.approx(0.5, abs=0.1), 0, 0]
     assert {row["containment"] for row in rows_of(containment_in_collection(docs, docs.limit(0), ["source"]))} == {0}
     assert rows_of(containment_in_collection(docs.limit(0), collection, ["doc_id"])) == []
+
+
+def test_a_missing_sketch_adds_nothing_and_has_no_containment(spark):
+    own, missing = sketch("a"), F.lit(None).cast("array<bigint>")
+    shares = {"of_null": containment(missing, own), "of_none": overlap(merge(missing), own)}
+    found = evaluate(spark, prose(1), None, own=own, merged=merge(missing, own), **shares)
+    assert found["merged"] == found["own"]
+    assert (found["of_null"], found["of_none"]) == (None, None)
