@@ -19,7 +19,8 @@ from saltwedge.skew.joins import join_on, lookup_table
 from saltwedge.skew.ordering import with_rank, with_total_before
 from saltwedge.storage.scratch import materialise
 
-_DOCUMENT = ["doc_id", "source", "text_hash"]
+# Two numbers identify a document, so a count of rows also bounds the bytes of a lookup by document.
+_DOCUMENT = ["doc_id", "content_hash"]
 
 
 def schedules_in_turn(docs: DataFrame, schedules: Sequence[Sequence[float]]) -> DataFrame:
@@ -45,21 +46,21 @@ def plan_curriculum(
 
     Null is a source like any other. One without a schedule supplies nothing, and documents of no size, such as
     null texts, get no position. Every row is a document of its own, even if it is repeated or its id is null or
-    shared; a ``text_hash`` tells apart the texts of one id. Other columns are ignored.
+    shared; a ``content_hash`` tells apart the texts and sources of one id. Other columns are ignored.
     """
     size = F.greatest(word_count() if size is None else as_column(size).cast("bigint"), F.lit(0))
     # The serial number orders only repeats, which are interchangeable, and lets a crowd of them span many tasks.
-    sized = materialise(_keyed(docs, size.alias("size"), F.monotonically_increasing_id().alias("serial")))
+    sized = materialise(_keyed(docs, F.col("source"), size.alias("size"), F.monotonically_increasing_id().alias("serial")))
     sources = _source_targets(sized, schedules, budget, max_passes)
     shuffled = sized.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id"))
-    order = ["lot", "doc_id", "text_hash", "size", "serial"]
+    order = ["lot", *_DOCUMENT, "size", "serial"]
     queued = with_total_before(shuffled, "before", F.col("size"), order, by=["source"])
 
     middles = F.expr(f"transform(sequence(0, {max_passes - 1}), pass -> pass * source_size + before + size / 2)")
     taken = F.filter(middles, lambda middle: (middle < F.col("target")) & (F.col("size") > 0))
     positions = F.transform(taken, lambda middle: _time_of_demand(middle / F.col("target")))
     planned = join_on(queued, sources, ["source"])
-    return planned.select(*_DOCUMENT, "size", "source_size", "target", positions.alias("positions"))
+    return planned.select(*_DOCUMENT, "source", "size", "source_size", "target", positions.alias("positions"))
 
 
 def arrange(docs: DataFrame, plan: DataFrame, keep_position: bool = True) -> DataFrame:
@@ -77,7 +78,8 @@ def arrange(docs: DataFrame, plan: DataFrame, keep_position: bool = True) -> Dat
 
 
 def _keyed(docs: DataFrame, *columns: Column) -> DataFrame:
-    return docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), *columns)
+    # Hashing passes over nulls. The text's own hash is never null, so it cannot be mistaken for the source.
+    return docs.select("doc_id", F.xxhash64(F.xxhash64("text"), "source").alias("content_hash"), *columns)
 
 
 def _without_repeats(rows: DataFrame, plan: DataFrame) -> DataFrame:

@@ -59,6 +59,12 @@ def test_rows_that_share_an_id_are_taken_one_by_one(spark, doc_id):
     assert arranged[100:] == arranged[:50]
 
 
+def test_the_same_id_and_text_in_two_sources_are_two_documents(spark):
+    docs = documents(spark, ["the same"] * 3, ["web", "", None]).selectExpr("7L AS doc_id", "text", "source")
+    given = schedules(spark, **{"web": [2.0], "": [1.0]})
+    assert [row["source"] for row in rows_of(arrange(docs, plan_curriculum(docs, given)))] == ["web", "", "web"]
+
+
 def test_odd_rows(spark):
     docs = documents(spark, ODD_TEXTS, ["a", "a", "blank", "a", "unlisted", "zero", "a"])
     given = schedules(spark, a=[1.0, None], blank=[1.0], zero=[float("nan"), -1.0], absent=[9.0])
