@@ -1,4 +1,4 @@
-"""Ready-made queries over a folder with the tables ``documents``, ``labels``, ``pages`` and ``embeddings``."""
+"""Ready-made queries over the tables ``documents``, ``labels``, ``pages``, ``embeddings`` and ``benchmark``."""
 
 from collections.abc import Sequence
 
@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saltwedge.llm import curriculum, packing, quality, secret_scan, url_filter
+from saltwedge.llm.clustering import cluster_vectors
 from saltwedge.llm.embedding_dedup import embedding_classes
 from saltwedge.llm.pii import scan as pii_scan
 from saltwedge.llm.pii.examples import synthetic_examples
 from saltwedge.llm.pii.tagger import train_tagger
+from saltwedge.llm.ranked_search import search
 from saltwedge.llm.simhash import simhash_classes
 from saltwedge.llm.spans import Pattern, count_kind, format_spans
+from saltwedge.llm.substring_dedup import remove_repeated_passages
 from saltwedge.llm.token_shards import read_token_shards, write_token_shards
 from saltwedge.llm.tokenizing import SharedTokenizer, tokenizer_file
 from saltwedge.sources.tables import table_path
@@ -31,6 +34,8 @@ MIX_BUDGET = 1.5
 MAX_PASSES = 2
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
+EMBEDDING_DIMENSIONS = 64
+CLUSTERING_SEED = 3
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -123,6 +128,25 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(secret_scan.find_secrets(read_corpus_table(spark, data_dir)), secret_scan.PATTERNS)
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, among which a leaked item would be."""
+    return search(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster of eight, how tight the clusters are, and a digest of the cluster's centroid."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    centroids, assignments = cluster_vectors(vectors, EMBEDDING_DIMENSIONS, seed=CLUSTERING_SEED)
+    written = F.lit([",".join(map(str, centroid)) for centroid in centroids]).cast("array<string>")
+    return assignments.withColumn("centroid_sha256", F.sha2(written[F.col("cluster")], 256))
+
+
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words repeat an earlier document, and a digest of the others."""
+    cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def _span_report(found: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
     """Counts and a digest of the pattern spans, and all spans as text. The sensitive text itself is left out."""
     return found.select(

@@ -1,6 +1,11 @@
 """Small corpora for the tests. All of their text is made up."""
 
+import hashlib
+import inspect
 import random
+from pathlib import Path
+
+import duckdb
 
 from saltwedge.sources.tables import small_table
 from tests.support.tables import rows_of
@@ -46,3 +51,17 @@ def smallest_reachable(nodes, links):
                 labels[a] = labels[b] = min(labels[a], labels[b])
                 changed = True
     return labels
+
+
+def sql_result(query, data_dir):
+    """What the SQL that lies beside a ready-made query gives over a folder's tables."""
+    statement = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql").read_text("utf-8")
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        result = connection.execute(statement)
+        return [dict(zip((column[0] for column in result.description), row)) for row in result.fetchall()]
+
+
+def sha256(text):
+    return hashlib.sha256(text.encode()).hexdigest()
