@@ -1,16 +1,20 @@
 """Equi-joins that tolerate hot keys."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saltwedge.functions.values import quoted
+from saltwedge.skew.bloom import split_by_filter
 from saltwedge.skew.partitions import fan_out
-from saltwedge.storage.scratch import materialise_counting
+from saltwedge.storage.scratch import materialise_counting, materialise_observing
 
-# Narrow lookup tables up to this many rows are broadcast.
+# Lookup tables are broadcast up to this many rows, and this many bytes in their texts and nested values.
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 64 << 20
 # A many-to-many join gives a task about this many rows of a key from each side.
 TILE_ROWS = 500
 
@@ -34,19 +38,54 @@ def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
 
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Materialise the narrow side of a join, and mark it for broadcast if it proves to be small."""
-    rows, counts = materialise_counting(rows)
-    return broadcast_if_small(rows, counts["rows"])
+    batch = Batch.of(rows, rows.columns)
+    return F.broadcast(batch.rows) if batch.is_small else batch.rows
 
 
-def narrow_to_batch(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Materialise a batch and, if it proves small, cut a large table down to the rows with the batch's keys.
+@dataclass(frozen=True)
+class Batch:
+    """At most ``count`` materialised rows whose ``keys`` are to be found in a much larger table.
 
-    Spark cannot broadcast the left side of a left join, so looking a few rows up would shuffle the whole table.
+    A plain join would shuffle that table. Here the keys are broadcast if the batch ``is_small``, and otherwise a
+    Bloom filter of them is. Either way, what is shuffled follows the size of the batch.
     """
-    batch, counts = materialise_counting(batch)
-    if counts["rows"] <= MAX_BROADCAST_ROWS:
-        table = join_on(table, F.broadcast(batch.select(*keys)), keys, "left_semi")
-    return batch, table
+
+    rows: DataFrame
+    keys: Sequence[str]
+    count: int
+    is_small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame | Self, keys: Sequence[str]) -> Self:
+        """Materialise rows and measure their keys, unless that has been done."""
+        if isinstance(rows, cls):
+            return rows
+        kinds = dict(rows.dtypes)
+        unbounded = [key for key in keys if kinds[key].startswith(("string", "binary", "array", "map", "struct"))]
+        size = " + ".join(["0L", *(f"nvl(octet_length(string({quoted(key)})), 0)" for key in unbounded)])
+        rows, sizes = materialise_observing(rows, rows=F.count("*"), bytes=F.expr(f"nvl(sum({size}), 0)"))
+        is_small = sizes["rows"] <= MAX_BROADCAST_ROWS and sizes["bytes"] <= MAX_BROADCAST_BYTES
+        return cls(rows, keys, sizes["rows"], is_small)
+
+    def narrow(self, table: DataFrame) -> DataFrame:
+        """All of the table's rows with a key of the batch, and perhaps a few others. Nothing is shuffled."""
+        if self.is_small:
+            return join_on(table, F.broadcast(self.rows.select(*self.keys)), self.keys, "left_semi")
+        return split_by_filter(table, self.rows, self.keys, self.count)[0]
+
+    def remove_from(self, table: DataFrame) -> DataFrame:
+        """Exactly those of the table's rows whose key the batch lacks."""
+        own = self.rows.select(*self.keys)
+        if self.is_small:
+            return join_on(table, F.broadcast(own), self.keys, "left_anti")
+        doubtful, others = split_by_filter(table, own, self.keys, self.count)
+        return others.union(join_on(doubtful, own, self.keys, "left_anti"))
+
+
+def narrow_to_batch(batch: DataFrame | Batch, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Materialise a batch, and ``narrow`` a large table to it ahead of an exact join."""
+    batch = Batch.of(batch, keys)
+    return batch.rows, batch.narrow(table)
 
 
 def overlay(older: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -52,7 +52,12 @@ def materialise_counting(rows: DataFrame, **conditions: Column) -> tuple[DataFra
     A task that runs twice can be counted twice, so the counts are upper bounds. They are meant for size
     checks and for telling none from some, not for reports.
     """
-    counts = Observation()
-    tallies = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-    kept = materialise(rows.observe(counts, F.count("*").alias("rows"), *tallies))
-    return kept, counts.get
+    tallies = {name: F.count_if(condition) for name, condition in conditions.items()}
+    return materialise_observing(rows, rows=F.count("*"), **tallies)
+
+
+def materialise_observing(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Like ``materialise_counting``, for any aggregates."""
+    figures = Observation()
+    kept = materialise(rows.observe(figures, *(column.alias(name) for name, column in aggregates.items())))
+    return kept, figures.get
