@@ -19,10 +19,12 @@ from saltwedge.operators.lines import (
     line_inverse,
     line_moments,
     line_value,
-    merge_moments,
+    pooled_means,
+    pooled_spreads,
+    pooled_sums,
     with_line,
 )
-from saltwedge.skew.joins import join_on, lookup_table
+from saltwedge.skew.joins import join_on
 from saltwedge.skew.windows import Windows, named, over_groups
 
 CURVE = ["raw_file", "curve_id"]
@@ -36,6 +38,8 @@ EMPTY_VIAL_CONC = 1.5
 OK, FLAGGED, NO_CURVE = "ok", "flagged", "No curve available"
 ANALYTE_COLUMNS = {"NPOC": "conc_npoc", "TN": "conc_tn", "IC": "conc_ic"}
 
+_FEW_TOP_STANDARDS = 1000
+
 
 def drop_excluded(injections: DataFrame) -> DataFrame:
     """Keep the injections that the operator has not struck out. A missing flag drops the row too."""
@@ -95,14 +99,12 @@ def standards_and_possible_checks(kept: DataFrame) -> DataFrame:
     """The ``kept_injections`` that are standards, or would be high checks under some curve's top standard.
 
     A laboratory uses few top standards, so this sheds nearly all samples before they are shuffled to their curve.
+    If there are many after all, every filled vial stays.
     """
     tops = kept.where("is_standard").groupBy(*CURVE).agg(top_standard().alias("top_standard"))
-    labels = lookup_table(tops.select(_top_label().alias("label")).dropna().distinct())
-    marked = kept
-    for name in ("sample_name", "sample_id"):
-        marked = join_on(marked, labels.selectExpr(f"label AS {name}", f"true AS {name}_fits"), [name], "left")
-    is_possible = _is_filled_vial() & (_has_high_check_label() | F.col("sample_name_fits") | F.col("sample_id_fits"))
-    return marked.where(F.col("is_standard") | is_possible).select(*kept.columns)
+    labels = [label for (label,) in tops.select(_top_label()).dropna().distinct().take(_FEW_TOP_STANDARDS + 1)]
+    fits = F.col("sample_name").isin(labels) | F.col("sample_id").isin(labels) | (len(labels) > _FEW_TOP_STANDARDS)
+    return kept.where(F.col("is_standard") | _is_filled_vial() & (_has_high_check_label() | fits))
 
 
 def percent_off_top(deviation: Column) -> Column:
@@ -237,12 +239,12 @@ def sample_results(injections: DataFrame, *carry: str, min_r_squared: float = MI
             *named(curve_aggregates()),
         )
         analyte = F.expr("min_by(analysis, IF(analysis IS NULL, NULL, row_no))")
-        tallies = curves.total(tallies, analyte=analyte, top_standard=F.max("top_standard"))
+        tallies = curves.total(tallies, analyte=analyte, top_standard=F.max("top_standard"), **pooled_sums("standards"))
         furthest = F.expr("greatest(abs(top_standard - lowest), abs(top_standard - highest))")
         deviation = F.max(F.when(_names_high_check(), percent_off_top(furthest)))
-        tallies = merge_moments(curves.total(tallies, high_check_pct=deviation), curves, "standards")
+        tallies = curves.total(tallies, high_check_pct=deviation, **pooled_spreads("standards"))
         return (
-            with_curve_status(tallies.where("has_sample"), min_r_squared)
+            with_curve_status(tallies.where("has_sample").withColumns(pooled_means()), min_r_squared)
             .groupBy(*carry, *CURVE, "sample_name", "analyte", *figures)
             .agg(F.expr("try_divide(sum(conc_sum), sum(conc_count)) AS conc"))
         )

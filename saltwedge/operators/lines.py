@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saltwedge.functions.values import ColumnOrName, as_column
-from saltwedge.skew.windows import Windows, named
+from saltwedge.skew.windows import named
 
 # A calibration with a lower R-squared is not trusted.
 MIN_R_SQUARED = 0.999
@@ -31,19 +31,23 @@ def line_moments(x: str, y: str, where: str = "true") -> dict[str, Column]:
     return {name: F.expr(sql.format(**point)) for name, sql in _MOMENTS.items()}
 
 
-def merge_moments(parts: DataFrame, groups: Windows, points: str) -> DataFrame:
-    """Replace the ``line_moments`` of each part, which has this many ``points``, by those of its whole group."""
+def pooled_sums(points: str) -> dict[str, Column]:
+    """The first of two rounds of aggregates that merge the ``line_moments`` of parts with so many ``points``."""
     sums = {f"_{axis}_sum": F.expr(f"sum({points} * {axis}_mean)") for axis in "xy"}
     ends = {f"{axis}_{end}": F.expr(f"{end}({axis}_{end})") for axis in "xy" for end in ("min", "max")}
-    parts = groups.total(parts, _points=F.sum(points), **sums, **ends)
+    return {"_points": F.sum(points), **sums, **ends}
 
-    x_mean, y_mean = (f"try_divide({name}, _points)" for name in sums)
-    dx, dy = f"(x_mean - {x_mean})", f"(y_mean - {y_mean})"
+
+def pooled_spreads(points: str) -> dict[str, Column]:
+    """The second round, over parts that have the ``pooled_sums`` beside them. ``pooled_means`` completes it."""
+    dx, dy = (f"({axis}_mean - try_divide(_{axis}_sum, _points))" for axis in "xy")
     between = {"x_variance": f"{dx} * {dx}", "y_variance": f"{dy} * {dy}", "covariance": f"{dx} * {dy}"}
-    share = f"try_divide({points}, _points)"
-    spreads = {name: F.expr(f"sum({share} * ({name} + {term}))") for name, term in between.items()}
-    means = {"x_mean": F.expr(x_mean), "y_mean": F.expr(y_mean)}
-    return groups.total(parts, **spreads).withColumns(means).drop("_points", *sums)
+    return {name: F.expr(f"sum(try_divide({points}, _points) * ({name} + {term}))") for name, term in between.items()}
+
+
+def pooled_means() -> dict[str, Column]:
+    """The means of the whole, from the ``pooled_sums``."""
+    return {f"{axis}_mean": F.expr(f"try_divide(_{axis}_sum, _points)") for axis in "xy"}
 
 
 def with_line(moments: DataFrame, *, min_spread: float = 0.0, allow_flat: bool = False) -> DataFrame:
