@@ -10,18 +10,24 @@ from pyspark.sql import functions as F
 _INSIDE_QUOTES = '(?:[^"]++|"")*+'
 
 
-def split_records(text: Column, separator: str) -> Column:
+def first_line_width(text: Column, separator: str) -> Column:
+    """How many fields the first non-empty line of a text has."""
+    return F.array_size(split_fields(F.regexp_extract(text, r"[^\n]+", 0), separator))
+
+
+def split_records(text: Column, separator: str, width: Column) -> Column:
     """The non-empty lines of a text, except that a properly quoted field may run over several.
 
-    It never runs into a line that has as many fields as the first. Such a line is a row of its own, and the
-    quotes around it are strays, such as ditto marks.
+    It never runs into a line that has ``width`` fields, which is a row of its own. Nor do two quotes enclose
+    lines if each is a field by itself: those are ditto marks.
     """
-    separators = F.array_size(split_fields(F.regexp_extract(text, r"[^\n]+", 0), separator)) - 1
     mid_field = rf"[^{separator}\n]"
-    field = rf'(?:"(?:[^"\n]++|"")*+"(?!{mid_field}))?+{mid_field}*+'
-    inside = rf'(?:[^"\n]++|""|\n(?!(?:{field}{separator}){{%d}}+))*+'
-    quoted = f'(?<!{mid_field})"{inside}"(?!{mid_field})'
-    by_pattern = F.regexp_extract_all(text, F.format_string(rf'(?:[^"\n]++|{quoted}|")++', separators), 0)
+    within_line = rf'"(?:[^"\n]++|"")*+"(?!{mid_field})'
+    field = f"(?:{within_line})?+{mid_field}*+"
+    inside = rf'(?:[^"\n]++|""|\n(?!(?:{field}{separator}){{%1$d}}+))*+'
+    across_lines = f'"(?:(?={mid_field}){inside}|{inside}(?<={mid_field}))"(?!{mid_field})'
+    quoted = f"(?<!{mid_field})(?:{within_line}|{across_lines})"
+    by_pattern = F.regexp_extract_all(text, F.format_string(rf'(?:[^"\n]++|{quoted}|")++', width - 1), 0)
     return F.when(text.contains('"'), by_pattern).otherwise(F.array_remove(F.split(text, "\n"), ""))
 
 

@@ -1,20 +1,29 @@
 """Instrument exports of every layout, opened into a header and rows of text.
 
 Text files are recognised, decoded and split by Spark's own functions; only workbooks pass through Python.
-The layout is told from a file's name and bytes, so a folder may hold any mixture.
+The layout is told from a file's name and bytes, so a folder may hold any mixture. A long text file in a folder
+is read in pieces, by as many tasks as it takes.
 """
 
-from collections.abc import Callable, Iterator
+import logging
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from saltwedge.functions.cells import filled_count, is_data_row
-from saltwedge.functions.delimited import has_two_values, split_fields, split_records
+from saltwedge.functions.delimited import first_line_width, has_two_values, split_fields, split_records
+from saltwedge.operators.frames import union_tables
+from saltwedge.skew.joins import join_on, lookup_table
+from saltwedge.skew.ordering import with_total_before
 from saltwedge.skew.partitions import spread
+from saltwedge.sources.byte_ranges import with_piece
+from saltwedge.sources.folders import in_reading_tasks, max_file_bytes
 from saltwedge.sources.parsers import apply_parser, file_contents
 from saltwedge.sources.xlsx import read_sheets
-from saltwedge.storage.scratch import scratch_table
+from saltwedge.storage.scratch import materialise, scratch_table
+
+log = logging.getLogger(__name__)
 
 TSV, UTF16_TSV, CSV, WORKBOOK, UNREADABLE = "tsv", "utf16_tsv", "csv", "workbook", "unreadable"
 
@@ -22,7 +31,10 @@ TSV, UTF16_TSV, CSV, WORKBOOK, UNREADABLE = "tsv", "utf16_tsv", "csv", "workbook
 PREAMBLE_LINES = {TSV: 11, UTF16_TSV: 8}
 # An opened file is kept in chunks of this many rows.
 CHUNK_ROWS = 2000
+# A longer text file is read in pieces of this length.
+PIECE_BYTES = 32 << 20
 
+_NO_TEXT = "not valid UTF-8 or UTF-16 text"
 # Well-formed UTF-16 with a byte-order mark, little-endian or big-endian, matched one character per byte.
 _VALID_UTF16 = (
     r"(?s)\A(?:\xFF\xFE(?:.[^\xD8-\xDF]|.[\xD8-\xDB].[\xDC-\xDF])*+"
@@ -31,27 +43,37 @@ _VALID_UTF16 = (
 
 
 def export_formats(files: DataFrame) -> DataFrame:
-    """Replace ``file_bytes`` by each file's ``layout``, ``problem``, ``header_cells`` and ``data_rows``."""
-    data_rows = F.coalesce(F.array_size("records"), F.array_size("sheet_rows")).cast("bigint")
-    sizes = {"header_cells": filled_count("header"), "data_rows": data_rows}
-    contents = file_contents(files, *files.drop("file_bytes", "read_problem").columns)
-    return _open(contents).withColumns(sizes).drop("header", "records", "sheet_rows")
+    """Replace ``file_bytes`` by each file's ``layout``, ``problem``, ``header_cells`` and ``data_rows``.
+
+    ``joined_rows`` counts the rows of a text file in which quotes enclose a line break. If such quotes are strays,
+    they have swallowed rows.
+    """
+    columns = files.drop("file_bytes", "read_problem").columns
+    sizes = [filled_count("header").alias("header_cells"), "data_rows", "joined_rows"]
+    return _open(files, columns).where("first_row = 0").select(*columns, "layout", "problem", *sizes)
 
 
 def open_exports(files: DataFrame, *carry: str) -> DataFrame:
     """Read and decode the files now, once, into a scratch table that is partitioned by ``dataset`` if carried.
 
     A row is a chunk of a file's data rows, with the number of ``rows_before`` it and the file's ``header``,
-    ``layout`` and ``problem``. The task that reads a long file thus does little more than find its line ends,
-    and many tasks split the lines into cells. ``carry`` names further columns of ``files`` to keep.
+    ``layout``, ``problem`` and ``joined_rows``. The task that reads a file thus does little more than find its
+    line ends, and many tasks split the lines into cells. ``carry`` names further columns of ``files`` to keep.
     """
-    last_row = "greatest(array_size(records), array_size(sheet_rows), 1) - 1"
+    last_row, counts = "greatest(array_size(records), array_size(sheet_rows), 1) - 1", Observation()
     chunks = (
-        _open(file_contents(files, "raw_file", *carry))
+        _open(files, ["raw_file", *carry])
         .withColumn("rows_before", F.expr(f"explode(sequence(0, {last_row}, {CHUNK_ROWS}))"))
         .withColumns({name: F.slice(name, F.col("rows_before") + 1, CHUNK_ROWS) for name in ("records", "sheet_rows")})
+        .withColumn("rows_before", F.expr("first_row + rows_before"))
+        .drop("first_row", "data_rows")
+        .observe(counts, F.max("joined_rows").alias("joined"))
     )
-    return scratch_table(chunks, *(name for name in carry if name == "dataset"))
+    opened = scratch_table(chunks, *(name for name in carry if name == "dataset"))
+    if counts.get["joined"]:
+        names = opened.where("joined_rows > 0 AND rows_before = 0").select("raw_file").take(10)
+        log.warning("Quotes join several lines into one row in files such as %s", [name for (name,) in names])
+    return opened
 
 
 def export_rows(opened: DataFrame, **per_file: Column) -> DataFrame:
@@ -69,7 +91,7 @@ def export_rows(opened: DataFrame, **per_file: Column) -> DataFrame:
         .where("place > 0 OR rows_before = 0")
         .withColumn("row_no", F.expr("bigint(rows_before + place)"))
         .withColumn("cells", F.when(F.col("place") == 0, F.col("header")).otherwise(data))
-        .drop("records", "sheet_rows", "rows_before", "place", "row")
+        .drop("records", "sheet_rows", "rows_before", "joined_rows", "place", "row")
     )
 
 
@@ -78,33 +100,80 @@ def export_grid(opened: DataFrame) -> DataFrame:
     return export_rows(opened).selectExpr("raw_file", "row_no + 1 AS row_no", "cells", "problem")
 
 
-def _open(files: DataFrame) -> DataFrame:
-    """Replace ``file_bytes`` by each file's ``layout``, ``header``, ``problem`` and data rows.
+def _open(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """These columns of each file, with its ``layout``, ``header``, ``problem``, sizes and data rows.
 
     Data rows follow the header and have at least two non-empty cells. They are the ``records`` of a text
-    file, still unsplit, or the ``sheet_rows`` of a workbook.
+    file, still unsplit, or the ``sheet_rows`` of a workbook. A long file gives several parts, each with the
+    number of its ``first_row`` from 0.
     """
-    files, is_workbook = spread(files), F.col("raw_file").endswith(".xlsx")
-    texts, workbooks = _open_text(files.where(~is_workbook)), _open_first_sheet(files.where(is_workbook))
-    return texts.unionByName(workbooks, allowMissingColumns=True)
+    is_workbook, parts = F.col("raw_file").endswith(".xlsx"), []
+    if "file_length" in files.columns:
+        piece_bytes = min(PIECE_BYTES, max_file_bytes(files.sparkSession))
+        is_long = ((F.col("file_length") > piece_bytes) & ~is_workbook).eqNullSafe(True)
+        long, files = files.where(is_long), files.where(~is_long)
+        parts = [] if long.isEmpty() else [_open_in_pieces(long, columns, piece_bytes)]
+    whole = spread(file_contents(files, *columns))
+    whole = union_tables([_open_text(whole.where(~is_workbook)), _open_first_sheet(whole.where(is_workbook))])
+    sizes = ["0L AS first_row", "bigint(coalesce(array_size(records), array_size(sheet_rows))) AS data_rows"]
+    return union_tables([whole.drop("width").selectExpr("*", *sizes), *parts])
+
+
+def _open_in_pieces(files: DataFrame, columns: Sequence[str], piece_bytes: int) -> DataFrame:
+    """``_open`` for long text files. Their first lines give the layout, and the pieces' row counts the numbering."""
+    openings = files.select(*dict.fromkeys([*columns, "file_length"]))
+    openings = with_piece(openings, F.lit(0), F.lit(1), separators=F.lit(",\t"))
+    openings = materialise(_open_text(openings).drop("records", "joined_rows"))
+    start, layout = F.col("start"), F.col("layout")
+    starts = F.expr(f"explode(sequence(0L, IF(problem IS NULL, file_length - 1, 0L), {piece_bytes}L))")
+    ranges = in_reading_tasks(openings.withColumn("start", starts), F.lit(piece_bytes), ["raw_file", "start"])
+    pieces = with_piece(spread(ranges), start, start + piece_bytes, F.when(layout == CSV, ",").otherwise("\t"))
+    table = F.when(start == 0, _without_preamble()).otherwise(F.col("text"))
+    pieces = pieces.withColumn("text", _decoded()).withColumn("text", table)
+    problem = F.coalesce("problem", "read_problem", F.when(F.isnull("text"), _NO_TEXT))
+    pieces = scratch_table(_with_records(pieces.withColumn("problem", problem), has_header=start == 0))
+
+    sizes = materialise(pieces.withColumn("data_rows", F.array_size("records")).drop("header", "records"))
+    totals = sizes.groupBy(*columns).agg(
+        F.min("problem").alias("problem"), *(F.sum(name).alias(name) for name in ("data_rows", "joined_rows"))
+    )
+    firsts = with_total_before(sizes, "first_row", F.expr("nvl(data_rows, 0)"), ["start"], columns)
+    figures = lookup_table(join_on(firsts.select(*columns, "start", "first_row"), totals, columns))
+    is_read = F.isnull("problem")
+    contents = {name: F.when(is_read, F.col(name)) for name in ("header", "records", "data_rows", "joined_rows")}
+    return (
+        join_on(pieces.drop("problem", "joined_rows"), figures, [*columns, "start"])
+        .where("IF(problem IS NULL AND data_rows > 0, array_size(records) > 0, start = 0)")
+        .withColumns(contents | {"layout": F.when(is_read, layout).otherwise(UNREADABLE)})
+        .select(*columns, "layout", "problem", "first_row", *contents)
+    )
 
 
-def decode_text(files: DataFrame) -> DataFrame:
-    """Add the ``layout``, ``problem`` and ``text`` of ``file_contents`` that are no workbooks. Lines end in LF."""
-    content, text = F.col("file_bytes"), F.col("text")
-    is_utf16 = F.expr("substring(file_bytes, 1, 2) IN (X'FFFE', X'FEFF')")
+def _is_utf16() -> Column:
+    return F.expr("substring(file_bytes, 1, 2) IN (X'FFFE', X'FEFF')")
+
+
+def _decoded() -> Column:
+    """The text of ``file_bytes``, with every line ending in LF; null if the bytes are malformed."""
+    content = F.col("file_bytes")
     # Spark's decode fails the whole job on malformed input, so validity is established first.
     decoded = (
-        F.when(is_utf16, F.when(F.decode(content, "ISO-8859-1").rlike(_VALID_UTF16), F.decode(content, "UTF-16")))
+        F.when(_is_utf16(), F.when(F.decode(content, "ISO-8859-1").rlike(_VALID_UTF16), F.decode(content, "UTF-16")))
         .when(~F.is_valid_utf8(content.cast("string")), None)
         .when(F.expr("substring(file_bytes, 1, 3) = X'EFBBBF'"), F.expr("string(substring(file_bytes, 4))"))
         .otherwise(content.cast("string"))
     )
+    return F.replace(F.concat(decoded, F.lit("\n")), F.lit("\r\n"), F.lit("\n"))
+
+
+def decode_text(files: DataFrame) -> DataFrame:
+    """Add the ``layout``, ``problem`` and ``text`` of ``file_contents`` that are no workbooks. Lines end in LF."""
+    content, text, is_utf16 = F.col("file_bytes"), F.col("text"), _is_utf16()
     problem = (
         F.when(F.isnotnull("read_problem"), F.col("read_problem"))
         .when(F.length(content) == 0, "empty file")
         .when(F.col("raw_file").endswith(".xls"), "binary .xls workbook; save it as .xlsx")
-        .when(text.isNull(), "not valid UTF-8 or UTF-16 text")
+        .when(text.isNull(), _NO_TEXT)
         .when(is_utf16 & ~text.rlike(_preamble(UTF16_TSV) + r"[^\n]"), "no header after the preamble")
     )
     layout = (
@@ -113,39 +182,47 @@ def decode_text(files: DataFrame) -> DataFrame:
         .when(text.rlike(_preamble(TSV) + r"[^\n\t]*+\t"), TSV)
         .otherwise(CSV)
     )
-    terminated = F.replace(F.concat(decoded, F.lit("\n")), F.lit("\r\n"), F.lit("\n"))
-    return files.withColumn("text", terminated).withColumn("problem", problem).withColumn("layout", layout)
+    return files.withColumn("text", _decoded()).withColumn("problem", problem).withColumn("layout", layout)
 
 
 def _preamble(layout: str) -> str:
     return rf"\A\n*+(?:[^\n]++\n++){{{PREAMBLE_LINES[layout]}}}"
 
 
-def _by_separator(function: Callable[[Column, str], Column], text: Column) -> Column:
-    return F.when(F.col("layout") == CSV, function(text, ",")).otherwise(function(text, "\t"))
-
-
-def _open_text(files: DataFrame) -> DataFrame:
+def _without_preamble() -> Column:
     layout = F.col("layout")
-    table = (
+    return (
         F.when(layout == TSV, F.regexp_replace("text", _preamble(TSV), ""))
         .when(layout == UTF16_TSV, F.regexp_replace("text", _preamble(UTF16_TSV), ""))
         .when(layout == CSV, F.col("text"))
     )
+
+
+def _by_separator(function: Callable[..., Column], text: Column, *more: Column) -> Column:
+    return F.when(F.col("layout") == CSV, function(text, ",", *more)).otherwise(function(text, "\t", *more))
+
+
+def _open_text(files: DataFrame) -> DataFrame:
+    tables = decode_text(files).withColumns({"text": _without_preamble(), "header": F.lit(None)})
+    return _with_records(tables.withColumn("width", _by_separator(first_line_width, F.col("text"))), F.lit(True))
+
+
+def _with_records(tables: DataFrame, has_header: Column) -> DataFrame:
+    """Replace the ``text`` of a table or of a piece of one by its data ``records``, and its ``header`` if it has it."""
     count = F.array_size("records")
     header = F.when(count == 0, F.array()).otherwise(_by_separator(split_fields, F.get("records", 0)))
-    data = F.filter(F.slice("records", 2, count), lambda record: _by_separator(has_two_values, record))
-    return (
-        decode_text(files)
-        .withColumn("text", table)
-        .withColumn("records", _by_separator(split_records, F.col("text")))
-        .withColumns({"header": header, "records": data})
-        .drop("file_bytes", "read_problem", "text")
-    )
+    body = F.slice("records", has_header.cast("int") + 1, count)
+    columns = {
+        "header": F.when(has_header, header).otherwise(F.col("header")),
+        "records": F.filter(body, lambda record: _by_separator(has_two_values, record)),
+        "joined_rows": F.array_size(F.filter("records", lambda record: record.contains("\n"))).cast("bigint"),
+    }
+    split = tables.withColumn("records", _by_separator(split_records, F.col("text"), F.col("width")))
+    return split.withColumns(columns).drop("file_bytes", "read_problem", "text")
 
 
 def _open_first_sheet(files: DataFrame) -> DataFrame:
-    opened = apply_parser(files, _first_sheet, "header array<string>, sheet_rows array<array<string>>")
+    opened = apply_parser(files, _first_sheet, "header array<string>, sheet_rows array<array<string>>", seeks=True)
     layout = F.when(F.isnull("problem"), WORKBOOK).otherwise(UNREADABLE)
     return opened.withColumns({"layout": layout, "sheet_rows": F.filter("sheet_rows", lambda row: is_data_row(row))})
 

@@ -4,35 +4,31 @@ Spark's own file sources pass over names that start with '_' or '.', take folder
 drop empty files and fail on huge ones. A laboratory has all of these, so tasks list and read the folders here.
 """
 
-from collections.abc import Iterator, Mapping
-from fnmatch import fnmatchcase
+import json
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 
-from saltwedge import schemas
 from saltwedge.operators.frames import union_tables
 from saltwedge.skew.ordering import with_total_before
 from saltwedge.skew.partitions import fan_out
-from saltwedge.sources.tables import small_table
-from saltwedge.storage.filesystem import exists, literal_path, qualified, task_filesystem
+from saltwedge.sources.listings import Entry, FolderListings, as_batch, entry_schema, list_folder
+from saltwedge.storage.filesystem import exists, qualified, task_filesystem
 from saltwedge.storage.scratch import materialise, materialise_counting
 
-# Spark cannot hold a value of 2 GiB. Larger files than this are reported instead of read; the setting lowers it.
+# Spark cannot hold a value of 2 GiB. Larger files than this are not read whole; the setting lowers it.
 MAX_FILE_BYTES = 2_000_000_000
 MAX_FILE_BYTES_SETTING = "spark.sql.sources.binaryFile.maxLength"
-# A stream takes in a backlog this many files at a time.
-FILES_PER_BATCH = 100_000
+TOO_LARGE = "file too large"
+# Any other error in reading may pass, so it fails the task, which is then tried again.
+LASTING_ERRORS = (FileNotFoundError, PermissionError)
 
 _TASK_BYTES = 64 << 20
 # Opening a file takes about as long as reading this many bytes.
 _OPENING_BYTES = 256 << 10
-_ENTRY = "dataset string, raw_file string, is_folder boolean, length bigint, modified_ns bigint"
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def scan_datasets(
@@ -40,29 +36,17 @@ def scan_datasets(
 ) -> DataFrame:
     """Instrument folders or single files, given as dataset to path, as one ``export_files`` table.
 
-    Every file whose name fits the pattern has a row. If it is too large, gone or not permitted, its
-    ``read_problem`` says so. Bytes are read only for the rows and when a later step asks for them.
+    Every file whose name fits the pattern has a row; see ``with_contents``. So has every folder that is absent or
+    cannot be listed, with a ``read_problem`` and a path that ends in '/'.
     """
-    if absent := [path for path in folders.values() if not exists(spark, path)]:
-        raise ValueError(f"no such file or folder: {', '.join(absent)}")
-    limit = min(int(spark.conf.get(MAX_FILE_BYTES_SETTING)), MAX_FILE_BYTES)
-    roots = [(dataset, qualified(spark, path), True, None, None) for dataset, path in folders.items()]
-    listed = _list_files(small_table(spark, roots, _ENTRY), pattern, recursive)
-
-    is_readable = F.coalesce("length", F.lit(0)) <= limit
-    read = F.arrow_udf(_read_files, "content binary, problem string")(F.when(is_readable, F.col("raw_file")))
-    too_large = F.format_string(f"file too large: %d bytes, and the limit is {limit}", "length")
-    return _in_tasks(listed, limit).select(
-        "raw_file",
-        "dataset",
-        F.expr("CAST(timestamp_millis(modified_ns DIV 1000000) AS timestamp_ntz) AS modified_at"),
-        read["content"].alias("file_bytes"),
-        F.when(is_readable, read["problem"]).otherwise(too_large).alias("read_problem"),
-    )
+    roots = as_batch([Entry(dataset, qualified(spark, path), True) for dataset, path in folders.items()])
+    return with_contents(_as_listing(_list_files(spark.createDataFrame(pa.table(roots)), pattern, recursive)))
 
 
 def scan_folder(spark: SparkSession, path: str, pattern: str = "*", recursive: bool = False) -> DataFrame:
-    """``scan_datasets`` for one folder or file, without the column ``dataset``."""
+    """``scan_datasets`` for one folder or file, without ``dataset``. Raises ``ValueError`` if there is none."""
+    if not exists(spark, path):
+        raise ValueError(f"no such file or folder: {path}")
     return scan_datasets(spark, {"": path}, pattern, recursive).drop("dataset")
 
 
@@ -71,33 +55,72 @@ def scan_workbooks(spark: SparkSession, root: str) -> DataFrame:
     return scan_folder(spark, root, "*.xlsx", recursive=True).withColumnRenamed("raw_file", "file_path")
 
 
-def watch_datasets(
-    spark: SparkSession, folders: Mapping[str, str], files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """Instrument folders as a stream of ``export_files``. Files must appear whole, by a move or rename.
+def watch_datasets(spark: SparkSession, folders: Mapping[str, str], recursive: bool = False) -> DataFrame:
+    """A stream whose every batch lists all files of these folders, whatever their names, sizes and ages.
 
-    This is Spark's file source, so a name that starts with '_' or '.' marks a file as still being written.
+    It has no bytes: a job reads those ``with_contents`` for the files that are new to it. Files must appear
+    whole, by a move from elsewhere.
     """
+    spark.dataSource.register(FolderListings)
+    reader = spark.readStream.format(FolderListings.name()).options(
+        folders=json.dumps({dataset: qualified(spark, path) for dataset, path in folders.items()}),
+        recursive=recursive,
+        shares=spark.sparkContext.defaultParallelism if recursive else 1,
+    )
+    return _as_listing(reader.load())
+
+
+def watch_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """``watch_datasets`` for all files at any depth below a folder, by ``file_path``."""
+    return watch_datasets(spark, {"": root}, recursive=True).drop("dataset").withColumnRenamed("raw_file", "file_path")
+
+
+def is_listing(files: DataFrame) -> bool:
+    """Whether a table of files only names them, and lacks their bytes."""
+    return "file_bytes" not in files.columns
+
+
+def with_contents(listing: DataFrame, path_column: str = "raw_file") -> DataFrame:
+    """Add ``file_bytes``, which are read only for the rows and when a later step asks for them.
+
+    If a file is gone, not permitted or too large for one value, its ``read_problem`` says so. The readers of
+    exports and workbooks take files that are too large in parts.
+    """
+    limit = max_file_bytes(listing.sparkSession)
+    too_large = F.format_string(f"{TOO_LARGE}: %d bytes, and the limit is {limit}", "file_length")
+    problem = F.coalesce("read_problem", F.when(F.col("file_length") > limit, too_large))
+    read = F.arrow_udf(_read_files, "content binary, problem string")(F.when(problem.isNull(), F.col(path_column)))
+    queued = in_reading_tasks(listing, F.when(problem.isNull(), F.col("file_length")), [path_column])
+    return queued.withColumns({"file_bytes": read["content"], "read_problem": F.coalesce(problem, read["problem"])})
+
+
+def max_file_bytes(spark: SparkSession) -> int:
+    """The length of the largest file that is read whole."""
+    return min(int(spark.conf.get(MAX_FILE_BYTES_SETTING)), MAX_FILE_BYTES)
+
+
+def may_end_in(path_column: str, extension: str) -> Column:
+    """Whether a path has this extension, or is that of a folder that could not be searched for such files."""
+    return F.col(path_column).endswith(extension) | F.col(path_column).endswith("/")
+
+
+def in_reading_tasks(rows: DataFrame, size: Column, order: Sequence[str]) -> DataFrame:
+    """Partition rows that each stand for ``size`` bytes, so that a task reads 64 MB and at most one row more."""
+    queued = with_total_before(rows, "_before", F.coalesce(size, F.lit(0)) + _OPENING_BYTES, order)
+    queued = materialise(queued.withColumn("_task", F.expr(f"int(_before DIV {_TASK_BYTES})")))
+    return queued.repartitionById((queued.agg(F.max("_task")).first()[0] or 0) + 1, "_task").drop("_before", "_task")
 
-    def watch(dataset: str, path: str) -> DataFrame:
-        # By default Spark passes over files that are a week older than the newest; late copies often are.
-        reader = spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
-        return reader.load(literal_path(path), "binaryFile", _BINARY_FILE_SCHEMA).select(
-            F.expr("url_decode(replace(_metadata.file_path, '+', '%2B')) AS raw_file"),
-            F.lit(dataset).alias("dataset"),
-            F.expr("CAST(modificationTime AS timestamp_ntz) AS modified_at"),
-            F.col("content").alias("file_bytes"),
-        )
 
-    return union_tables(watch(*folder) for folder in folders.items()).select(*schemas.EXPORT_FILES)
+def _as_listing(entries: DataFrame) -> DataFrame:
+    modified_at = "CAST(timestamp_micros(modified_ns DIV 1000) AS timestamp_ntz) AS modified_at"
+    return entries.selectExpr("raw_file", "dataset", modified_at, "file_length", "read_problem")
 
 
 def _list_files(folders: DataFrame, pattern: str, recursive: bool) -> DataFrame:
     """Walk down one level at a time, with all folders of a level listed side by side."""
-    list_level = partial(_list_folders, pattern=pattern, entry_type=to_arrow_type(folders.schema))
     levels = []
     while True:
-        entries = fan_out(folders, "raw_file").mapInArrow(list_level, _ENTRY)
+        entries = fan_out(folders, "raw_file").mapInArrow(partial(_list_folders, pattern=pattern), entry_schema())
         entries, counts = materialise_counting(entries, folders=F.col("is_folder"))
         levels.append(entries.where("NOT is_folder"))
         if not (recursive and counts["folders"]):
@@ -105,28 +128,10 @@ def _list_files(folders: DataFrame, pattern: str, recursive: bool) -> DataFrame:
         folders = entries.where("is_folder")
 
 
-def _list_folders(batches: Iterator[pa.RecordBatch], pattern: str, entry_type: pa.DataType) -> Iterator[pa.RecordBatch]:
+def _list_folders(batches: Iterator[pa.RecordBatch], pattern: str) -> Iterator[pa.RecordBatch]:
     connections = {}
     for folder in (row for batch in batches for row in batch.to_pylist()):
-        filesystem, path = task_filesystem(folder["raw_file"], connections)
-        found = {folder["raw_file"]: filesystem.get_file_info(path)}
-        if not found[folder["raw_file"]].is_file:
-            children = filesystem.get_file_info(fs.FileSelector(path))
-            found = {f"{folder['raw_file'].rstrip('/')}/{info.base_name}": info for info in children}
-        entries = [
-            (folder["dataset"], name, info.type == fs.FileType.Directory, info.size, info.mtime_ns)
-            for name, info in found.items()
-            if info.type == fs.FileType.Directory or fnmatchcase(info.base_name, pattern)
-        ]
-        yield pa.RecordBatch.from_struct_array(pa.array(entries, entry_type))
-
-
-def _in_tasks(listed: DataFrame, limit: int) -> DataFrame:
-    """Partition the listing so that a task reads about ``_TASK_BYTES``, and at most one file more."""
-    work = F.expr(f"IF(length <= {limit}, length, 0) + {_OPENING_BYTES}")
-    queued = with_total_before(listed, "before", work, ["raw_file", "dataset"])
-    queued = materialise(queued.withColumn("task", F.expr(f"int(before DIV {_TASK_BYTES})")))
-    return queued.repartitionById((queued.agg(F.max("task")).first()[0] or 0) + 1, "task")
+        yield as_batch(list_folder(folder["dataset"], folder["raw_file"], pattern, connections))
 
 
 def _read_files(paths: pa.Array) -> pa.Array:
@@ -137,8 +142,7 @@ def _read_files(paths: pa.Array) -> pa.Array:
         try:
             with filesystem.open_input_file(path) as file:
                 return file.read(), None
-        except (FileNotFoundError, PermissionError) as error:
-            # Any other error may pass, so it fails the task, which is then tried again.
+        except LASTING_ERRORS as error:
             return None, f"{type(error).__name__}: {error}"
 
     contents = [read(path) if path else (None, None) for path in paths.to_pylist()]

@@ -10,6 +10,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StringType, StructField, StructType
 
 from saltwedge.operators.frames import Cleaned
+from saltwedge.sources.folders import TOO_LARGE
+from saltwedge.storage.filesystem import task_filesystem
 from saltwedge.storage.scratch import scratch_table
 
 log = logging.getLogger(__name__)
@@ -27,21 +29,31 @@ def file_contents(files: DataFrame, *columns: str) -> DataFrame:
 
 
 def apply_parser(
-    files: DataFrame, parser: FileParser, schema: str | StructType, path_column: str = "raw_file"
+    files: DataFrame, parser: FileParser, schema: str | StructType, path_column: str = "raw_file", seeks: bool = False
 ) -> DataFrame:
     """The rows that ``parser(path, file_bytes)`` yields for each file, as tuples in the order of ``schema``.
 
     Each row keeps the file's other columns and has a null ``problem``. A file that could not be read, on
     which the parser fails, or whose rows do not fit the schema, gives a single row with only the ``problem``.
+    A parser that ``seeks`` is handed an open file in place of bytes that are too many to hold.
     """
     fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
     row_type = to_arrow_type(fields)
     carried = files.drop("file_bytes", "read_problem").schema
 
+    def parsed_rows(path: str, content: bytes | None) -> list[tuple]:
+        if content is not None or not seeks:
+            return list(parser(path, content))
+        filesystem, inner_path = task_filesystem(path)
+        with filesystem.open_input_file(inner_path) as opened:
+            return list(parser(path, opened))
+
     def parse_file(file: pa.RecordBatch) -> pa.RecordBatch:
         path, content, problem = (file[name][0].as_py() for name in (path_column, "file_bytes", "read_problem"))
+        if seeks and problem and problem.startswith(TOO_LARGE):
+            problem = None
         try:
-            rows = pa.array([None] if problem else list(parser(path, content)), row_type)
+            rows = pa.array([None] if problem else parsed_rows(path, content), row_type)
         except MemoryError:
             # That says nothing about the file, so the task fails and is tried again.
             raise

@@ -10,6 +10,7 @@ from saltwedge.functions.labels import base_name
 from saltwedge.operators.frames import Cleaned
 from saltwedge.operators.harmonise import MASTER, STATION, has_role
 from saltwedge.skew.partitions import spread
+from saltwedge.sources.folders import may_end_in
 from saltwedge.sources.parsers import apply_parser, file_contents, set_problems_aside
 from saltwedge.sources.xlsx import read_sheets
 
@@ -24,14 +25,14 @@ def read_workbooks(files: DataFrame, sheets: SheetChoice = None, keep_empty: boo
     ``keep_empty``, a sheet without rows gives one row with a null ``row_no``, and a workbook without a chosen
     sheet one with a null ``sheet_no`` too.
     """
-    rows, rejected = set_problems_aside(_open(files, sheets), "file_path")
+    rows, rejected = set_problems_aside(open_workbooks(files, sheets), "file_path")
     return Cleaned(rows if keep_empty else rows.where("row_no IS NOT NULL"), rejected)
 
 
 def sheet_roles(files: DataFrame, sheets: SheetChoice = None) -> DataFrame:
     """One row per chosen sheet: whether a load takes it as a station or a master sheet, and its size."""
     return (
-        _open(files, sheets)
+        open_workbooks(files, sheets)
         .where("problem IS NULL AND sheet_no IS NOT NULL")
         .groupBy("file_path", "sheet_no", "sheet_name")
         .agg(
@@ -43,10 +44,11 @@ def sheet_roles(files: DataFrame, sheets: SheetChoice = None) -> DataFrame:
     )
 
 
-def _open(files: DataFrame, sheets: SheetChoice) -> DataFrame:
-    workbooks = file_contents(files.where(F.col("file_path").endswith(".xlsx")), "file_path")
+def open_workbooks(files: DataFrame, sheets: SheetChoice, *carry: str) -> DataFrame:
+    """The grid of ``read_workbooks`` with all empty rows, each file's ``problem`` and these further columns."""
+    workbooks = file_contents(files.where(may_end_in("file_path", ".xlsx")), "file_path", *carry)
     schema = "sheet_no int, sheet_name string, row_no bigint, cells array<string>"
-    return apply_parser(spread(workbooks), partial(_parse, sheets=sheets), schema, "file_path")
+    return apply_parser(spread(workbooks), partial(_parse, sheets=sheets), schema, "file_path", seeks=True)
 
 
 def _parse(path: str, content: bytes, sheets: SheetChoice) -> Iterator[tuple]:

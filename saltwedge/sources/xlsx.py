@@ -6,6 +6,7 @@ import re
 import zipfile
 from collections.abc import Callable, Iterator
 from datetime import datetime, timedelta
+from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -20,12 +21,12 @@ _BUILT_IN_FORMATS = {
 _LAST_COLUMN = 16384
 
 
-def read_sheets(content: bytes, wanted: SheetTest) -> Iterator[tuple[int, str, list[tuple[int, list]]]]:
+def read_sheets(content: bytes | BinaryIO, wanted: SheetTest) -> Iterator[tuple[int, str, list[tuple[int, list]]]]:
     """Yield the place, name and rows of each sheet for which ``wanted(place, name)`` holds.
 
     A row is its number and its cell texts, with ``None`` for empty cells. Rows without any text are left out.
     """
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+    with zipfile.ZipFile(io.BytesIO(content) if isinstance(content, bytes) else content) as archive:
         book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
         links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
         parts = {link.get("Id"): posixpath.normpath(posixpath.join("/xl", link.get("Target"))) for link in links}

@@ -1,4 +1,4 @@
-"""Streams of ``export_files``, processed as they land. Each file arrives whole."""
+"""Streams of ``export_files``, or of listings of their folders, processed as they land. Each file arrives whole."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ from saltwedge.skew.groups import first_per_key
 from saltwedge.skew.joins import join_on, lookup_table
 from saltwedge.sources.analyser import analyser_files, typed_injections
 from saltwedge.sources.exports import open_exports
+from saltwedge.sources.folders import is_listing, with_contents
+from saltwedge.storage.scratch import materialise_counting
 from saltwedge.storage.store import Store
 from saltwedge.streaming.sink import BatchStep, start_stream
 
@@ -61,8 +63,15 @@ def _start(files: DataFrame, location: str, name: str, use: BatchStep, interval:
     ledger = f"{name}_files"
 
     def take_in(batch: DataFrame, store: Store) -> None:
-        # Files are told apart by their paths alone; the number only separates repeats within the batch.
-        delivered = batch.withColumn("delivery", F.monotonically_increasing_id())
+        if is_listing(batch):
+            unseen = batch.join(store.read(ledger), "raw_file", "left_anti") if ledger in store else batch
+            unseen, counts = materialise_counting(unseen)
+            if ledger in store and not counts["rows"]:
+                return
+            delivered = with_contents(unseen).withColumn("delivery", F.lit(0))
+        else:
+            # Files are told apart by their paths alone; the number only separates repeats within the batch.
+            delivered = batch.withColumn("delivery", F.monotonically_increasing_id())
         opened = open_exports(delivered, "dataset", "modified_at", "delivery")
         arrived = opened.where("rows_before = 0").select("raw_file", "dataset", "modified_at", "delivery")
         if ledger in store:

@@ -1,5 +1,7 @@
 """One short run whose results can be worked out by hand."""
 
+from saltwedge.sources.analyser import ANALYSER_HEADERS
+
 _LINES = [
     ("Unknown", "Rinse", None, 1, 1.0, 0.1, 0, "8:00"),
     ("Standard", "Std", None, 1, 1.0, 0.0, 0, "8:10"),
@@ -25,3 +27,5 @@ WORKED_RUN = [
     | ({"origin": "a.cal"} if line[0] == "Standard" else {"origin": "m.met", "cal_curve": "a.cal"})
     for number, line in enumerate(_LINES, 1)
 ]
+# The same run as the analyser exports it.
+WORKED_EXPORT = [list(ANALYSER_HEADERS), *([row.get(name) for name in ANALYSER_HEADERS.values()] for row in WORKED_RUN)]

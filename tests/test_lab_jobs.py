@@ -9,15 +9,14 @@ from pyspark import TaskContext
 from saltwedge.cli import main
 from saltwedge.jobs import lab, reports
 from saltwedge.operators.calibration import sample_results
-from saltwedge.sources.analyser import ANALYSER_HEADERS, read_analyser_folders
+from saltwedge.sources.analyser import read_analyser_folders
 from saltwedge.sources.folders import MAX_FILE_BYTES_SETTING
 from saltwedge.sources.tables import read_injections
 from saltwedge.storage.store import Store
 from tests.support.files import export_bytes, workbook_bytes
 from tests.support.tables import assert_same_rows, settings, sql_rows, write_files
-from tests.support.worked_run import WORKED_RUN
+from tests.support.worked_run import WORKED_EXPORT as RUN
 
-RUN = [list(ANALYSER_HEADERS), *([row.get(name) for name in ANALYSER_HEADERS.values()] for row in WORKED_RUN)]
 NUTRIENT_SHEET = [
     ["Cup", "", "NeedleNumber", "ResultID", "Position", "SampleType", "SampleIdentity", " PO4", "Unnamed: 8", "Urea"],
     ["101", "", "1", "5001", "A1", "U", "0", "2.5", "x", "0.4"],
@@ -83,7 +82,7 @@ def test_no_name_or_size_makes_a_file_vanish(spark, tmp_path):
         "_0412.csv": 1,
         ".b.csv": 1,
         "empty.csv": "empty file",
-        "huge.csv": f"file too large: {9 * len(run)} bytes, and the limit is {len(run)}",
+        "huge.csv": 1,
     }
 
 
