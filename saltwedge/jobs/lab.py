@@ -1,7 +1,7 @@
 """From instrument folders to one table per dataset, with an account of every file."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,6 +24,7 @@ from saltwedge.storage.store import Store
 log = logging.getLogger(__name__)
 
 FILE_REPORT = "file_report"
+NO_PARSER = "no parser for this dataset"
 
 # Turns a table of files into records that name their ``raw_file``.
 DatasetParser = Callable[[DataFrame], Cleaned]
@@ -87,14 +88,19 @@ STANDARD_PARSERS = {
 def ingest_lab_folders(spark: SparkSession, routes: Mapping[str, tuple[str, DatasetParser]], location: str) -> Store:
     """Run ``ingest_files`` on folders. ``routes`` gives each dataset its folder and its parser.
 
-    A folder that does not exist gets a line in the file report, and its dataset's table is left as it was.
+    A folder that is absent or cannot be listed gets a line in the file report, and its dataset's table is left as
+    it was.
     """
     folders = {dataset: folder for dataset, (folder, _) in routes.items()}
-    absent = {dataset: folder for dataset, folder in folders.items() if not filesystem.exists(spark, folder)}
-    found = {dataset: folder for dataset, folder in folders.items() if dataset not in absent}
-    for folder in absent.values():
-        log.warning("Skipping %s: the folder does not exist", folder)
-    return ingest_files(scan_datasets(spark, found), {name: routes[name][1] for name in found}, location, absent)
+    found = {dataset: folder for dataset, folder in folders.items() if filesystem.exists(spark, folder)}
+    files, is_unlisted = scan_datasets(spark, found), F.col("raw_file").endswith("/")
+    skipped = [(folder, dataset, "folder not found") for dataset, folder in folders.items() if dataset not in found]
+    skipped += map(tuple, files.where(is_unlisted).select("raw_file", "dataset", "read_problem").collect())
+    parsers = {dataset: parser for dataset, (_, parser) in routes.items()}
+    for folder, dataset, problem in skipped:
+        log.warning("Skipping %s: %s", folder, problem)
+        del parsers[dataset]
+    return ingest_files(files.where(~is_unlisted), parsers, location, skipped)
 
 
 def build_lab_master(spark: SparkSession, folders: Mapping[str, str], location: str) -> Store:
@@ -107,12 +113,13 @@ def ingest_files(
     files: DataFrame,
     parsers: Mapping[str, DatasetParser],
     location: str,
-    absent_folders: Mapping[str, str] | None = None,
+    skipped_folders: Sequence[tuple[str, str, str]] = (),
 ) -> Store:
     """Parse an ``export_files`` table and publish one table per dataset, named after it.
 
     The table ``file_report`` has a row for every file: how many ``records`` it gave, whether it was
-    ``loaded``, and otherwise its ``problem``. A rerun replaces all of these tables together.
+    ``loaded``, and otherwise its ``problem``; see ``export_formats`` for ``joined_rows``. It also lists the
+    ``skipped_folders``, given as path, dataset and problem. A rerun replaces all of these tables together.
     """
     spark = files.sparkSession
     exported = [dataset for dataset, parser in parsers.items() if isinstance(parser, ExportParser)]
@@ -124,11 +131,13 @@ def ingest_files(
         counts = store.replace(dataset, rows).groupBy("raw_file").agg(F.count("*").alias("records"))
         return union_tables([counts, rejected]).withColumn("dataset", F.lit(dataset))
 
-    unrouted = F.when(~F.col("dataset").isin(*parsers), "no parser for this dataset")
-    findings = [files.select("raw_file", "dataset", F.expr("0L AS records"), unrouted.alias("problem"))]
-    if absent_folders:
-        absent = [(folder, dataset, "folder not found") for dataset, folder in absent_folders.items()]
-        findings.append(small_table(spark, absent, "raw_file string, dataset string, problem string"))
+    unrouted = F.when(~F.col("dataset").isin(*parsers), NO_PARSER)
+    listed = files.selectExpr("raw_file", "dataset", "0L AS records", "0L AS joined_rows")
+    findings = [listed.withColumn("problem", unrouted)]
+    if skipped_folders:
+        findings.append(small_table(spark, skipped_folders, "raw_file string, dataset string, problem string"))
+    if exported:
+        findings.append(opened.where("joined_rows > 0").select("raw_file", "dataset", "joined_rows"))
     with Store(spark, location).transaction() as store:
         findings += side_by_side(spark, *(partial(ingest, dataset) for dataset in parsers))
         store.replace(FILE_REPORT, _file_report(union_tables(findings)))
@@ -140,7 +149,7 @@ def write_records(files: DataFrame, tabulate: Tabulator, location: str) -> Store
     grid, unreadable = set_problems_aside(export_grid(open_exports(files)))
     records = materialise(tabulate(grid))
     wide, typed = lab_sheets.as_sheet_columns(records), records.drop("cells")
-    return publish(location, records=wide, typed_records=typed, rejected_files=unreadable)
+    return publish(location, typed_records=typed, records=wide, rejected_files=unreadable)
 
 
 def write_folder_records(spark: SparkSession, folder: str, tabulate: Tabulator, location: str) -> Store:
@@ -154,4 +163,5 @@ def _file_report(findings: DataFrame) -> DataFrame:
         F.expr(f"{records} AS records"),
         F.expr(f"{records} > 0 AS loaded"),
         F.expr(f"IF({records} > 0, NULL, coalesce(max(problem), 'no usable rows')) AS problem"),
+        F.max("joined_rows").alias("joined_rows"),
     )

@@ -1,7 +1,6 @@
 """Reconcile the hand-kept master sheet of TN and DOC with new analyser results."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from saltwedge.jobs.publishing import side_by_side, write_tables
 from saltwedge.operators import reconcile
@@ -56,8 +55,9 @@ def reconcile_files(exports: DataFrame, workbooks: DataFrame, location: str) ->
     usable, master = materialise(reconcile.usable_results(sample_results(injections))), materialise(master)
     with Store(spark, location).transaction() as store:
         pairs = store.replace("paired_results", reconcile.align_analytes(usable))
-        filled = reconcile.fill_master(master, pairs).sortWithinPartitions("file_path", "entry_no")
-        counts = reconcile.workbook_counts(master, store.replace("filled_master", filled))
+        filled, order = reconcile.fill_master(master, pairs), ["file_path", "entry_no"]
+        filled = store.replace("filled_master", filled, bucket_by=["file_path"], sort_by=order)
+        counts = reconcile.workbook_counts(master, filled)
         reports = {"value_counts": counts, "rejected_exports": bad_exports, "rejected_workbooks": bad_workbooks}
         write_tables(store, reports)
     return store
@@ -69,5 +69,5 @@ def reconcile_folders(spark: SparkSession, exports: str, workbooks: str, locatio
 
 
 def read_filled_sheet(store: Store, file_path: str) -> DataFrame:
-    """One workbook's sheet as ``reconcile_files`` filled it, in row order."""
-    return store.read("filled_master").where(F.col("file_path") == file_path).orderBy("entry_no", "tn", "doc")
+    """One workbook's sheet as ``reconcile_files`` filled it, in row order. Only its bucket is opened."""
+    return store.look_up("filled_master", "file_path", file_path).orderBy("entry_no", "tn", "doc")

@@ -1,17 +1,18 @@
 """Run reports: each run's timed sample concentrations per analyte.
 
-All reports share one table, whose files are sorted by ``run_name``. ``read_report`` finds a single report
-through Parquet's statistics, and millions of runs do not turn into millions of tiny files.
+All reports share one table, which is bucketed and sorted by ``run_name``. ``read_report`` opens a single bucket,
+and millions of runs do not turn into millions of tiny files.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from saltwedge.jobs.publishing import publish
+from saltwedge.jobs.publishing import side_by_side, write_tables
 from saltwedge.operators import runs
 from saltwedge.operators.lines import MIN_R_SQUARED
 from saltwedge.sources.analyser import read_analyser_exports
-from saltwedge.sources.folders import scan_folder
+from saltwedge.sources.folders import may_end_in, scan_folder
 from saltwedge.storage.csv_files import write_csv
 from saltwedge.storage.scratch import materialise
 from saltwedge.storage.store import Store
@@ -23,16 +24,16 @@ _REPORT_COLUMNS = ["label", "measured_at", "conc_mg_l"]
 def write_run_reports(injections: DataFrame, location: str, min_r_squared: float = MIN_R_SQUARED) -> Store:
     """Publish ``reports``, and in ``manual_adjustment`` the runs whose level calibration is too poor."""
     tallies = materialise(runs.tally_runs(injections))
-    return publish(
+    return _publish(
         location,
-        reports=runs.run_reports(tallies).sortWithinPartitions(*_RUN_ORDER),
+        reports=runs.run_reports(tallies),
         manual_adjustment=runs.fit_levels(tallies, min_r_squared).where("needs_adjustment"),
     )
 
 
 def write_legacy_run_reports(injections: DataFrame, location: str) -> Store:
     """Publish ``reports`` by the older rules."""
-    return publish(location, reports=runs.legacy_run_reports(injections).sortWithinPartitions(*_RUN_ORDER))
+    return _publish(location, reports=runs.legacy_run_reports(injections))
 
 
 def report_files(files: DataFrame, location: str, min_r_squared: float = MIN_R_SQUARED, legacy: bool = False) -> Store:
@@ -40,12 +41,12 @@ def report_files(files: DataFrame, location: str, min_r_squared: float = MIN_R_S
 
     With ``legacy`` the reports follow the older rules. The overview always follows the current ones.
     """
-    injections, rejected = read_analyser_exports(files.where(F.col("raw_file").endswith(".txt")))
+    injections, rejected = read_analyser_exports(files.where(may_end_in("raw_file", ".txt")))
     tallies = materialise(runs.tally_runs(injections))
     reports = runs.legacy_run_reports(injections) if legacy else runs.run_reports(tallies)
-    return publish(
+    return _publish(
         location,
-        reports=reports.sortWithinPartitions(*_RUN_ORDER),
+        reports=reports,
         run_overview=runs.run_overview(tallies, min_r_squared),
         rejected_files=rejected,
     )
@@ -60,10 +61,16 @@ def report_folder(
 
 def read_report(store: Store, run_name: str) -> DataFrame:
     """One report's labels, times and concentrations, in run order."""
-    report = store.read("reports").where(F.col("run_name") == run_name)
-    return report.orderBy(*_RUN_ORDER).select(*_REPORT_COLUMNS)
+    return store.look_up("reports", "run_name", run_name).orderBy(*_RUN_ORDER).select(*_REPORT_COLUMNS)
 
 
 def export_reports(reports: DataFrame, folder: str) -> None:
     """Write reports as CSV into a new folder, one subfolder per ``run_name``, for use in a spreadsheet."""
     write_csv(reports.orderBy(*_RUN_ORDER).select("run_name", *_REPORT_COLUMNS), folder, "run_name")
+
+
+def _publish(location: str, reports: DataFrame, **others: DataFrame) -> Store:
+    with Store(reports.sparkSession, location).transaction() as store:
+        write_reports = partial(store.replace, "reports", reports, bucket_by=["run_name"], sort_by=_RUN_ORDER)
+        side_by_side(store.spark, write_reports, partial(write_tables, store, others))
+    return store

@@ -1,15 +1,15 @@
 """Insert new keys and update changed rows of a stored table. Nothing is ever deleted."""
 
 import logging
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saltwedge.operators.changes import INSERTED, UNCHANGED, UNTOUCHED, UPDATED, compare_rows
+from saltwedge.operators.changes import INSERTED, UNCHANGED, UNTOUCHED, compare_rows
 from saltwedge.operators.frames import decode_values
-from saltwedge.skew.joins import broadcast_if_small, join_on
+from saltwedge.skew.joins import Batch, broadcast_if_small, join_on
 from saltwedge.storage.scratch import materialise
 from saltwedge.storage.store import Store
 
@@ -18,15 +18,26 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Upsert:
-    """What an upsert did. ``table`` is the table afterwards; ``outcomes`` has a row per incoming key."""
+    """What an upsert did to the table ``name``. ``outcomes`` has a row per incoming key."""
 
-    table: DataFrame
+    after: Store
+    name: str
     outcomes: DataFrame
     created: bool
     inserted: int = 0
     updated: int = 0
     unchanged: int = 0
 
+    @property
+    def wrote(self) -> bool:
+        """Whether the table was created or any row is new or changed."""
+        return self.created or self.inserted + self.updated > 0
+
+    @property
+    def table(self) -> DataFrame:
+        """The table as the upsert left it, with missing values as null."""
+        return decode_values(self.after.read(self.name), self.outcomes.drop("outcome").columns)
+
     def table_with_outcomes(self) -> DataFrame:
         """The table with each row's ``outcome``, which is 'untouched' if no incoming row had its key."""
         keys = self.outcomes.drop("outcome").columns
@@ -37,35 +48,32 @@ class Upsert:
 def upsert(
     store: Store,
     name: str,
-    incoming: DataFrame,
+    incoming: DataFrame | Batch,
     keys: Sequence[str],
     columns: Iterable[str] | None = None,
-    provenance: Sequence[str] = (),
+    derived: Mapping[str, Column] | None = None,
+    merge_maps: bool = True,
 ) -> Upsert:
     """Merge rows with unique keys into a table, within the store's open transaction; see ``compare_rows``.
 
-    An absent table is created from the incoming rows. Otherwise only the part of the table that they touch is
-    read and written, and nothing is written if no row is new or changed. The ``provenance`` columns are stored
-    like the others, but a row that differs only in them counts as unchanged, and ``Upsert.table`` omits them.
+    An absent table is created from the incoming rows. Otherwise only the partitions with an incoming key are
+    read, and only those with a new or changed row are written. ``derived`` columns are not compared, but worked
+    out anew from the others in every row that is written.
     """
-    created = name not in store
+    created, derived = name not in store, dict(derived or {})
     if created:
-        compared = store.replace(name, decode_values(incoming, keys), keys).withColumn("outcome", F.lit(INSERTED))
-        counts = {INSERTED: compared.count()}
+        rows = incoming.rows if isinstance(incoming, Batch) else incoming
+        written = store.replace(name, decode_values(rows, keys).withColumns(derived), keys)
+        compared, counts = written.withColumn("outcome", F.lit(INSERTED)), {INSERTED: written.count()}
     else:
-        outcome = F.col("outcome")
-        same_values = (outcome == UPDATED) & F.forall("changed_columns", lambda column: column.isin(*provenance))
-        compared = materialise(
-            compare_rows(incoming, store.read(name, for_keys_of=incoming), keys, columns)
-            .withColumn("_differs", outcome != UNCHANGED)
-            .withColumn("outcome", F.when(same_values, UNCHANGED).otherwise(outcome))
-            .drop("changed_columns")
-        )
-        tallies = compared.groupBy("outcome").agg(F.count("*"), F.bool_or("_differs")).collect()
-        counts = {kind: count for kind, count, _ in tallies}
-        if any(differs for _, _, differs in tallies):
-            store.put(name, compared.where("_differs"), keys)
-    table = decode_values(store.read(name).drop(*provenance), keys)
-    done = Upsert(table, compared.select(*keys, "outcome"), created, **counts)
+        batch = Batch.of(incoming, keys)
+        stored = store.read(name, for_keys_of=batch.rows).drop(*derived)
+        compared = materialise(compare_rows(batch, stored, keys, columns, merge_maps).drop("changed_columns"))
+        counts = dict(compared.groupBy("outcome").count().collect())
+        if counts.keys() - {UNCHANGED}:
+            changed = compared.where(F.col("outcome") != UNCHANGED).withColumns(derived)
+            store.extend(name, [changed.schema[column] for column in derived])
+            store.put(name, replace(batch, rows=changed), keys)
+    done = Upsert(store.snapshot(), name, compared.select(*keys, "outcome"), created, **counts)
     log.info("%s: %d inserted, %d updated, %d unchanged", name, done.inserted, done.updated, done.unchanged)
     return done

@@ -4,30 +4,34 @@ Every job changes its tables in one commit. If it changes anything, its reports
 stored in the same commit; if not, it writes nothing. Either way the reports are returned.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from saltwedge import schemas
+from saltwedge.jobs.decoded_workbooks import open_surveys
 from saltwedge.jobs.publishing import side_by_side, write_tables
 from saltwedge.jobs.upsert import Upsert, upsert
 from saltwedge.operators import changes, harmonise
-from saltwedge.operators.changes import DuplicatePolicy
-from saltwedge.operators.frames import conform
+from saltwedge.operators.changes import LOAD_ROW, DuplicatePolicy
+from saltwedge.operators.frames import conform, decode_values, extra_numbers, typed_extras
 from saltwedge.operators.grids import sheet_keys
-from saltwedge.operators.harmonise import MASTER, ROLES, STATION
+from saltwedge.operators.harmonise import MASTER, STATION
 from saltwedge.operators.reconcile import WAREHOUSE_COLUMNS, fill_measurements
-from saltwedge.schemas import MEASUREMENT_KEY, STATION_KEY
+from saltwedge.schemas import EXTRA_COLUMNS, EXTRA_NUMBERS, MEASUREMENT_KEY, STATION_KEY
 from saltwedge.skew.groups import first_per_key
+from saltwedge.skew.joins import Batch, join_on
 from saltwedge.sources.aliases import default_aliases
 from saltwedge.sources.folders import scan_workbooks
 from saltwedge.sources.tables import small_table, table_path
-from saltwedge.sources.workbooks import read_workbooks
 from saltwedge.storage.scratch import materialise
 from saltwedge.storage.store import Store
 
 STATIONS, MEASUREMENTS = "stations", "measurements"
+# For each measurement key, the ``load_id`` and ``row_no`` that last sent it.
+SENDERS = "measurement_senders"
 KEYS = {STATIONS: STATION_KEY, MEASUREMENTS: MEASUREMENT_KEY}
 
 
@@ -70,24 +74,24 @@ def load_workbooks(
 
     An alias to a column outside the fixed schema gives a new table that column, in the alias's type. No column
     is added to an existing table; such cells join those of unmapped headers in ``extra_columns``.
+
+    Only workbooks whose bytes are new to the store are decoded; see ``jobs.decoded_workbooks``.
     """
-    sheets, unreadable = read_workbooks(files, _is_loaded_sheet)
+    surveys = open_surveys(files, store)
+    sheets = surveys.sheets.drop("digest")
     headers = materialise(harmonise.header_cells(sheets, aliases))
     order = [*sheet_keys(sheets), "row_no"]
     supplied = harmonise.supplied_columns(headers)
-
-    def storable(name: str, role: str) -> dict[str, str]:
-        present = store.read(name).columns if name in store else supplied[role]
-        return {column: kind for column, kind in supplied[role].items() if column in present}
-
-    samples = materialise(harmonise.master_rows(sheets, headers, storable(MEASUREMENTS, MASTER)))
-    station_rows = harmonise.station_rows(sheets, headers, storable(STATIONS, STATION))
+    sample_columns = storable_columns(store, MEASUREMENTS, supplied[MASTER])
+    samples = materialise(harmonise.master_rows(sheets, headers, sample_columns))
+    station_rows = harmonise.station_rows(sheets, headers, storable_columns(store, STATIONS, supplied[STATION]))
     duplicates = changes.find_duplicates(samples.select(*order, *MEASUREMENT_KEY), MEASUREMENT_KEY, order)
     changes.enforce_policy(duplicates, on_duplicate)
 
     def load(name: str, rows: DataFrame, role: str) -> Upsert:
         incoming = first_per_key(rows, KEYS[name], order).drop(*order)
-        return upsert(store, name, incoming, KEYS[name], [*supplied[role], *harmonise.ALWAYS_SUPPLIED])
+        columns = [*supplied[role], *harmonise.ALWAYS_SUPPLIED]
+        return upsert(store, name, incoming, KEYS[name], columns, derived_columns(store, name, rows))
 
     with store.transaction():
         stations, measurements = side_by_side(
@@ -98,14 +102,26 @@ def load_workbooks(
         return _report(
             store,
             {STATIONS: stations, MEASUREMENTS: measurements},
-            unreadable_workbooks=unreadable,
+            partial(surveys.remember, store),
+            unreadable_workbooks=surveys.unreadable,
             unmapped_headers=harmonise.audit_headers(headers),
             duplicate_rows=duplicates,
         )
 
 
-def _is_loaded_sheet(name: str) -> bool:
-    return any(role in name.lower() for role in ROLES)
+def storable_columns(store: Store, name: str, columns: Mapping[str, str]) -> dict[str, str]:
+    """Those of these columns, given with their types, that a table has. A new table gets them all."""
+    present = store.schema(name).names if name in store else columns
+    return {column: kind for column, kind in columns.items() if column in present}
+
+
+def derived_columns(store: Store, name: str, rows: DataFrame) -> dict[str, Column]:
+    """What an ``upsert`` of these harmonised rows must work out: for measurements, their ``extra_numbers``."""
+    schema = store.schema(name) if name in store else rows.schema
+    if name != MEASUREMENTS or EXTRA_COLUMNS not in schema.names:
+        return {}
+    numbers = extra_numbers(rows, typed_extras(schema))
+    return {} if numbers is None else {EXTRA_NUMBERS: numbers}
 
 
 def upsert_stations(sheets: DataFrame, aliases: DataFrame, store: Store) -> Load:
@@ -121,28 +137,51 @@ def upsert_stations(sheets: DataFrame, aliases: DataFrame, store: Store) -> Load
 def upsert_measurements(loads: DataFrame, store: Store, on_duplicate: DuplicatePolicy = "first") -> Load:
     """Apply a backlog of ``measurement_loads`` in one pass, so that the newest load wins each key.
 
-    The report ``duplicate_rows`` lists the rows that share a key within their load.
+    The report ``duplicate_rows`` lists the rows that share a key within their load. A backlog that changes no
+    value leaves no trace at all, not even in ``measurement_senders``.
     """
     duplicates = changes.duplicate_load_keys(loads)
     changes.enforce_policy(duplicates, on_duplicate)
     with store.transaction():
-        return _report(store, {MEASUREMENTS: apply_loads(loads, store)}, duplicate_rows=duplicates)
+        done, note_senders = _merge_loads(loads, store)
+        return _report(store, {MEASUREMENTS: done}, note_senders, duplicate_rows=duplicates)
 
 
 def apply_loads(loads: DataFrame, store: Store) -> Upsert:
-    """Merge loads into ``measurements`` within the open transaction, for batch and streaming jobs alike.
+    """Merge a part of a stream of loads into ``measurements``, within the open transaction.
 
-    Each stored row notes the ``load_id`` and ``row_no`` that last sent it, even if its values stayed the same.
-    An older load that comes late, by either route, therefore never overwrites a newer one.
+    The senders are noted even if their values were stored already, since an older load may still be on its way.
     """
-    provenance = dict.fromkeys(changes.LOAD_ROW, "bigint")
-    incoming = conform(changes.winning_rows(loads), schemas.MEASUREMENTS | provenance)
-    if MEASUREMENTS in store and "load_id" in store.read(MEASUREMENTS).columns:
-        incoming = changes.drop_superseded(incoming, store.read(MEASUREMENTS, for_keys_of=loads))
-    elif MEASUREMENTS in store and not loads.isEmpty():
-        store.add_columns(MEASUREMENTS, schemas.ddl(provenance))
-    sent = set(loads.columns) & set(incoming.columns)
-    return upsert(store, MEASUREMENTS, incoming, MEASUREMENT_KEY, sent, changes.LOAD_ROW)
+    done, note_senders = _merge_loads(loads, store)
+    note_senders()
+    return done
+
+
+def with_senders(store: Store) -> DataFrame:
+    """The measurements, each with the ``load_id`` that last sent it; null if none did."""
+    stored = decode_values(store.read(MEASUREMENTS), MEASUREMENT_KEY)
+    if SENDERS not in store:
+        return stored.selectExpr("*", "bigint(NULL) AS load_id")
+    return join_on(stored, store.read(SENDERS).drop("row_no"), MEASUREMENT_KEY, "left")
+
+
+def _merge_loads(loads: DataFrame, store: Store) -> tuple[Upsert, Callable[[], None]]:
+    """Upsert the rows that no newer load has superseded. The second result notes them as their keys' senders."""
+    winners = conform(changes.winning_rows(loads), schemas.MEASUREMENTS | dict.fromkeys(LOAD_ROW, "bigint"))
+    batch = Batch.of(winners, MEASUREMENT_KEY)
+    unnoted = batch.rows
+    if SENDERS in store:
+        batch = Batch.of(changes.drop_superseded(batch, store.read(SENDERS, for_keys_of=batch.rows)), MEASUREMENT_KEY)
+        unnoted = batch.rows.where("NOT is_noted")
+    done = upsert(
+        store,
+        MEASUREMENTS,
+        replace(batch, rows=batch.rows.select(*schemas.MEASUREMENTS)),
+        MEASUREMENT_KEY,
+        schemas.MEASUREMENTS.keys() & set(loads.columns),
+    )
+    senders = replace(batch, rows=unnoted.select(*MEASUREMENT_KEY, *LOAD_ROW))
+    return done, partial(store.put, SENDERS, senders, MEASUREMENT_KEY)
 
 
 def backfill_from_lab(results: DataFrame, store: Store) -> Load:
@@ -153,10 +192,10 @@ def backfill_from_lab(results: DataFrame, store: Store) -> Load:
         return _report(store, {MEASUREMENTS: done}, filled_rows=filled)
 
 
-def _report(store: Store, upserts: Mapping[str, Upsert], **reports: DataFrame) -> Load:
+def _report(store: Store, upserts: Mapping[str, Upsert], *further_writes: Callable, **reports: DataFrame) -> Load:
     counts = [(name, done.inserted, done.updated, done.unchanged) for name, done in upserts.items()]
     summary = "table_name string, inserted bigint, updated bigint, unchanged bigint"
     reports["load_summary"] = small_table(store.spark, counts, summary)
-    if any(done.created or done.inserted or done.updated for done in upserts.values()):
-        write_tables(store, reports)
+    if any(done.wrote for done in upserts.values()):
+        side_by_side(store.spark, partial(write_tables, store, reports), *further_writes)
     return Load(upserts, reports)

@@ -12,7 +12,7 @@ from saltwedge.functions.values import quoted
 from saltwedge.operators.frames import decode_values
 from saltwedge.schemas import MEASUREMENT_KEY
 from saltwedge.skew.groups import first_per_key
-from saltwedge.skew.joins import join_on, narrow_to_batch
+from saltwedge.skew.joins import Batch, join_on, narrow_to_batch
 from saltwedge.skew.windows import Windows, over_groups
 
 INSERTED, UPDATED, UNCHANGED, UNTOUCHED = "inserted", "updated", "unchanged", "untouched"
@@ -56,31 +56,33 @@ def shared_columns(incoming: Iterable[str], stored: DataFrame, keys: Sequence[st
 
 
 def compare_rows(
-    incoming: DataFrame, stored: DataFrame, keys: Sequence[str], columns: Iterable[str] | None = None
+    incoming: DataFrame | Batch,
+    stored: DataFrame,
+    keys: Sequence[str],
+    columns: Iterable[str] | None = None,
+    merge_maps: bool = True,
 ) -> DataFrame:
     """Each incoming row as it would be stored, with its ``outcome`` and its ``changed_columns``.
 
     The load sets ``columns``, by default all that it has, to its own values, even missing ones. The stored
-    table's other columns keep theirs, and so do the entries of a map that the incoming map does not name.
-    All forms of missing are equal.
+    table's other columns keep theirs, and with ``merge_maps`` so do the entries of a map that the incoming map
+    does not name. All forms of missing are equal. The stored table is narrowed before it is shuffled.
     """
+    incoming, stored = narrow_to_batch(incoming, stored, keys)
     shared = shared_columns(incoming.columns if columns is None else columns, stored, keys)
     retained = [name for name in stored.columns if name not in (*keys, *shared)]
     maps = [name for name, kind in stored.dtypes if name in shared and kind.startswith("map")]
 
-    new, old = narrow_to_batch(decode_values(incoming.drop(*retained), keys), stored, keys)
     old_values = F.struct(*map(quoted, shared)).alias("_old")
-    paired = join_on(new, decode_values(old, keys).select(*keys, *map(quoted, retained), old_values), keys, "left")
+    old = decode_values(stored, keys).select(*keys, *map(quoted, retained), old_values)
+    paired = join_on(decode_values(incoming.drop(*retained), keys), old, keys, "left")
+    paired = paired.withColumns({name: _merged_with_old(quoted(name)) for name in maps if merge_maps})
 
     comparisons = (_equals_old(quoted(name), is_map=name in maps) for name in shared)
     matches = F.expr(f"CAST(array({', '.join(comparisons)}) AS array<boolean>)")
     changed = F.zip_with(F.lit(shared), matches, lambda name, match: F.when(F.isnotnull("_old") & ~match, name))
     outcome = F.when(F.isnull("_old"), INSERTED).when(F.array_contains(matches, False), UPDATED).otherwise(UNCHANGED)
-    return (
-        paired.withColumns({name: _merged_with_old(quoted(name)) for name in maps})
-        .withColumns({"outcome": outcome, "changed_columns": F.array_compact(changed)})
-        .drop("_old")
-    )
+    return paired.withColumns({"outcome": outcome, "changed_columns": F.array_compact(changed)}).drop("_old")
 
 
 def _equals_old(column: str, is_map: bool) -> str:
@@ -124,12 +126,16 @@ def winning_rows(loads: DataFrame) -> DataFrame:
     return first_per_key(normalise_keys(loads), MEASUREMENT_KEY, [F.desc("load_id"), "row_no"])
 
 
-def drop_superseded(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ``winning_rows`` but for those whose key a newer load, or an earlier row of their own, has set."""
-    incoming, stored = narrow_to_batch(incoming, stored, MEASUREMENT_KEY)
-    held = stored.select(*MEASUREMENT_KEY, F.struct(*LOAD_ROW).alias("_held"))
+def drop_superseded(incoming: DataFrame | Batch, senders: DataFrame) -> DataFrame:
+    """The ``winning_rows`` but for those whose key a newer load, or an earlier row of their own, has set.
+
+    ``senders`` has the ``load_id`` and ``row_no`` that last sent each key. A row that is that very one ``is_noted``.
+    """
+    incoming, senders = narrow_to_batch(incoming, senders, MEASUREMENT_KEY)
+    held = senders.select(*MEASUREMENT_KEY, F.struct(*LOAD_ROW).alias("_held"))
     wins = "_held.load_id IS NULL OR load_id > _held.load_id OR (load_id = _held.load_id AND row_no <= _held.row_no)"
-    return join_on(incoming, held, MEASUREMENT_KEY, "left").where(wins).drop("_held")
+    current = join_on(incoming, held, MEASUREMENT_KEY, "left").where(wins)
+    return current.withColumn("is_noted", F.struct(*LOAD_ROW).eqNullSafe(F.col("_held"))).drop("_held")
 
 
 def detect_changes(loads: DataFrame, stored: DataFrame) -> DataFrame:

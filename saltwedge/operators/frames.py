@@ -1,21 +1,20 @@
 """Table-wide housekeeping: missing values, unions and choice of variables."""
 
 import difflib
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from itertools import chain, count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import NumericType, StringType, StructType
 
-from saltwedge.functions.labels import fold_header, sanitise_header
 from saltwedge.functions.values import SENTINEL, SENTINEL_TEXT, parse_number, quoted
-from saltwedge.schemas import EXTRA_COLUMNS
+from saltwedge.schemas import EXTRA_COLUMNS, EXTRA_NUMBERS
 
-# The most columns that ``widen`` will add.
-MAX_COLUMNS = 1000
+# So many unmapped columns get a typed field. Any further ones are parsed from the map whenever they are read.
+MAX_TYPED_EXTRAS = 200
 
 _PRESENT_NUMBER = f"CASE WHEN {{0}} = {SENTINEL} THEN NULL WHEN abs(double({{0}})) < double('inf') THEN {{0}} END"
 _PRESENT_TEXT = f"IF({{0}} IN ('', '{SENTINEL_TEXT}'), NULL, {{0}})"
@@ -62,26 +61,6 @@ def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*casts)
 
 
-def widen(rows: DataFrame, map_column: str, prefix: str = "") -> DataFrame:
-    """Replace a map column by one column per key that occurs in it, in the order in which the maps have them.
-
-    A key whose name is taken, in whatever case, is numbered like 'Notes (2)'. Beyond the ``MAX_COLUMNS`` most
-    frequent keys, the others stay in the map.
-    """
-    usage = rows.select(F.posexplode(F.map_keys(map_column))).groupBy("col").agg(F.min("pos"), F.count("*").alias("n"))
-    frequent = usage.orderBy(F.desc("n"), "col").take(MAX_COLUMNS + 1)
-    keys = [key for _, key in sorted((place, key) for key, place, _ in frequent[:MAX_COLUMNS])]
-    taken, added = {name.lower() for name in rows.columns}, {}
-    for key in keys:
-        names = chain([prefix + key], (f"{prefix}{key} ({number})" for number in count(2)))
-        name = next(name for name in names if name.lower() not in taken)
-        taken.add(name.lower())
-        added[name] = F.try_element_at(map_column, F.lit(key))
-    if len(frequent) <= MAX_COLUMNS:
-        return rows.withColumns(added).drop(map_column)
-    return rows.withColumns(added).withColumn(map_column, F.map_filter(map_column, lambda key, _: ~key.isin(keys)))
-
-
 def require_variable(rows: DataFrame, variable: str) -> None:
     """Raise ``ValueError``, suggesting similar names, unless ``variable`` is a numeric column."""
     numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
@@ -93,16 +72,36 @@ def require_variable(rows: DataFrame, variable: str) -> None:
 def variable_values(rows: DataFrame, variable: str) -> Column:
     """The numeric column of this name, or else the numbers that were loaded under this unmapped header.
 
-    The header may be spelt as in the sheet or sanitised. Raises ``ValueError`` if the rows have neither.
+    The header may be spelt as in the sheet or sanitised. If it has a typed field, a scan reads that field alone.
+    Raises ``ValueError`` if the rows have neither such a column nor such a header.
     """
     if variable not in rows.columns and EXTRA_COLUMNS in rows.columns:
-        key = sanitise_header(fold_header(F.lit(variable)))
+        key = re.sub("[^a-z0-9]+", "_", variable.lower()).strip("_")
+        if key in typed_extras(rows.schema):
+            return F.col(EXTRA_NUMBERS)[key]
         if not rows.where(F.map_contains_key(EXTRA_COLUMNS, key)).isEmpty():
             return parse_number(F.col(EXTRA_COLUMNS)[key])
     require_variable(rows, variable)
     return F.col(quoted(variable))
 
 
+def typed_extras(schema: StructType) -> list[str]:
+    """The unmapped columns that have a field in a table's ``extra_numbers``."""
+    return schema[EXTRA_NUMBERS].dataType.names if EXTRA_NUMBERS in schema.names else []
+
+
+def extra_numbers(rows: DataFrame, typed: Sequence[str]) -> Column | None:
+    """The struct ``extra_numbers``, with the ``typed`` fields and one for each other key that has a number here.
+
+    A key thus gets its field with its first number, and is rightly null in all rows written before. Returns
+    ``None`` if there is no field at all.
+    """
+    cells = rows.select(F.explode(EXTRA_COLUMNS)).where(parse_number("value").isNotNull())
+    new = cells.where(~F.col("key").isin("", *typed)).groupBy("key").count().orderBy(F.desc("count"), "key")
+    keys = [*typed, *(key for key, _ in new.take(max(MAX_TYPED_EXTRAS - len(typed), 0)))]
+    return F.struct(*(parse_number(F.col(EXTRA_COLUMNS)[key]).alias(key) for key in keys)) if keys else None
+
+
 def stack_variables(wide: DataFrame, keys: Sequence[str], variables: Sequence[str], **fields: str) -> DataFrame:
     """One row per input row and ``variable``. Each field is SQL in which ``{}`` stands for the variable.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from saltwedge.functions.cells import absent_headers, cell_at, cell_under, is_data_row, other_cells, titled_cells
 from saltwedge.functions.labels import station_code
 from saltwedge.functions.values import contains, parse_number, strip
-from saltwedge.operators.frames import Cleaned, widen
+from saltwedge.operators.frames import Cleaned
 from saltwedge.operators.grids import (
     below_header,
     cells_by_title,
@@ -16,6 +16,7 @@ from saltwedge.operators.grids import (
     sheet_headers,
 )
 from saltwedge.operators.lines import MIN_R_SQUARED, fit_lines, is_poor_fit, line_inverse
+from saltwedge.operators.wide_tables import WideTable, widen_in_groups
 from saltwedge.skew.joins import join_on
 from saltwedge.skew.windows import Windows, named, over_groups
 from saltwedge.storage.scratch import materialise
@@ -34,7 +35,8 @@ def _rejected(layouts: DataFrame) -> DataFrame:
     return layouts.where("problem IS NOT NULL").select("raw_file", "problem")
 
 
-def _none_rejected(grid: DataFrame) -> DataFrame:
+def none_rejected(grid: DataFrame) -> DataFrame:
+    """The empty report of a cleaner that accepts every sheet."""
     return grid.selectExpr("raw_file", "string(NULL) AS problem").limit(0)
 
 
@@ -120,7 +122,7 @@ def clean_particulate_cn(sheets: DataFrame) -> Cleaned:
     title = F.coalesce(cell_at("header", "col_no"), F.lit(""))
     header = F.concat_ws(" ", title, cell_at("units", "col_no")).alias("header")
     cells = explode_cells(over_groups(sheets.select(*GRID), ["raw_file"], _with_units))
-    return Cleaned(cells.select("raw_file", "row_no", "col_no", header, "cell"), _none_rejected(sheets))
+    return Cleaned(cells.select("raw_file", "row_no", "col_no", header, "cell"), none_rejected(sheets))
 
 
 def particulate_cn_records(sheets: DataFrame) -> DataFrame:
@@ -194,7 +196,7 @@ def clean_station_logs(sheets: DataFrame) -> Cleaned:
             "station_code",
         )
     )
-    return Cleaned(rows, _none_rejected(sheets))
+    return Cleaned(rows, none_rejected(sheets))
 
 
 def station_log_records(sheets: DataFrame) -> DataFrame:
@@ -213,7 +215,7 @@ def station_log_records(sheets: DataFrame) -> DataFrame:
     )
 
 
-def as_sheet_columns(records: DataFrame) -> DataFrame:
+def as_sheet_columns(records: DataFrame) -> WideTable:
     """Records with a text column per header in place of the typed ones, uniting files by column name."""
     tags = [name for name in ("raw_file", "record_no", "station_code") if name in records.columns]
-    return widen(records.select(*tags, F.col("cells").alias("extra_columns")), "extra_columns")
+    return widen_in_groups(records.select(*tags, F.col("cells").alias("extra_columns")), "extra_columns")

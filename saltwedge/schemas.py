@@ -31,6 +31,8 @@ MEASUREMENT_KEY = ["station_id", "sampled_at", "layer"]
 
 # The map in which a loaded table keeps the cells whose header has no alias, under the sanitised header.
 EXTRA_COLUMNS = "extra_columns"
+# The struct that repeats the numbers among those cells as typed fields, each of which can be read alone.
+EXTRA_NUMBERS = "extra_numbers"
 
 STATIONS = {
     "station_id": "string",

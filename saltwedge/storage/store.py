@@ -4,27 +4,30 @@ Plain Parquet has no transactions. So every write goes to a new folder, and a nu
 last, lists the folders that make up each table. A job that stops early leaves the previous commit in force,
 and nothing is ever overwritten or deleted.
 
-A table with a time in its key is partitioned by year and sorted by key. A change rewrites only the years that
-it touches, so reading stays a plain scan. Any other keyed table is changed by writing only the changed rows; on
-reading, they hide older rows with their key.
+A table with a time in its key is partitioned by year and bucket, and so is any other on request; see ``Layout``.
+A change rewrites only the partitions that it touches, so reading stays a plain scan. Any other keyed table is
+changed by writing only the changed rows; on reading, they hide older rows with their key.
 """
 
+import copy
 import json
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from saltwedge.operators.frames import union_tables
+from saltwedge.operators.wide_tables import WideTable
 from saltwedge.skew.groups import first_per_key
-from saltwedge.skew.joins import broadcast_if_small, join_on, overlay
+from saltwedge.skew.joins import Batch, overlay
 from saltwedge.storage import filesystem
-from saltwedge.storage.scratch import materialise_counting
+from saltwedge.storage.layout import Layout, buckets_for
 
 log = logging.getLogger(__name__)
 
@@ -32,8 +35,6 @@ log = logging.getLogger(__name__)
 # runs for years thus keeps a few dozen folders, and rewrites each row only a few times.
 MERGE_FACTOR = 8
 
-_PARTITION = "partition_year"
-
 
 class ConcurrentWriteError(RuntimeError):
     """Another job committed to the store after this one had opened it."""
@@ -45,20 +46,23 @@ class _Table:
     keys: list[str]
     folders: list[str]
     additions: int = 0
-    # The partition of each year that has been written. Rows of other years are in ``folders``, if anywhere.
-    years: dict[str, str] = field(default_factory=dict)
+    layout: Layout | None = None
+    # The folders of each partition that has been written. Rows of other partitions are in ``folders``, if anywhere.
+    partitions: dict[str, list[str]] = field(default_factory=dict)
+    # A partitioned table has no more rows than this.
+    most_rows: int = 0
 
-    @property
-    def time_key(self) -> str | None:
-        kinds = {column["name"]: column["type"] for column in self.schema["fields"]}
-        return next((key for key in self.keys if kinds[key] == "timestamp_ntz"), None)
+    @classmethod
+    def from_json(cls, entry: dict) -> Self:
+        return cls(**entry | {"layout": entry["layout"] and Layout(**entry["layout"])})
 
-    def year(self) -> Column:
-        return F.coalesce(F.year(self.time_key).cast("string"), F.lit("none"))
 
-    def years_of(self, rows: DataFrame) -> set[str]:
-        """The calendar bounds this set, however many rows there are."""
-        return {year for (year,) in rows.select(self.year()).distinct().collect()}
+def _layout(schema: StructType, keys: Sequence[str], bucket_by: Sequence[str], sort_by: Sequence[str]) -> Layout | None:
+    """By default, a table with a time in its key is bucketed by its first key and that time, and no other is."""
+    time = next((name for name in bucket_by or keys if schema[name].dataType.typeName() == "timestamp_ntz"), None)
+    if not (bucket_by or time):
+        return None
+    return Layout(list(bucket_by or dict.fromkeys([keys[0], time])), time, list(sort_by or keys or bucket_by))
 
 
 def _folders_to_merge(addition: int) -> int:
@@ -74,7 +78,7 @@ class Store:
         self.location = filesystem.qualified(spark, location)
         self.version = self._latest_version()
         commit = filesystem.read_text(spark, self._commit_path(self.version)) if self.version else "{}"
-        self._tables = {name: _Table(**table) for name, table in json.loads(commit).items()}
+        self._tables = {name: _Table.from_json(table) for name, table in json.loads(commit).items()}
         self._in_transaction = False
 
     def __contains__(self, name: str) -> bool:
@@ -88,14 +92,30 @@ class Store:
     def read(self, name: str, for_keys_of: DataFrame | None = None) -> DataFrame:
         """A table's rows. Later commits do not affect the DataFrame.
 
-        With ``for_keys_of``, the years in which that batch has no key are left out unread.
+        With ``for_keys_of``, only the partitions to which that batch's rows would belong are read.
         """
         if name not in self:
             raise KeyError(f"no table {name!r} in {self.location}; it has {self.table_names}")
         table = self._tables[name]
-        if not table.time_key:
+        if not table.layout:
             return self._unpartitioned(table)
-        return union_tables(self._years(table, None if for_keys_of is None else table.years_of(for_keys_of)))
+        wanted = None if for_keys_of is None else table.layout.partitions_of(for_keys_of)
+        return union_tables(self._partitions(table, wanted))
+
+    def look_up(self, name: str, column: str, value: str) -> DataFrame:
+        """The rows with this value, from a table that is bucketed by that column. Only one bucket is opened."""
+        probe = self.spark.range(0, 1, numPartitions=1).select(F.lit(value).alias(column))
+        return self.read(name, for_keys_of=probe).where(F.col(column) == value)
+
+    def schema(self, name: str) -> StructType:
+        """A table's columns, for which no folder needs to be listed."""
+        return StructType.fromJson(self._tables[name].schema)
+
+    def snapshot(self) -> Self:
+        """The tables as they are now, for reading. Later changes through this object do not affect it."""
+        frozen = copy.copy(self)
+        frozen._tables, frozen._in_transaction = dict(self._tables), False
+        return frozen
 
     @contextmanager
     def transaction(self) -> Iterator["Store"]:
@@ -112,39 +132,47 @@ class Store:
         finally:
             self._in_transaction = False
 
-    def replace(self, name: str, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame | WideTable,
+        keys: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+    ) -> DataFrame:
         """Make ``rows`` the whole table and return them as written. With ``keys`` they must be unique."""
-        table = _Table(rows.schema.jsonValue(), list(keys), [])
-        if table.time_key:
-            self._tables[name] = replace(table, years=self._write_years(name, table, rows))
+        table = _Table(rows.schema.jsonValue(), list(keys), [], layout=_layout(rows.schema, keys, bucket_by, sort_by))
+        if table.layout:
+            earlier = self._tables[name].most_rows if name in self else 0
+            self._tables[name] = self._laid_out(name, table, rows, buckets_for(self.spark, earlier))
+            self._add_buckets_if_due(name)
         else:
-            self._tables[name] = replace(table, folders=[self._write(name, rows)])
+            groups = rows.groups if isinstance(rows, WideTable) else [rows]
+            self._tables[name] = replace(table, folders=[self._write(name, group) for group in groups])
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table without keys, creating it if absent."""
-        self.put(name, rows, keys=())
+    def append(self, name: str, rows: DataFrame, bucket_by: Sequence[str] = ()) -> None:
+        """Add rows to a table without keys. If it is absent, it is created with these ``bucket_by`` columns."""
+        if name in self:
+            self.put(name, rows, keys=())
+        else:
+            self.replace(name, rows, bucket_by=bucket_by)
 
-    def put(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
+    def put(self, name: str, rows: DataFrame | Batch, keys: Sequence[str]) -> None:
         """Insert whole rows, unique in ``keys``, in place of any with their key. Creates the table."""
+        plain = rows.rows if isinstance(rows, Batch) else rows
         if name not in self:
-            self.replace(name, rows, keys)
+            self.replace(name, plain, keys)
             return
         table = self._tables[name]
         if table.keys != list(keys):
             raise ValueError(f"table {name!r} has the key {table.keys}, not {list(keys)}")
-        rows = rows.to(StructType.fromJson(table.schema).toNullable())
-        if table.time_key:
-            rows, counts = materialise_counting(rows)
-            if counts["rows"]:
-                replaced = broadcast_if_small(rows.select(*keys), counts["rows"])
-                touched = self._years(table, table.years_of(rows))
-                by_year, mixed = (join_on(part, replaced, keys, "left_anti") for part in touched)
-                written = self._write_years(name, table, rows.union(mixed), by_year)
-                self._tables[name] = replace(table, years=table.years | written)
+        if table.layout:
+            self._put_in_partitions(name, Batch.of(rows, keys))
         else:
             kept = len(table.folders) - _folders_to_merge(table.additions + 1)
-            folders = [*table.folders[:kept], self._write(name, self._newest(table, table.folders[kept:], rows))]
+            merged = self._newest(table, table.folders[kept:], plain.to(self.schema(name).toNullable()))
+            folders = [*table.folders[:kept], self._write(name, merged)]
             self._tables[name] = replace(table, folders=folders, additions=table.additions + 1)
 
     def clone(self, name: str, path: str, keys: Sequence[str]) -> None:
@@ -154,28 +182,66 @@ class Store:
         """
         self._require_transaction()
         path = filesystem.qualified(self.spark, path)
-        schema = self.spark.read.parquet(filesystem.literal_path(path)).schema
-        self._tables[name] = _Table(schema.jsonValue(), list(keys), [path])
-
-    def add_columns(self, name: str, columns: str) -> None:
-        """Give a table those of the columns, stated as DDL, that it lacks. They are null in its present rows."""
+        rows = self.spark.read.parquet(filesystem.literal_path(path))
+        table = _Table(rows.schema.jsonValue(), list(keys), [path])
+        if layout := _layout(rows.schema, keys, (), ()):
+            count = rows.count()
+            table = replace(table, layout=replace(layout, buckets=buckets_for(self.spark, count)), most_rows=count)
+        self._tables[name] = table
+
+    def extend(self, name: str, columns: Sequence[StructField]) -> None:
+        """Give a table new columns, or its structs new fields. They are null in its present rows."""
         self._require_transaction()
-        own = StructType.fromJson(self._tables[name].schema)
-        added = [column for column in StructType.fromDDL(columns) if column.name not in own.names]
-        self._tables[name] = replace(self._tables[name], schema=StructType([*own, *added]).jsonValue())
+        by_name = {column.name: column for column in (*self.schema(name), *columns)}
+        self._tables[name] = replace(self._tables[name], schema=StructType(list(by_name.values())).jsonValue())
 
     def compact(self, name: str) -> str:
         """Rewrite a table as one folder of plain Parquet, which any tool can read, and return its path."""
-        rows = self.replace(name, self.read(name), self._tables[name].keys)
         table = self._tables[name]
-        folders = table.folders or [folder.rpartition("/")[0] for folder in table.years.values()]
+        order = (table.layout.bucket_by, table.layout.sort_by) if table.layout else ()
+        rows = self.replace(name, self.read(name), table.keys, *order)
+        table = self._tables[name]
+        folders = table.folders or [own[0].removesuffix(f"/{path}") for path, own in table.partitions.items()]
         return self._absolute(folders[0] if folders else self._write(name, rows))
 
-    def _years(self, table: _Table, wanted: set[str] | None) -> tuple[DataFrame, DataFrame]:
-        """The rows of these years, or of all: those that are in partitions, and those that are not yet."""
-        partitions = [folder for year, folder in table.years.items() if wanted is None or year in wanted]
-        elsewhere = ~table.year().isin(*table.years) if wanted is None else table.year().isin(wanted - set(table.years))
-        return self._scan(table, *partitions), self._unpartitioned(table).where(elsewhere)
+    def _put_in_partitions(self, name: str, batch: Batch) -> None:
+        """Rewrite the batch's partitions. Without keys, they just gain a folder until they have too many."""
+        table = self._tables[name]
+        if not (sizes := table.layout.partitions_of(batch.rows)):
+            return
+        rewritten = {path for path in sizes if table.keys or len(table.partitions.get(path, ())) >= MERGE_FACTOR}
+        old = self._partitions(table, rewritten)
+        laid_out, *cloned = map(batch.remove_from, old) if table.keys else old
+        mixed = union_tables([batch.rows.to(self.schema(name).toNullable()), *cloned])
+        written, _ = self._write_partitions(name, table.layout, mixed, laid_out)
+        kept = {path: own for path, own in table.partitions.items() if path not in rewritten}
+        partitions = kept | {path: [*kept.get(path, ()), *own] for path, own in written.items()}
+        self._tables[name] = replace(table, partitions=partitions, most_rows=table.most_rows + sum(sizes.values()))
+        self._add_buckets_if_due(name)
+
+    def _add_buckets_if_due(self, name: str) -> None:
+        """Rewrite a table that has outgrown its buckets. They at least double, so a row is seldom moved."""
+        table = self._tables[name]
+        if buckets_for(self.spark, table.most_rows) > table.layout.buckets:
+            rows = self.read(name)
+            table = replace(table, most_rows=rows.count())
+            buckets = buckets_for(self.spark, table.most_rows)
+            self._tables[name] = self._laid_out(name, table, rows, buckets) if buckets > table.layout.buckets else table
+
+    def _laid_out(self, name: str, table: _Table, rows: DataFrame, buckets: int) -> _Table:
+        layout = replace(table.layout, buckets=buckets)
+        partitions, count = self._write_partitions(name, layout, rows)
+        return replace(table, folders=[], layout=layout, partitions=partitions, most_rows=count)
+
+    def _partitions(self, table: _Table, wanted: Collection[str] | None) -> list[DataFrame]:
+        """The rows of these partitions, or of all: those that are laid out, and any that are still in a clone."""
+        chosen = table.partitions.keys() if wanted is None else table.partitions.keys() & wanted
+        laid_out = self._scan(table, *(folder for path in sorted(chosen) for folder in table.partitions[path]))
+        if not table.folders:
+            return [laid_out]
+        partition = table.layout.partition()
+        elsewhere = ~partition.isin(*chosen) if wanted is None else partition.isin(set(wanted) - chosen)
+        return [laid_out, self._unpartitioned(table).where(elsewhere)]
 
     def _unpartitioned(self, table: _Table) -> DataFrame:
         if not table.keys or len(table.folders) <= 1:
@@ -197,17 +263,23 @@ class Store:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _write_years(self, name: str, table: _Table, mixed: DataFrame, *by_year: DataFrame) -> dict[str, str]:
-        """Write partitions and return their folders.
+    def _write_partitions(
+        self, name: str, layout: Layout, mixed: DataFrame, *laid_out: DataFrame
+    ) -> tuple[dict[str, list[str]], int]:
+        """Write partitions, and return their folders and the number of rows.
 
-        Rows that are read from partitions need no shuffle. The ``mixed`` ones are brought together by year, or
-        else every task would write a small file to every year.
+        Rows that are read from partitions need no shuffle. The ``mixed`` ones are brought together by partition,
+        or else every task would write a small file to each.
         """
-        mixed, *by_year = (rows.withColumn(_PARTITION, table.year()) for rows in (mixed, *by_year))
-        rows = union_tables([mixed.hint("rebalance", _PARTITION), *by_year])
-        folder = self._write(name, rows.sortWithinPartitions(_PARTITION, *table.keys), _PARTITION)
-        children = filesystem.child_names(self.spark, self._absolute(folder))
-        return {child.partition("=")[2]: f"{folder}/{child}" for child in children if child.startswith(_PARTITION)}
+        levels, count = layout.levels(), Observation()
+        mixed, *laid_out = (rows.withColumns(levels) for rows in (mixed, *laid_out))
+        gathered = mixed.hint("rebalance", *levels) if layout.time or layout.buckets > 1 else mixed
+        rows = union_tables([gathered, *laid_out]).observe(count, F.count("*").alias("rows"))
+        folder, paths = self._write(name, rows.sortWithinPartitions(*levels, *layout.sort_by), *levels), [""]
+        for level in levels:
+            children = {path: filesystem.child_names(self.spark, self._absolute(folder) + path) for path in paths}
+            paths = [f"{path}/{child}" for path in paths for child in children[path] if child.startswith(level)]
+        return {path[1:]: [folder + path] for path in paths}, count.get["rows"]
 
     def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
         self._require_transaction()

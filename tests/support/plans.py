@@ -1,7 +1,9 @@
-"""The physical plans of everything that a block of code runs."""
+"""The physical plans and the costs of everything that a block of code runs."""
 
 import re
+from collections import Counter
 from contextlib import contextmanager
+from itertools import takewhile
 
 from tests.support.tables import settings
 
@@ -28,3 +30,17 @@ def executed_plans(spark):
     for execution in range(before + 1, last_id() + 1):
         nodes = status.planGraph(execution).allNodes()
         plans.append("\n".join(nodes.apply(at).desc().replace("\n", " ") for at in range(nodes.size())))
+
+
+@contextmanager
+def work_done(spark):
+    """The ``rows_written``, ``rows_shuffled`` and ``bytes_shuffled`` by everything that a block of code runs."""
+    context, no_quantiles = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    first, totals = context.dagScheduler().nextStageId(), Counter()
+    yield totals
+    context.listenerBus().waitUntilEmpty()
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
+    for stage in takewhile(lambda stage: stage.stageId() >= first, map(stages.apply, range(stages.size()))):
+        totals["rows_written"] += stage.outputRecords()
+        totals["rows_shuffled"] += stage.shuffleWriteRecords()
+        totals["bytes_shuffled"] += stage.shuffleWriteBytes()

@@ -94,4 +94,4 @@ def test_a_cloned_table_is_rewritten_as_one_file_per_year(spark, tmp_path):
         store.clone("readings", str(tmp_path / "given"), ["id", "at"])
         store.put("readings", rows.where("id < 2").selectExpr("*", "'new' AS value"), ["id", "at"])
     assert dict(store.read("readings").groupBy("value").count().collect()) == {"old": 38, "new": 2}
-    assert len(list(tmp_path.glob("store/readings/*/*/*.parquet"))) == 2
+    assert len(list(tmp_path.glob("store/readings/*/*/*/*.parquet"))) == 2

@@ -10,7 +10,7 @@ from saltwedge.jobs.upsert import upsert
 from saltwedge.jobs.warehouse import MEASUREMENTS, STATIONS
 from saltwedge.operators import harmonise
 from saltwedge.operators.changes import DuplicateKeyError, first_rows_per_load, resolve_duplicates
-from saltwedge.operators.frames import widen
+from saltwedge.operators.wide_tables import widen
 from saltwedge.plans import analyser
 from saltwedge.plans import warehouse as queries
 from saltwedge.sources.aliases import default_aliases

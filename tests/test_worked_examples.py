@@ -11,7 +11,7 @@ from saltwedge.functions.stats import two_sided_p_value
 from saltwedge.functions.times import combine_date_time, parse_instrument_time, whole_seconds
 from saltwedge.functions.values import parse_number
 from saltwedge.operators import calibration, series, trends
-from saltwedge.operators.frames import widen
+from saltwedge.operators.wide_tables import widen
 from saltwedge.operators.maps import extreme_stations, station_locations
 from saltwedge.operators.station_stats import station_aggregate
 from saltwedge.plans import analyser, runs
@@ -146,9 +146,8 @@ def test_unknown_choices_are_refused(readings):
         series.seasonal_series(readings, "ph", station="a")
 
 
-def test_widening_loses_no_key(spark, monkeypatch):
+def test_widening_loses_no_key(spark):
     rows = spark.sql("VALUES (1, map('PH', '7', 'a.b', 'x', 'rare', 'y')), (2, map('PH', '8', 'a.b', ''))")
     rows = rows.toDF("ph", "extra")
     assert widen(rows, "extra").columns == ["ph", "PH (2)", "a.b", "rare"]
-    monkeypatch.setattr("saltwedge.operators.frames.MAX_COLUMNS", 2)
-    assert widen(rows, "extra").collect() == [(1, {"rare": "y"}, "7", "x"), (2, {}, "8", "")]
+    assert widen(rows, "extra").collect() == [(1, "7", "x", "y"), (2, "8", "", None)]
