@@ -2,14 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saltwedge import schemas
-from saltwedge.jobs.warehouse import MEASUREMENTS, clone_warehouse
-from saltwedge.operators.frames import conform, decode_values
-from saltwedge.schemas import MEASUREMENT_KEY
+from saltwedge.jobs.sync import read_ledger
+from saltwedge.jobs.warehouse import MEASUREMENTS, clone_warehouse, with_senders
 from saltwedge.sources.tables import read_table, stream_table
 from saltwedge.storage.scratch import scratch_folder
 from saltwedge.storage.store import Store
-from saltwedge.streaming import calibration, exports, measurements
+from saltwedge.streaming import calibration, exports, measurements, workbooks
 
 
 def stream_export_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +40,15 @@ def stream_measurement_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     clone_warehouse(spark, data_dir, location, MEASUREMENTS)
     loads = stream_table(spark, data_dir, "measurement_loads")
     measurements.stream_measurement_upserts(loads, location).awaitTermination()
-    stored = conform(Store(spark, location).read(MEASUREMENTS), schemas.MEASUREMENTS | {"load_id": "bigint"})
-    return decode_values(stored, [*MEASUREMENT_KEY, "load_id"])
+    return with_senders(Store(spark, location))
+
+
+def stream_warehouse_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a warehouse from survey workbooks as they arrive, and return what became of every file."""
+    location = scratch_folder(spark, "warehouse")
+    files, aliases = stream_table(spark, data_dir, "workbooks"), read_table(spark, data_dir, "header_aliases")
+    workbooks.stream_warehouse_sync(files, aliases, location).awaitTermination()
+    return read_ledger(Store(spark, location))
 
 
 def stream_duplicate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

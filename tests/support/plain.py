@@ -5,6 +5,7 @@ import io
 import math
 import re
 import zipfile
+from collections import Counter
 from datetime import datetime, timedelta
 from xml.dom import minidom
 
@@ -148,6 +149,29 @@ def first_measurements(data_dir, grid):
     return table
 
 
+def ledger(data_dir):
+    """What becomes of each workbook in a full load."""
+    files = stored_rows(data_dir, "workbooks")
+    grid = survey_grid(files)
+    samples = sql_rows("harmonise_master_sheets", data_dir, cruise_sheets=grid)
+    sites = [row for row in sql_rows("aliased_rows", data_dir, cruise_sheets=grid) if row["sheet_role"] == "station"]
+
+    def tally(rows, key):
+        rows = sorted(rows, key=lambda row: row["file_path"], reverse=True)
+        return Counter(row["file_path"] for row in rows), Counter({key(row): row["file_path"] for row in rows}.values())
+
+    def station_key(row):
+        return (row["bare"] or {}).get("station_id") or "-999999"
+
+    def entry(path, opens):
+        status = "ignored" if not path.endswith(".xlsx") else "loaded" if opens else "unreadable"
+        return {"file_path": path, "status": status} | {name: counts[path] for name, counts in zip(names, tallies)}
+
+    names = "measurement_rows", "measurements_stored", "station_rows", "stations_stored"
+    tallies = *tally(samples, measurement_key), *tally(sites, station_key)
+    return [entry(file["file_path"], workbook_sheets(file["file_bytes"]) is not None) for file in files]
+
+
 def backfilled_master(data_dir):
     files = stored_rows(data_dir, "export_files")
     arrival = {file["raw_file"]: file["modified_at"] for file in files}

@@ -6,14 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from saltwedge.jobs.warehouse import MEASUREMENTS, clone_warehouse
-from saltwedge.operators.frames import decode_values
-from saltwedge.schemas import MEASUREMENT_KEY
+from saltwedge import schemas
+from saltwedge.jobs.sync import read_ledger
+from saltwedge.jobs.warehouse import MEASUREMENTS, STATIONS, clone_warehouse, with_senders
 from saltwedge.sources.folders import watch_datasets
 from saltwedge.sources.tables import read_table, stream_table
 from saltwedge.storage import filesystem
 from saltwedge.storage.store import Store
-from saltwedge.streaming import calibration, exports, measurements
+from saltwedge.streaming import calibration, exports, measurements, workbooks
 from tests.support import plain
 from tests.support.tables import arrow_table, assert_same_rows, sql_rows, stored_rows, write_files
 
@@ -72,7 +72,21 @@ def test_upserts(spark, run_bumpily, odd_dir, tmp_path, starts_empty):
         clone_warehouse(spark, odd_dir, str(tmp_path / "out"))
     store = run_bumpily("measurement_loads", measurements.stream_measurement_upserts, repeat_first_part=True)
     expected = sql_rows("stream_measurement_upserts", odd_dir, **({"measurements": []} if starts_empty else {}))
-    assert_same_rows(decode_values(store.read(MEASUREMENTS).drop("row_no"), MEASUREMENT_KEY), expected)
+    assert_same_rows(with_senders(store), expected)
+
+
+def test_warehouse_sync(spark, run_bumpily, odd_dir):
+    def start(files, location):
+        return workbooks.stream_warehouse_sync(files, read_table(spark, odd_dir, "header_aliases"), location)
+
+    store = run_bumpily("workbooks", start, repeat_first_part=True)
+    assert_same_rows(read_ledger(store).drop("problem"), plain.ledger(odd_dir))
+    assert read_ledger(store).where("(status = 'unreadable') = (problem IS NULL)").isEmpty()
+    grid = plain.survey_grid(stored_rows(odd_dir, "workbooks"))
+    expected = list(plain.first_measurements(odd_dir, grid).values())
+    assert_same_rows(store.read(MEASUREMENTS).select(*schemas.MEASUREMENTS), expected)
+    stations = store.read(STATIONS).selectExpr(*schemas.STATIONS, "'inserted' AS outcome")
+    assert_same_rows(stations, sql_rows("upsert_stations", odd_dir, cruise_sheets=grid, stations=[]))
 
 
 def test_export_results(run_bumpily, odd_dir):
