@@ -8,15 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saltwedge.figures import analyser as analyser_figures
 from saltwedge.figures import stations as station_figures
-from saltwedge.jobs import exploration, lab, master_sheet, reports, warehouse
+from saltwedge.jobs import exploration, lab, locations, master_sheet, reports, sync, warehouse
+from saltwedge.jobs.publishing import publish
+from saltwedge.operators.harmonise import suggest_aliases
 from saltwedge.operators.lines import MIN_R_SQUARED
 from saltwedge.operators.station_stats import AGGREGATES
 from saltwedge.session import get_session
+from saltwedge.sources.aliases import default_aliases
 from saltwedge.sources.analyser import ANALYSER_DATASETS, read_analyser_folders
-from saltwedge.sources.folders import watch_datasets
+from saltwedge.sources.folders import scan_workbooks, watch_datasets
+from saltwedge.sources.workbooks import read_workbooks
 from saltwedge.storage.csv_files import write_csv
 from saltwedge.storage.store import Store
 from saltwedge.streaming.exports import stream_export_results
+from saltwedge.streaming.workbooks import sync_folder
 
 # A command returns the tables of which the user should see the first rows.
 Shown = Mapping[str, DataFrame]
@@ -74,8 +79,37 @@ def _records(spark: SparkSession, args: argparse.Namespace) -> Shown:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> Shown:
     """Create or update the WAREHOUSE from the survey workbooks below ROOT."""
-    aliases = spark.read.csv(args.aliases, header=True) if args.aliases else None
-    return warehouse.load_folder(spark, args.root, args.warehouse, aliases, args.on_duplicate).reports
+    return warehouse.load_folder(spark, args.root, args.warehouse, _aliases(spark, args), args.on_duplicate).reports
+
+
+def _sync(spark: SparkSession, args: argparse.Namespace) -> Shown:
+    """Keep the WAREHOUSE current from the workbooks below ROOT, reading only those that are new or changed."""
+    sync_folder(spark, args.root, args.warehouse, _aliases(spark, args), args.interval).awaitTermination()
+    return {"unreadable files": sync.read_ledger(Store(spark, args.warehouse)).where("problem IS NOT NULL")}
+
+
+def _suggest_aliases(spark: SparkSession, args: argparse.Namespace) -> Shown:
+    """Suggest stored columns for the headers without an alias in the workbooks below ROOT."""
+    suggestions = suggest_aliases(read_workbooks(scan_workbooks(spark, args.root)).rows, _aliases(spark, args))
+    stored = publish(args.out, suggested_aliases=suggestions).read("suggested_aliases")
+    return {"likeliest columns": stored.where("place = 1").orderBy("cell_count", ascending=False)}
+
+
+def _aliases(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return spark.read.csv(args.aliases, header=True) if args.aliases else default_aliases(spark)
+
+
+def _locate(spark: SparkSession, args: argparse.Namespace) -> Shown:
+    """Match the results in all instrument folders below ROOT to their water samples in the WAREHOUSE."""
+    folders = {name: f"{args.root}/{name}" for name in locations.RESULT_DATASETS}
+    store = locations.locate_folder_results(spark, folders, args.warehouse, args.out)
+    return {name: store.read(name) for name in (locations.LAB_RESULTS, locations.REJECTED_FILES)}
+
+
+def _place_stations(spark: SparkSession, args: argparse.Namespace) -> Shown:
+    """Add unlisted stations to the WAREHOUSE, and fill unusable positions, from a folder of field LOGS."""
+    placements, unreadable = locations.place_stations_from_folder(spark, args.logs, args.warehouse)
+    return {"stations without a stored position": placements.where("outcome != 'kept'"), "unreadable logs": unreadable}
 
 
 def _map(spark: SparkSession, args: argparse.Namespace) -> Shown:
@@ -138,8 +172,13 @@ def _parser() -> argparse.ArgumentParser:
     command("reconcile-files", _reconcile_files, "exports", "workbooks", "out")
     command("records", _records, "folder", "out").add_argument("--dataset", choices=lab.TABULATORS, required=True)
     load = command("load", _load, "root", "warehouse")
-    load.add_argument("--aliases", help="CSV with the columns sheet_role, header_text, target_name, target_type")
     load.add_argument("--on-duplicate", choices=["first", "error"], default="first")
+    syncing = command("sync", _sync, "root", "warehouse")
+    syncing.add_argument("--interval", help="keep watching, for example every '1 minute'")
+    for own in (load, syncing, command("suggest-aliases", _suggest_aliases, "root", "out")):
+        own.add_argument("--aliases", help="CSV with the columns sheet_role, header_text, target_name, target_type")
+    command("locate", _locate, "root", "warehouse", "out")
+    command("place-stations", _place_stations, "logs", "warehouse")
     mapping = command("map", _map, "warehouse", "variable", "out")
     mapping.add_argument("--aggregate", choices=AGGREGATES, default="mean")
     trends = command("trends", _trends, "warehouse", "variable", "out")

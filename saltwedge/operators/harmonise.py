@@ -15,10 +15,12 @@ from saltwedge import schemas
 from saltwedge.functions.labels import base_name, fold_header, layer_key, sanitise_header, station_key
 from saltwedge.functions.times import combine_date_time
 from saltwedge.functions.values import non_empty, parse_decimal, parse_numbers, strip, whole
-from saltwedge.operators.frames import decode_missing, encode_missing
+from saltwedge.operators.frames import decode_missing, encode_missing, union_tables
 from saltwedge.operators.grids import below_header, sheet_headers, sheet_keys
 from saltwedge.schemas import EXTRA_COLUMNS
-from saltwedge.skew.joins import join_on
+from saltwedge.skew.groups import first_per_key, top_per_key
+from saltwedge.skew.joins import join_on, lookup_table
+from saltwedge.storage.scratch import materialise
 
 STATION, MASTER = "station", "master"
 ROLES = (STATION, MASTER)
@@ -80,6 +82,30 @@ def audit_headers(headers: DataFrame) -> DataFrame:
     return join_on(unmapped, counts, ["sheet_role", "header"])
 
 
+def suggest_aliases(sheets: DataFrame, aliases: DataFrame, suggestions: int = 5) -> DataFrame:
+    """For each header that no alias covers, the stored columns that it most likely means, by ``place`` from 1.
+
+    A column is as likely as its most similar alias of the same role: 1 less their edit distance over the longer
+    one's length. ``cell_count`` says how many non-empty cells a load would leave unmapped under the header.
+    """
+    header = ["sheet_role", "header"]
+    unmapped = header_cells(sheets, aliases).where("header_text IS NOT NULL AND NOT aliased")
+    unmapped = materialise(unmapped.withColumn("header", F.col("header_text")))
+    titles = F.collect_list(F.struct(*header, "col_no")).alias("titles")
+    rows = below_header(sheets, unmapped.groupBy(*sheet_keys(sheets), "header_row").agg(titles), min_cells=1)
+    cells = rows.selectExpr("cells", "inline(titles)").selectExpr(*header, "get(cells, col_no - 1) AS cell")
+    counts = union_tables([cells, unmapped.select(*header)]).groupBy(*header)
+    counts = counts.agg(F.expr("count_if(cell != '') AS cell_count"))
+
+    similarity = "1 - levenshtein(header, header_text) / greatest(length(header), length(header_text)) AS similarity"
+    pairs = join_on(counts, lookup_table(aliases), ["sheet_role"]).selectExpr(
+        *header, "target_name AS column_name", "header_text AS alias_text", similarity, "cell_count"
+    )
+    columns = first_per_key(pairs, [*header, "column_name"], [F.desc("similarity"), "alias_text"])
+    ranked = top_per_key(columns, header, [F.desc("similarity"), "column_name"], suggestions)
+    return ranked.select(*header, "place", "column_name", "alias_text", "similarity", "cell_count")
+
+
 def supplied_columns(headers: DataFrame) -> dict[str, dict[str, str]]:
     """Per role, the aliased columns of these sheets with their types.
 

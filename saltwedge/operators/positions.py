@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saltwedge.functions.geo import EARTH_RADIUS_M, great_circle_m, is_valid_position
-from saltwedge.schemas import MEASUREMENT_KEY
+from saltwedge.functions.labels import base_name
+from saltwedge.functions.values import strip
+from saltwedge.schemas import MEASUREMENT_KEY, STATION_KEY
 from saltwedge.skew.components import connected_components
-from saltwedge.skew.groups import split_by_size
+from saltwedge.skew.groups import first_per_key, split_by_size
 from saltwedge.skew.joins import join_on, lookup_table
 from saltwedge.skew.medians import aggregate_with_medians
 from saltwedge.skew.nearest import CUBE, cubes_in_reach, in_cubes, nearest_points
@@ -17,6 +19,37 @@ from saltwedge.storage.scratch import materialise
 POSITION = ["latitude", "longitude"]
 
 
+def place_stations(stations: DataFrame, log_records: DataFrame) -> DataFrame:
+    """The position of every station that is listed or has ``visits``, which are log records with a valid position.
+
+    The ``outcome`` is 'kept' if the stored position is valid, whatever the logs say. Otherwise the first visit, by
+    file and record, gives both coordinates and the ``log_file``: the station is 'filled', or 'added' if it was
+    not listed. Without a visit it stays 'unplaced'.
+    """
+    visits = log_records.where(F.isnotnull("station_code") & is_valid_position())
+    visits = materialise(visits.select(strip("station_code").alias("station_id"), "raw_file", "record_no", *POSITION))
+    counts = visits.groupBy(*STATION_KEY).agg(F.count("*").alias("visits"))
+    firsts = first_per_key(visits, STATION_KEY, ["raw_file", "record_no"]).join(counts, STATION_KEY)
+    position = F.when(is_valid_position(), F.struct(*POSITION)).alias("stored")
+    both = stations.select(*STATION_KEY, position, F.lit(True).alias("is_listed")).join(firsts, STATION_KEY, "full")
+    outcome = F.when(F.isnull("is_listed"), "added").when(F.isnotnull("stored"), "kept")
+    return both.select(
+        *STATION_KEY,
+        *(F.coalesce(f"stored.{name}", name).alias(name) for name in POSITION),
+        outcome.when(F.isnotnull("visits"), "filled").otherwise("unplaced").alias("outcome"),
+        F.expr("nvl(visits, 0) AS visits"),
+        F.when(F.isnull("stored"), F.col("raw_file")).alias("log_file"),
+    )
+
+
+def placed_station_rows(placements: DataFrame, stations: DataFrame) -> DataFrame:
+    """The added and filled stations as rows of the station table. An added one names its log as its source."""
+    placed = placements.where("log_file IS NOT NULL")
+    rows = join_on(placed, stations.drop(*POSITION), STATION_KEY, "left")
+    source = F.when(F.col("outcome") == "added", base_name("log_file")).otherwise(F.col("source_file"))
+    return rows.withColumn("source_file", source).select(*stations.columns)
+
+
 def sample_position_offsets(measurements: DataFrame, stations: DataFrame, far_m: float = 500) -> DataFrame:
     """Per station, how far its samples were taken from the position at which maps show it."""
     mapped = stations.where(is_valid_position()).select("station_id", F.struct(*POSITION).alias("mapped"))

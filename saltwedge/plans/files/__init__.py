@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saltwedge.jobs import lab, reports
+from saltwedge.jobs import lab, locations, reports
 from saltwedge.jobs.publishing import publish
 from saltwedge.operators import lab_sheets
 from saltwedge.operators.frames import Cleaned, union_tables
@@ -50,7 +50,14 @@ def build_lab_master(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_lab_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every instrument's files into a table of its own, and return the account of all files."""
     files = read_table(spark, data_dir, "export_files")
-    return lab.ingest_files(files, lab.STANDARD_PARSERS, scratch_folder(spark, "lab")).read(lab.FILE_REPORT)
+    store = lab.ingest_files(files, lab.STANDARD_PARSERS, scratch_folder(spark, "lab"))
+    return store.read(lab.FILE_REPORT).drop("joined_rows")
+
+
+def locate_lab_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the results of all instruments, with the station, time and position of each sample, and return them."""
+    tables = (read_table(spark, data_dir, name) for name in ("export_files", "measurements", "stations"))
+    return locations.locate_lab_results(*tables, scratch_folder(spark, "lab-results")).read(locations.LAB_RESULTS)
 
 
 def particulate_cn_records(spark: SparkSession, data_dir: str) -> DataFrame:

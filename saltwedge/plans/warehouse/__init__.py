@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from saltwedge import schemas
-from saltwedge.jobs import warehouse
+from saltwedge.jobs import locations, warehouse
 from saltwedge.jobs.warehouse import MEASUREMENTS, STATIONS
 from saltwedge.operators import changes, harmonise, unmapped
 from saltwedge.plans.analyser import carbon_nitrogen_results
@@ -29,6 +29,11 @@ def audit_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return harmonise.audit_headers(_headers(spark, data_dir))
 
 
+def suggest_header_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five stored columns that each header without an alias most likely means. Nothing is changed."""
+    return harmonise.suggest_aliases(*_tables(spark, data_dir, "cruise_sheets", "header_aliases"))
+
+
 def harmonise_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column name that each header gets, and where two headers get the same."""
     return harmonise.harmonise_headers(_headers(spark, data_dir))
@@ -74,6 +79,12 @@ def upsert_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.upserts[STATIONS].table_with_outcomes()
 
 
+def place_stations_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete a copy of the stations from the raw field logs, and return where each station's position is from."""
+    logs = read_table(spark, data_dir, "export_files").where("dataset = 'STATIONS'")
+    return locations.place_stations_from_logs(logs, _copy(spark, data_dir, STATIONS)).rows
+
+
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a new warehouse from the survey workbooks, and return its measurements."""
     store = Store(spark, scratch_folder(spark, "warehouse"))
