@@ -4,6 +4,7 @@ Records are the columns of a matrix, and the first value of a record, modulo the
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from saltwedge.llm.word_arrays import run_starts
 
-PACKETS = "shard bigint, records binary"
+PACKETS = "shard bigint, records binary, notes binary"
 # If a shard wrote to more shards than this at once, its packets would hold too few records to compress.
 MAX_FAN_OUT = 8192
 
@@ -44,31 +45,46 @@ class Routes:
         order = np.argsort(digits, kind="stable")
         starts = run_starts(digits[order])
         stops = sender + (digits[order[starts]].astype(np.int64) - sender // stride % self.fan_out) * stride
-        packed = [_compress(records[:, own], compressor) for own in np.split(order, starts)[1:]]
-        return pa.table({"shard": stops, "records": pa.array(packed, pa.binary())})
+        packed = [_compress(records.take(own, axis=1), compressor) for own in np.split(order, starts)[1:]]
+        return _packets(stops, packed, [None] * len(packed))
 
     def deliver(self, packets: DataFrame, fields: int) -> DataFrame:
         """Pass packets on until their ``shard`` is the address of all their records."""
 
         def relayed(packets: DataFrame, hop: int) -> DataFrame:
-            return packets.groupBy("shard").applyInArrow(
-                lambda key, received: self.pack(key[0].as_py(), unpack(received, fields), hop), PACKETS
-            )
+            def relay(key: tuple[pa.Scalar, ...], received: pa.Table) -> pa.Table:
+                return with_notes(self.pack(key[0].as_py(), unpack(received["records"], fields), hop), received)
+
+            return packets.groupBy("shard").applyInArrow(relay, PACKETS)
 
         for hop in range(1, self.hops):
             packets = relayed(packets, hop)
         return packets
 
 
-def unpack(packets: pa.Table, fields: int) -> np.ndarray:
-    """The records of these packets, which have so many fields each."""
+def note_to_self(shard: int, records: np.ndarray) -> pa.Table:
+    """A packet with ``notes`` that stay at a shard, for a later step."""
+    return _packets([shard], [None], [_compress(records, zstandard.ZstdCompressor()) if records.size else None])
+
+
+def with_notes(sent: pa.Table, received: pa.Table) -> pa.Table:
+    """The packets that a step sends, and the notes among those that it has received."""
+    return pa.concat_tables([sent, received.filter(received["notes"].is_valid()).cast(sent.schema)])
+
+
+def unpack(packed: pa.ChunkedArray, fields: int) -> np.ndarray:
+    """The ``records`` or the ``notes`` of packets, which have so many fields each."""
     decompressor, parts = zstandard.ZstdDecompressor(), [np.empty((fields, 0), np.int64)]
-    for packet in packets["records"].to_pylist():
+    for packet in packed.drop_null().to_pylist():
         planes = np.frombuffer(decompressor.decompress(packet), np.uint8).reshape(fields, 8, -1)
         parts.append(planes.transpose(0, 2, 1).copy().view("<i8")[:, :, 0].cumsum(axis=1))
     return np.hstack(parts)
 
 
+def _packets(shards: Sequence[int], records: list[bytes | None], notes: list[bytes | None]) -> pa.Table:
+    return pa.table({"shard": shards, "records": pa.array(records, pa.binary()), "notes": pa.array(notes, pa.binary())})
+
+
 def _compress(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     """Differences between neighbours, with bytes of equal significance together and each field coded on its own."""
     steps = np.ascontiguousarray(np.diff(records, axis=1, prepend=0), "<i8")

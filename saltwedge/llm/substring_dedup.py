@@ -9,8 +9,8 @@ quadratic time. So the documents are dealt out to shards, and each shard compile
 
 Copies of a text are spread over all shards, and a window is reported once by a shard however often it occurs.
 
-Hashes only propose; a word is removed only where the very words of an earlier document were matched. If an earlier,
-different window has the same 64-bit hash, a window is overlooked, and only its neighbours cover its words.
+Hashes only propose; a word is removed only where the very words of an earlier document were matched. About one
+recurring window in 500 million is hidden by an earlier one with the same hash, and only its neighbours cover its words.
 """
 
 import math
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saltwedge.llm.packets import PACKETS, Routes, unpack
+from saltwedge.llm.packets import PACKETS, Routes, note_to_self, unpack, with_notes
 from saltwedge.llm.phrase_automata import Shard, least_of_equals
 from saltwedge.llm.word_arrays import run_starts
 from saltwedge.skew.groups import split_by_size
@@ -33,6 +33,10 @@ SHARD_BYTES = 6 << 20
 
 # Longer passages are cut at multiples of this place in their origin, so that near copies share most pieces.
 _PASSAGE_WINDOWS = 64
+# A hash chooses a shard, and this many further bits tell it from the million others that arrive there.
+_CHECK_BITS = 48
+# A word's address in the corpus is its shard times this number, plus its place.
+_PLACES = 1 << 32
 _ORIGIN = ["origin", "place", "length"]
 _WANTED = "origin bigint, place bigint, length bigint, shard bigint"
 _PASSAGES = "origin bigint, place bigint, length bigint, first_id bigint, phrase binary"
@@ -65,9 +69,9 @@ def remove_repeated_passages(
     reports = sharded.groupBy("shard").applyInArrow(lambda key, own: steps.report(key[0].as_py(), Shard(own)), PACKETS)
     sightings = steps.routes.deliver(reports, fields=4).groupBy("shard")
     origins = sightings.applyInArrow(lambda key, received: steps.find_origins(key[0].as_py(), received), PACKETS)
-    # Both readers of ``wanted`` take all its columns from this shuffle, so it is computed once.
-    wanted = in_shards(steps.outline, steps.routes.deliver(origins, fields=4), "shard", _WANTED).repartition("shard")
-    passages = in_shards(steps.cut, wanted.groupBy(*_ORIGIN).agg(F.count("shard")), "origin", _PASSAGES)
+    answers = steps.routes.deliver(origins, fields=3).groupBy("shard")
+    wanted = answers.applyInArrow(lambda key, received: steps.outline(key[0].as_py(), received), _WANTED)
+    passages = in_shards(steps.cut, wanted.select(*_ORIGIN).distinct(), "origin", _PASSAGES)
     phrases = join_on(wanted, passages, _ORIGIN).select("shard", "first_id", "phrase")
     return (
         in_shards(steps.clean, phrases, "shard", _CLEANED)
@@ -92,32 +96,35 @@ class _Steps:
     routes: Routes
 
     def report(self, number: int, shard: Shard) -> pa.Table:
-        """Send the first sighting of each window to the shard that its hash names."""
+        """Send the first sighting of each window to the shard that its hash names, and note its echoes in this one."""
         places, hashes, firsts = shard.windows(self.window_words)
         is_first = firsts == np.arange(len(firsts))
-        places, hashes = places[is_first], hashes[is_first]
-        return self.routes.pack(number, np.array([hashes, shard.ids_at(places), np.full_like(places, number), places]))
-
-    def find_origins(self, number: int, sightings: pa.Table) -> pa.Table:
-        """Answer each sighting that has an earlier one with the shard of the earliest, and how far off its place is."""
-        hashes, ids, shards, places = unpack(sightings, fields=4)
-        by_age = np.lexsort([shards, ids])
-        earliest = by_age[least_of_equals(hashes[by_age], np.arange(len(by_age)))]
+        echoes, echoed = places[~is_first], places[firsts[~is_first]]
+        notes = note_to_self(number, np.array([echoes, echoed, shard.ids_at(echoed) < shard.ids_at(echoes)]))
+
+        places, (checks, receivers) = places[is_first], np.divmod(hashes[is_first], self.routes.shards)
+        sightings = [receivers, checks & (1 << _CHECK_BITS) - 1, shard.ids_at(places), number * _PLACES + places]
+        return with_notes(self.routes.pack(number, np.array(sightings)), notes)
+
+    def find_origins(self, number: int, received: pa.Table) -> pa.Table:
+        """Answer each sighting that has an earlier one with the address of the earliest."""
+        _, checks, ids, addresses = unpack(received["records"], fields=4)
+        by_age = np.lexsort([addresses, ids])
+        earliest = by_age[least_of_equals(checks[by_age], np.arange(len(by_age)))]
         repeats = ids[earliest] < ids[by_age]
-        later, earliest = by_age[repeats], earliest[repeats]
-        answers = [shards[later], places[later], shards[earliest], places[earliest] - places[later]]
-        return self.routes.pack(number, np.array(answers))
+        answers = [*np.divmod(addresses[by_age[repeats]], _PLACES), addresses[earliest[repeats]]]
+        return with_notes(self.routes.pack(number, np.array(answers)), received)
 
-    def outline(self, number: int, shard: Shard, answers: pa.Table) -> pa.Table:
+    def outline(self, number: int, received: pa.Table) -> pa.Table:
         """The passages that recur in this shard, each as the shard, place and length of its origin."""
-        places, _, firsts = shard.windows(self.window_words)
-        _, asked, their_shards, offsets = unpack(answers, fields=4)
-        answered = np.searchsorted(places, asked)
-        origins, starts = np.full_like(places, number), places.copy()
-        origins[answered], starts[answered] = their_shards, asked + offsets
-
-        repeats = (origins[firsts] != number) | (shard.ids_at(places[firsts]) < shard.ids_at(places))
-        places, origins, starts = places[repeats], origins[firsts[repeats]], starts[firsts[repeats]]
+        _, answered, answers = unpack(received["records"], fields=3)
+        echoes, echoed, is_later = unpack(received["notes"], fields=3)
+        sources = np.full(np.append(answered, echoes).max(initial=0) + 1, -1)
+        sources[answered] = answers
+        sources[echoes] = np.where((sources[echoed] < 0) & is_later, number * _PLACES + echoed, sources[echoed])
+
+        places = np.flatnonzero(sources >= 0)
+        origins, starts = np.divmod(sources[places], _PLACES)
         runs = run_starts(places - np.arange(len(places)), origins, starts - places, starts // _PASSAGE_WINDOWS)
         if self.window_words == 1:
             # Only windows of one word can be consecutive across the end of a document.

@@ -92,15 +92,15 @@ def test_texts_are_shuffled_once(spark, sample_dir):
     with executed_plans(spark) as plans:
         queries.repeated_passage_report(spark, sample_dir).collect()
     assert sum("Scan parquet" in operator for operator in plans[-1].splitlines()) == 1
-    assert plans.count("FlatMapCoGroupsInArrow") == 3
+    assert plans.count("FlatMapCoGroupsInArrow") == 2
 
 
 def test_packets_hold_their_records():
     records = np.random.default_rng(0).integers(-(2**63), 2**63, (3, 500))
     sent = Routes.between(7).pack(2, records)
     for at, shard in enumerate(sent["shard"].to_pylist()):
-        assert np.array_equal(unpack(sent.slice(at, 1), 3), records[:, records[0] % 7 == shard])
-    assert unpack(sent, 3).shape == records.shape
+        assert np.array_equal(unpack(sent["records"].slice(at, 1), 3), records[:, records[0] % 7 == shard])
+    assert unpack(sent["records"], 3).shape == records.shape
 
 
 def test_no_documents(spark):
