@@ -167,7 +167,7 @@ def test_watch_and_figures_commands(spark, root, tmp_path):
     main(["figures", f"{root}/TNDOC"])
     assert len(list(Path(root, "TNDOC", "QA_figs").glob("TNDOC0412_NPOC_*.svg"))) == 2
     main(["watch", root, str(tmp_path / "out"), "--datasets", "TNDOC"])
-    assert Store(spark, str(tmp_path / "out")).read("sample_results_files").count() == 2
+    assert Store(spark, str(tmp_path / "out")).read("sample_results_files").count() == 3
 
 
 def test_from_workbooks_to_a_map_and_a_trend(spark, tmp_path, capsys):
