@@ -4,8 +4,8 @@ A sketch keeps every shingle hash that falls in the lowest ``fraction`` of the h
 fixed size it grows with its document, and a shingle that is kept in one document is kept in all. So sketches
 of very unequal documents can be compared, and the sketch of a collection is the union of its members'.
 
-A text so short that no hash falls below the threshold keeps its lowest one. No sketch is therefore empty, and
-two short texts look alike only if they share that shingle. Everything here runs as Spark's own expressions.
+A short text may have no hash below the threshold. Its sketch is then empty and supports no estimate; such texts
+are compared with a ``fraction`` of 1. Everything here runs as Spark's own expressions.
 """
 
 from collections.abc import Sequence
@@ -54,7 +54,7 @@ def containment(part: ColumnOrName, whole: ColumnOrName) -> Column:
 
 
 def overlap(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """The ``containment`` of the smaller document in the larger."""
+    """The ``containment`` of the smaller document in the larger; null if either sketch is empty."""
     return F.try_divide(F.array_size(F.array_intersect(left, right)), F.least(F.array_size(left), F.array_size(right)))
 
 
@@ -73,20 +73,16 @@ def containment_in_collection(sketched: DataFrame, collection: DataFrame, keys:
     """For each key of ``sketched``, the ``containment`` of its merged ``sketch`` in all of a collection's.
 
     A key may be a document or a whole source. Merged sketches are kept as one row per hash, so neither side
-    has to fit anywhere. Nothing is contained in an empty collection.
+    has to fit anywhere. Nothing is contained in an empty collection, and a key without hashes gets null.
     """
-    own = sketched.select(*keys, F.explode("sketch").alias("_hash")).distinct()
+    own = sketched.select(*keys, F.explode_outer("sketch").alias("_hash")).distinct()
     known = collection.select(F.explode("sketch").alias("_hash"), F.lit(True).alias("_known")).distinct()
-    shared = F.count("_known") / F.count("*")
+    shared = F.try_divide(F.count("_known"), F.count("_hash"))
     return join_on(own, known, ["_hash"], "left").groupBy(*keys).agg(shared.alias("containment"))
 
 
 def _retain(hashes: Column, fraction: float) -> Column:
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be above 0 and at most 1")
-    threshold = F.lit(min(int(fraction * _LARGEST_HASH), _LARGEST_HASH))
-
-    def lowest(values: Column) -> Column:
-        return bind(F.greatest(threshold, F.array_min(values)), lambda top: F.filter(values, lambda v: v <= top))
-
-    return F.sort_array(F.array_distinct(bind(hashes, lowest)))
+    threshold = min(int(fraction * _LARGEST_HASH), _LARGEST_HASH)
+    return F.sort_array(F.array_distinct(F.filter(hashes, lambda value: value <= threshold)))

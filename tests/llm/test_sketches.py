@@ -26,16 +26,24 @@ def test_containment_in_a_much_larger_document(spark, fraction, error):
     assert found["kept"] == pytest.approx(fraction * len(shingles(large)), rel=error)
 
 
+def test_an_excerpt_is_wholly_in_its_source_unless_it_has_no_hash(spark):
+    words = prose(4, 300).split()
+    excerpts = [" ".join(words[start : start + length]) for start in range(100) for length in (8, 12, 20)]
+    inside = containment(sketch("text"), sketch(F.lit(" ".join(words))))
+    found = documents(spark, excerpts).select(F.array_size(sketch("text")) > 0, inside)
+    assert set(found.collect()) == {(True, 1), (False, None)}
+
+
 @pytest.mark.parametrize("words", [2, 800])
 def test_merging_and_thinning_commute(spark, words):
     merged = merge(sketch("a", 0.01), sketch("b", 0.01), fraction=0.01)
     thinned = merge(sketch("a", 1), sketch("b", 1), fraction=0.01)
     found = evaluate(spark, prose(1, words), prose(2, words), merged=merged, thinned=thinned)
-    assert found["merged"] == found["thinned"] != []
+    assert found["merged"] == found["thinned"] and bool(found["merged"]) == (words == 800)
 
 
 def test_odd_texts_have_sketches_that_survive_a_round_trip(spark):
-    sketched = documents(spark, ODD_TEXTS).withColumn("sketch", sketch("text"))
+    sketched = documents(spark, ODD_TEXTS).withColumn("sketch", sketch("text", fraction=1))
     rows = by_id(sketched.withColumn("again", from_hex(to_hex("sketch"))))
     assert all(row["sketch"] == row["again"] != [] for row in rows.values())
     assert rows[0]["sketch"] == rows[1]["sketch"] == rows[2]["sketch"]
@@ -46,10 +54,10 @@ def test_containment_in_a_collection(spark):
     def sketched(texts):
         return with_clashes(documents(spark, texts), "_hash").withColumn("sketch", sketch("text"))
 
-    docs = sketched([prose(1, 900), f"{prose(2, 900)} {prose(9, 900)}", prose(8, 900), None])
+    docs = sketched([prose(1, 900), f"{prose(2, 900)} {prose(9, 900)}", prose(8, 900), "no hash of these is kept"])
     collection = sketched([prose(1, 900), prose(1, 900), prose(2, 900)])
     found = by_id(containment_in_collection(docs, collection, ["doc_id"]))
-    assert [found[at]["containment"] for at in range(4)] == [1, pytest.approx(0.5, abs=0.1), 0, 0]
+    assert [found[at]["containment"] for at in range(4)] == [1, pytest.approx(0.5, abs=0.1), 0, None]
     assert {row["containment"] for row in rows_of(containment_in_collection(docs, docs.limit(0), ["source"]))} == {0}
     assert rows_of(containment_in_collection(docs.limit(0), collection, ["doc_id"])) == []
 
