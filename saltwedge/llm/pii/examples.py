@@ -1,7 +1,8 @@
 """Labelled examples for training the tagger on a corpus that nobody has annotated.
 
 Made-up personal data is set into passages of the corpus itself, so the tagger learns what its ordinary text
-looks like. Harmless look-alikes, such as dates, prices and hashes, are set in too, without a label.
+looks like. Harmless look-alikes, such as dates, prices and hashes, are set in too, without a label. Both stand
+between words, or else right after a key, or inside quotes, brackets and markup.
 """
 
 import random
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from saltwedge.llm.pii.network import DELIMITERS
 from saltwedge.llm.pii.tagger import PASSAGE
 from saltwedge.llm.spans import SPANS
 from saltwedge.llm.training import bounded_sample
@@ -22,7 +24,7 @@ from saltwedge.skew.joins import broadcast_if_small
 from saltwedge.storage.scratch import materialise
 
 # In a form, '#' is a digit, '^' a capital, '~' a hexadecimal digit, '`' a letter or digit, '{w}' a word of the
-# passage, '{b}' a number up to 255 and '{t}' a top-level domain.
+# passage, '{b}' a number up to 255, '{t}' a top-level domain and '{d}' a delimiter.
 FORMS = {
     "email": (
         "{w}@{w}.{t}",
@@ -68,10 +70,39 @@ LOOK_ALIKES = (
     "~" * 32,
     '{w} = "' + "~" * 40 + '"',
     "`" * 24,
+    "#.#######",
+    "#.##############",
+    "##.##########",
+    "-##.#####",
+    "978-#-##-######-#",
+    "978-#-####-####-#",
+    "#-###-#####-#",
+    "ISBN 978##########",
+)
+# What may stand right before and after a value, besides white space and the punctuation of a sentence.
+ENCLOSURES = (
+    ("{w}:", ""),
+    ("{w}=", ""),
+    ("^^^:", ""),
+    ("?{w}=", "&{w}=#"),
+    ("{w},", ",{w}"),
+    ('"', '"'),
+    ("'", "'"),
+    ("«", "»"),
+    ("(", ")"),
+    ("[", "]"),
+    ("<", ">"),
+    ('{w}="', '"'),
+    ('{"{w}":"', '"}'),
+    ("<{w}>", "</{w}>"),
+    ("{d}", "{d}"),
+    ("{w}{d}", "{d}{w}"),
+    ("{w}{d}{d}", "{d}{d}"),
 )
 
 _SLOTS = {"#": digits, "^": ascii_uppercase, "~": digits + "abcdef", "`": ascii_letters + digits}
 _TOP_LEVEL_DOMAINS = ("com", "org", "net", "edu", "io", "de", "fr", "co.uk")
+_ENDINGS = (" ", " ", " ", " ", ", ", ". ", ".\n", "\n", "; ", "!! ", "*** ")
 _EXCERPT = 1000
 # Words that may be personal data themselves, and so cannot serve as ordinary text.
 _SUSPECT = re.compile(r"@|\d.*\d.*\d|\+\d")
@@ -109,10 +140,13 @@ def _example(words: list[str], names: list[str], chance: random.Random) -> dict:
         if chance.random() < 0.2:
             kind = chance.choice(list(FORMS)) if chance.random() < 0.6 else None
             value = _fill(chance.choice(FORMS[kind] if kind else LOOK_ALIKES), names, chance)
-            if len(text) + len(value) < PASSAGE:
+            enclosure = chance.choice(ENCLOSURES) if chance.random() < 0.5 else ("", "")
+            before, after = (_fill(side, names, chance) for side in enclosure)
+            if len(text + before + value) < PASSAGE:
+                text += before
                 if kind:
                     spans.append({"kind": kind, "start": len(text), "end": len(text) + len(value)})
-                text += value + chance.choice([" ", " ", " ", " ", ", ", ". ", ".\n", "\n", "; ", "!! ", "*** "])
+                text += value + after + chance.choice(_ENDINGS)
         if text and chance.random() < 0.02:
             break
         text += words[place % len(words)]
@@ -121,6 +155,6 @@ def _example(words: list[str], names: list[str], chance: random.Random) -> dict:
 
 
 def _fill(form: str, names: list[str], chance: random.Random) -> str:
-    choices = {**_SLOTS, "{w}": names, "{b}": range(256), "{t}": _TOP_LEVEL_DOMAINS}
-    value = re.sub(r"[#^~`]|\{[wbt]\}", lambda slot: str(chance.choice(choices[slot[0]])), form)
+    choices = {**_SLOTS, "{w}": names, "{b}": range(256), "{t}": _TOP_LEVEL_DOMAINS, "{d}": DELIMITERS}
+    value = re.sub(r"[#^~`]|\{[wbtd]\}", lambda slot: str(chance.choice(choices[slot[0]])), form)
     return value.upper() if chance.random() < 0.1 else value

@@ -12,12 +12,15 @@ from saltwedge.llm.training import Weights
 
 # The ASCII characters are symbols of their own, and all others share the last.
 SYMBOLS = 129
+# Marks that set a value off from its surroundings.
+DELIMITERS = "\"'`<>{}=,;|&?!*/\\"
 
 
 def initial_weights(tags: int, hidden: int, embedding: int, random: np.random.Generator) -> Weights:
-    """Random weights. Letters start alike, as do digits, and the gates start half open but for the forget gate."""
+    """Random weights. Symbols of one class start alike, and the gates start half open but for the forget gate."""
     symbols = random.normal(0, 0.7, (embedding, SYMBOLS))
-    for alike in (string.ascii_lowercase + chr(SYMBOLS - 1), string.ascii_uppercase, string.digits, string.whitespace):
+    lower_case = string.ascii_lowercase + chr(SYMBOLS - 1)
+    for alike in (lower_case, string.ascii_uppercase, string.digits, string.whitespace + DELIMITERS):
         symbols[:, [ord(character) for character in alike]] = random.normal(0, 0.7, (embedding, 1))
     gates = random.normal(0, 0.08, (2, 4 * hidden, hidden + embedding + 1))
     gates[:, :, -1] = np.repeat([0.4, 0.8, 0.6, 0.0], hidden)

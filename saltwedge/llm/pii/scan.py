@@ -47,7 +47,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Add ``pattern_spans``, those of the exact patterns, and ``spans``, which has the tagger's as well.
 
     Every character of every text is scored, in one pass and without a shuffle. All rows are kept, repeated
-    ones too, and a null or empty text has no spans. ``spans.redact`` removes what was found.
+    ones too, and a null or empty text has no spans. An empty table gives no rows, and columns with the names of
+    the added ones are replaced. ``spans.redact`` removes what was found.
     """
 
     @F.arrow_udf(SPANS)

@@ -69,7 +69,7 @@ class Tagger:
 
 
 def train_tagger(
-    labelled: DataFrame, max_passages: int = MAX_TRAINING_PASSAGES, hidden: int = 10, steps: int = 700
+    labelled: DataFrame, max_passages: int = MAX_TRAINING_PASSAGES, hidden: int = 10, steps: int = 1000
 ) -> Tagger:
     """Fit a tagger on at most ``max_passages`` passages cut from rows of ``text`` and their ``spans``.
 

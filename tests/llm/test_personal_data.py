@@ -81,6 +81,25 @@ def test_tagger_finds_what_the_patterns_miss_in_unseen_text(tagger):
     assert not any(tagger.find([f"{prose(seed)} in 1987, version 2.0. {prose(-seed)}" for seed in range(2000, 2200)]))
 
 
+# The last four are not among the enclosures that the tagger is trained on.
+@pytest.mark.parametrize("context", ["id:%s", "x=%s;", '"%s"', "<%s>", "[%s]", "\t%s\t", "**%s**", "['%s']", "(to:%s)"])
+def test_values_are_covered_whole_next_to_punctuation(tagger, context):
+    chance, forms = random.Random(context), ["###-##-####", "#### #### #### ####", "###-###-####", "1#.##.#.1##"]
+    values = [re.sub("#", lambda _: str(chance.randrange(10)), form) for form in forms * 40]
+    texts = [f"{prose(value, 15)} {context % value} {prose(value + context, 15)}" for value in values]
+
+    def is_covered(value, text, spans):
+        return any(start <= text.index(value) <= end - len(value) for _, start, end in spans)
+
+    assert np.mean(list(map(is_covered, values, texts, tagger.find(texts)))) >= 0.9
+
+
+def test_book_numbers_and_decimals_are_left_alone(tagger):
+    numbers = ["3.14159265358979", "0.577215664901", "ISBN 978-3-16-148410-0", "978-0-306-40615-7"] * 25
+    found = tagger.find([f"{prose(at, 15)} {number} {prose(-at, 15)}" for at, number in enumerate(numbers)])
+    assert sum(map(bool, found)) <= 2
+
+
 def test_ordinary_text_hardly_needs_decoding(tagger):
     symbols = np.frombuffer(prose(5000, 1500).encode(), np.uint8)
     scores = ForwardPass(tagger.weights, symbols[:, None]).scores[:, :, 0]
