@@ -1,6 +1,6 @@
 """Find credentials in texts: by their known forms, and by looking random. Only Spark's own functions are used.
 
-Every long token is put through the ``randomness`` battery. Words, identifiers and paths fail it and are
+Every token that may be a key is put through the ``randomness`` battery. Identifiers and paths fail it and are
 dismissed; what cannot be told from random is reported. So many tests need a control of false discoveries, and
 the tests' power depends on length. The procedure of Benjamini and Hochberg (1995) is therefore run over all
 distinct tokens of the corpus, separately for each encoding and band of lengths. Where most tokens are ordinary
@@ -8,6 +8,7 @@ it dismisses readily, and where most are keys it asks for strong evidence.
 """
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from saltwedge.functions.values import bind
 from saltwedge.llm.randomness import battery, combined_p_value, infer_alphabet
-from saltwedge.llm.spans import Pattern, add_spans, find_spans, pattern_spans, redact
+from saltwedge.llm.spans import SPANS, Pattern, add_spans, find_spans, pattern_spans, redact
 
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]++)"""
 PATTERNS = (
@@ -25,10 +26,7 @@ PATTERNS = (
 )
 
 FALSE_DISCOVERY_RATE = 0.02
-# Shorter tokens give the tests too little to go on.
-MIN_TOKEN_LENGTH = 20
 
-_TOKEN = rf"[A-Za-z0-9+/_-]{{{MIN_TOKEN_LENGTH},}}"
 # Letters with digits, or several changes of case: a plain word or number is in no encoding.
 _MIXED = r"[0-9][+/_-]?[A-Za-z]|[A-Za-z][+/_-]?[0-9]|[a-z][A-Z]++[a-z]++[A-Z]"
 # P-values are rounded up to a grid with this many steps per power of ten, so that counting replaces sorting.
@@ -36,14 +34,36 @@ _GRID_STEPS = 20
 _GRID_DECADES = 20
 
 
-def dismissal_cutoffs(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> dict[str, float]:
+@dataclass(frozen=True)
+class Tokens:
+    """Which runs of letters, digits and '+/_-' may be keys. The known forms are found regardless.
+
+    Below a ``min_length`` of 12, a token holds too few bits for a key, and the tests dismiss few identifiers.
+    With ``mixed_only`` it must mix letters with digits or change case repeatedly, or else long words are tested too.
+    """
+
+    min_length: int = 12
+    mixed_only: bool = True
+
+    def pattern(self) -> Pattern:
+        """The pattern that finds these tokens."""
+        if self.min_length < 2:
+            raise ValueError("the tests need at least two symbols")
+        mixed = _MIXED if self.mixed_only else ""
+        return Pattern("random", f"[A-Za-z0-9+/_-]{{{self.min_length},}}", lambda token: token.rlike(mixed))
+
+
+def dismissal_cutoffs(
+    docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE, tokens: Tokens = Tokens()
+) -> dict[str, float]:
     """For each stratum of alphabet size and length, the p-value up to which a token counts as ordinary.
 
     Of the distinct tokens dismissed in a stratum, a share of about ``rate`` at most are random after all.
     Strata in which nothing is dismissed are left out. There are a few hundred at most, for any corpus.
     """
-    tokens = docs.select(F.explode_outer(F.regexp_extract_all("text", F.lit(_TOKEN), 0)).alias("token"))
-    tested = tokens.where(F.col("token").rlike(_MIXED)).distinct().select(F.inline(F.array(_test(F.col("token")))))
+    pattern = tokens.pattern()
+    found = docs.select(F.explode_outer(F.regexp_extract_all("text", F.lit(pattern.regex), 0)).alias("token"))
+    tested = found.where(pattern.check(F.col("token"))).distinct().select(F.inline(F.array(_test(F.col("token")))))
     stratum = Window.partitionBy("stratum")
     share_so_far = F.sum("count").over(stratum.orderBy("p_value")) / F.sum("count").over(stratum)
     cutoffs = (
@@ -58,32 +78,35 @@ def dismissal_cutoffs(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> di
     return dict(cutoffs.collect())
 
 
-def random_spans(text: Column, cutoffs: Mapping[str, float]) -> Column:
+def random_spans(text: Column, cutoffs: Mapping[str, float], tokens: Tokens = Tokens()) -> Column:
     """The spans, of kind 'random', of the tokens that the battery does not dismiss."""
-    lookup = F.create_map(*map(F.lit, chain(*cutoffs.items()))).cast("map<string, double>")
+    lookup, pattern = F.create_map(*map(F.lit, chain(*cutoffs.items()))).cast("map<string, double>"), tokens.pattern()
 
     def passes(token: Column) -> Column:
         verdict = bind(_test(token), lambda test: test.p_value > F.coalesce(lookup[test.stratum], F.lit(0.0)))
-        return token.rlike(_MIXED) & verdict
+        return pattern.check(token) & verdict
 
-    return find_spans(text, Pattern("random", _TOKEN, passes))
+    # Most texts have long words but no candidate, and need no search for places.
+    has_candidate = F.exists(F.regexp_extract_all(text, F.lit(pattern.regex), 0), pattern.check)
+    return F.when(has_candidate, find_spans(text, pattern._replace(check=passes))).otherwise(F.array().cast(SPANS))
 
 
-def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
+def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE, tokens: Tokens = Tokens()) -> DataFrame:
     """Add ``pattern_spans``, those of the known forms, and ``spans``, which has the random tokens as well.
 
     The whole texts are read twice and never shuffled. Every row is kept, repeated ones too; a null or empty
-    text has no spans, and a token counts once towards the cutoffs however often it occurs.
+    text has no spans, and a token counts once towards the cutoffs however often it occurs. An empty table gives
+    no rows, and columns with the names of the added ones are replaced.
     """
-    text, cutoffs = F.col("text"), dismissal_cutoffs(docs, rate)
+    text, cutoffs = F.col("text"), dismissal_cutoffs(docs, rate, tokens)
     found = docs.withColumn("pattern_spans", pattern_spans(text, PATTERNS))
-    return found.withColumn("spans", add_spans(F.col("pattern_spans"), random_spans(text, cutoffs)))
+    return found.withColumn("spans", add_spans(F.col("pattern_spans"), random_spans(text, cutoffs, tokens)))
 
 
-def redact_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
+def redact_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE, tokens: Tokens = Tokens()) -> DataFrame:
     """The same rows and columns, with the spans of ``find_secrets`` in ``text`` replaced by a placeholder."""
-    text = F.col("text")
-    spans = add_spans(pattern_spans(text, PATTERNS), random_spans(text, dismissal_cutoffs(docs, rate)))
+    text, cutoffs = F.col("text"), dismissal_cutoffs(docs, rate, tokens)
+    spans = add_spans(pattern_spans(text, PATTERNS), random_spans(text, cutoffs, tokens))
     return docs.withColumn("text", redact(text, spans))
 
 
