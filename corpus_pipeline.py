@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All but the last
 return the columns of ``documents``. Every result is written as Parquet and read again by the next stage, so a
 lost executor costs at most part of one stage.
+
+All stages take texts of any length whole and give no rows for none. Further columns, whatever their names, are
+carried along unchanged up to the last stage, which ignores them.
 """
 
 import argparse
@@ -18,30 +21,48 @@ from saltwedge.storage.scratch import scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality model, learnt from the folder's labels, rejects."""
+    """Drop the documents that the quality model, learnt from the folder's labels, rejects.
+
+    Each row is judged alone, so repeats share their fate. A null text is scored as an empty one.
+    """
     return quality.keep_good_documents(docs, queries.corpus_quality_model(spark, sf_dir), queries.quality_metadata())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose SimHash fingerprints are linked."""
+    """Keep one document of each group whose SimHash fingerprints are linked.
+
+    That is the first by id, null last, and then by text. Repeated rows form a group, as do all null and blank texts.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder, and change ``n_chars`` by as much as the text has changed."""
+    """Replace credentials by a placeholder, and change ``n_chars`` by as much as the text has changed.
+
+    Every row stays, repeated ones too. A null ``text`` or ``n_chars`` stays null.
+    """
     length = F.coalesce(F.length("text"), F.lit(0))
     redacted = secret_scan.redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length))
     return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in training order, each as often as the curriculum takes it."""
+    """Put the documents in training order, each as often as the curriculum takes it.
+
+    Null is a source like any other, and a repeated row a document of its own. Texts without words are not taken.
+    Equal positions go by id.
+    """
     return curriculum.arrange(docs, queries.standard_curriculum(docs), keep_position=False)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents' tokens out in sequences, following the order in which they were stored."""
-    return queries.standard_packing(docs, _stored_order(docs))
+    """Lay the documents' tokens out in sequences, in the order in which they were stored or are handed over.
+
+    Every row is packed, repeated ones too. A null or empty text has just its end token.
+    """
+    # An alias hides the files behind anything but a plain scan, so that they cannot override a later sort.
+    docs = docs.alias("given")
+    return queries.standard_packing(docs, _row_order(docs))
 
 
 STAGES = [
@@ -66,13 +87,14 @@ def run(spark: SparkSession, sf_dir: str, location: str | None = None) -> DataFr
     return docs
 
 
-def _stored_order(docs: DataFrame) -> list[Column]:
-    """The file and row that each document was read from; nothing if the documents do not come from files."""
+def _row_order(docs: DataFrame) -> list[Column]:
+    """The file and row that each document was read from, or else its place among the rows as they come."""
     try:
         stored = docs.metadataColumn("_metadata")
     except AnalysisException:
-        return []
-    return [stored["file_name"], stored["row_index"]]
+        return [F.monotonically_increasing_id()]
+    # Part numbers outgrow their five digits.
+    return [F.length(stored["file_name"]), stored["file_name"], stored["row_index"]]
 
 
 if __name__ == "__main__":
