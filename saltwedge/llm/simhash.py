@@ -12,7 +12,7 @@ from saltwedge.llm.expressions import text_or_empty
 from saltwedge.llm.gray_index import near_links
 from saltwedge.skew.components import connected_components
 from saltwedge.skew.groups import first_per_key
-from saltwedge.skew.joins import join_on, lookup_table
+from saltwedge.skew.joins import Batch, join_on, lookup_table
 from saltwedge.storage.scratch import materialise
 
 SHINGLE_WORDS = 3
@@ -45,8 +45,8 @@ def simhash_classes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
 
     Fingerprints link if at most ``max_distance`` bits differ. The texts are read once, whole, and never
     shuffled; equal fingerprints enter the index once. Null and empty texts have the fingerprint 0 and link
-    like any other. Repeated rows are repeated in the result, a null id counts as the largest, and other
-    columns are ignored.
+    like any other. Repeated rows are repeated in the result, a null id counts as the largest, an empty table
+    gives no rows, and other columns are ignored.
     """
     return _classes(docs, shingle_words, max_distance).drop("component")
 
@@ -57,14 +57,14 @@ def drop_near_duplicates(
     """Exactly one row of each of the ``simhash_classes``, unchanged: the first by id, and then by text."""
     classes = _classes(docs, shingle_words, max_distance).withColumn("leads", F.expr("doc_id <=> component_id"))
     ids = classes.groupBy("doc_id").agg(F.bool_or("leads").alias("leads"), F.count("*").alias("uses"))
-    exceptions = lookup_table(ids.where("NOT leads OR uses > 1"))
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    kept = join_on(rows, exceptions, ["doc_id"], "left_anti").select("row.*")
-    if exceptions.where("leads").isEmpty():
+    exceptions = Batch.of(ids.where("NOT leads OR uses > 1"), ["doc_id"])
+    rows, shared_ids = docs.select("doc_id", F.struct("*").alias("row")), exceptions.rows.where("leads")
+    kept = exceptions.remove_from(rows).select("row.*")
+    if shared_ids.isEmpty():
         return kept
 
     # An id that several rows use does not say which of them leads a class, so those are fingerprinted again.
-    namesakes = join_on(rows, exceptions.where("leads"), ["doc_id"], "left_semi")
+    namesakes = join_on(exceptions.narrow(rows), shared_ids, ["doc_id"], "left_semi")
     namesakes = namesakes.withColumn("fingerprint", _fingerprint("row.text", shingle_words))
     leaders = join_on(namesakes, classes.where("leads").distinct(), ["doc_id", "fingerprint"])
     return kept.union(first_per_key(leaders, ["component"], ["row.text"]).select("row.*"))
