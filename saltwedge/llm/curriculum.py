@@ -46,11 +46,13 @@ def plan_curriculum(
 
     Null is a source like any other. One without a schedule supplies nothing, and documents of no size, such as
     null texts, get no position. Every row is a document of its own, even if it is repeated or its id is null or
-    shared; a ``content_hash`` tells apart the texts and sources of one id. Other columns are ignored.
+    shared; a ``content_hash`` tells apart the texts and sources of one id. An empty table gives an empty plan, and
+    other columns are ignored.
     """
     size = F.greatest(word_count() if size is None else as_column(size).cast("bigint"), F.lit(0))
     # The serial number orders only repeats, which are interchangeable, and lets a crowd of them span many tasks.
-    sized = materialise(_keyed(docs, F.col("source"), size.alias("size"), F.monotonically_increasing_id().alias("serial")))
+    serial = F.monotonically_increasing_id().alias("serial")
+    sized = materialise(_keyed(docs, F.col("source"), size.alias("size"), serial))
     sources = _source_targets(sized, schedules, budget, max_passes)
     shuffled = sized.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id"))
     order = ["lot", *_DOCUMENT, "size", "serial"]
@@ -66,7 +68,8 @@ def plan_curriculum(
 def arrange(docs: DataFrame, plan: DataFrame, keep_position: bool = True) -> DataFrame:
     """The documents, once for each ``position`` that the plan gives them, range-sorted by it.
 
-    Of rows with the same id, source and text, one takes the positions of all.
+    Of rows with the same id, source and text, one takes the positions of all. With ``keep_position``, a column of
+    that name is added or replaced.
     """
     taken = lookup_table(plan.where("array_size(positions) > 0").select(*_DOCUMENT, "positions"))
     rows = _without_repeats(_keyed(docs, F.struct("*").alias("row")), plan)

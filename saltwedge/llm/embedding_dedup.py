@@ -50,7 +50,7 @@ def embedding_classes(
     smallest id that links can reach, and the row with that id is kept. Vectors that are null, empty or zero,
     or have a null or non-finite component or no id, link with nothing, nor do two of different lengths.
     Repeated rows link like any copies, rows that merely share an id have their own links, and other columns
-    are ignored.
+    are ignored. An empty table gives no rows.
 
     Equal vectors enter the join once, and get their result through a 128-bit digest. A cell is home to about
     ``cell_rows`` vectors, and a crowded one is cut into tiles, so that no task holds much more than four times

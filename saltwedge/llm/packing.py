@@ -73,7 +73,7 @@ def pack_documents(
     the longest. The result does not depend on how the documents are partitioned.
 
     Rows whose ``size`` is null or not positive have no tokens to place. A repeated row is packed each time,
-    a null id is carried along, and other columns are ignored.
+    a null id is carried along, an empty table gives no rows, and other columns are ignored.
     """
     costs = sequence_costs() if costs is None else dict(costs)
     if not costs or min(costs) < 1:

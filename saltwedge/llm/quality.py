@@ -123,7 +123,8 @@ def train_quality_model(
 def with_quality_score(docs: DataFrame, model: QualityModel, metadata: Sequence[ColumnOrName] = ()) -> DataFrame:
     """Add a ``score`` from 0 to 1 to every row, in one pass over whole texts. ``metadata`` is as in training.
 
-    A null text scores like an empty one, and rows with the same text and metadata score the same.
+    A null text scores like an empty one, and rows with the same text and metadata score the same. An empty table
+    gives no rows, and a column named ``score`` is replaced.
     """
     return docs.withColumn("score", _score(docs, model, metadata))
 

@@ -103,7 +103,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Mapping[str, str], thre
     ``rules`` maps a host and the start of a path, such as 'example.com/en/', to 'allow' or 'block'. A rule
     fits its host and all subdomains. The longest wins, and of equally long ones that with the longer host.
     Without a rule, a score from ``threshold`` on blocks. Every row is kept, repeated ones too; a null URL
-    counts as '', which has no host and so no rule.
+    counts as '', which has no host and so no rule. An empty table gives no rows, and columns with the names of the
+    added ones are replaced.
     """
     if unknown := set(rules.values()) - {ALLOW, BLOCK}:
         raise ValueError(f"a rule says {ALLOW!r} or {BLOCK!r}, not {sorted(unknown)}")

@@ -5,9 +5,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from saltwedge.llm.queries import read_corpus_table
 from saltwedge.llm.simhash import simhash
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
-from tests.support.tables import rows_of, stored_rows
+from tests.support.tables import assert_same_rows, rows_of, settings, stored_rows, write_files
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir, tmp_path):
@@ -32,6 +33,18 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir, tmp_path):
     assert mixed[0]["doc_id"] in {piece["doc_id"] for piece in layout if piece["sequence_id"] == 0}
 
 
+def test_the_training_order_reaches_packing_with_or_without_a_write(spark, sample_dir, tmp_path):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        mixed = corpus_pipeline.mix_sources(spark, read_corpus_table(spark, sample_dir), sample_dir)
+        mixed.write.parquet(str(tmp_path / "mixed"))
+        chained = rows_of(corpus_pipeline.pack_sequences(spark, mixed, sample_dir))
+    parts = sorted(tmp_path.glob("mixed/*.parquet"))
+    renumbered = {f"part-{number}.parquet": part.read_bytes() for number, part in enumerate(parts, 99_998)}
+    stored = spark.read.parquet(write_files(tmp_path / "many", renumbered))
+    assert len(parts) > 2
+    assert_same_rows(corpus_pipeline.pack_sequences(spark, stored, sample_dir), chained)
+
+
 def test_every_stage_takes_odd_rows_and_none(spark, sample_dir):
     docs = documents(spark, [*ODD_TEXTS, prose(1), prose(2)], ["web", None])
     nameless = docs.withColumn("doc_id", F.lit(None).cast("bigint"))
