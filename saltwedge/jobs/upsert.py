@@ -1,12 +1,14 @@
 """Insert new keys and update changed rows of a stored table. Nothing is ever deleted."""
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from saltwedge.jobs.publishing import side_by_side
 from saltwedge.operators.changes import INSERTED, UNCHANGED, UNTOUCHED, compare_rows
 from saltwedge.operators.frames import decode_values
 from saltwedge.skew.joins import Batch, broadcast_if_small, join_on
@@ -53,17 +55,19 @@ def upsert(
     columns: Iterable[str] | None = None,
     derived: Mapping[str, Column] | None = None,
     merge_maps: bool = True,
+    alongside: Sequence[Callable] = (),
 ) -> Upsert:
     """Merge rows with unique keys into a table, within the store's open transaction; see ``compare_rows``.
 
     An absent table is created from the incoming rows. Otherwise only the partitions with an incoming key are
     read, and only those with a new or changed row are written. ``derived`` columns are not compared, but worked
-    out anew from the others in every row that is written.
+    out anew from the others in every row that is written. If any is, the actions ``alongside`` run meanwhile.
     """
     created, derived = name not in store, dict(derived or {})
     if created:
         rows = incoming.rows if isinstance(incoming, Batch) else incoming
-        written = store.replace(name, decode_values(rows, keys).withColumns(derived), keys)
+        rows = decode_values(rows, keys).withColumns(derived)
+        written, *_ = side_by_side(store.spark, partial(store.replace, name, rows, keys), *alongside)
         compared, counts = written.withColumn("outcome", F.lit(INSERTED)), {INSERTED: written.count()}
     else:
         batch = Batch.of(incoming, keys)
@@ -73,7 +77,7 @@ def upsert(
         if counts.keys() - {UNCHANGED}:
             changed = compared.where(F.col("outcome") != UNCHANGED).withColumns(derived)
             store.extend(name, [changed.schema[column] for column in derived])
-            store.put(name, replace(batch, rows=changed), keys)
+            side_by_side(store.spark, partial(store.put, name, replace(batch, rows=changed), keys), *alongside)
     done = Upsert(store.snapshot(), name, compared.select(*keys, "outcome"), created, **counts)
     log.info("%s: %d inserted, %d updated, %d unchanged", name, done.inserted, done.updated, done.unchanged)
     return done

@@ -6,7 +6,7 @@ stored in the same commit; if not, it writes nothing. Either way the reports are
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -87,26 +87,26 @@ def load_workbooks(
     station_rows = harmonise.station_rows(sheets, headers, storable_columns(store, STATIONS, supplied[STATION]))
     duplicates = changes.find_duplicates(samples.select(*order, *MEASUREMENT_KEY), MEASUREMENT_KEY, order)
     changes.enforce_policy(duplicates, on_duplicate)
+    reports = _Reports(
+        store,
+        partial(surveys.remember, store),
+        unreadable_workbooks=surveys.unreadable,
+        unmapped_headers=harmonise.audit_headers(headers),
+        duplicate_rows=duplicates,
+    )
 
-    def load(name: str, rows: DataFrame, role: str) -> Upsert:
+    def load(name: str, rows: DataFrame, role: str, *alongside: Callable) -> Upsert:
         incoming = first_per_key(rows, KEYS[name], order).drop(*order)
-        columns = [*supplied[role], *harmonise.ALWAYS_SUPPLIED]
-        return upsert(store, name, incoming, KEYS[name], columns, derived_columns(store, name, rows))
+        columns, derived = [*supplied[role], *harmonise.ALWAYS_SUPPLIED], derived_columns(store, name, rows)
+        return upsert(store, name, incoming, KEYS[name], columns, derived, alongside=alongside)
 
     with store.transaction():
         stations, measurements = side_by_side(
             store.spark,
             lambda: load(STATIONS, station_rows, STATION),
-            lambda: load(MEASUREMENTS, samples, MASTER),
-        )
-        return _report(
-            store,
-            {STATIONS: stations, MEASUREMENTS: measurements},
-            partial(surveys.remember, store),
-            unreadable_workbooks=surveys.unreadable,
-            unmapped_headers=harmonise.audit_headers(headers),
-            duplicate_rows=duplicates,
+            lambda: load(MEASUREMENTS, samples, MASTER, reports.write),
         )
+        return reports.finish({STATIONS: stations, MEASUREMENTS: measurements})
 
 
 def storable_columns(store: Store, name: str, columns: Mapping[str, str]) -> dict[str, str]:
@@ -131,7 +131,7 @@ def upsert_stations(sheets: DataFrame, aliases: DataFrame, store: Store) -> Load
     incoming = first_per_key(harmonise.station_rows(sheets, headers), STATION_KEY, order).drop(*order)
     columns = [*harmonise.supplied_columns(headers)[STATION], *harmonise.ALWAYS_SUPPLIED]
     with store.transaction():
-        return _report(store, {STATIONS: upsert(store, STATIONS, incoming, STATION_KEY, columns)})
+        return _Reports(store).finish({STATIONS: upsert(store, STATIONS, incoming, STATION_KEY, columns)})
 
 
 def upsert_measurements(loads: DataFrame, store: Store, on_duplicate: DuplicatePolicy = "first") -> Load:
@@ -142,18 +142,31 @@ def upsert_measurements(loads: DataFrame, store: Store, on_duplicate: DuplicateP
     """
     duplicates = changes.duplicate_load_keys(loads)
     changes.enforce_policy(duplicates, on_duplicate)
+    reports = _Reports(store, duplicate_rows=duplicates)
     with store.transaction():
-        done, note_senders = _merge_loads(loads, store)
-        return _report(store, {MEASUREMENTS: done}, note_senders, duplicate_rows=duplicates)
+        return reports.finish({MEASUREMENTS: apply_loads(loads, store, reports.write, note_unchanged=False)})
 
 
-def apply_loads(loads: DataFrame, store: Store) -> Upsert:
-    """Merge a part of a stream of loads into ``measurements``, within the open transaction.
+def apply_loads(loads: DataFrame, store: Store, *alongside: Callable, note_unchanged: bool = True) -> Upsert:
+    """Merge loads into ``measurements`` within the open transaction, for batch and streaming jobs alike.
 
-    The senders are noted even if their values were stored already, since an older load may still be on its way.
+    The narrow table ``measurement_senders`` notes the load that last sent each key, so an older load that comes
+    late never overwrites a newer one. With ``note_unchanged`` it does so even if no measurement changes.
     """
-    done, note_senders = _merge_loads(loads, store)
-    note_senders()
+    winners = conform(changes.winning_rows(loads), schemas.MEASUREMENTS | dict.fromkeys(LOAD_ROW, "bigint"))
+    batch = Batch.of(winners, MEASUREMENT_KEY)
+    unnoted = batch.rows
+    if SENDERS in store:
+        batch = Batch.of(changes.drop_superseded(batch, store.read(SENDERS, for_keys_of=batch.rows)), MEASUREMENT_KEY)
+        unnoted = batch.rows.where("NOT is_noted")
+    senders = replace(batch, rows=unnoted.select(*MEASUREMENT_KEY, *LOAD_ROW))
+    note_senders = partial(store.put, SENDERS, senders, MEASUREMENT_KEY)
+
+    incoming = replace(batch, rows=batch.rows.select(*schemas.MEASUREMENTS))
+    sent = schemas.MEASUREMENTS.keys() & loads.columns
+    done = upsert(store, MEASUREMENTS, incoming, MEASUREMENT_KEY, sent, alongside=[note_senders, *alongside])
+    if note_unchanged and not done.wrote:
+        note_senders()
     return done
 
 
@@ -165,37 +178,25 @@ def with_senders(store: Store) -> DataFrame:
     return join_on(stored, store.read(SENDERS).drop("row_no"), MEASUREMENT_KEY, "left")
 
 
-def _merge_loads(loads: DataFrame, store: Store) -> tuple[Upsert, Callable[[], None]]:
-    """Upsert the rows that no newer load has superseded. The second result notes them as their keys' senders."""
-    winners = conform(changes.winning_rows(loads), schemas.MEASUREMENTS | dict.fromkeys(LOAD_ROW, "bigint"))
-    batch = Batch.of(winners, MEASUREMENT_KEY)
-    unnoted = batch.rows
-    if SENDERS in store:
-        batch = Batch.of(changes.drop_superseded(batch, store.read(SENDERS, for_keys_of=batch.rows)), MEASUREMENT_KEY)
-        unnoted = batch.rows.where("NOT is_noted")
-    done = upsert(
-        store,
-        MEASUREMENTS,
-        replace(batch, rows=batch.rows.select(*schemas.MEASUREMENTS)),
-        MEASUREMENT_KEY,
-        schemas.MEASUREMENTS.keys() & set(loads.columns),
-    )
-    senders = replace(batch, rows=unnoted.select(*MEASUREMENT_KEY, *LOAD_ROW))
-    return done, partial(store.put, SENDERS, senders, MEASUREMENT_KEY)
-
-
 def backfill_from_lab(results: DataFrame, store: Store) -> Load:
     """Fill missing carbon and nitrogen values from ``sample_results``. The report is ``filled_rows``."""
     filled = materialise(fill_measurements(store.read(MEASUREMENTS), results))
     with store.transaction():
         done = upsert(store, MEASUREMENTS, filled, MEASUREMENT_KEY, list(WAREHOUSE_COLUMNS.values()))
-        return _report(store, {MEASUREMENTS: done}, filled_rows=filled)
+        return _Reports(store, filled_rows=filled).finish({MEASUREMENTS: done})
+
+
+class _Reports:
+    """The reports and further writes that go with a change. ``write`` does them, and only the first time."""
 
+    def __init__(self, store: Store, *further_writes: Callable, **tables: DataFrame):
+        self._store, self._tables = store, tables
+        self.write = cache(partial(side_by_side, store.spark, partial(write_tables, store, tables), *further_writes))
 
-def _report(store: Store, upserts: Mapping[str, Upsert], *further_writes: Callable, **reports: DataFrame) -> Load:
-    counts = [(name, done.inserted, done.updated, done.unchanged) for name, done in upserts.items()]
-    summary = "table_name string, inserted bigint, updated bigint, unchanged bigint"
-    reports["load_summary"] = small_table(store.spark, counts, summary)
-    if any(done.wrote for done in upserts.values()):
-        side_by_side(store.spark, partial(write_tables, store, reports), *further_writes)
-    return Load(upserts, reports)
+    def finish(self, upserts: Mapping[str, Upsert]) -> Load:
+        counts = [(name, done.inserted, done.updated, done.unchanged) for name, done in upserts.items()]
+        columns = "table_name string, inserted bigint, updated bigint, unchanged bigint"
+        summary = small_table(self._store.spark, counts, columns)
+        if any(done.wrote for done in upserts.values()):
+            side_by_side(self._store.spark, self.write, partial(self._store.replace, "load_summary", summary))
+        return Load(upserts, self._tables | {"load_summary": summary})

@@ -10,10 +10,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Laboratory rows compress well and are dear to process, so even small shuffles deserve all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM interprets longer methods instead of compiling them; rows of forty columns get there.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.maxFields": "36",
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column costs more than running a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -186,10 +186,10 @@ def test_a_load_that_fails_halfway_changes_neither_table(spark, tmp_path, monkey
     root = write_files(tmp_path / "in", {"a.xlsx": survey(["A", "2020-01-02", "9:30", "1"])})
     location = str(tmp_path / "out")
 
-    def fail_on_measurements(store, name, *arguments):
+    def fail_on_measurements(store, name, *arguments, **options):
         if name == MEASUREMENTS:
             raise OSError("disk full")
-        return upsert(store, name, *arguments)
+        return upsert(store, name, *arguments, **options)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(warehouse, "upsert", fail_on_measurements)
