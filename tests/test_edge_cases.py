@@ -285,3 +285,49 @@ def test_the_overview_counts_only_series_with_a_pair(tables):
     network = [{"station_id": name, "station_type": kind} for name, kind in types.items()]
     found = stations.trend_overview(*tables(measurements=rows + readings(("once", (2010, 1), 1)), stations=network))
     assert_rows(found, ("npoc_ppm", "Bay", 2, 1, 1, 0, -1), ("npoc_ppm", "unknown", 2, 1, 0, 1, 1))
+
+
+def test_high_checks_and_level_means_of_the_worked_run(tables):
+    given, name = tables(injections=WORKED_RUN), "TNDOC0412.txt"
+    assert_rows(
+        analyser.high_check_points(*given),
+        (name, 7, "a.cal", 19.5, 20, datetime(2024, 4, 12, 9), 0, 19.5),
+        (name, 12, "a.cal", 21, 20, datetime(2024, 4, 12, 11), 2, 21),
+    )
+    levels = [(1, 1, 0, 1), (2, 2, 10, 41), (3, 1, 20, 80)]
+    assert_rows(runs.standard_level_means(*given), *((name, "NPOC", *level) for level in levels))
+
+
+def test_drift_is_the_same_when_there_are_many_top_standards(tables, monkeypatch):
+    given = tables(injections=WORKED_RUN)
+    expected = analyser.high_check_drift(*given).collect()
+    monkeypatch.setattr("saltwedge.operators.calibration._FEW_TOP_STANDARDS", 0)
+    assert analyser.high_check_drift(*given).collect() == expected and expected[0].drift_per_hour == approx(0.75)
+
+
+def test_repeated_results_multiply_when_analytes_are_aligned(campaign):
+    pairs = [("s1", 10, 1, "f", "a"), ("s1", 10, 3, "f", "b"), ("s3", None, 5, None, "b"), ("s3", None, 7, None, "d")]
+    assert_rows(master.align_analytes(*campaign), *pairs)
+
+
+def test_the_leftmost_filled_cell_of_a_master_sheet_wins(tables, sample_dir):
+    header = [" STATION ", "Date", "Time (local)", "pH", "PH"]
+    rows = [header, ["A ", "2020-01-02", "9:30", "", "7.5"], [], ["", "soon", "", "BDL", "8"]]
+    sheet, aliases = grid(rows, file_path="x/a.xlsx", sheet_name="Master"), stored_rows(sample_dir, "header_aliases")
+    found = warehouse.harmonise_master_sheets(*tables(cruise_sheets=sheet, header_aliases=aliases))
+    assert_rows(
+        found.select("row_no", "station_id", "sampled_at", "layer", "ph", "source_file"),
+        (2, "A", datetime(2020, 1, 2, 9, 30), "S", 7.5, "a.xlsx"),
+        (4, "-999999", None, "S", None, "a.xlsx"),
+    )
+
+
+def test_station_figures_and_their_pooled_trend(tables):
+    readings = [("A", 2020, 1.0), ("B", 2020, 3.0), ("A", 2021, 4.0), ("A", 2022, 10.0), ("B", 2022, -999999.0)]
+    rows = [{"station_id": name, "sampled_at": datetime(year, 6, 1), "ph": ph} for name, year, ph in readings]
+    given = tables(measurements=rows)
+    summary = stations.station_summary(*given).where("variable = 'ph'")
+    assert_rows(summary, ("A", "ph", 3, 5, 4, 1, 10, math.sqrt(21)), ("B", "ph", 1, 3, 3, 3, 3, None))
+    z = 2 / math.sqrt(11 / 3)
+    trend = stations.pooled_trends(*given).where("variable = 'ph'")
+    assert_rows(trend, ("ph", 3, 3, 11 / 3, z, math.erfc(z / math.sqrt(2)), "no trend", 4))
