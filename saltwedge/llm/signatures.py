@@ -24,7 +24,7 @@ _PROBES = 4
 # Widths are rounded up to a power of two, so a term is wrongly seen in about one document of 200.
 _BITS_PER_ENTRY = 10
 _MULTIPLIERS = hash_words(bytes([number]) for number in range(len(TIERS) * _PROBES)).reshape(-1, _PROBES) | 1
-_PORTION_BYTES = 8 << 20
+_PORTION_BYTES = 4 << 20
 # A to Z become lower case, and every other ASCII character that is no letter or digit becomes a space.
 _FOLDING = bytes(code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256)).lower()
 
@@ -62,6 +62,7 @@ def build_index(docs: DataFrame) -> DataFrame:
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches, _PORTION_BYTES):
             yield pa.RecordBatch.from_pylist(list(_index_rows(portion)), _INDEX)
+            pa.default_memory_pool().release_unused()
 
     return keyed_texts(docs).drop("doc_id").mapInArrow(index, from_arrow_schema(_INDEX))
 
