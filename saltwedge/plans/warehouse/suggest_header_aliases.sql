@@ -2,7 +2,8 @@
 WITH unmapped AS (
     SELECT sheet_role, header_text AS header, count(cell) AS cell_count
     FROM cruise_headers
-    LEFT JOIN (SELECT * FROM cruise_cells WHERE NOT is_header AND cell <> '') USING (file_path, sheet_name, col_no)
+    LEFT JOIN (SELECT * FROM cruise_cells WHERE NOT is_header AND cell <> '')
+        USING (file_path, sheet_name, sheet_role, col_no)
     WHERE target_name IS NULL
     GROUP BY sheet_role, header_text
 ), pairs AS (
