@@ -5,6 +5,9 @@ dismissed; what cannot be told from random is reported. So many tests need a con
 the tests' power depends on length. The procedure of Benjamini and Hochberg (1995) is therefore run over all
 distinct tokens of the corpus, separately for each encoding and band of lengths. Where most tokens are ordinary
 it dismisses readily, and where most are keys it asks for strong evidence.
+
+Below 20 characters the tests can seldom dismiss a single identifier, but many together still show what they are.
+Such a stratum is dismissed as a whole if most of what it would report is ordinary.
 """
 
 from collections.abc import Mapping
@@ -29,6 +32,7 @@ FALSE_DISCOVERY_RATE = 0.02
 
 # Letters with digits, or several changes of case: a plain word or number is in no encoding.
 _MIXED = r"[0-9][+/_-]?[A-Za-z]|[A-Za-z][+/_-]?[0-9]|[a-z][A-Z]++[a-z]++[A-Z]"
+_SHORT = 20
 # P-values are rounded up to a grid with this many steps per power of ten, so that counting replaces sorting.
 _GRID_STEPS = 20
 _GRID_DECADES = 20
@@ -58,22 +62,28 @@ def dismissal_cutoffs(
 ) -> dict[str, float]:
     """For each stratum of alphabet size and length, the p-value up to which a token counts as ordinary.
 
-    Of the distinct tokens dismissed in a stratum, a share of about ``rate`` at most are random after all.
-    Strata in which nothing is dismissed are left out. There are a few hundred at most, for any corpus.
+    Of the distinct tokens dismissed in a stratum, a share of about ``rate`` at most are random after all, unless
+    it is one of short tokens that goes as a whole. Strata in which nothing is dismissed are left out. There are
+    a few hundred at most, for any corpus.
     """
     pattern = tokens.pattern()
     found = docs.select(F.explode_outer(F.regexp_extract_all("text", F.lit(pattern.regex), 0)).alias("token"))
     tested = found.where(pattern.check(F.col("token"))).distinct().select(F.inline(F.array(_test(F.col("token")))))
     stratum = Window.partitionBy("stratum")
     share_so_far = F.sum("count").over(stratum.orderBy("p_value")) / F.sum("count").over(stratum)
+    # Half of the random tokens have a p-value in the upper half, and few ordinary ones do (Storey, 2002).
+    random = F.expr("2 * (1 + sum(IF(p_value > 0.51, count, 0)))")
+    reported = F.expr("sum(IF(p_value <= cutoff, 0, count))")
+    is_ordinary = F.col("stratum").endswith("short") & (random < reported / 2)
     cutoffs = (
         tested.where("stratum IS NOT NULL")
         .groupBy("stratum", "p_value")
         .count()
         .withColumn("allowed", rate * share_so_far)
-        .where("p_value <= allowed")
+        .withColumn("cutoff", F.expr("max(IF(p_value <= allowed, p_value, NULL))").over(stratum))
         .groupBy("stratum")
-        .agg(F.max("p_value"))
+        .agg(F.when(is_ordinary, 1.0).otherwise(F.max("cutoff")).alias("cutoff"))
+        .dropna()
     )
     return dict(cutoffs.collect())
 
@@ -115,7 +125,8 @@ def _test(token: Column) -> Column:
 
     def tested(alphabet: Column) -> Column:
         decades = F.least(-F.log10(combined_p_value(battery(token, alphabet))), F.lit(_GRID_DECADES))
-        stratum = F.concat_ws(":", F.length(alphabet), F.floor(2 * F.log2(F.length(token))))
+        band = F.floor(2 * F.log2(F.length(token)))
+        stratum = F.concat_ws(":", F.length(alphabet), band, F.when(F.length(token) < _SHORT, "short"))
         p_value = F.pow(10, -F.floor(decades * _GRID_STEPS) / _GRID_STEPS)
         return F.when(alphabet.isNotNull(), F.struct(stratum.alias("stratum"), p_value.alias("p_value")))
 
