@@ -57,7 +57,8 @@ def test_a_folder_that_cannot_be_listed_is_reported(spark, tmp_path, monkeypatch
 
 def test_long_files_give_the_same_rows_from_several_tasks(spark, tmp_path):
     dice = random.Random(3)
-    cells = ["", "7.5", "濁り😀", "ਊ", "a,b\tc", 'say "hi"', "two\nlines", "\nthree\n\nlines", "﻿mark"]
+    # In UTF-16, both bytes of U+0A0A look like a line end.
+    cells = ["", "7.5", "濁り😀", "\u0a0a", "a,b\tc", 'say "hi"', "two\nlines", "\nthree\n\nlines", "\ufeffmark"]
     rows = [["a", "b", "c", "d"], *(dice.choices(cells, k=dice.choice([1, 3, 4, 4, 5])) for _ in range(300))]
     files = {f"{layout}.{EXTENSIONS.get(layout, 'txt')}": export_bytes(rows, layout) for layout in LAYOUTS}
     files |= {
