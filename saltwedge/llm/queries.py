@@ -17,6 +17,7 @@ from saltwedge.llm.spans import Pattern, count_kind, format_spans
 from saltwedge.llm.substring_dedup import remove_repeated_passages
 from saltwedge.llm.token_shards import read_token_shards, write_token_shards
 from saltwedge.llm.tokenizing import SharedTokenizer, tokenizer_file
+from saltwedge.llm.url_labels import label_pages
 from saltwedge.sources.tables import table_path
 from saltwedge.storage.filesystem import literal_path
 from saltwedge.storage.scratch import scratch_folder
@@ -73,9 +74,9 @@ def standard_packing(docs: DataFrame, order: Sequence[Column] = ()) -> DataFrame
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by ``URL_RULES`` or else by trees trained on the crawl."""
-    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
-    model = url_filter.train_url_model(url_filter.label_by_terms(pages))
-    return url_filter.judge_urls(pages, model, URL_RULES).drop("url")
+    pages = read_corpus_table(spark, data_dir, "pages")
+    model = url_filter.train_url_model(label_pages(pages))
+    return url_filter.judge_urls(pages.select("page_id", "url"), model, URL_RULES).drop("url")
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ Judging is one pass over the pages, without a shuffle.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -23,9 +24,6 @@ from saltwedge.storage.scratch import materialise
 
 ALLOW, BLOCK = "allow", "block"
 
-# Words that mark a host as gambling, adult, pharmacy, advertising or spam.
-BLOCKED_TERMS = ("bets", "casino", "poker", "adult", "porn", "xxx", "pills", "viagra", "ads", "track", "spam")
-
 # The labelled URLs that the trees are fitted on, at most.
 MAX_TRAINING_ROWS = 100_000
 
@@ -59,21 +57,16 @@ def url_path(url: ColumnOrName) -> Column:
     return F.regexp_extract(text_or_empty(url), "://[^/?#]*([^?#]*)", 1)
 
 
-def label_by_terms(pages: DataFrame, terms: Sequence[str] = BLOCKED_TERMS) -> DataFrame:
-    """Starting labels for a crawl that has none: a ``url`` is ``blocked`` if a word of its host is a term."""
-    blocked = F.arrays_overlap(F.split(url_host("url"), "[^a-z]+"), F.lit(list(terms)))
-    return pages.select("url", blocked.alias("blocked"))
-
-
 def train_url_model(
     labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS, trees: int = 20, depth: int = 3
 ) -> UrlModel:
     """Fit the trees on at most ``max_rows`` distinct pairs of ``url`` and ``blocked``; nulls are left out.
 
-    A URL is trained on suffix statistics from the other folds. Its own label would make them look too good.
+    A URL is trained on suffix statistics from the other folds, and all URLs of a host are in one fold. Otherwise
+    the statistics would give the host's labels away, and the trees would learn nothing that holds for a new one.
     """
-    pairs = labelled.select("url", F.col("blocked").cast("double").alias("label")).dropna().distinct()
-    fold = F.pmod(F.crc32("url"), F.lit(_FOLDS))
+    pairs = materialise(_distinct_labels(labelled).select("url", F.col("blocked").cast("double").alias("label")))
+    fold = F.pmod(F.crc32("host"), F.lit(_FOLDS))
     sample = materialise(_parsed(bounded_sample(pairs, max_rows, "url", "label")).withColumn("fold", fold))
     size, prior = sample.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
 
@@ -127,6 +120,44 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Mapping[str, str], thre
     return _with_best_rule(urls, rules).select(*(value.alias(name) for name, value in (kept | added).items()))
 
 
+def validate_on_unseen_hosts(
+    labelled: DataFrame,
+    folds: int = 3,
+    threshold: float = 0.5,
+    train: Callable[[DataFrame], UrlModel] = train_url_model,
+) -> DataFrame:
+    """How well the trees do on hosts that they were not trained on: a row per ``fold``, and a null one for all.
+
+    Hosts are dealt out to the folds, and each fold is judged by a model of the others, without rules. Of its
+    distinct labelled ``urls``, some are labelled ``blocked``, some ``flagged`` by the trees, and those ``caught``
+    are both. ``precision`` is null if none is flagged, and ``recall`` if none is blocked. No labels give no rows.
+    """
+    if folds < 2:
+        raise ValueError("validation needs at least two folds")
+    by_host = F.pmod(F.xxhash64(url_host("url")), F.lit(folds))
+    dealt = materialise(_distinct_labels(labelled).withColumn("fold", by_host))
+    judged = [
+        judge_urls(dealt.where(F.col("fold") == fold), train(dealt.where(F.col("fold") != fold)), {}, threshold)
+        for fold in range(folds)
+    ]
+    is_flagged = F.col("verdict") == BLOCK
+    return (
+        reduce(DataFrame.union, judged)
+        .rollup("fold")
+        .agg(
+            F.count("*").alias("urls"),
+            F.count_if("blocked").alias("blocked"),
+            F.count_if(is_flagged).alias("flagged"),
+            F.count_if(is_flagged & F.col("blocked")).alias("caught"),
+        )
+        .withColumns({"precision": F.try_divide("caught", "flagged"), "recall": F.try_divide("caught", "blocked")})
+    )
+
+
+def _distinct_labels(labelled: DataFrame) -> DataFrame:
+    return labelled.select("url", F.col("blocked").cast("boolean")).dropna().distinct()
+
+
 def _parsed(rows: DataFrame) -> DataFrame:
     """Add ``host``, ``path`` and ``suffixes``: the host's last labels, and the path's file extension."""
     endings = [F.concat(F.lit(f"{labels}:"), F.substring_index("host", ".", -labels)) for labels in _SUFFIX_LABELS]

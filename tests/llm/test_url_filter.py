@@ -1,11 +1,16 @@
 """All hosts here are made up for the tests."""
 
+import math
 import random
+from collections import Counter
+from functools import partial
+from urllib.parse import urlsplit
 
 import pytest
 
-from saltwedge.llm import queries
-from saltwedge.llm.url_filter import judge_urls, train_url_model
+from saltwedge.llm import queries, url_filter
+from saltwedge.llm.url_filter import judge_urls, train_url_model, validate_on_unseen_hosts
+from saltwedge.llm.url_labels import label_pages
 from saltwedge.sources.tables import small_table
 from tests.llm.support import by_id, prose, with_clashes
 from tests.support.tables import rows_of
@@ -71,3 +76,79 @@ def test_trees_judge_unseen_and_odd_urls(spark):
 def test_a_misspelt_verdict_is_refused(spark, untrained):
     with pytest.raises(ValueError, match="deny"):
         judge_urls(pages(spark, []), untrained, {"com/": "deny"})
+
+
+def test_lexical_features_equal_plain_python(spark):
+    def entropy(text):
+        return -sum(count / len(text) * math.log2(count / len(text)) for count in Counter(text).values())
+
+    def features(url):
+        _, host, path, query, _ = urlsplit(url)
+        host = host.lower()
+        return [
+            *map(len, (url, host, path, query)),
+            *(host.count("."), host.count("-"), sum(map(bool, path.split("/")))),
+            *(sum(map(str.isdigit, part)) / max(len(part), 1) for part in (url, host, path)),
+            *(entropy(url), entropy(host), sum(map(bool, query.split("&"))), query.count("=")),
+        ]
+
+    urls = ["https://A-1.b-2.example/x//y9/?a=1&&b=c=d#e?f=g", "http://example/#?a=b", "http://7.example/東京😀.html", ""]
+    for url, *found in url_filter._parsed(pages(spark, urls)).select("url", *url_filter._lexical_features()).collect():
+        assert found == pytest.approx(features(url))
+
+
+def test_pages_are_labelled_by_what_they_show(spark):
+    good, host = f"<p>{prose(1)}</p>", "https://news.example/"
+    cases = [
+        (host, good, False, None),
+        (host, f"<SCRIPT>'</p>{'casino ' * 99}'</SCRIPT><!-- {'poker ' * 99} -->{good}{'&nbsp;' * 999}", False, None),
+        (host, f"{good} 1 < 2, and one <a href='/ads/ads/ads'>poker</a> game <script>{'bets ' * 99}", False, None),
+        (None, "Two words", False, None),
+        (host, f"{good} {'Casino pills! ' * 5}", True, "terms"),
+        (host, f"<article>Our friends:</article><a href=/x>{good}</a>", True, "links"),
+        (host, f"{good} {'#$%! 12 ' * 200}", True, "symbols"),
+        (host, "buy it now " * 100_000, True, "repetition"),
+        (host, "<script " * 100_000, True, "empty"),
+        (host, "", True, "empty"),
+        ("http://Free-Bets.example/", good, True, "host"),
+        ("http://free-bets.example/", None, True, "host"),
+        ("http://alphabets.example/casino", None, None, None),
+    ]
+    crawl = small_table(spark, [case[:2] for case in cases * 2], "url string, html string")
+    crawl = with_clashes(crawl, "blocked", "reason", "fetched")
+    assert Counter(map(tuple, label_pages(crawl).collect())) == Counter((url, *label) for url, _, *label in cases * 2)
+    assert rows_of(label_pages(crawl.limit(0))) == []
+
+
+def test_labels_from_content_carry_over_to_unseen_hosts(spark):
+    chance, crawl = random.Random(2), []
+    for number in range(150):
+        is_farm = number % 4 == 0
+        name = f"{chance.getrandbits(44):x}" if is_farm else prose(number, 1).strip(".,")
+        for page in range(6):
+            # One page in thirty is unlike the rest of its host.
+            is_junk = is_farm != (chance.random() < 1 / 30)
+            crawl.append((f"https://{name}.example.org/{number}/{page}", "buy now " * 30 if is_junk else prose(page)))
+    labelled = label_pages(small_table(spark, crawl + crawl[:9], "url string, html string"))
+    folds = by_id(validate_on_unseen_hosts(labelled, 2, train=partial(train_url_model, trees=3)), "fold")
+    total = folds.pop(None)
+    assert total["urls"] == sum(fold["urls"] for fold in folds.values()) == 900
+    assert total["blocked"] == sum(html.startswith("buy") for _, html in crawl)
+    assert total["precision"] > 0.9 and total["recall"] > 0.8
+
+
+def test_hosts_that_only_their_names_tell_apart_are_not_learnt_by_heart(spark):
+    chance = random.Random(3)
+    hosts = {"".join(chance.sample("abcdefgh", 8)): number % 4 == 0 for number in range(200)}
+    known = [(f"https://{name}.example.org/{page}", blocked) for name, blocked in hosts.items() for page in range(9)]
+    labelled = small_table(spark, known, LABELLED)
+    judged = judge_urls(labelled, train_url_model(labelled, trees=2, depth=2), {})
+    scores = dict(judged.groupBy("blocked").avg("block_score").collect())
+    assert scores[True] - scores[False] < 0.2
+
+
+def test_validation_without_labels_or_folds(spark):
+    unlabelled = small_table(spark, [(None, True), ("https://a.example/", None)], LABELLED)
+    assert rows_of(validate_on_unseen_hosts(unlabelled, 2)) == []
+    with pytest.raises(ValueError, match="two folds"):
+        validate_on_unseen_hosts(unlabelled, 1)
