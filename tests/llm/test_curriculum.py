@@ -1,12 +1,13 @@
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from saltwedge.llm import queries
 from saltwedge.llm.curriculum import arrange, plan_curriculum, schedules_in_turn
 from saltwedge.sources.tables import small_table
 from tests.llm.support import ODD_TEXTS, by_id, documents, with_clashes
-from tests.support.tables import assert_same_rows, rows_of
+from tests.support.tables import assert_same_rows, rows_of, stored_rows
 
 
 def schedules(spark, **by_source):
@@ -46,6 +47,31 @@ def test_each_source_ends_within_half_a_document_of_its_target(spark, sample_dir
         assert all(row["taken"] <= 2 * row["size"] and target <= 2 * row["source_size"] for row in own)
 
 
+def test_targets_and_positions_equal_plain_python(spark, sample_dir):
+    docs, mix = stored_rows(sample_dir, "documents"), by_id(queries.source_mix(spark, sample_dir))
+    sizes, supply = {doc["doc_id"]: len((doc["text"] or "").encode().split()) for doc in docs}, Counter()
+    for doc in docs:
+        supply[doc["source"]] += sizes[doc["doc_id"]]
+    turns = {source: at % 3 for at, source in enumerate(sorted(supply, key=lambda name: (name is None, name)))}
+    targets, rest = {}, {source: (5, 2, 1)[turn] for source, turn in turns.items()}
+    while rest:
+        level = (1.5 * supply.total() - sum(targets.values())) / sum(rest.values())
+        dry = {source: 2 * supply[source] for source, weight in rest.items() if weight * level > 2 * supply[source]}
+        targets |= dry or {source: weight * level for source, weight in rest.items()}
+        rest = {source: weight for source, weight in rest.items() if source not in targets}
+    for doc in docs:
+        found = [mix[doc["doc_id"]][name] for name in ("size", "source_size", "target")]
+        assert found == pytest.approx([sizes[doc["doc_id"]], supply[doc["source"]], targets[doc["source"]]])
+
+    times = np.linspace(0, 1, 20_001)
+    for source, turn in turns.items():
+        demand = np.cumsum([0, *np.interp((times[1:] + times[:-1]) / 2, [0, 0.5, 1], queries.SCHEDULES[turn])])
+        uses = sorted((at, row["size"]) for row in mix.values() if row["source"] == source for at in row["positions"])
+        positions, words = np.array(uses).T
+        middles = (np.cumsum(words) - words / 2) / targets[source]
+        assert positions == pytest.approx(np.interp(middles, demand / demand[-1], times), abs=1e-6)
+
+
 @pytest.mark.parametrize("doc_id", ["7", "NULL"])
 def test_rows_that_share_an_id_are_taken_one_by_one(spark, doc_id):
     texts = ["the same"] * 60 + [f"text {at}" for at in range(40)]

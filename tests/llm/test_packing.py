@@ -26,6 +26,28 @@ def test_the_cheapest_length_per_token_is_opened_and_then_cut_down():
     assert best_fit([6, 6, 6], {6: 7, 10: 10})[2] == [6, 6, 6]
 
 
+def test_best_fit_equals_trying_every_open_sequence():
+    def plain(sizes, costs):
+        opened, contents, places = [], [], {}
+        for piece, size in sorted(enumerate(sizes), key=lambda item: -item[1]):
+            if not any(length - sum(held) >= size for length, held in zip(opened, contents)):
+                left = sum(sizes) - sum(map(sum, contents))
+                opened.append(min((n for n in sorted(costs) if n >= size), key=lambda n: costs[n] / min(n, left)))
+                contents.append([])
+            rooms = [length - sum(held) for length, held in zip(opened, contents)]
+            sequence = rooms.index(min(room for room in rooms if room >= size))
+            places[piece] = sequence, sum(contents[sequence])
+            contents[sequence].append(size)
+        lengths = [min((n for n in sorted(costs) if n >= sum(held)), key=costs.get) for held in contents]
+        return *map(list, zip(*(places[piece] for piece in sorted(places)))), lengths
+
+    chance = random.Random(4)
+    for _ in range(300):
+        costs = {length: chance.randint(1, 60) for length in chance.sample(range(4, 40), chance.randint(1, 4))}
+        sizes = [chance.randint(1, max(costs)) for _ in range(chance.randint(1, 40))]
+        assert best_fit(sizes, costs) == plain(sizes, costs)
+
+
 def test_every_token_is_placed_once_with_little_padding(spark):
     chance = random.Random(0)
     sizes = [int(chance.lognormvariate(6.5, 1.2)) + 1 for _ in range(3000)] + [8192, 8193, 1_000_000]
