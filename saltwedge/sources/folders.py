@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from saltwedge.operators.frames import union_tables
 from saltwedge.skew.ordering import with_total_before
 from saltwedge.skew.partitions import fan_out
-from saltwedge.sources.listings import Entry, FolderListings, as_batch, entry_schema, list_folder
+from saltwedge.sources.listings import Entry, FolderListings, as_batch, as_batches, entry_schema, list_folder
 from saltwedge.storage.filesystem import exists, qualified, task_filesystem
 from saltwedge.storage.scratch import materialise, materialise_counting
 
@@ -131,7 +131,7 @@ def _list_files(folders: DataFrame, pattern: str, recursive: bool) -> DataFrame:
 def _list_folders(batches: Iterator[pa.RecordBatch], pattern: str) -> Iterator[pa.RecordBatch]:
     connections = {}
     for folder in (row for batch in batches for row in batch.to_pylist()):
-        yield as_batch(list_folder(folder["dataset"], folder["raw_file"], pattern, connections))
+        yield from as_batches(list_folder(folder["dataset"], folder["raw_file"], pattern, connections))
 
 
 def _read_files(paths: pa.Array) -> pa.Array:

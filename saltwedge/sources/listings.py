@@ -1,14 +1,17 @@
 """List folders inside tasks: once, or again and again as a streaming source.
 
 A folder that cannot be listed gets an entry of its own, with a ``read_problem`` and a path that ends in '/'.
+A mounted folder is listed piece by piece, so a task never holds all its names. Other file systems hand them over
+at once.
 """
 
 import json
+import os
 import time
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from fnmatch import fnmatchcase
-from itertools import product
+from itertools import batched, product
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,6 +22,8 @@ from pyspark.sql.types import StructType
 
 from saltwedge.storage.filesystem import task_filesystem
 
+BATCH_ENTRIES = 10_000
+
 _ENTRY_TYPES = (pa.string(), pa.string(), pa.bool_(), pa.int64(), pa.int64(), pa.string())
 
 
@@ -38,26 +43,53 @@ def entry_schema() -> StructType:
     return from_arrow_schema(as_batch([]).schema)
 
 
-def as_batch(entries: list[Entry]) -> pa.RecordBatch:
+def as_batch(entries: Sequence[Entry]) -> pa.RecordBatch:
     """Entries in the form in which a task hands them to Spark."""
     return pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(zip(Entry._fields, _ENTRY_TYPES))))
 
 
-def list_folder(dataset: str, folder: str, pattern: str, connections: dict) -> list[Entry]:
-    """The subfolders of a folder and its files that fit the pattern. A single file stands for itself."""
+def as_batches(entries: Iterable[Entry]) -> Iterator[pa.RecordBatch]:
+    """Any number of entries, handed over as they are found."""
+    return map(as_batch, batched(entries, BATCH_ENTRIES))
+
+
+def list_folder(dataset: str, folder: str, pattern: str, connections: dict) -> Iterator[Entry]:
+    """The subfolders of a folder and its files that fit the pattern. A single file stands for itself.
+
+    A name that is not UTF-8 cannot be opened later. It is given with its bytes escaped and a ``read_problem``.
+    """
     filesystem, path = task_filesystem(folder, connections)
     prefix = folder.rstrip("/") + "/"
     try:
-        found = {folder: filesystem.get_file_info(path)}
-        if not found[folder].is_file:
-            found = {prefix + info.base_name: info for info in filesystem.get_file_info(fs.FileSelector(path))}
+        own = filesystem.get_file_info(path)
+        if own.is_file:
+            found = [_entry(dataset, folder, own)]
+        elif isinstance(filesystem, fs.LocalFileSystem):
+            found = _mounted_entries(dataset, prefix, path, filesystem)
+        else:
+            infos = filesystem.get_file_info(fs.FileSelector(path))
+            found = (_entry(dataset, prefix + info.base_name, info) for info in infos)
+        for entry in found:
+            name = entry.raw_file.rpartition("/")[2]
+            if entry.is_folder or not name or fnmatchcase(name, pattern):
+                yield entry
     except OSError as error:
-        return [Entry(dataset, prefix, False, read_problem=f"folder cannot be listed: {error}")]
-    return [
-        Entry(dataset, name, info.type == fs.FileType.Directory, info.size, info.mtime_ns)
-        for name, info in found.items()
-        if info.type == fs.FileType.Directory or fnmatchcase(info.base_name, pattern)
-    ]
+        yield Entry(dataset, prefix, False, read_problem=f"folder cannot be listed: {error}")
+
+
+def _entry(dataset: str, raw_file: str, info: fs.FileInfo) -> Entry:
+    return Entry(dataset, raw_file, info.type == fs.FileType.Directory, info.size, info.mtime_ns)
+
+
+def _mounted_entries(dataset: str, prefix: str, path: str, filesystem: fs.FileSystem) -> Iterator[Entry]:
+    with os.scandir(path.encode()) as children:
+        for child in children:
+            name = child.name.decode(errors="backslashreplace")
+            if name.encode() != child.name:
+                raw_file = prefix + name + ("/" if child.is_dir() else "")
+                yield Entry(dataset, raw_file, False, read_problem="name is not UTF-8")
+            elif (info := filesystem.get_file_info(child.path.decode())).type != fs.FileType.NotFound:
+                yield _entry(dataset, prefix + name, info)
 
 
 class FolderListings(DataSource):
@@ -100,11 +132,12 @@ class _Poller(DataSourceStreamReader):
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         (dataset, share), connections = partition.value, {}
 
-        def walk(entries: list[Entry]) -> Iterator[pa.RecordBatch]:
-            if files := [entry for entry in entries if not entry.is_folder]:
-                yield as_batch(files)
-            for folder in (entry for entry in entries if entry.is_folder and self.recursive):
-                yield from walk(list_folder(dataset, folder.raw_file, "*", connections))
+        def walk(entries: Iterable[Entry]) -> Iterator[Entry]:
+            for entry in entries:
+                if not entry.is_folder:
+                    yield entry
+                elif self.recursive:
+                    yield from walk(list_folder(dataset, entry.raw_file, "*", connections))
 
         top = list_folder(dataset, self.folders[dataset], "*", connections)
-        return walk([entry for entry in top if zlib.crc32(entry.raw_file.encode()) % self.shares == share])
+        return as_batches(walk(entry for entry in top if zlib.crc32(entry.raw_file.encode()) % self.shares == share))
