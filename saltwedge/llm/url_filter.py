@@ -65,7 +65,7 @@ def train_url_model(
     A URL is trained on suffix statistics from the other folds, and all URLs of a host are in one fold. Otherwise
     the statistics would give the host's labels away, and the trees would learn nothing that holds for a new one.
     """
-    pairs = materialise(_distinct_labels(labelled).select("url", F.col("blocked").cast("double").alias("label")))
+    pairs = _distinct_labels(labelled).select("url", F.col("blocked").cast("double").alias("label"))
     fold = F.pmod(F.crc32("host"), F.lit(_FOLDS))
     sample = materialise(_parsed(bounded_sample(pairs, max_rows, "url", "label")).withColumn("fold", fold))
     size, prior = sample.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
@@ -134,8 +134,7 @@ def validate_on_unseen_hosts(
     """
     if folds < 2:
         raise ValueError("validation needs at least two folds")
-    by_host = F.pmod(F.xxhash64(url_host("url")), F.lit(folds))
-    dealt = materialise(_distinct_labels(labelled).withColumn("fold", by_host))
+    dealt = _distinct_labels(labelled).withColumn("fold", F.pmod(F.xxhash64(url_host("url")), F.lit(folds)))
     judged = [
         judge_urls(dealt.where(F.col("fold") == fold), train(dealt.where(F.col("fold") != fold)), {}, threshold)
         for fold in range(folds)
@@ -155,7 +154,8 @@ def validate_on_unseen_hosts(
 
 
 def _distinct_labels(labelled: DataFrame) -> DataFrame:
-    return labelled.select("url", F.col("blocked").cast("boolean")).dropna().distinct()
+    # Labels can be dear to work out, and a filter that is pushed down to them would do so a second time.
+    return materialise(labelled.select("url", F.col("blocked").cast("boolean")).distinct()).dropna()
 
 
 def _parsed(rows: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ MIN_VOCABULARY_FACTOR = 1.5
 # Whatever is never closed runs to the end of the page, which also keeps matching linear.
 _UNSEEN = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
 _LINK = r"(?is)<a\b.*?(?:</a\s*>|\z)"
-_MARKUP = r"</?[A-Za-z!][^>]*>?|&#?\w{1,8};"
+_SPACING = r"</?[A-Za-z!][^>]*>?|&#?\w{1,8};|[\t-\r]"
 
 
 def page_fault(html: ColumnOrName, terms: Sequence[str] = BLOCKED_TERMS) -> Column:
@@ -34,8 +34,8 @@ def page_fault(html: ColumnOrName, terms: Sequence[str] = BLOCKED_TERMS) -> Colu
     """
 
     def fault(shown: Column) -> Column:
-        text = F.lower(F.regexp_replace(shown, _MARKUP, " "))
-        links = F.regexp_replace(F.array_join(F.regexp_extract_all(shown, F.lit(_LINK), 0), " "), _MARKUP, " ")
+        text = F.lower(F.regexp_replace(shown, _SPACING, " "))
+        links = F.regexp_replace(F.array_join(F.regexp_extract_all(shown, F.lit(_LINK), 0), " "), _SPACING, " ")
         return bind(text, lambda text: bind(_measures(text, links), lambda page: _first_fault(page, terms)))
 
     return bind(F.regexp_replace(as_column(html), _UNSEEN, " "), fault)
@@ -57,7 +57,7 @@ def label_pages(pages: DataFrame, terms: Sequence[str] = BLOCKED_TERMS) -> DataF
 
 def _measures(text: Column, links: Column) -> Column:
     def characters(part: Column) -> Column:
-        return F.length(F.regexp_replace(part, r"\s+", ""))
+        return F.length(F.replace(part, F.lit(" ")))
 
     words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0)
     return F.struct(words.alias("words"), characters(text).alias("characters"), characters(links).alias("in_links"))
