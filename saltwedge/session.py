@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Laboratory rows compress well and are dear to process, so even small shuffles deserve all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Every sort and aggregation of a task first clears a whole page, which on a large heap would be 64 MB.
+    "spark.buffer.pageSize": "2m",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM interprets longer methods instead of compiling them; rows of forty columns get there.
