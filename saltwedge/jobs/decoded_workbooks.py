@@ -43,7 +43,8 @@ class Surveys:
 
     def remember(self, store: Store) -> None:
         """Keep what was decoded for later loads, within the store's open transaction."""
-        store.append(DECODED, self.decoded, bucket_by=["digest"])
+        expected_rows = 0 if DECODED in store else self.rows.count()
+        store.append(DECODED, self.decoded, bucket_by=["digest"], expected_rows=expected_rows)
 
 
 def with_digest(files: DataFrame) -> DataFrame:

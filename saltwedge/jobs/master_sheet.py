@@ -8,7 +8,7 @@ from saltwedge.operators.calibration import gather_analytes, sample_results
 from saltwedge.sources.analyser import read_analyser_exports
 from saltwedge.sources.folders import scan_folder, scan_workbooks
 from saltwedge.sources.master_sheet import read_master_folder, read_master_sheets
-from saltwedge.storage.scratch import materialise
+from saltwedge.storage.scratch import materialise, materialise_counting
 from saltwedge.storage.store import Store
 
 
@@ -52,11 +52,17 @@ def reconcile_files(exports: DataFrame, workbooks: DataFrame, location: str) ->
     (injections, bad_exports), (master, bad_workbooks) = side_by_side(
         spark, lambda: read_analyser_exports(exports), lambda: read_master_sheets(workbooks)
     )
-    usable, master = materialise(reconcile.usable_results(sample_results(injections))), materialise(master)
+    usable = materialise(reconcile.usable_results(sample_results(injections)))
+    master, sizes = materialise_counting(master)
     with Store(spark, location).transaction() as store:
         pairs = store.replace("paired_results", reconcile.align_analytes(usable))
-        filled, order = reconcile.fill_master(master, pairs), ["file_path", "entry_no"]
-        filled = store.replace("filled_master", filled, bucket_by=["file_path"], sort_by=order)
+        filled = store.replace(
+            "filled_master",
+            reconcile.fill_master(master, pairs),
+            bucket_by=["file_path"],
+            sort_by=["file_path", "entry_no"],
+            expected_rows=sizes["rows"],
+        )
         counts = reconcile.workbook_counts(master, filled)
         reports = {"value_counts": counts, "rejected_exports": bad_exports, "rejected_workbooks": bad_workbooks}
         write_tables(store, reports)

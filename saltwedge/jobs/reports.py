@@ -7,6 +7,7 @@ and millions of runs do not turn into millions of tiny files.
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from saltwedge.jobs.publishing import side_by_side, write_tables
 from saltwedge.operators import runs
@@ -14,7 +15,7 @@ from saltwedge.operators.lines import MIN_R_SQUARED
 from saltwedge.sources.analyser import read_analyser_exports
 from saltwedge.sources.folders import may_end_in, scan_folder
 from saltwedge.storage.csv_files import write_csv
-from saltwedge.storage.scratch import materialise
+from saltwedge.storage.scratch import materialise_counting
 from saltwedge.storage.store import Store
 
 _RUN_ORDER = ["run_name", "raw_file", "first_row_no"]
@@ -23,17 +24,19 @@ _REPORT_COLUMNS = ["label", "measured_at", "conc_mg_l"]
 
 def write_run_reports(injections: DataFrame, location: str, min_r_squared: float = MIN_R_SQUARED) -> Store:
     """Publish ``reports``, and in ``manual_adjustment`` the runs whose level calibration is too poor."""
-    tallies = materialise(runs.tally_runs(injections))
+    tallies, counts = materialise_counting(runs.tally_runs(injections), blocks=F.isnotnull("label"))
     return _publish(
         location,
         reports=runs.run_reports(tallies),
+        expected_rows=counts["blocks"],
         manual_adjustment=runs.fit_levels(tallies, min_r_squared).where("needs_adjustment"),
     )
 
 
 def write_legacy_run_reports(injections: DataFrame, location: str) -> Store:
     """Publish ``reports`` by the older rules."""
-    return _publish(location, reports=runs.legacy_run_reports(injections))
+    reports = runs.legacy_run_reports(injections)
+    return _publish(location, reports, expected_rows=reports.count())
 
 
 def report_files(files: DataFrame, location: str, min_r_squared: float = MIN_R_SQUARED, legacy: bool = False) -> Store:
@@ -42,11 +45,12 @@ def report_files(files: DataFrame, location: str, min_r_squared: float = MIN_R_S
     With ``legacy`` the reports follow the older rules. The overview always follows the current ones.
     """
     injections, rejected = read_analyser_exports(files.where(may_end_in("raw_file", ".txt")))
-    tallies = materialise(runs.tally_runs(injections))
+    tallies, counts = materialise_counting(runs.tally_runs(injections), blocks=F.isnotnull("label"))
     reports = runs.legacy_run_reports(injections) if legacy else runs.run_reports(tallies)
     return _publish(
         location,
         reports=reports,
+        expected_rows=counts["blocks"],
         run_overview=runs.run_overview(tallies, min_r_squared),
         rejected_files=rejected,
     )
@@ -69,8 +73,10 @@ def export_reports(reports: DataFrame, folder: str) -> None:
     write_csv(reports.orderBy(*_RUN_ORDER).select("run_name", *_REPORT_COLUMNS), folder, "run_name")
 
 
-def _publish(location: str, reports: DataFrame, **others: DataFrame) -> Store:
+def _publish(location: str, reports: DataFrame, expected_rows: int, **others: DataFrame) -> Store:
     with Store(reports.sparkSession, location).transaction() as store:
-        write_reports = partial(store.replace, "reports", reports, bucket_by=["run_name"], sort_by=_RUN_ORDER)
+        write_reports = partial(
+            store.replace, "reports", reports, bucket_by=["run_name"], sort_by=_RUN_ORDER, expected_rows=expected_rows
+        )
         side_by_side(store.spark, write_reports, partial(write_tables, store, others))
     return store

@@ -114,7 +114,7 @@ class _Step:
     def update(self, target: _Target) -> DataFrame:
         """Update one table and its offers. Returns, by path, the rows of the files seen and all changes of hands."""
         keys = KEYS[target.name]
-        rows = materialise(self._rows(target, self.sheets))
+        rows, counts = materialise_counting(self._rows(target, self.sheets))
         offers = rows.select(*keys, *VERSION).distinct()
         held = self._held_offers(target, offers)
         moves = materialise(self._changes_of_hands(keys, held, offers))
@@ -126,8 +126,9 @@ class _Step:
 
         incoming = first_per_key(join_on(candidates, winners, [*keys, *VERSION], "left_semi"), keys, _ROW_ORDER)
         derived = derived_columns(self.store, target.name, candidates)
-        upsert(self.store, target.name, incoming.drop(*_ROW_ORDER), keys, derived=derived, merge_maps=False)
-        self.store.append(target.offers, join_on(offers, held, offers.columns, "left_anti"), bucket_by=keys)
+        incoming, new_offers = incoming.drop(*_ROW_ORDER), join_on(offers, held, offers.columns, "left_anti")
+        upsert(self.store, target.name, incoming, keys, derived=derived, merge_maps=False, expected_rows=counts["rows"])
+        self.store.append(target.offers, new_offers, bucket_by=keys, expected_rows=counts["rows"])
         return union_tables(
             [
                 rows.selectExpr("file_path", f"1L AS {target.rows_count}"),

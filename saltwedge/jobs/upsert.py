@@ -56,18 +56,20 @@ def upsert(
     derived: Mapping[str, Column] | None = None,
     merge_maps: bool = True,
     alongside: Sequence[Callable] = (),
+    expected_rows: int = 0,
 ) -> Upsert:
     """Merge rows with unique keys into a table, within the store's open transaction; see ``compare_rows``.
 
-    An absent table is created from the incoming rows. Otherwise only the partitions with an incoming key are
-    read, and only those with a new or changed row are written. ``derived`` columns are not compared, but worked
-    out anew from the others in every row that is written. If any is, the actions ``alongside`` run meanwhile.
+    An absent table is created from the incoming rows, with buckets for a batch's count or else for ``expected_rows``.
+    Otherwise only the partitions with an incoming key are read, and only those with a new or changed row are
+    written. ``derived`` columns are not compared, but worked out anew from the others in every row that is written.
+    If any is, the actions ``alongside`` run meanwhile.
     """
     created, derived = name not in store, dict(derived or {})
     if created:
-        rows = incoming.rows if isinstance(incoming, Batch) else incoming
-        rows = decode_values(rows, keys).withColumns(derived)
-        written, *_ = side_by_side(store.spark, partial(store.replace, name, rows, keys), *alongside)
+        rows, count = (incoming.rows, incoming.count) if isinstance(incoming, Batch) else (incoming, expected_rows)
+        create = partial(store.replace, name, decode_values(rows, keys).withColumns(derived), keys, expected_rows=count)
+        written, *_ = side_by_side(store.spark, create, *alongside)
         compared, counts = written.withColumn("outcome", F.lit(INSERTED)), {INSERTED: written.count()}
     else:
         batch = Batch.of(incoming, keys)

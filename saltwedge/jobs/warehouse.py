@@ -26,7 +26,7 @@ from saltwedge.skew.joins import Batch, join_on
 from saltwedge.sources.aliases import default_aliases
 from saltwedge.sources.folders import scan_workbooks
 from saltwedge.sources.tables import small_table, table_path
-from saltwedge.storage.scratch import materialise
+from saltwedge.storage.scratch import materialise, materialise_counting
 from saltwedge.storage.store import Store
 
 STATIONS, MEASUREMENTS = "stations", "measurements"
@@ -83,7 +83,7 @@ def load_workbooks(
     order = [*sheet_keys(sheets), "row_no"]
     supplied = harmonise.supplied_columns(headers)
     sample_columns = storable_columns(store, MEASUREMENTS, supplied[MASTER])
-    samples = materialise(harmonise.master_rows(sheets, headers, sample_columns))
+    samples, counts = materialise_counting(harmonise.master_rows(sheets, headers, sample_columns))
     station_rows = harmonise.station_rows(sheets, headers, storable_columns(store, STATIONS, supplied[STATION]))
     duplicates = changes.find_duplicates(samples.select(*order, *MEASUREMENT_KEY), MEASUREMENT_KEY, order)
     changes.enforce_policy(duplicates, on_duplicate)
@@ -95,16 +95,16 @@ def load_workbooks(
         duplicate_rows=duplicates,
     )
 
-    def load(name: str, rows: DataFrame, role: str, *alongside: Callable) -> Upsert:
+    def load(name: str, rows: DataFrame, role: str, **options) -> Upsert:
         incoming = first_per_key(rows, KEYS[name], order).drop(*order)
         columns, derived = [*supplied[role], *harmonise.ALWAYS_SUPPLIED], derived_columns(store, name, rows)
-        return upsert(store, name, incoming, KEYS[name], columns, derived, alongside=alongside)
+        return upsert(store, name, incoming, KEYS[name], columns, derived, **options)
 
     with store.transaction():
         stations, measurements = side_by_side(
             store.spark,
             lambda: load(STATIONS, station_rows, STATION),
-            lambda: load(MEASUREMENTS, samples, MASTER, reports.write),
+            lambda: load(MEASUREMENTS, samples, MASTER, alongside=[reports.write], expected_rows=counts["rows"]),
         )
         return reports.finish({STATIONS: stations, MEASUREMENTS: measurements})
 

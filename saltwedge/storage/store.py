@@ -139,30 +139,36 @@ class Store:
         keys: Sequence[str] = (),
         bucket_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        expected_rows: int | None = None,
     ) -> DataFrame:
-        """Make ``rows`` the whole table and return them as written. With ``keys`` they must be unique."""
+        """Make ``rows`` the whole table and return them as written. With ``keys`` they must be unique.
+
+        Buckets are chosen for ``expected_rows``, or else for the table's former size. If they prove too few, the
+        rows are written a second time.
+        """
         table = _Table(rows.schema.jsonValue(), list(keys), [], layout=_layout(rows.schema, keys, bucket_by, sort_by))
         if table.layout:
-            earlier = self._tables[name].most_rows if name in self else 0
-            self._tables[name] = self._laid_out(name, table, rows, buckets_for(self.spark, earlier))
+            if expected_rows is None:
+                expected_rows = self._tables[name].most_rows if name in self else 0
+            self._tables[name] = self._laid_out(name, table, rows, buckets_for(self.spark, expected_rows))
             self._add_buckets_if_due(name)
         else:
             groups = rows.groups if isinstance(rows, WideTable) else [rows]
             self._tables[name] = replace(table, folders=[self._write(name, group) for group in groups])
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame, bucket_by: Sequence[str] = ()) -> None:
-        """Add rows to a table without keys. If it is absent, it is created with these ``bucket_by`` columns."""
+    def append(self, name: str, rows: DataFrame, bucket_by: Sequence[str] = (), expected_rows: int = 0) -> None:
+        """Add rows to a table without keys. If it is absent, it is created as by ``replace``."""
         if name in self:
             self.put(name, rows, keys=())
         else:
-            self.replace(name, rows, bucket_by=bucket_by)
+            self.replace(name, rows, bucket_by=bucket_by, expected_rows=expected_rows)
 
     def put(self, name: str, rows: DataFrame | Batch, keys: Sequence[str]) -> None:
         """Insert whole rows, unique in ``keys``, in place of any with their key. Creates the table."""
         plain = rows.rows if isinstance(rows, Batch) else rows
         if name not in self:
-            self.replace(name, plain, keys)
+            self.replace(name, plain, keys, expected_rows=rows.count if isinstance(rows, Batch) else None)
             return
         table = self._tables[name]
         if table.keys != list(keys):

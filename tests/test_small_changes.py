@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from saltwedge import schemas
-from saltwedge.jobs import exploration, master_sheet, reports, warehouse
+from saltwedge.jobs import exploration, master_sheet, reports, sync, warehouse
 from saltwedge.jobs.upsert import upsert
 from saltwedge.jobs.warehouse import MEASUREMENTS
 from saltwedge.operators import changes, frames
@@ -44,6 +44,11 @@ def folders(table):
     return {file.rpartition("/")[0] for file in table.inputFiles()}
 
 
+def writes_and_buckets(table_folder):
+    """How often a table was written, and into how many buckets."""
+    return len(list(table_folder.iterdir())), len({path.name for path in table_folder.rglob("partition_bucket=*")})
+
+
 @pytest.fixture
 def small_buckets(spark):
     with settings(spark, {BUCKET_ROWS_SETTING: "400"}):
@@ -77,6 +82,31 @@ def test_a_newer_load_of_equal_values_writes_nothing(spark, tmp_path):
     assert (done.unchanged, work["rows_written"], listing(tmp_path)) == (50, 0, before)
 
 
+def test_a_first_backlog_goes_straight_to_its_buckets(spark, tmp_path, small_buckets):
+    warehouse.upsert_measurements(as_load(samples(spark, 1500)), Store(spark, str(tmp_path)))
+    assert [writes_and_buckets(tmp_path / name) for name in (MEASUREMENTS, warehouse.SENDERS)] == [(1, 4)] * 2
+
+
+@pytest.mark.parametrize("is_synced", [False, True])
+def test_first_workbooks_go_straight_to_their_buckets(spark, tmp_path, small_buckets, is_synced):
+    def book(station):
+        rows = ([f"{station}-{number}", "2020-06-01", "9:00"] for number in range(40))
+        return workbook_bytes({"Master": [["Station", "Date", "Time (local)"], *rows]})
+
+    files = frame(spark, "workbooks", ({"file_path": f"{at}.xlsx", "file_bytes": book(at)} for at in range(30)))
+    store, tables = Store(spark, str(tmp_path)), [MEASUREMENTS, "decoded_workbooks"]
+    if is_synced:
+        with store.transaction():
+            sync.sync_workbooks(files, store, default_aliases(spark))
+        tables.append("measurement_offers")
+    else:
+        warehouse.load_workbooks(files, default_aliases(spark), store)
+    for name in tables:
+        writes, buckets = writes_and_buckets(tmp_path / name)
+        assert writes == 1 < buckets, name
+    assert store.read(MEASUREMENTS).count() == 1200
+
+
 def test_a_growing_table_gets_more_buckets_and_keeps_its_rows(spark, tmp_path, small_buckets):
     rows, counts = samples(spark, 1500).select(*MEASUREMENT_KEY, "ph"), []
     for part in ("station_id LIKE '2%'", "station_id LIKE '2%'", "station_id = 'PIER'", "true"):
@@ -174,6 +204,7 @@ def test_one_report_is_read_from_one_bucket(spark, sample_dir, tmp_path, small_b
     assert [row.label for row in report.collect()] == [row["label"] for row in expected if row["run_name"] == name]
     assert len(folders(report)) == 1 < len(folders(store.read("reports")))
     assert reports.read_report(store, "no such run").isEmpty()
+    assert writes_and_buckets(tmp_path / "reports")[0] == 1
 
 
 def test_one_filled_sheet_is_read_from_one_bucket(spark, tmp_path, small_buckets):
@@ -183,3 +214,4 @@ def test_one_filled_sheet_is_read_from_one_bucket(spark, tmp_path, small_buckets
     sheet = master_sheet.read_filled_sheet(store, "7.xlsx")
     assert [row.sample_id for row in sheet.collect()] == list(map(str, range(100)))
     assert len(folders(sheet)) == 1 < len({Path(folder).name for folder in folders(store.read("filled_master"))})
+    assert writes_and_buckets(tmp_path / "filled_master")[0] == 1
