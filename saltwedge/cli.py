@@ -36,7 +36,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> Shown:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> Shown:
     """Append the results of new analyser exports in the instrument folders below ROOT."""
-    files = watch_datasets(spark, {name: f"{args.root}/{name}" for name in args.datasets})
+    folders = {name: f"{args.root}/{name}" for name in args.datasets}
+    files = watch_datasets(spark, folders, quiet_seconds=args.quiet_seconds)
     stream_export_results(files, args.out, args.interval).awaitTermination()
     return {}
 
@@ -163,6 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     watch = command("watch", _watch, "root", "out")
     watch.add_argument("--datasets", nargs="+", choices=ANALYSER_DATASETS, default=ANALYSER_DATASETS)
     watch.add_argument("--interval", help="keep watching, for example every '1 minute'")
+    watch.add_argument("--quiet-seconds", type=float, default=0, help="wait until a file is unchanged for so long")
     reporting = command("run-reports", _run_reports, "exports", "out")
     reporting.add_argument("--min-r-squared", type=float, default=MIN_R_SQUARED, help="flag fits that are no better")
     reporting.add_argument("--legacy", action="store_true", help="only numeric labels; excluded injections count")

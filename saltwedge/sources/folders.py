@@ -55,11 +55,14 @@ def scan_workbooks(spark: SparkSession, root: str) -> DataFrame:
     return scan_folder(spark, root, "*.xlsx", recursive=True).withColumnRenamed("raw_file", "file_path")
 
 
-def watch_datasets(spark: SparkSession, folders: Mapping[str, str], recursive: bool = False) -> DataFrame:
+def watch_datasets(
+    spark: SparkSession, folders: Mapping[str, str], recursive: bool = False, quiet_seconds: float = 0
+) -> DataFrame:
     """A stream whose every batch lists all files of these folders, whatever their names, sizes and ages.
 
     It has no bytes: a job reads those ``with_contents`` for the files that are new to it. Files must appear
-    whole, by a move from elsewhere.
+    whole, by a move from elsewhere. Where an instrument writes them in place, ``quiet_seconds`` holds a file back
+    until it has not changed for that long.
     """
     spark.dataSource.register(FolderListings)
     reader = spark.readStream.format(FolderListings.name()).options(
@@ -67,7 +70,8 @@ def watch_datasets(spark: SparkSession, folders: Mapping[str, str], recursive: b
         recursive=recursive,
         shares=spark.sparkContext.defaultParallelism if recursive else 1,
     )
-    return _as_listing(reader.load())
+    age_seconds = F.expr("abs(unix_micros(current_timestamp()) - modified_ns DIV 1000) / 1e6")
+    return _as_listing(reader.load().where(age_seconds.isNull() | (age_seconds >= quiet_seconds)))
 
 
 def watch_workbooks(spark: SparkSession, root: str) -> DataFrame:

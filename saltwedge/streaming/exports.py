@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from saltwedge import schemas
 from saltwedge.jobs.publishing import side_by_side
 from saltwedge.operators.calibration import sample_results
+from saltwedge.operators.frames import conform
 from saltwedge.operators.reconcile import MASTER_COLUMNS, usable_results, with_master_numbers
 from saltwedge.skew.groups import first_per_key
 from saltwedge.skew.joins import join_on, lookup_table
 from saltwedge.sources.analyser import analyser_files, typed_injections
 from saltwedge.sources.exports import open_exports
 from saltwedge.sources.folders import is_listing, with_contents
+from saltwedge.sources.tables import small_table
 from saltwedge.storage.scratch import materialise_counting
 from saltwedge.storage.store import Store
 from saltwedge.streaming.sink import BatchStep, start_stream
@@ -19,12 +22,20 @@ from saltwedge.streaming.sink import BatchStep, start_stream
 SAMPLE_RESULTS, FILLED_MASTER = "sample_results", "filled_master"
 
 _SOURCE = "struct<modified_at timestamp_ntz, raw_file string, curve_id string, conc double>"
+_LEDGER = {
+    "raw_file": "string",
+    "dataset": "string",
+    "modified_at": "timestamp_ntz",
+    "file_length": "bigint",
+    "problem": "string",
+}
 
 
 def stream_export_results(files: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
     """Append each analyser export's results to ``sample_results``, once.
 
-    ``sample_results_files`` lists every export taken in, with its ``problem`` if it was rejected.
+    ``sample_results_files`` lists every export taken in, with its ``problem`` if it was rejected. In a watched
+    folder, a rejected file is tried again once its time or length has changed, as when an empty one is filled.
     """
 
     def append(results: DataFrame, store: Store) -> None:
@@ -63,31 +74,44 @@ def _start(files: DataFrame, location: str, name: str, use: BatchStep, interval:
     ledger = f"{name}_files"
 
     def take_in(batch: DataFrame, store: Store) -> None:
+        known = store.read(ledger) if ledger in store else small_table(store.spark, [], schemas.ddl(_LEDGER))
         if is_listing(batch):
-            unseen = batch.join(store.read(ledger), "raw_file", "left_anti") if ledger in store else batch
-            unseen, counts = materialise_counting(unseen)
+            new, counts = materialise_counting(_due_files(batch, known))
             if ledger in store and not counts["rows"]:
                 return
-            delivered = with_contents(unseen).withColumn("delivery", F.lit(0))
+            opened = open_exports(with_contents(new), "dataset", "modified_at")
         else:
-            # Files are told apart by their paths alone; the number only separates repeats within the batch.
-            delivered = batch.withColumn("delivery", F.monotonically_increasing_id())
-        opened = open_exports(delivered, "dataset", "modified_at", "delivery")
-        arrived = opened.where("rows_before = 0").select("raw_file", "dataset", "modified_at", "delivery")
-        if ledger in store:
-            arrived = arrived.join(store.read(ledger), "raw_file", "left_anti")
-        new = lookup_table(first_per_key(arrived, ["raw_file"], ["modified_at", "delivery"]))
-        wanted = opened.join(new.select("raw_file", "delivery"), ["raw_file", "delivery"], "left_semi")
-        injections, rejected = typed_injections(wanted, "dataset", "modified_at")
+            new, opened = _first_deliveries(batch, known)
+        injections, rejected = typed_injections(opened, "dataset", "modified_at")
         side_by_side(
             store.spark,
             lambda: use(sample_results(injections, "dataset", "modified_at"), store),
-            lambda: store.append(ledger, new.drop("delivery").join(rejected, "raw_file", "left")),
+            lambda: store.put(ledger, conform(new.join(rejected, "raw_file", "left"), _LEDGER), ["raw_file"]),
         )
 
     return start_stream(analyser_files(files), location, name, take_in, interval)
 
 
+def _due_files(listing: DataFrame, known: DataFrame) -> DataFrame:
+    """The files that are new, or were rejected and have changed since. A rejected file has given no results yet."""
+    stamp = F.struct("modified_at", "file_length")
+    noted = known.select("raw_file", "problem", stamp.alias("noted"))
+    is_due = F.isnull("noted") | F.isnotnull("problem") & ~stamp.eqNullSafe(F.col("noted"))
+    due = listing.join(noted, "raw_file", "left").where(is_due).select(*listing.columns)
+    return first_per_key(due, ["raw_file"], ["dataset"])
+
+
+def _first_deliveries(files: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The files of a batch that are not known yet, each once: as a list, and as ``open_exports`` gives them."""
+    # Files are told apart by their paths alone; the number only separates repeats within the batch.
+    delivered = files.withColumn("delivery", F.monotonically_increasing_id())
+    opened = open_exports(delivered, "dataset", "modified_at", "delivery")
+    arrived = opened.where("rows_before = 0").select("raw_file", "dataset", "modified_at", "delivery")
+    unknown = arrived.join(known, "raw_file", "left_anti")
+    new = lookup_table(first_per_key(unknown, ["raw_file"], ["modified_at", "delivery"]))
+    return new, opened.join(new.select("raw_file", "delivery"), ["raw_file", "delivery"], "left_semi")
+
+
 def _fill_gaps(results: DataFrame, store: Store) -> None:
     columns = list(MASTER_COLUMNS.values())
     source = "struct(modified_at, raw_file, curve_id, conc)"

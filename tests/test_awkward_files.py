@@ -1,6 +1,8 @@
 """No file, row or header is lost for its name, its length, a stray quote or the number of columns."""
 
+import os
 import random
+import time
 from itertools import pairwise
 
 import pyarrow as pa
@@ -40,6 +42,32 @@ def test_a_watched_folder_loses_no_file_and_doubles_none(spark, tmp_path):
     assert results == [".late.txt", "_0412.txt", "a.txt"]
 
 
+def watch(spark, tmp_path, files, **options):
+    """Add files to a watched folder. Gives the store's version, each file's problem and the files with results."""
+    watched = watch_datasets(spark, {"DIC": write_files(tmp_path / "in", files)}, **options)
+    exports.stream_export_results(watched, str(tmp_path / "out")).awaitTermination()
+    store, name = Store(spark, str(tmp_path / "out")), F.substring_index("raw_file", "/", -1)
+    results = sorted(file for (file,) in store.read(exports.SAMPLE_RESULTS).select(name).collect())
+    return store.version, sorted(store.read("sample_results_files").select(name, "problem").collect()), results
+
+
+def test_a_rejected_file_is_taken_in_once_it_is_mended(spark, tmp_path):
+    run = export_bytes(WORKED_EXPORT, "tsv")
+    problems = [("good.txt", None), ("slow.txt", "empty file"), ("void.txt", "empty file")]
+    assert watch(spark, tmp_path, {"good.txt": run, "slow.txt": b"", "void.txt": b""}) == (1, problems, ["good.txt"])
+    problems[1] = ("slow.txt", None)
+    for _ in range(2):
+        assert watch(spark, tmp_path, {"good.txt": run, "slow.txt": run}) == (2, problems, ["good.txt", "slow.txt"])
+
+
+def test_a_file_that_is_still_being_written_waits(spark, tmp_path):
+    run = export_bytes(WORKED_EXPORT, "tsv")
+    assert watch(spark, tmp_path, {"run.txt": run[: len(run) // 2]}, quiet_seconds=600) == (1, [], [])
+    (tmp_path / "in" / "run.txt").write_bytes(run)
+    os.utime(tmp_path / "in" / "run.txt", (time.time() - 601,) * 2)
+    assert watch(spark, tmp_path, {}, quiet_seconds=600) == (2, [("run.txt", None)], ["run.txt"])
+
+
 def test_a_folder_that_cannot_be_listed_is_reported(spark, tmp_path, monkeypatch):
     def unreachable(path, connections, resolve=listings.task_filesystem):
         return resolve(path.replace("/locked", "/out of reach"), connections)
