@@ -3,11 +3,16 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from saltwedge.llm.queries import read_corpus_table
+from saltwedge.llm.packing import assemble_sequences
+from saltwedge.llm.queries import END_ID, TOKENIZER, read_corpus_table
 from saltwedge.llm.simhash import simhash
-from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
+from saltwedge.llm.tokenizing import tokenizer_file
+from saltwedge.skew import joins
+from saltwedge.sources.tables import small_table
+from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashes
 from tests.support.tables import assert_same_rows, rows_of, settings, stored_rows, write_files
 
 
@@ -53,3 +58,51 @@ def test_every_stage_takes_odd_rows_and_none(spark, sample_dir):
         result = stage(spark, docs, sample_dir)
         assert rows_of(result) and (result.columns == docs.columns or name == "best_fit_packing")
         assert rows_of(stage(spark, docs.limit(0), sample_dir)) == []
+
+
+def test_the_packed_sequences_hold_every_token_of_the_mix(spark, sample_dir):
+    texts = [prose(seed, 10 + 40 * seed) for seed in range(30)] + [prose(30, 9000)]
+    tokenizer = Tokenizer.from_file(tokenizer_file(TOKENIZER))
+    ids = [[*tokenizer.encode(text, add_special_tokens=False).ids, END_ID] for text in texts]
+    mixed = corpus_pipeline.mix_sources(spark, documents(spark, texts, ["books", "web"]), sample_dir)
+    layout = corpus_pipeline.pack_sequences(spark, mixed, sample_dir)
+    encoded = small_table(spark, enumerate(ids), "doc_id bigint, token_ids array<int>")
+    sequences = {row["sequence_id"]: row["token_ids"] for row in rows_of(assemble_sequences(layout, encoded, -1))}
+
+    found = Counter(
+        (piece["doc_id"], piece["doc_offset"] + step, sequences[piece["sequence_id"]][piece["offset"] + step])
+        for piece in rows_of(layout)
+        for step in range(piece["n_tokens"])
+    )
+    taken = [row["doc_id"] for row in rows_of(mixed)]
+    assert found == Counter((doc_id, place, token) for doc_id in taken for place, token in enumerate(ids[doc_id]))
+    assert sum(token != -1 for tokens in sequences.values() for token in tokens) == found.total()
+
+
+def test_stages_give_the_same_rows_without_broadcasts(spark, sample_dir, monkeypatch):
+    docs = read_corpus_table(spark, sample_dir)
+    unique = rows_of(corpus_pipeline.drop_near_duplicates(spark, docs, sample_dir))
+    mixed = rows_of(corpus_pipeline.mix_sources(spark, docs, sample_dir))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(corpus_pipeline.drop_near_duplicates(spark, docs, sample_dir), unique)
+        assert rows_of(corpus_pipeline.mix_sources(spark, docs, sample_dir)) == mixed
+
+
+def test_what_the_stages_make_of_nulls_and_repeats(spark, sample_dir):
+    def result(stage, *columns):
+        return Counter(map(tuple, stage(spark, docs, sample_dir).select(*columns).collect()))
+
+    # The password is made up for the test.
+    text, leak = prose(1), "password = not-a-real-one and so on"
+    rows = [(1, None, None), (2, "", 0), (3, text, None), (3, text, None), (None, text, 5), (4, leak, len(leak))]
+    docs = small_table(spark, [(doc_id, own, None, None, n_chars) for doc_id, own, n_chars in rows], DOCUMENTS)
+
+    good = result(corpus_pipeline.filter_quality, "doc_id")
+    assert good[(1,)] == good[(2,)] and good[(3,)] == 2 * good[(None,)]
+    assert result(corpus_pipeline.drop_near_duplicates, "doc_id") == {(1,): 1, (3,): 1, (4,): 1}
+    redacted = Counter([*rows[:-1], (4, "[REDACTED] and so on", 20)])
+    assert result(corpus_pipeline.redact_secrets, "doc_id", "text", "n_chars") == redacted
+    assert result(corpus_pipeline.mix_sources, "doc_id", "source").keys() == {(3, None), (None, None), (4, None)}
+    packed = result(corpus_pipeline.pack_sequences, "doc_id", F.col("n_tokens") == 1)
+    assert packed == {(1, True): 1, (2, True): 1, (3, False): 2, (None, False): 1, (4, False): 1}
