@@ -32,9 +32,13 @@ class Shard:
         return self._ids[self.rows[places]]
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For all windows of so many words within a document: place, hash, and number of the first with that hash."""
+        """For all windows of so many words within a document: place, hash, and number of the first with that hash.
+
+        If that one has other words, a window counts as its own first.
+        """
         encoded = self.words.dictionary_encode()
-        words = hash_words(encoded.dictionary.to_pylist())[encoded.indices.to_numpy()]
+        codes = encoded.indices.to_numpy()
+        words = hash_words(encoded.dictionary.to_pylist())[codes]
         count = max(len(words) - width + 1, 0)
         hashes = np.zeros(count, np.uint64)
         for offset in range(width):
@@ -42,12 +46,17 @@ class Shard:
             hashes += words[offset : offset + count]
         places = np.flatnonzero(self.rows[:count] == self.rows[width - 1 :])
         hashes = hashes[places].view(np.int64)
-        return places, hashes, least_of_equals(hashes, np.arange(len(places)))
-
-    def phrases(self, places: np.ndarray, lengths: np.ndarray) -> list[bytes]:
+        firsts = least_of_equals(hashes, np.arange(len(places)))
+        echoes = np.flatnonzero(firsts != np.arange(len(places)))
+        own, first = places[echoes], places[firsts[echoes]]
+        collided = echoes[np.any([codes[offset:][own] != codes[offset:][first] for offset in range(width)], axis=0)]
+        firsts[collided] = collided
+        return places, hashes, firsts
+
+    def phrases(self, places: np.ndarray, lengths: np.ndarray) -> Iterator[bytes]:
         """So many words from each place on, with a space before and after every word."""
         line, gaps = self._line
-        return [line[start : end + 1] for start, end in zip(gaps[places].tolist(), gaps[places + lengths].tolist())]
+        return (line[start : end + 1] for start, end in zip(gaps[places].tolist(), gaps[places + lengths].tolist()))
 
     def covered(self, phrases: list[bytes], first_ids: np.ndarray) -> np.ndarray:
         """Whether each word lies in one of these distinct phrases, in a document after the phrase's first."""
@@ -79,6 +88,12 @@ class Shard:
         return line, np.append(0, np.cumsum(pc.binary_length(self.words).to_numpy() + 1))
 
 
+def windows_of(phrase: bytes, width: int) -> Iterator[bytes]:
+    """Every run of so many words of a phrase, as a phrase of its own."""
+    words = phrase.split()
+    return (b" %b " % b" ".join(words[start : start + width]) for start in range(len(words) - width + 1))
+
+
 def least_of_equals(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
     """For each element, the least value among the elements with its key."""
     order = np.argsort(keys)

@@ -5,25 +5,30 @@ quadratic time. So the documents are dealt out to shards, and each shard compile
 
 1. Each shard reports the hash of every distinct window of words, and learns which of them an earlier document has.
 2. Consecutive windows with consecutive origins make a passage, which is cut from the text of that earlier document.
-3. Each shard compiles its passages and streams its documents, whole, through the automata. What they match goes.
+3. Each shard confirms the passages against its own words, by their SHA-256. Where a hash has misled, the few
+   windows concerned look for their first occurrence by their very words.
+4. Each shard compiles its passages and streams its documents, whole, through the automata. What they match goes.
 
 Copies of a text are spread over all shards, and a window is reported once by a shard however often it occurs.
 
-Hashes only propose; a word is removed only where the very words of an earlier document were matched. About one
-recurring window in 500 million is hidden by an earlier one with the same hash, and only its neighbours cover its words.
+The windows' hashes only propose, so they can be short. A window either has the words of the first one with its hash,
+or all its occurrences fail step 3 and meet there. No collision among them removes a word, and none saves one.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saltwedge.llm.packets import PACKETS, Routes, note_to_self, unpack, with_notes
-from saltwedge.llm.phrase_automata import Shard, least_of_equals
+from saltwedge.llm.phrase_automata import Shard, least_of_equals, windows_of
 from saltwedge.llm.word_arrays import run_starts
 from saltwedge.skew.groups import split_by_size
 from saltwedge.skew.joins import join_on
@@ -33,13 +38,14 @@ SHARD_BYTES = 6 << 20
 
 # Longer passages are cut at multiples of this place in their origin, so that near copies share most pieces.
 _PASSAGE_WINDOWS = 64
-# A hash chooses a shard, and this many further bits tell it from the million others that arrive there.
+# A hash chooses a shard, and this many further bits tell nearly all of the million that arrive there apart.
 _CHECK_BITS = 48
 # A word's address in the corpus is its shard times this number, plus its place.
 _PLACES = 1 << 32
 _ORIGIN = ["origin", "place", "length"]
-_WANTED = "origin bigint, place bigint, length bigint, shard bigint"
+_WANTED = "origin bigint, place bigint, length bigint, shard bigint, seen_at array<bigint>"
 _PASSAGES = "origin bigint, place bigint, length bigint, first_id bigint, phrase binary"
+_STRAYS = "shard bigint, first_id bigint, phrase binary"
 _CLEANED = "doc_id bigint, copies bigint, n_words bigint, n_removed bigint, text binary"
 
 
@@ -72,9 +78,12 @@ def remove_repeated_passages(
     answers = steps.routes.deliver(origins, fields=3).groupBy("shard")
     wanted = answers.applyInArrow(lambda key, received: steps.outline(key[0].as_py(), received), _WANTED)
     passages = in_shards(steps.cut, wanted.select(*_ORIGIN).distinct(), "origin", _PASSAGES)
-    phrases = join_on(wanted, passages, _ORIGIN).select("shard", "first_id", "phrase")
+    # Spark can only guess the size of either side, and their shuffles serve both readers of the join.
+    proposed = join_on(wanted, passages.hint("merge"), _ORIGIN).drop("origin", "place")
+    strays = in_shards(steps.confirm, proposed.withColumn("phrase", F.unhex(F.sha2("phrase", 256))), "shard", _STRAYS)
+    strays = strays.withColumn("first_id", F.min("first_id").over(Window.partitionBy("phrase")))
     return (
-        in_shards(steps.clean, phrases, "shard", _CLEANED)
+        in_shards(steps.clean, proposed.unionByName(strays, allowMissingColumns=True), "shard", _CLEANED)
         .withColumn("before", F.expr("explode(sequence(0L, copies - 1, 10000L))"))
         .withColumn("copy", F.expr("explode(sequence(before + 1, least(before + 10000, copies)))"))
         .select("doc_id", "n_words", "n_removed", F.col("text").cast("string"))
@@ -107,16 +116,16 @@ class _Steps:
         return with_notes(self.routes.pack(number, np.array(sightings)), notes)
 
     def find_origins(self, number: int, received: pa.Table) -> pa.Table:
-        """Answer each sighting that has an earlier one with the address of the earliest."""
+        """Answer all sightings of a hash but the earliest with the address of that one."""
         _, checks, ids, addresses = unpack(received["records"], fields=4)
         by_age = np.lexsort([addresses, ids])
         earliest = by_age[least_of_equals(checks[by_age], np.arange(len(by_age)))]
-        repeats = ids[earliest] < ids[by_age]
+        repeats = earliest != by_age
         answers = [*np.divmod(addresses[by_age[repeats]], _PLACES), addresses[earliest[repeats]]]
         return with_notes(self.routes.pack(number, np.array(answers)), received)
 
     def outline(self, number: int, received: pa.Table) -> pa.Table:
-        """The passages that recur in this shard, each as the shard, place and length of its origin."""
+        """The passages that seem to recur here: the shard, place and length of each, and where it is ``seen_at``."""
         _, answered, answers = unpack(received["records"], fields=3)
         echoes, echoed, is_later = unpack(received["notes"], fields=3)
         sources = np.full(np.append(answered, echoes).max(initial=0) + 1, -1)
@@ -130,8 +139,9 @@ class _Steps:
             # Only windows of one word can be consecutive across the end of a document.
             runs = np.arange(len(places))
         lengths = np.diff(runs, append=len(places)) + self.window_words - 1
-        passages = pa.table([origins[runs], starts[runs], lengths, np.full_like(runs, number)], [*_ORIGIN, "shard"])
-        return passages.group_by(passages.column_names, use_threads=False).aggregate([])
+        keys = dict(zip(_ORIGIN, (origins[runs], starts[runs], lengths)), shard=np.full_like(runs, number))
+        passages = pa.table(keys | {"seen_at": places[runs]}).group_by(list(keys), use_threads=False)
+        return passages.aggregate([("seen_at", "list")]).rename_columns([*keys, "seen_at"])
 
     def cut(self, number: int, shard: Shard, wanted: pa.Table) -> pa.Table:
         """The words of the passages whose origin is here, and the id of their document."""
@@ -139,10 +149,42 @@ class _Steps:
         found = {"first_id": shard.ids_at(places), "phrase": pa.array(shard.phrases(places, lengths), pa.binary())}
         return pa.table({"origin": np.full_like(places, number), "place": places, "length": lengths, **found})
 
+    def confirm(self, number: int, shard: Shard, digested: pa.Table) -> pa.Table:
+        """The windows at places that lack their proposed passage, each once and with its first id in this shard."""
+        digests = digested["phrase"].to_pylist()
+        strays = _least_ids(
+            (window, shard.ids_at(place))
+            for row, place, own in _words_seen(shard, digested)
+            if sha256(own).digest() != digests[row]
+            for window in windows_of(own, self.window_words)
+        )
+        found = {"first_id": pa.array(strays.values(), pa.int64()), "phrase": pa.array(strays.keys(), pa.binary())}
+        return pa.table({"shard": np.full(len(strays), number), **found})
+
     def clean(self, _: int, shard: Shard, passages: pa.Table) -> pa.Table:
-        """The shard's documents without the occurrences of these passages."""
-        distinct = passages.group_by("phrase", use_threads=False).aggregate([("first_id", "min")])
-        removed = shard.covered(distinct["phrase"].to_pylist(), distinct["first_id_min"].to_numpy())
+        """The shard's documents without the occurrences of these passages.
+
+        A passage that is not where it was proposed may still be there in part, so its windows are searched singly.
+        """
+        phrases, ids = passages["phrase"].to_pylist(), passages["first_id"].to_pylist()
+        refuted = {row for row, _, own in _words_seen(shard, passages) if own != phrases[row]}
+        parts = ((window, ids[row]) for row in refuted for window in windows_of(phrases[row], self.window_words))
+        first_ids = _least_ids(chain(zip(phrases, ids), parts))
+        removed = shard.covered(list(first_ids), np.fromiter(first_ids.values(), np.int64))
         sizes = {"n_words": shard.counts(slice(None)), "n_removed": shard.counts(removed)}
         own = {name: shard.docs[name] for name in ("doc_id", "copies")}
         return pa.table({**own, **sizes, "text": shard.texts(~removed).cast(pa.binary())})
+
+
+def _words_seen(shard: Shard, passages: pa.Table) -> Iterator[tuple[int, int, bytes]]:
+    """For every place that a passage is ``seen_at``: the passage's row, the place, and as many of the shard's words."""
+    seen_at = passages["seen_at"].combine_chunks()
+    rows, places = pc.list_parent_indices(seen_at), seen_at.flatten().to_numpy()
+    return zip(rows.to_numpy(), places, shard.phrases(places, passages["length"].take(rows).to_numpy()))
+
+
+def _least_ids(occurrences: Iterable[tuple[bytes, int]]) -> dict[bytes, int]:
+    least = {}
+    for phrase, doc_id in occurrences:
+        least[phrase] = min(doc_id, least.get(phrase, doc_id))
+    return least

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from saltwedge.llm import packets, phrase_automata, queries
+from saltwedge.llm import packets, phrase_automata, queries, substring_dedup
 from saltwedge.llm.packets import Routes, unpack
 from saltwedge.llm.phrase_automata import Shard
 from saltwedge.llm.substring_dedup import remove_repeated_passages
@@ -83,6 +83,24 @@ def test_colliding_hashes_remove_no_word_wrongly(spark, monkeypatch):
     assert [cleaned[at]["n_removed"] for at in range(3)] == [0, 0, 3]
 
 
+def test_a_window_is_not_hidden_by_an_earlier_one_with_its_hash(spark, monkeypatch):
+    monkeypatch.setattr(phrase_automata, "_ODD_MULTIPLIER", np.uint64(0))
+    texts = ["a b c d e p q c", "x y c", "x y c", "p q c", "z b c d e"]
+    cleaned = by_id(remove_repeated_passages(documents(spark, texts), window_words=3))
+    assert [cleaned[at]["text"] for at in range(5)] == [texts[0], "x y c", "", "", "z"]
+
+
+@pytest.mark.parametrize(("check_bits", "multiplier"), [(0, 3), (8, 3), (32, 0), (32, 1)])
+def test_the_poorest_hashes_still_equal_brute_force(spark, monkeypatch, check_bits, multiplier):
+    monkeypatch.setattr(substring_dedup, "_CHECK_BITS", check_bits)
+    monkeypatch.setattr(phrase_automata, "_ODD_MULTIPLIER", np.uint64(multiplier))
+    chance = random.Random(check_bits + multiplier)
+    texts = [*map(patchwork, range(60)), *(" ".join(chance.choices("abc", k=30)) for _ in range(40))]
+    docs = [(chance.choice([None, *range(60)]), text) for text in texts]
+    cleaned = remove_repeated_passages(small_table(spark, docs, DOCS), window_words=6, shard_bytes=10_000)
+    assert_same_rows(cleaned, list(brute_force(docs, 6)))
+
+
 def test_a_match_across_two_documents_does_not_count():
     shard = Shard(pa.table({"doc_id": [1, 2, 3], "text": ["x a", "b y", "a b"]}))
     assert shard.covered([b" a b "], np.array([0])).tolist() == [False] * 4 + [True] * 2
@@ -92,7 +110,7 @@ def test_texts_are_shuffled_once(spark, sample_dir):
     with executed_plans(spark) as plans:
         queries.repeated_passage_report(spark, sample_dir).collect()
     assert sum("Scan parquet" in operator for operator in plans[-1].splitlines()) == 1
-    assert plans.count("FlatMapCoGroupsInArrow") == 2
+    assert plans.count("FlatMapCoGroupsInArrow") == 3
 
 
 def test_packets_hold_their_records():
