@@ -39,7 +39,7 @@ SHARD_BYTES = 6 << 20
 # Longer passages are cut at multiples of this place in their origin, so that near copies share most pieces.
 _PASSAGE_WINDOWS = 64
 # A hash chooses a shard, and this many further bits tell nearly all of the million that arrive there apart.
-_CHECK_BITS = 48
+_CHECK_BITS = 32
 # A word's address in the corpus is its shard times this number, plus its place.
 _PLACES = 1 << 32
 _ORIGIN = ["origin", "place", "length"]
