@@ -6,6 +6,7 @@ Records are the columns of a matrix, and the first value of a record, modulo the
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -38,14 +39,15 @@ class Routes:
         """How many shards there are."""
         return self.fan_out**self.hops
 
-    def pack(self, sender: int, records: np.ndarray, hop: int = 0) -> pa.Table:
+    def pack(self, sender: int, records: Sequence[np.ndarray], hop: int = 0) -> pa.Table:
         """A shard's records as ``PACKETS`` for their next stop. Rows that change slowly take almost no room."""
         stride, compressor = self.fan_out**hop, zstandard.ZstdCompressor(level=1)
         digits = (records[0] // stride % self.fan_out).astype(np.uint16)
         order = np.argsort(digits, kind="stable")
         starts = run_starts(digits[order])
         stops = sender + (digits[order[starts]].astype(np.int64) - sender // stride % self.fan_out) * stride
-        packed = [_compress(records.take(own, axis=1), compressor) for own in np.split(order, starts)[1:]]
+        parts = (np.array([field.take(own) for field in records]) for own in np.split(order, starts)[1:])
+        packed = [_compress(part, compressor) for part in parts]
         return _packets(stops, packed, [None] * len(packed))
 
     def deliver(self, packets: DataFrame, fields: int) -> DataFrame:
@@ -74,11 +76,14 @@ def with_notes(sent: pa.Table, received: pa.Table) -> pa.Table:
 
 def unpack(packed: pa.ChunkedArray, fields: int) -> np.ndarray:
     """The ``records`` or the ``notes`` of packets, which have so many fields each."""
-    decompressor, parts = zstandard.ZstdDecompressor(), [np.empty((fields, 0), np.int64)]
-    for packet in packed.drop_null().to_pylist():
+    decompressor, packets = zstandard.ZstdDecompressor(), packed.drop_null().to_pylist()
+    ends = np.cumsum([0, *(zstandard.frame_content_size(packet) // (8 * fields) for packet in packets)])
+    records = np.empty((fields, ends[-1]), np.int64)
+    for packet, (start, end) in zip(packets, pairwise(ends)):
         planes = np.frombuffer(decompressor.decompress(packet), np.uint8).reshape(fields, 8, -1)
-        parts.append(planes.transpose(0, 2, 1).copy().view("<i8")[:, :, 0].cumsum(axis=1))
-    return np.hstack(parts)
+        steps = np.stack([planes[:, byte] for byte in range(8)], axis=2).view("<i8")[:, :, 0]
+        steps.cumsum(axis=1, out=records[:, start:end])
+    return records
 
 
 def _packets(shards: Sequence[int], records: list[bytes | None], notes: list[bytes | None]) -> pa.Table:
@@ -88,7 +93,7 @@ def _packets(shards: Sequence[int], records: list[bytes | None], notes: list[byt
 def _compress(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     """Differences between neighbours, with bytes of equal significance together and each field coded on its own."""
     steps = np.ascontiguousarray(np.diff(records, axis=1, prepend=0), "<i8")
-    planes = steps.view(np.uint8).reshape(len(records), -1, 8).transpose(0, 2, 1)
+    planes = steps.view(np.uint8).reshape(len(records), -1, 8).transpose(0, 2, 1).copy()
     frame = compressor.compressobj(steps.nbytes)
     coded = [frame.compress(field.tobytes()) + frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for field in planes]
     return b"".join([*coded, frame.flush()])

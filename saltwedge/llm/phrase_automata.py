@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 from itertools import batched
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -15,10 +16,21 @@ from saltwedge.llm.word_arrays import hash_words, run_starts, split_words
 AUTOMATON_BYTES = 2 << 20
 
 _MATCHES_AT_ONCE = 100_000
+# So many hashes stay in the processor's cache while their words are added.
+_WINDOWS_AT_ONCE = 1 << 15
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = pa.scalar(b" ", pa.large_binary())
 
 
+class Windows(NamedTuple):
+    """The windows at ``echoes`` have the words of the earlier ones at ``echoed``. All others are at ``places``."""
+
+    places: np.ndarray
+    hashes: np.ndarray
+    echoes: np.ndarray
+    echoed: np.ndarray
+
+
 class Shard:
     """Documents in the order of ``doc_id`` and ``text``. A word's place counts the shard's words before it."""
 
@@ -31,27 +43,23 @@ class Shard:
         """The id of the document at each place, with the largest possible one for null."""
         return self._ids[self.rows[places]]
 
-    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For all windows of so many words within a document: place, hash, and number of the first with that hash.
-
-        If that one has other words, a window counts as its own first.
-        """
+    def windows(self, width: int) -> Windows:
+        """All windows of so many words within a document."""
         encoded = self.words.dictionary_encode()
-        codes = encoded.indices.to_numpy()
-        words = hash_words(encoded.dictionary.to_pylist())[codes]
-        count = max(len(words) - width + 1, 0)
-        hashes = np.zeros(count, np.uint64)
-        for offset in range(width):
-            hashes *= _ODD_MULTIPLIER
-            hashes += words[offset : offset + count]
-        places = np.flatnonzero(self.rows[:count] == self.rows[width - 1 :])
-        hashes = hashes[places].view(np.int64)
-        firsts = least_of_equals(hashes, np.arange(len(places)))
-        echoes = np.flatnonzero(firsts != np.arange(len(places)))
-        own, first = places[echoes], places[firsts[echoes]]
-        collided = echoes[np.any([codes[offset:][own] != codes[offset:][first] for offset in range(width)], axis=0)]
-        firsts[collided] = collided
-        return places, hashes, firsts
+        codes, word_hashes = encoded.indices.to_numpy(), hash_words(encoded.dictionary.to_numpy(zero_copy_only=False))
+        hashes = np.zeros(max(len(codes) - width + 1, 0), np.uint64)
+        for start in range(0, len(hashes), _WINDOWS_AT_ONCE):
+            own = hashes[start : start + _WINDOWS_AT_ONCE]
+            words = word_hashes[codes[start : start + len(own) + width - 1]]
+            for offset in range(width):
+                own *= _ODD_MULTIPLIER
+                own += words[offset : offset + len(own)]
+        places = np.flatnonzero(self.rows[: len(hashes)] == self.rows[width - 1 :])
+        repeats, firsts = find_repeats(hashes[places])
+        echoes, echoed = places[repeats], places[firsts]
+        same = np.all([codes[offset:][echoes] == codes[offset:][echoed] for offset in range(width)], axis=0)
+        places = np.delete(places, repeats[same])
+        return Windows(places, hashes[places], echoes[same], echoed[same])
 
     def phrases(self, places: np.ndarray, lengths: np.ndarray) -> Iterator[bytes]:
         """So many words from each place on, with a space before and after every word."""
@@ -94,13 +102,22 @@ def windows_of(phrase: bytes, width: int) -> Iterator[bytes]:
     return (b" %b " % b" ".join(words[start : start + width]) for start in range(len(words) - width + 1))
 
 
-def least_of_equals(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """For each element, the least value among the elements with its key."""
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    least = np.empty_like(values)
-    least[order] = np.repeat(np.minimum.reduceat(values[order], starts), np.diff(starts, append=len(keys)))
-    return least
+def find_repeats(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The elements whose unsigned hash an earlier one has too, ascending, and the first such one of each.
+
+    An element's number takes the place of its hash's lowest bits, since plain numbers sort several times faster.
+    """
+    bits = len(hashes).bit_length()
+    keyed = hashes >> bits
+    keyed <<= bits
+    keyed |= np.arange(len(hashes), dtype=np.uint32)
+    keyed.sort()
+    repeats = np.flatnonzero((keyed[1:] ^ keyed[:-1]) < 1 << bits) + 1
+    runs = run_starts(repeats - np.arange(len(repeats)))
+    firsts = np.repeat(repeats[runs] - 1, np.diff(runs, append=len(repeats)))
+    keyed &= (1 << bits) - 1
+    order = np.argsort(keyed[repeats])
+    return keyed[repeats[order]].view(np.int64), keyed[firsts[order]].view(np.int64)
 
 
 def _joined(words: pa.Array, counts: Iterable[int]) -> pa.Array:

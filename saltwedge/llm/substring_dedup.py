@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saltwedge.llm.packets import PACKETS, Routes, note_to_self, unpack, with_notes
-from saltwedge.llm.phrase_automata import Shard, least_of_equals, windows_of
+from saltwedge.llm.phrase_automata import Shard, find_repeats, windows_of
 from saltwedge.llm.word_arrays import run_starts
 from saltwedge.skew.groups import split_by_size
 from saltwedge.skew.joins import join_on
@@ -106,20 +106,21 @@ class _Steps:
 
     def report(self, number: int, shard: Shard) -> pa.Table:
         """Send the first sighting of each window to the shard that its hash names, and note its echoes in this one."""
-        places, hashes, firsts = shard.windows(self.window_words)
-        is_first = firsts == np.arange(len(firsts))
-        echoes, echoed = places[~is_first], places[firsts[~is_first]]
+        places, hashes, echoes, echoed = shard.windows(self.window_words)
         notes = note_to_self(number, np.array([echoes, echoed, shard.ids_at(echoed) < shard.ids_at(echoes)]))
 
-        places, (checks, receivers) = places[is_first], np.divmod(hashes[is_first], self.routes.shards)
-        sightings = [receivers, checks & (1 << _CHECK_BITS) - 1, shard.ids_at(places), number * _PLACES + places]
-        return with_notes(self.routes.pack(number, np.array(sightings)), notes)
+        checks, receivers = (part.view(np.int64) for part in np.divmod(hashes, self.routes.shards))
+        checks &= (1 << _CHECK_BITS) - 1
+        sightings = [receivers, checks, shard.ids_at(places), number * _PLACES + places]
+        return with_notes(self.routes.pack(number, sightings), notes)
 
     def find_origins(self, number: int, received: pa.Table) -> pa.Table:
         """Answer all sightings of a hash but the earliest with the address of that one."""
         _, checks, ids, addresses = unpack(received["records"], fields=4)
-        by_age = np.lexsort([addresses, ids])
-        earliest = by_age[least_of_equals(checks[by_age], np.arange(len(by_age)))]
+        shared = np.union1d(*find_repeats(checks.view(np.uint64) << 64 - _CHECK_BITS))
+        by_age = shared[np.lexsort([addresses[shared], ids[shared], checks[shared]])]
+        runs = run_starts(checks[by_age])
+        earliest = np.repeat(by_age[runs], np.diff(runs, append=len(by_age)))
         repeats = earliest != by_age
         answers = [*np.divmod(addresses[by_age[repeats]], _PLACES), addresses[earliest[repeats]]]
         return with_notes(self.routes.pack(number, np.array(answers)), received)
