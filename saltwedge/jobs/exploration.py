Gather monthly means by station before stacking the variables

Symptom: trend_overview shuffled 155 MB for 0.04 GB of measurements.
Evidence: 104 MB of it was the second shuffle, which came after the 21 variables had been stacked: 431,305 monthly rows had become 4,718,581, each repeating its station, variable name, year and month.
Fix: The monthly rows are dealt out by station while their means still stand side by side, and are stacked and tested in place. Observations are still reduced per month first, so the calendar bounds what a busy station sends to one task.
Effect: at 1 GB of input CPU 659 -> 596 s, shuffle 1.62 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.31 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 2876 -> 2579 s, shuffle 10.72 -> 5.78 GB, spill 9.94 -> 9.44 GB, read 2.42 -> 2.17 GB, longest task 174 -> 161 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 628 -> 586 s, shuffle 1.62 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.31 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -28,7 +28,8 @@ def write_trends(
 
 def write_trend_overview(measurements: DataFrame, stations: DataFrame, location: str) -> Store:
     """Publish the ``trends`` of every station and variable, and the ``trend_overview`` by station type."""
-    tested = trends.seasonal_trends(series.monthly_means(measurements), ["station_id", "variable"])
+    monthly = series.monthly_means(measurements, gathered=True)
+    tested = trends.seasonal_trends(monthly, ["station_id", "variable"], gathered=True)
     with Store(measurements.sparkSession, location).transaction() as store:
         store.replace("trend_overview", trends.trend_overview(store.replace("trends", tested), stations))
     return store

@@ -12,6 +12,7 @@ from pyspark.sql.types import NumericType, StringType, StructType
 
 from saltwedge.functions.values import SENTINEL, SENTINEL_TEXT, parse_number, quoted
 from saltwedge.schemas import EXTRA_COLUMNS, EXTRA_NUMBERS
+from saltwedge.skew.partitions import fan_out
 
 # So many unmapped columns get a typed field. Any further ones are parsed from the map whenever they are read.
 MAX_TYPED_EXTRAS = 200
@@ -116,10 +117,16 @@ def stack_variables(wide: DataFrame, keys: Sequence[str], variables: Sequence[st
 
 
 def aggregate_variables(
-    rows: DataFrame, keys: Sequence[str], variables: Sequence[str], **aggregates: str
+    rows: DataFrame, keys: Sequence[str], variables: Sequence[str], *, gather_by: Sequence[str] = (), **aggregates: str
 ) -> DataFrame:
-    """One row per key and ``variable``. Each aggregate is SQL in which ``{}`` stands for the variable."""
+    """One row per key and ``variable``. Each aggregate is SQL in which ``{}`` stands for the variable.
+
+    The result can be partitioned by some of the keys, ``gather_by``. That shuffle comes while the variables still
+    stand side by side, so the keys travel once rather than with every value.
+    """
     wide = rows.groupBy(*keys).agg(*per_variable(variables, **aggregates))
+    if gather_by:
+        wide = fan_out(wide, *gather_by)
     return stack_variables(wide, keys, variables, **{name: "{}_" + name for name in aggregates})
 
 

@@ -43,19 +43,27 @@ def dated_values(measurements: DataFrame, variables: Sequence[str], by: Sequence
 
 
 def monthly_means(
-    measurements: DataFrame, variables: Sequence[str] = VARIABLES, by: Sequence[str] = BY_STATION
+    measurements: DataFrame,
+    variables: Sequence[str] = VARIABLES,
+    by: Sequence[str] = BY_STATION,
+    *,
+    gathered: bool = False,
 ) -> DataFrame:
-    """The count and mean of each variable in every month that has a value."""
+    """The count and mean of each variable in every month that has a value.
+
+    With ``gathered`` they are ready for ``seasonal_trends``: partitioned on ``by``, and without the counts. Only
+    the means are gathered, never the observations, so a busy station weighs no more than any other.
+    """
+    counts = {} if gathered else {"value_count": "count({})"}
     months = aggregate_variables(
         dated_values(measurements, variables, by),
         [*by, "year", "month"],
         variables,
-        value_count="count({})",
-        total="sum(double({}))",
-    )
-    return months.where("value_count > 0").selectExpr(
-        *by, "variable", "year", "month", "value_count", "total / value_count AS mean_value"
+        gather_by=by if gathered else (),
+        **counts,
+        mean_value="try_divide(sum(double({})), count({}))",
     )
+    return months.where("mean_value IS NOT NULL").select(*by, "variable", "year", "month", *counts, "mean_value")
 
 
 def month_matrix(measurements: DataFrame, variable: str, by: Sequence[str] = BY_STATION) -> DataFrame:

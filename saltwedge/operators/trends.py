@@ -37,16 +37,19 @@ _SUMMARY_POINTS = 100
 _SKETCH_ACCURACY = 2000
 
 
-def seasonal_trends(monthly: DataFrame, by: Sequence[str], alpha: float = SIGNIFICANCE) -> DataFrame:
+def seasonal_trends(
+    monthly: DataFrame, by: Sequence[str], alpha: float = SIGNIFICANCE, *, gathered: bool = False
+) -> DataFrame:
     """Test each series of ``monthly_means`` for a trend, and give its slope in units per year.
 
     The calendar bounds a series to twelve means a year, whatever the number of observations behind them.
-    So a series fits one array, and years are compared inside it, without a self-join.
+    So a series fits one array, and years are compared inside it, without a self-join. Means that
+    ``monthly_means`` has ``gathered`` are not shuffled again.
     """
     # Rounding keeps the order of summation from making or breaking ties.
     mean = "struct(month, year, round(mean_value, 9) AS value)"
     series = (
-        (fan_out(monthly, *by) if by else monthly)
+        (fan_out(monthly, *by) if by and not gathered else monthly)
         .groupBy(*by)
         .agg(F.expr("count(*) AS months"), F.expr(f"sort_array(collect_list({mean})) AS means"))
         .selectExpr(*by, "months", f"{_SEASONS} AS seasons")
