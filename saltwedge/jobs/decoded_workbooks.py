Shuffle workbook rows only for joins that can change them

Symptom: stream_warehouse_sync shuffled 103 MB for 0.01 GB of workbooks.
Evidence: Freshly decoded rows were shuffled twice (24 MB) to be joined to the files they came from. Whole rows were joined to each key's winner (20 MB) just before a window chose the same winner. Offers were made distinct ahead of a minimum (4 MB).
Fix: Decoded rows stay in place under their own path; only copies and remembered workbooks are joined, and other versions are filtered out only if any came along. The winners are joined only if earlier offers compete. The minimum reads the offers directly, and each table gathers only its own sheets' headers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 656 -> 578 s, shuffle 1.24 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.47 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 109 -> 69 MB; at 6 GB of input CPU 1952 -> 1623 s, shuffle 8.97 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 2.51 -> 2.88 GB, longest task 56 -> 55 s, peak JVM execution memory of a task 315 -> 244 MB; with hot keys, at 1 GB of input CPU 628 -> 552 s, shuffle 1.24 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.47 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 109 -> 69 MB.

@@ -71,12 +71,16 @@ def open_versions(versions: DataFrame, workbooks: DataFrame, store: Store) -> Su
     if DECODED in store:
         kept = _kept_rows(versions, store)
         unknown = join_on(unknown, kept.select("digest").distinct(), ["digest"], "left_anti")
-    # Choosing by path first spares reading the other files again.
-    unknown = Batch.of(unknown, ["file_path"])
-    decoded = join_on(_decode(unknown.narrow(workbooks)), unknown.rows, VERSION, "left_semi").drop("file_path")
-    found = (decoded if kept is None else decoded.unionByName(kept)).withColumn("is_found", F.lit(True))
+    decoded = _decode_versions(unknown, workbooks)
+
+    # Decoded rows already bear one path and stay where they are. Only the other versions, such as copies, need a join.
+    served = join_on(versions, _versions_in(decoded), VERSION, "left_semi").dropDuplicates(VERSION)
+    others = Batch.of(versions.exceptAll(served), ["digest"])
+    shared = others.narrow(decoded).drop("file_path")
+    found = (shared if kept is None else shared.unionByName(kept)).withColumn("is_found", F.lit(True))
     problem = F.coalesce("problem", F.when(F.isnull("is_found"), F.nvl("read_problem", F.lit("changed while read"))))
-    return Surveys(join_on(versions, found, ["digest"], "left").withColumn("problem", problem), decoded)
+    joined = join_on(others.rows, found, ["digest"], "left").withColumn("problem", problem)
+    return Surveys(decoded.union(joined.select(*decoded.columns)), decoded.drop("file_path"))
 
 
 def recall_sheets(versions: DataFrame, store: Store) -> DataFrame:
@@ -89,6 +93,16 @@ def _kept_rows(versions: DataFrame, store: Store) -> DataFrame:
     return digests.narrow(store.read(DECODED, for_keys_of=digests.rows))
 
 
+def _decode_versions(versions: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """The rows of just these versions. They are shuffled only if others came along, such as an older one of a path."""
+    # Choosing by path first spares reading the other files again.
+    wanted = Batch.of(versions, ["file_path"])
+    decoded = _decode(wanted.narrow(workbooks))
+    if join_on(_versions_in(decoded), wanted.rows, VERSION, "left_anti").isEmpty():
+        return decoded
+    return scratch_table(join_on(decoded, wanted.rows, VERSION, "left_semi"))
+
+
 def _decode(workbooks: DataFrame) -> DataFrame:
     return scratch_table(open_workbooks(workbooks, _is_loaded_sheet, "digest"))
 
@@ -101,5 +115,9 @@ def _one_per_digest(versions: DataFrame) -> DataFrame:
     return versions.where("digest IS NOT NULL").groupBy("digest").agg(F.min("file_path").alias("file_path"))
 
 
+def _versions_in(rows: DataFrame) -> DataFrame:
+    return rows.select(*VERSION).distinct()
+
+
 def _sheets(rows: DataFrame) -> DataFrame:
     return rows.where("row_no IS NOT NULL").select(*VERSION, *_GRID)

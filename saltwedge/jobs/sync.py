@@ -115,7 +115,7 @@ class _Step:
         """Update one table and its offers. Returns, by path, the rows of the files seen and all changes of hands."""
         keys = KEYS[target.name]
         rows, counts = materialise_counting(self._rows(target, self.sheets))
-        offers = rows.select(*keys, *VERSION).distinct()
+        offers = rows.select(*keys, *VERSION)
         held = self._held_offers(target, offers)
         moves = materialise(self._changes_of_hands(keys, held, offers))
         winners, candidates = moves.select(*keys, "after.*").where("file_path IS NOT NULL"), rows
@@ -124,9 +124,11 @@ class _Step:
             if not heirs.isEmpty():
                 candidates = rows.unionByName(materialise(self._rows(target, recall_sheets(heirs, self.store))))
 
-        incoming = first_per_key(join_on(candidates, winners, [*keys, *VERSION], "left_semi"), keys, _ROW_ORDER)
+        # Without earlier offers, every key goes to its first row, and the wide rows need not be joined to the winners.
+        winning = candidates if held.isEmpty() else join_on(candidates, winners, [*keys, *VERSION], "left_semi")
+        incoming = first_per_key(winning, keys, _ROW_ORDER).drop(*_ROW_ORDER)
         derived = derived_columns(self.store, target.name, candidates)
-        incoming, new_offers = incoming.drop(*_ROW_ORDER), join_on(offers, held, offers.columns, "left_anti")
+        new_offers = join_on(offers.distinct(), held, offers.columns, "left_anti")
         upsert(self.store, target.name, incoming, keys, derived=derived, merge_maps=False, expected_rows=counts["rows"])
         self.store.append(target.offers, new_offers, bucket_by=keys, expected_rows=counts["rows"])
         return union_tables(
@@ -141,7 +143,8 @@ class _Step:
         # Any alias may be used by a later workbook, so a new table gets the columns of them all.
         named = self.aliases.where(F.col("sheet_role") == target.role).select("target_name", "target_type")
         columns = storable_columns(self.store, target.name, dict(sorted(named.collect())))
-        return target.harmonised(sheets, harmonise.header_cells(sheets, self.aliases), columns)
+        headers = harmonise.header_cells(sheets.where(harmonise.has_role(target.role)), self.aliases)
+        return target.harmonised(sheets, headers, columns)
 
     def _held_offers(self, target: _Target, offers: DataFrame) -> DataFrame:
         """The offers that counted until now, for the keys that this batch offers or withdraws."""

@@ -1,6 +1,7 @@
 """Workbooks are decoded once, and a warehouse that follows their changes equals one that is loaded afresh."""
 
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
@@ -10,11 +11,13 @@ from saltwedge.jobs.warehouse import MEASUREMENTS, STATIONS
 from saltwedge.plans import streams
 from saltwedge.schemas import EXTRA_NUMBERS
 from saltwedge.sources import workbooks
+from saltwedge.sources.aliases import default_aliases
 from saltwedge.sources.tables import small_table
 from saltwedge.storage.store import Store
 from tests.support import plain
 from tests.support.files import workbook_bytes
-from tests.support.tables import assert_same_rows, listing, write_files
+from tests.support.plans import work_done
+from tests.support.tables import assert_same_rows, frame, listing, settings, write_files
 
 
 def survey(latitude, *samples):
@@ -23,6 +26,14 @@ def survey(latitude, *samples):
     return workbook_bytes({"Master": [header, *rows], "Stations": [["Station ID", "Lat"], ["A", latitude]]})
 
 
+def synced(spark, location, *files):
+    """The store after one batch of files, each given as its path, its bytes and the year in which it was saved."""
+    rows = [{"file_path": path, "file_bytes": data, "modified_at": datetime(year, 1, 1)} for path, data, year in files]
+    with Store(spark, str(location)).transaction() as store:
+        sync.sync_workbooks(frame(spark, "workbooks", rows), store, default_aliases(spark))
+    return store
+
+
 @pytest.fixture
 def decoded(tmp_path, monkeypatch):
     """A function that returns the bytes of the workbooks that tasks have decoded since it was last called."""
@@ -108,6 +119,31 @@ def test_following_a_folder_tree(spark, tmp_path, decoded):
     assert_same_rows(Store(spark, location).read(MEASUREMENTS).where("station_id != 'D'").drop(EXTRA_NUMBERS), fresh)
 
 
+def test_new_keys_are_not_shuffled_to_choose_their_workbook(spark, tmp_path):
+    book = survey("30", *((f"S{at}", 2020, "7") for at in range(1000)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), work_done(spark) as work:
+        store = synced(spark, tmp_path, ("a.xlsx", book, 2020))
+    assert store.read(MEASUREMENTS).count() == 1000
+    # Whole rows go to their header, key and partition. Their keys alone go to the tally and twice to the offers.
+    assert work["rows_shuffled"] < 6.5 * 1000
+
+
+def test_a_batch_with_copies_repeats_older_versions_and_null_keys(spark, tmp_path):
+    book = survey("30", ("A", 2020, "1"), ("A", 2020, "2"), ("A", "undated", "3"), ("", 2020, "4"))
+    other = survey("31", ("A", "undated", "5"), ("B", 2020, "6"))
+    files = [("a.xlsx", book, 2020), ("copy.xlsx", book, 2020), ("empty.xlsx", b"", 2020), ("null.xlsx", None, 2020)]
+    files += [("b.xlsx", other, 2021), ("b.xlsx", other, 2021), ("b.xlsx", survey("32", ("C", 2020, "7")), 2020)]
+    store = synced(spark, tmp_path, *files)
+    assert sorted(row.ph for row in store.read(MEASUREMENTS).collect()) == [1, 3, 4, 6]
+    assert {row[0]: row[1:-1] for row in sync.read_ledger(store).collect()} == {
+        "a.xlsx": ("loaded", 4, 3, 1, 1),
+        "b.xlsx": ("loaded", 4, 1, 2, 0),
+        "copy.xlsx": ("loaded", 4, 0, 1, 0),
+        "empty.xlsx": ("unreadable", 0, 0, 0, 0),
+        "null.xlsx": ("unreadable", 0, 0, 0, 0),
+    }
+
+
 def test_files_below_a_folder_that_cannot_be_listed_are_not_withdrawn(spark):
     def paths(*names):
         return small_table(spark, [(f"file:/in/{name}",) for name in names], "file_path string")
