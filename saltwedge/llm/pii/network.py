@@ -33,33 +33,64 @@ def initial_weights(tags: int, hidden: int, embedding: int, random: np.random.Ge
     return {name: weight.astype(np.float32) for name, weight in weights.items()}
 
 
+def _advance(gates: np.ndarray, former_cell: np.ndarray, cell: np.ndarray, output: np.ndarray) -> None:
+    """One step: clip the input, forget, output and candidate ``gates`` in place, and fill ``cell`` and ``output``."""
+    gates[:3].clip(0.0, 1.0, out=gates[:3])
+    gates[3].clip(-1.0, 1.0, out=gates[3])
+    np.multiply(gates[1], former_cell, out=cell)
+    cell += gates[0] * gates[3]
+    cell.clip(-1.0, 1.0, out=cell)
+    np.multiply(gates[2], cell, out=output)
+
+
 class ForwardPass:
-    """The ``scores``, by step, tag and window, of ``symbols`` given by step and window."""
+    """The ``scores``, by step, tag and window, of ``symbols`` given by step and window.
 
-    def __init__(self, weights: Weights, symbols: np.ndarray, training: bool = False):
+    The first and last ``margin`` steps are read as context, but not scored. ``gradients`` needs a pass for
+    ``training``, which scores them all.
+    """
+
+    def __init__(self, weights: Weights, symbols: np.ndarray, training: bool = False, margin: int = 0):
         self._weights, self._symbols = weights, symbols
+        self.scores = self._run_keeping_steps() if training else self._run_in_place(margin)
+        self.scores += weights["bias"]
+
+    def _run_in_place(self, margin: int) -> np.ndarray:
+        """Hold only the present step, which fits the CPU's cache. Both directions of a gate lie side by side."""
+        weights, symbols = self._weights, self._symbols
+        (steps, windows), (_, tags, size), kind = symbols.shape, weights["output"].shape, weights["gates"].dtype
+        inputs = np.zeros((weights["gates"].shape[2], 2, windows), kind)
+        inputs[-1] = 1
+        output, embedded = inputs[:size], inputs[size:-1]
+        gates, cell = np.empty((4, size, 2, windows), kind), np.zeros((size, 2, windows), kind)
+        gates_by_direction = gates.reshape(-1, 2, windows).swapaxes(0, 1)
+        both_ways = np.stack([symbols, symbols[::-1]], axis=1)
+        scores = np.zeros((steps - 2 * margin, tags, windows), kind)
+        # Neither direction needs the margin that it would read last.
+        for place, pair in enumerate(both_ways[: steps - margin], -margin):
+            weights["symbols"].take(pair, axis=1, out=embedded, mode="clip")
+            np.matmul(weights["gates"], inputs.swapaxes(0, 1), out=gates_by_direction)
+            _advance(gates, cell, cell, output)
+            if place >= 0:
+                forward, backward = weights["output"] @ output.swapaxes(0, 1)
+                scores[place] += forward
+                scores[~place] += backward
+        return scores
+
+    def _run_keeping_steps(self) -> np.ndarray:
+        weights, symbols = self._weights, self._symbols
         (steps, windows), size, kind = symbols.shape, weights["output"].shape[2], weights["gates"].dtype
         # What each step multiplies by the gate weights: the previous output, the symbol's embedding and 1.
         inputs = self._inputs = np.empty((steps + 1, 2, weights["gates"].shape[2], windows), kind)
         inputs[:-1, 0, size:-1] = weights["symbols"].take(symbols, axis=1).transpose(1, 0, 2)
         inputs[:-1, 1, size:-1] = inputs[-2::-1, 0, size:-1]
         inputs[0, :, :size], inputs[:, :, -1] = 0, 1
-        # Only training needs the gates and cells of past steps.
-        self._gates = np.empty((steps if training else 1, 2, 4, size, windows), kind)
-        self._cells = np.zeros((steps + 1 if training else 1, 2, size, windows), kind)
+        gates = self._gates = np.empty((steps, 2, 4, size, windows), kind)
+        cells = self._cells = np.zeros((steps + 1, 2, size, windows), kind)
         for step in range(steps):
-            kept = step if training else 0
-            gates, cell = self._gates[kept], self._cells[kept + training]
-            np.matmul(weights["gates"], inputs[step], out=gates.reshape(2, -1, windows))
-            gates[:, :3].clip(0, 1, out=gates[:, :3])
-            gates[:, 3].clip(-1, 1, out=gates[:, 3])
-            np.multiply(gates[:, 1], self._cells[kept], out=cell)
-            cell += gates[:, 0] * gates[:, 3]
-            cell.clip(-1, 1, out=cell)
-            np.multiply(gates[:, 2], cell, out=inputs[step + 1, :, :size])
-        self.scores = weights["output"][0] @ inputs[1:, 0, :size]
-        self.scores += weights["output"][1] @ inputs[:0:-1, 1, :size]
-        self.scores += weights["bias"]
+            np.matmul(weights["gates"], inputs[step], out=gates[step].reshape(2, -1, windows))
+            _advance(gates[step].swapaxes(0, 1), cells[step], cells[step + 1], inputs[step + 1, :, :size])
+        return weights["output"][0] @ inputs[1:, 0, :size] + weights["output"][1] @ inputs[:0:-1, 1, :size]
 
     def gradients(self, d_scores: np.ndarray) -> Weights:
         """The gradients of all weights from those of the scores, by back-propagation through time."""

@@ -63,7 +63,7 @@ class Tagger:
         windows = sliding_window_view(stream, _CORE + 2 * _MARGIN)[::_CORE]
         for first in range(0, len(windows), _WINDOWS_AT_ONCE):
             symbols = np.ascontiguousarray(windows[first : first + _WINDOWS_AT_ONCE].T)
-            scores = ForwardPass(self.weights, symbols).scores[_MARGIN:-_MARGIN]
+            scores = ForwardPass(self.weights, symbols, margin=_MARGIN).scores
             places = crf.undecided((scores[:, 0] - scores[:, 1:].max(axis=1)).T.ravel())
             yield first * _CORE + places, scores[places % _CORE, :, places // _CORE]
 

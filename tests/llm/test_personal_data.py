@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -123,6 +124,25 @@ def test_odd_rows_and_redaction(spark, tagger):
     assert rows_of(find_personal_data(docs.limit(0), tagger)) == []
 
 
+@pytest.mark.parametrize("windows, margin", [(1, 0), (3, 32), (384, 32)])
+def test_tagging_gives_the_scores_of_training(windows, margin):
+    chance = np.random.default_rng(0)
+    weights, symbols = initial_weights(13, 10, 6, chance), chance.integers(129, size=(128, windows))
+    expected = ForwardPass(weights, symbols, training=True).scores[margin : 128 - margin]
+    np.testing.assert_allclose(ForwardPass(weights, symbols, margin=margin).scores, expected, atol=1e-6)
+
+
+def test_tagging_holds_little_besides_the_scores():
+    weights, symbols = initial_weights(13, 10, 6, np.random.default_rng(0)), np.zeros((512, 384), np.uint8)
+    tracemalloc.start()
+    try:
+        scores = ForwardPass(weights, symbols).scores
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * scores.nbytes
+
+
 def test_gradients_match_those_of_the_enumerated_likelihood():
     chance = np.random.default_rng(0)
     weights = {name: weight.astype(float) for name, weight in initial_weights(3, 4, 3, chance).items()}
